@@ -1,0 +1,78 @@
+"""Clean sales that take in new loads and publish what changed."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ourives.feeds import CLIENTES, VENDAS
+from ourives.incremental.change_table import ChangeTable
+from ourives.incremental.customers import CleanCustomers
+from ourives.incremental.versions import WinningVersions
+from ourives.operators.frames import trim_columns
+from ourives.operators.joins import join_parent
+from ourives.plans.clean import flag_known_customers
+from ourives.session import concurrently
+from ourives.sources.bronze import Bronze
+
+
+class CleanSales:
+    """The clean sales table, equal after every batch to a rebuild from all rows merged so far.
+
+    Beside it lie the customers and the winning version of every sale, clean or not. A sale whose
+    customer is missing waits there until the customer arrives.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._customers = CleanCustomers(spark, f"{folder}/customers")
+        self._versions = WinningVersions(spark, f"{folder}/versions", VENDAS)
+        values = {name: VENDAS.columns[name] for name in VENDAS.attributes}
+        self._clean = ChangeTable(spark, f"{folder}/clean", {"id_venda": "bigint"}, values)
+
+    def merge(self, batch: int, loads: Bronze) -> DataFrame:
+        """Take in new customer and sales rows. Return `id_venda`, `before` and `after`.
+
+        If it fails, call it again with the same number and rows: finished steps are skipped.
+        """
+        customer_changes, version_changes = concurrently(
+            self._spark,
+            [
+                partial(self._customers.merge, batch, loads[CLIENTES]),
+                partial(self._versions.merge, batch, loads[VENDAS]),
+            ],
+        )
+        corrected = flag_known_customers(
+            version_changes.selectExpr("id_venda", "after.*"),
+            self._customers.read(),
+            spread_by="id_venda",
+        )
+        released = join_parent(
+            self._versions.read(before_batch=batch),
+            customer_changes.where("outcome = 'inserted'").select("id_cliente"),
+            ["id_cliente"],
+            "left_semi",
+            spread_by="id_venda",
+        ).join(version_changes, "id_venda", "left_anti")
+
+        affected = corrected.unionByName(released.selectExpr("*", "true AS known"))
+        return self._clean.merge(
+            batch,
+            trim_columns(affected, VENDAS.text_columns),
+            "IF(known AND produto IS NOT NULL, incoming, NULL)",
+        )
+
+    def read(self) -> DataFrame:
+        return self._clean.read()
+
+
+def change_feed(changes: DataFrame) -> DataFrame:
+    """Changed sales with their `change_type`. A delete shows the values that it removed."""
+    typed = changes.selectExpr(
+        "id_venda",
+        "coalesce(after, before) AS sale",
+        """CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete'
+                ELSE 'update' END AS change_type""",
+    )
+    return typed.selectExpr("id_venda", "sale.*", "change_type")

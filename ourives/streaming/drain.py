@@ -1,0 +1,65 @@
+"""Running a stream until it has caught up."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ourives.session import set_defaults
+
+# No row is ever too late here, so state is never evicted and must be able to outgrow the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def drain(
+    stream: DataFrame,
+    progress_folder: str,
+    store_batch: Callable[[DataFrame, int], object],
+    output_mode: str = "append",
+) -> None:
+    """Hand all input that is there now to `store_batch`, batch by batch, and then stop.
+
+    The next call goes on from the progress kept in `progress_folder`. A batch that was cut short
+    comes again with the same rows and number, so `store_batch` must skip what it has stored.
+    """
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", progress_folder)
+        .foreachBatch(store_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def drain_with_state(
+    stream: DataFrame,
+    progress_folder: str,
+    store_batch: Callable[[DataFrame, int], object],
+    is_stored: Callable[[int], bool],
+    output_mode: str,
+) -> None:
+    """Like `drain`, for a stream that aggregates or deduplicates.
+
+    Spark saves a batch's state only as the batch is read. So a repeated batch whose output is
+    stored already is read all the same, and thrown away.
+    """
+    set_defaults(stream.sparkSession, STATE_DEFAULTS)
+
+    def read_batch(rows: DataFrame, batch: int) -> None:
+        if is_stored(batch):
+            rows.write.format("noop").mode("append").save()
+        else:
+            store_batch(rows, batch)
+
+    drain(stream, progress_folder, read_batch, output_mode)
