@@ -27,7 +27,6 @@ from ourives.streaming.drain import drain
 
 # A batch broadcasts a name and a few numbers per file, so this bounds the broadcast.
 MAX_FILES_PER_BATCH = 100_000
-_HISTORY_LOAD_ID = -1
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,7 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        return self._read(*self._locations().values())
+        return self._read(*self._locations())
 
     def stream(self) -> DataFrame:
         """The rows of all finished loads as a stream, for a query that drains and stops."""
@@ -115,7 +114,7 @@ class BronzeTable:
         )
         load_batch = partial(self._load_batch, load_time=cache(self._next_load_time))
         drain(lines, f"{self.folder}/progress", load_batch)
-        self._publish()
+        self._publish(self._history())
 
     def load_once(self) -> bool:
         """Load the table only if it does not exist, and say whether it was loaded.
@@ -181,7 +180,7 @@ class BronzeTable:
         try:
             self.saved_schema.extend(headers)
             layouts = landing.with_layout(headers, self.feed)
-            lines = lines.join(F.broadcast(layouts), "escaped_name")
+            lines = lines.join(F.broadcast(layouts), "uri")
             records = landing.bind_fields(lines.where("line_id != header_id"), self.feed)
             if self.options.strict:
                 accepted = self._accepted_files(layouts, records, batch_id)
@@ -202,7 +201,7 @@ class BronzeTable:
 
     def _next_load_time(self) -> datetime:
         """Now, or just after the newest stored row if another machine's clock ran ahead."""
-        for location in reversed(self._locations().values()):
+        for location in reversed(self._locations()):
             newest = self._read(location).agg(F.max("updated")).first()[0]
             if newest is not None:
                 return max(utc_now(), newest + timedelta(microseconds=1))
@@ -213,24 +212,32 @@ class BronzeTable:
             return None
         return json.loads(files.read_text(self._spark, self._definition))["history"]
 
-    def _locations(self) -> dict[int, str]:
+    def _locations(self) -> list[str]:
+        """The adopted history, if any, and the finished loads, oldest first."""
         history = self._history()
-        return ({_HISTORY_LOAD_ID: history} if history else {}) | self._loads.locations()
+        return ([history] if history else []) + list(self._loads.locations().values())
 
     def _read(self, *locations: str) -> DataFrame:
         return read_parquet(self._spark, ddl(self.feed.bronze_columns), locations)
 
-    def _publish(self, history: str | None = None) -> None:
+    def _publish(self, history: str | None) -> None:
+        """Record that the table exists, and show it in the catalog with all finished loads."""
         if not self.exists():
             files.create_text(self._spark, self._definition, json.dumps({"history": history}))
+        name, columns = self.feed.table, self.feed.bronze_columns
         self.lake.publish_loads(
             "bronze",
-            self.feed.table,
-            self.feed.bronze_columns,
+            f"{name}_loads" if history else name,
+            columns,
             folder=self._loads.folder,
-            loads=self._locations(),
+            loads=self._loads.locations(),
             comment=f"Every loaded line of the {self.feed.name} feed, with source and load time",
         )
+        if history:
+            self.lake.publish_parquet("bronze", f"{name}_history", columns, history)
+            table = self.lake.sql_name("bronze", name)
+            both = f"SELECT * FROM {table}_loads UNION ALL SELECT *, NULL FROM {table}_history"
+            self.lake.replace_view("bronze", name, both)
 
 
 def stored_bronze(lake: Lake) -> Bronze:

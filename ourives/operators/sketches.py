@@ -33,8 +33,12 @@ def heavy_hitters(rows: DataFrame, value: str, share: float) -> DataFrame:
         f"approx_top_k_accumulate(value, {tracked}) AS sketch",
         "count(*) AS total",
     )
+    # Spark fails on a merge of no sketches, which a constant group never asks for.
     merged = summarize(
-        sketches, [], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"
+        sketches,
+        ["true AS whole"],
+        f"approx_top_k_combine(sketch, {tracked}) AS sketch",
+        "sum(total) AS total",
     )
     top = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (value, estimate)",

@@ -93,8 +93,10 @@ def run_in(lake: Lake, options: LoadOptions = LoadOptions()) -> RunReport:
 
 def adopt_history(lake: Lake, data_dir: str) -> None:
     """Start the bronze tables from the exported ones in `data_dir`, without copying them."""
-    for feed in FEEDS:
-        BronzeTable(lake, feed).adopt(table_location(data_dir, feed))
+    concurrently(
+        lake.spark,
+        [partial(BronzeTable(lake, feed).adopt, table_location(data_dir, feed)) for feed in FEEDS],
+    )
 
 
 def record(lake: Lake, layer: str, name: str, counts: DataFrame) -> DataFrame:

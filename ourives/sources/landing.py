@@ -50,10 +50,12 @@ def stream_lines(spark: SparkSession, folder: str, pattern: str, max_files: int)
         maxFilesPerTrigger=max_files,
         # By default a file is ignored if its timestamp is a week older than the newest one.
         maxFileAge="36500d",
+        # Without this, a name with a glob character makes Spark read the rest of its batch twice.
+        recursiveFileLookup=True,
         lineSep="\n",
     )
     return reader.text(files.escape_glob(folder)).selectExpr(
-        "_metadata.file_name AS escaped_name",
+        "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
@@ -71,13 +73,13 @@ def number_lines(batch: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a line: its `file_name`, its `header` and its number of `records`."""
-    first_lines = lines.groupBy("escaped_name").agg(
+    first_lines = lines.groupBy("uri").agg(
         F.expr("min(struct(split_start, line_id, line)) AS first"),
         F.expr("count(*) - 1 AS records"),
     )
     return first_lines.withColumn("header", split_fields("first.line")).selectExpr(
-        "escaped_name",
-        "url_decode(replace(escaped_name, '+', '%2B')) AS file_name",
+        "uri",
+        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
         "first.line_id AS header_id",
         "header",
         "records",

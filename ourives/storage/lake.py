@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ourives.feeds import ddl
 from ourives.storage import files, scratch
@@ -61,7 +60,7 @@ class Lake:
         """
         versions = self._versions(layer, name)
         location = versions.write(versions.next_number(), rows)
-        self._point_at(layer, name, location, rows.schema)
+        self.publish_parquet(layer, name, dict(rows.dtypes), location)
         return self.spark.table(self.sql_name(layer, name))
 
     def table(self, layer: str, name: str) -> DataFrame:
@@ -70,9 +69,9 @@ class Lake:
         if not versions:
             raise LookupError(f"{layer} table {name} has not been built under {self.root}")
         location = versions[max(versions)]
-        if self.registered_location(layer, name) != location:
-            schema = self.spark.read.parquet(files.escape_glob(location)).schema
-            self._point_at(layer, name, location, schema)
+        if self._registered_location(layer, name) != location:
+            stored = self.spark.read.parquet(files.escape_glob(location))
+            self.publish_parquet(layer, name, dict(stored.dtypes), location)
         return self.spark.table(self.sql_name(layer, name))
 
     def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
@@ -81,6 +80,20 @@ class Lake:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
         return self.spark.table(self.sql_name(layer, name))
 
+    def publish_parquet(
+        self, layer: str, name: str, columns: Mapping[str, str], location: str
+    ) -> None:
+        """Point a table at a Parquet file or folder, in one step unless its columns change."""
+        table = self.sql_name(layer, name)
+        if self._kind(table) == "TABLE" and self.spark.table(table).dtypes == list(columns.items()):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+            return
+        self.drop_table(layer, name)
+        self._create_namespace(layer)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({ddl(columns)}) USING parquet LOCATION {_quoted(location)}"
+        )
+
     def publish_loads(
         self,
         layer: str,
@@ -93,7 +106,7 @@ class Lake:
     ) -> None:
         """Register an append-only table under `folder`, with one partition per finished load."""
         table = self.sql_name(layer, name)
-        if self.registered_location(layer, name) != folder:
+        if self._registered_location(layer, name) != folder:
             self.drop_table(layer, name)
             self._create_namespace(layer)
             self.spark.sql(
@@ -108,18 +121,10 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
     def drop_table(self, layer: str, name: str) -> None:
-        """Take a table out of the catalog if it is there. Its files stay."""
-        if self._is_external(layer, name):
-            self.spark.sql(f"DROP TABLE {self.sql_name(layer, name)}")
-
-    def registered_location(self, layer: str, name: str) -> str | None:
-        """Where the catalog says that a table is, or None if it has no such table."""
+        """Take a table or view out of the catalog if it is there. Its files stay."""
         table = self.sql_name(layer, name)
-        if not self.spark.catalog.tableExists(table):
-            return None
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location")
-        return location and files.qualified(self.spark, location)
+        if kind := self._kind(table):
+            self.spark.sql(f"DROP {kind} {table}")
 
     def _versions(self, layer: str, name: str) -> Commits:
         return Commits(self.spark, self.folder(layer, name))
@@ -128,27 +133,22 @@ class Lake:
         location = _quoted(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION {location}")
 
-    def _is_external(self, layer: str, name: str) -> bool:
-        """Whether the table is registered. A managed one is refused: dropping it loses data."""
-        table = self.sql_name(layer, name)
+    def _kind(self, table: str) -> str | None:
+        """TABLE, VIEW or None. A managed table is refused, as dropping it would delete its data."""
         if not self.spark.catalog.tableExists(table):
-            return False
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            return None
+        table_type = self.spark.catalog.getTable(table).tableType
+        if table_type not in ("EXTERNAL", "VIEW"):
             raise ValueError(f"{table} is not an external table; rename it or use another prefix")
-        return True
+        return "VIEW" if table_type == "VIEW" else "TABLE"
 
-    def _point_at(self, layer: str, name: str, location: str, schema: StructType) -> None:
+    def _registered_location(self, layer: str, name: str) -> str | None:
         table = self.sql_name(layer, name)
-        columns = {field.name: field.dataType.simpleString() for field in schema}
-        if self._is_external(layer, name):
-            if self.spark.table(table).dtypes == list(columns.items()):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
-                return
-            self.drop_table(layer, name)
-        self._create_namespace(layer)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({ddl(columns)}) USING parquet LOCATION {_quoted(location)}"
-        )
+        if not self.spark.catalog.tableExists(table):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        location = {row.col_name: row.data_type for row in details}.get("Location")
+        return location and files.qualified(self.spark, location)
 
 
 def _quoted(text: str) -> str:

@@ -1,66 +1,54 @@
 """Jobs that stream the bronze tables in `data_dir` into a new table, and return it.
 
-To follow a lake instead, open the same class on a lasting folder and call
-`catch_up(streamed_bronze(lake))` after every load.
+To follow a lake instead, open the same table on a lasting folder and call
+`catch_up(streamed_bronze(lake))` after every load, as the command `follow` does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ourives.plans.clean import known_customer_ids
-from ourives.plans.measures import SUPORTE_TIPO, VENDAS_PRODUTO, Mart
 from ourives.sources.bronze import Bronze
-from ourives.storage.scratch import materialize, new_folder
+from ourives.storage.scratch import new_folder
 from ourives.streaming.backfill import backfill
-from ourives.streaming.customers import CustomerProfiles, LatestCustomers
-from ourives.streaming.marts import StreamingMart
-from ourives.streaming.monitor import LoadMonitor
-from ourives.streaming.sales import DistinctSales, RoutedSales
+from ourives.streaming.tables import STREAMING_TABLES
 
 
 def stream_latest_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean customer table current from a stream of customer rows."""
-    table = LatestCustomers(spark, new_folder(spark, "latest_clientes"))
-    return backfill(table, Bronze.from_folder(spark, data_dir))
+    return _backfilled(spark, data_dir, "latest_clientes")
 
 
 def stream_distinct_vendas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress resent and doubled sales rows in a stream, and let real corrections through."""
-    table = DistinctSales(spark, new_folder(spark, "distinct_vendas"))
-    return backfill(table, Bronze.from_folder(spark, data_dir))
+    return _backfilled(spark, data_dir, "distinct_vendas")
 
 
 def stream_vendas_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each row of a sales stream to an accepted, a held or a rejected table."""
-    bronze = Bronze.from_folder(spark, data_dir)
-    customer_ids = materialize(known_customer_ids(bronze))
-    return backfill(RoutedSales(spark, new_folder(spark, "routed_vendas"), customer_ids), bronze)
+    return _backfilled(spark, data_dir, "vendas_integrity")
 
 
 def stream_vendas_produto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly product mart current from a stream of sales and their corrections."""
-    return _stream_mart(spark, data_dir, VENDAS_PRODUTO)
+    return _backfilled(spark, data_dir, "vendas_produto")
 
 
 def stream_suporte_tipo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the support mart current as tickets get closed, rated and reclassified."""
-    return _stream_mart(spark, data_dir, SUPORTE_TIPO)
+    return _backfilled(spark, data_dir, "suporte_tipo")
 
 
 def stream_cliente_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer profiles current from three streams, in whatever order rows arrive."""
-    table = CustomerProfiles(spark, new_folder(spark, "cliente_360"))
-    return backfill(table, Bronze.from_folder(spark, data_dir))
+    return _backfilled(spark, data_dir, "cliente_360")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch load volume and the share of invalid rows per feed over sliding seven-day windows."""
-    table = LoadMonitor(spark, new_folder(spark, "load_monitor"))
-    return backfill(table, Bronze.from_folder(spark, data_dir))
+    return _backfilled(spark, data_dir, "load_monitor")
 
 
-def _stream_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
+def _backfilled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     bronze = Bronze.from_folder(spark, data_dir)
-    customer_ids = materialize(known_customer_ids(bronze))
-    return backfill(StreamingMart(spark, new_folder(spark, mart.name), mart, customer_ids), bronze)
+    return backfill(STREAMING_TABLES[name](spark, new_folder(spark, name), bronze), bronze)

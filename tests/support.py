@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import FEEDS
+from ourives.specification import duckdb_sql
 
 _ARCHIVE = {"file_name": "string", "arrived_at": "timestamp_ntz", "file_text": "string"}
 TABLES = {feed.table: feed.bronze_columns for feed in FEEDS} | {
@@ -79,6 +80,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def from_clean_data(data_dir: str, query: str) -> list[tuple]:
+    """Ask DuckDB a query that may read the clean `clientes`, `vendas` and `suporte`."""
+    with connect(data_dir) as connection:
+        return connection.sql(f"WITH {duckdb_sql('clean_data')} {query}").fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
     columns = [column.to_pylist() for column in result.toArrow().columns]
