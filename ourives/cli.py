@@ -84,6 +84,12 @@ def _follow(arguments: argparse.Namespace) -> None:
     table.read().show()
 
 
+def _retired(arguments: argparse.Namespace) -> None:
+    """List the folders of replaced and dropped tables, which are safe to remove."""
+    for folder in _lake(arguments).retired_folders():
+        print(folder)
+
+
 def _job(arguments: argparse.Namespace) -> None:
     """Run one job on a folder of exported tables."""
     result = JOBS[arguments.name](_session(arguments), arguments.data)
@@ -133,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, lake)
     option = add("follow", _follow, lake)
     option("table", choices=STREAMING_TABLES)
+    add("retired", _retired, lake)
     option = add("job", _job)
     option("name", choices=JOBS, metavar="name", help="see the command `jobs`")
     option("--data", required=True, help="the folder of input tables")

@@ -74,6 +74,11 @@ class Feed:
         """
         return ["updated", "arquivo_origem", *self.attributes]
 
+    @property
+    def version_columns(self) -> dict[str, str]:
+        """The columns of `precedence` with their types. As a struct, they compare as versions."""
+        return {name: self.bronze_columns[name] for name in self.precedence}
+
 
 CLIENTES = Feed(
     name="clientes",

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ourives.functions.names import comparable_name, plain_words
-from ourives.operators.frames import union_all
+from ourives.operators.frames import summarize, union_all
+from ourives.operators.joins import join_parent
 from ourives.storage.scratch import materialize
 
 # Records match if they agree, without nulls, on all columns of one rule.
@@ -36,14 +37,13 @@ def fuzzy_links(versions: DataFrame) -> DataFrame:
     """The `node` and `link` rows that match people despite typos, new surnames and moves.
 
     Every valid version of a record takes part, so a former name or city matches too. Case,
-    accents and punctuation don't count. Two records match if they have:
-
-    - the same real birth date, and names that are equal once each loses at most one character,
-      where a name of four or more words may also lose its last surname; or
-    - the same real birth date, the same city or sign-up date, and names that are equal once each
-      loses at most its last surname, provided that two words are left; or
-    - the same birth date, sign-up date and city, and any word of the name in common; or
-    - the same name, city and state.
+    accents and punctuation don't count. The less of the name agrees, the more else has to:
+
+    - The whole name, with city and state.
+    - The name but for one typo or its spacing, with a real birth date. A name of four or more
+      words may also lose its last surname.
+    - The name but for its last surname, with a real birth date, and city or sign-up date.
+    - Any one word of the name, with birth date, sign-up date and city.
     """
     records = versions.withColumns(
         {"name": plain_words("nome"), "city": plain_words("cidade"), "state": plain_words("estado")}
@@ -52,31 +52,52 @@ def fuzzy_links(versions: DataFrame) -> DataFrame:
     )
     records = materialize(records.distinct())
 
+    without_last_surname = "regexp_extract(name, '^([^ ]+ .*) ', 1)"
     forms = (
         records.where(_REAL_BIRTH)
-        .selectExpr("*", "explode(array(name, regexp_extract(name, '^([^ ]+ .*) ', 1))) AS form")
-        .where("form != ''")
-    )
-    # Place 0 leaves the name whole, so that it meets a name with one character more.
-    typos = (
-        forms.where("form = name OR form LIKE '% % %'")
-        .selectExpr("*", "explode(sequence(0, length(form))) AS place")
-        .selectExpr("*", "IF(place = 0, form, overlay(form, '', place, 1)) AS near_name")
+        .selectExpr("*", f"explode(array(name, {without_last_surname})) AS form")
+        .where("form LIKE '% %'")
     )
+    long_forms = forms.where("form = name OR form LIKE '% % %'")
+    unspaced = long_forms.selectExpr("*", "replace(form, ' ') AS letters")
     words = records.selectExpr("*", "explode(split(name, ' ')) AS word").where(
         f"length(word) >= {_MIN_WORD_LENGTH}"
     )
     links = union_all(
         [
-            _links(typos, ("near_name", "birth")),
+            _links(records, ("name", "city", "state")),
+            _links(unspaced, ("letters", "birth")),
+            _links(_typo_variants(long_forms), ("other_words", "variant", "birth")),
             _links(forms, ("form", "birth", "city"), ("form", "birth", "signup")),
             _links(words, ("word", "birth", "signup", "city")),
-            _links(records, ("name", "city", "state")),
         ]
     )
     return links.selectExpr("node", "unhex(md5(link)) AS link")
 
 
+def _typo_variants(forms: DataFrame) -> DataFrame:
+    """A name's `other_words`, beside every `variant` of one word that lacks at most a letter.
+
+    Words with a letter lost, added, wrong or swapped share a variant. Variants are made only where
+    someone with the same birth date and other words has a different word. A given name keeps its
+    last letter, which is all that tells twins such as Paulo and Paula apart.
+    """
+    split = forms.selectExpr("id_cliente", "birth", "split(form, ' ') AS words")
+    blanked = "concat_ws(' ', slice(words, 1, place), '?', slice(words, place + 2, size(words)))"
+    blanks = (
+        split.selectExpr("*", "posexplode(words) AS (place, word)")
+        .selectExpr("*", f"{blanked} AS other_words")
+        .selectExpr("*", "xxhash64(birth, other_words) AS context")
+    )
+    varying = summarize(blanks, ["context"], "min(xxhash64(word)) < max(xxhash64(word)) AS varies")
+    varying = materialize(varying.where("varies").select("context"))
+    return (
+        join_parent(blanks, varying, ["context"], "left_semi", spread_by="spark_partition_id()")
+        .selectExpr("*", "explode(sequence(0, length(word) - int(place = 0))) AS lost")
+        .selectExpr("*", "IF(lost = 0, word, overlay(word, '', lost, 1)) AS variant")
+    )
+
+
 def _links(records: DataFrame, *rules: Sequence[str]) -> DataFrame:
     """One row per record and complete rule. The link spells out the rule's columns and values."""
     links = []

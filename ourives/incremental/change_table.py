@@ -11,6 +11,7 @@ from ourives.feeds import ddl
 from ourives.operators.frames import summarize
 from ourives.operators.joins import fits_broadcast, join_null_safe
 from ourives.storage.commits import Commits, read_parquet
+from ourives.storage.scratch import materialize
 
 
 class ChangeTable:
@@ -56,14 +57,25 @@ class ChangeTable:
             rows = untouched.unionByName(self._newest(later, "after"))
         return rows.where("after IS NOT NULL").selectExpr(*self._keys, "after.*")
 
-    def merge(self, batch: int, rows: DataFrame, combine: str = "incoming") -> DataFrame:
+    def merge(
+        self,
+        batch: int,
+        rows: DataFrame,
+        combine: str = "incoming",
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
         """Apply one batch, which has at most one row per key, and return the changes it made.
 
-        `combine` is SQL for a key's new value, or for null to delete it. It sees the columns of
-        `rows`, their values as the struct `incoming`, and the stored value as `before`.
+        The table is scanned once for the batch's keys. While those can be broadcast, only the
+        rows that match are shuffled.
+
+        Args:
+            combine: SQL for a key's new value, or for null to delete it. It sees the columns of
+                `rows`, their values as the struct `incoming`, and the stored value as `before`.
+            keys_from: A plain scan that has all keys of `rows`. It saves storing them to get those.
         """
-        incoming = rows.selectExpr("*", f"{self._value} AS incoming")
-        changes = self._with_stored_values(incoming).selectExpr(
+        compared = self._with_stored_values(rows, keys_from)
+        changes = compared.selectExpr("*", f"{self._value} AS incoming").selectExpr(
             *self._keys, "before", f"CAST({combine} AS {self._value_type}) AS after"
         )
         return self._commit(batch, changes.where("NOT before <=> after"))
@@ -76,15 +88,16 @@ class ChangeTable:
     def has_batch(self, batch: int) -> bool:
         return batch in self._batches.locations()
 
-    def _with_stored_values(self, incoming: DataFrame) -> DataFrame:
+    def _with_stored_values(self, rows: DataFrame, keys_from: DataFrame | None) -> DataFrame:
         locations = self._live_locations()
         if not locations:
-            return incoming.selectExpr("*", f"CAST(NULL AS {self._value_type}) AS before")
+            return rows.selectExpr("*", f"CAST(NULL AS {self._value_type}) AS before")
         entries = self._entries(locations)
         if not fits_broadcast(entries):
-            # The keys of a small batch are broadcast here, and the table is then never shuffled.
-            entries = self._join(entries, incoming.select(*self._keys), "left_semi")
-        return self._join(incoming, self._newest(entries, "before"), "left")
+            if keys_from is None:
+                rows = keys_from = materialize(rows)
+            entries = self._join(entries, keys_from.select(*self._keys).distinct(), "left_semi")
+        return self._join(rows, self._newest(entries, "before"), "left")
 
     def _commit(self, batch: int, changes: DataFrame) -> DataFrame:
         stored = self._batches.locations()

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import Feed
 from ourives.incremental.change_table import ChangeTable
-from ourives.plans.clean import winning_versions
+from ourives.plans.clean import flag_known_customers, winning_versions
 
 
 class WinningVersions:
     """The latest valid bronze row per id, untrimmed and with its lineage.
 
-    That is all it takes to judge a new row, so rows may come in any order and may repeat.
-    `extra` columns of the incoming rows are kept with the version that they came with.
+    That is all it takes to judge a new row, so rows may come in any order and may repeat. Given
+    `customer_ids`, each version also records whether its customer was `known` when it arrived.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, feed: Feed, extra: Mapping[str, str] | None = None
+        self, spark: SparkSession, folder: str, feed: Feed, customer_ids: DataFrame | None = None
     ) -> None:
         self._feed = feed
-        types = feed.bronze_columns
-        version = {name: types[name] for name in feed.precedence} | dict(extra or {})
-        self._table = ChangeTable(spark, folder, {feed.key: types[feed.key]}, version)
+        self._customer_ids = customer_ids
+        version = feed.version_columns | ({} if customer_ids is None else {"known": "boolean"})
+        self._table = ChangeTable(spark, folder, {feed.key: feed.columns[feed.key]}, version)
 
     def merge(self, batch: int, rows: DataFrame) -> DataFrame:
         """Take in bronze rows. Return the id, `before` and `after` of each record that they win."""
         challengers = winning_versions(rows, self._feed)
-        return self._table.merge(batch, challengers, "greatest(before, incoming)")
+        if self._customer_ids is not None:
+            challengers = flag_known_customers(
+                challengers, self._customer_ids, spread_by=self._feed.key, keys_like=rows
+            )
+        return self._table.merge(batch, challengers, "greatest(before, incoming)", keys_from=rows)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         return self._table.read(before_batch)

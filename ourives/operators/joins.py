@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ourives.operators.frames import estimated_bytes
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 # A hot key is cut into pieces of at most this share of an even shuffle partition.
@@ -67,8 +69,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:

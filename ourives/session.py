@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,15 +29,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    set_defaults(spark, DEFAULTS)
+    _set_where_unset(spark, DEFAULTS)
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of `settings` that nobody has set on this session."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that nobody has set on this session, for the length of a block."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -47,3 +52,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from ourives.feeds import Feed
 from ourives.functions.csv import read_as, split_fields, without_carriage_return
-from ourives.session import set_defaults
+from ourives.operators.frames import estimated_bytes
 from ourives.storage import files
 
+_BYTES_PER_TASK = 128 * 1024**2
+
 
 class Routing(Enum):
     """How a file's name assigns it to a feed. Case matters under both rules."""
@@ -42,9 +44,6 @@ class Routing(Enum):
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str, max_files: int) -> DataFrame:
     """Stream the lines of the files that match `pattern`, at most `max_files` files per batch."""
-    # Left alone, Spark starts one task for every file of a batch just to look up its size.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
     reader = spark.readStream.options(
         pathGlobFilter=pattern,
         maxFilesPerTrigger=max_files,
@@ -68,7 +67,10 @@ def number_lines(batch: DataFrame) -> DataFrame:
     the same id in every pass over it, also when a task is retried.
     """
     lines = batch.withColumn("line", without_carriage_return("line")).where("trim(line) != ''")
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    # Spark gives a task only a few dozen small files, and each task would write a tiny file too.
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return numbered.coalesce(cores + estimated_bytes(batch) // _BYTES_PER_TASK)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

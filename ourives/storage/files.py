@@ -16,9 +16,9 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
-    """`location` as an escaped URI, for libraries other than Hadoop's."""
+    """An existing location as an escaped URI, with mounts resolved, for use outside Hadoop."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return file_system.resolvePath(path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -18,8 +18,7 @@ from ourives.sources.bronze import Bronze
 from ourives.streaming.drain import drain, drain_with_state
 
 _KEY = {"id_cliente": "bigint"}
-_VERSION_COLUMNS = {name: CLIENTES.bronze_columns[name] for name in CLIENTES.precedence}
-_VERSION = f"struct({', '.join(_VERSION_COLUMNS)})"
+_VERSION = f"struct({', '.join(CLIENTES.precedence)})"
 
 
 class LatestCustomers:
@@ -32,7 +31,8 @@ class LatestCustomers:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._table = ChangeTable(spark, folder, _KEY, _VERSION_COLUMNS | {"versions": "bigint"})
+        values = CLIENTES.version_columns | {"versions": "bigint"}
+        self._table = ChangeTable(spark, folder, _KEY, values)
 
     def catch_up(self, streams: Bronze) -> None:
         latest = summarize(
@@ -68,7 +68,7 @@ class CustomerProfiles:
         self._versions = {
             feed: WinningVersions(spark, f"{folder}/{feed.name}", feed) for feed in FACT_FEEDS
         }
-        record = {"record": f"struct<{ddl(_VERSION_COLUMNS)}>"}
+        record = {"record": f"struct<{ddl(CLIENTES.version_columns)}>"}
         self._profiles = ChangeTable(
             spark, f"{folder}/profiles", _KEY, record | measures.column_types(profile.TOTALS)
         )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from ourives.session import set_defaults
+from ourives.session import defaults
 
 # No row is ever too late here, so state is never evicted and must be able to outgrow the heap.
 STATE_DEFAULTS = {
@@ -16,6 +17,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = Lock()
 
 
 def drain(
@@ -29,17 +32,22 @@ def drain(
     The next call goes on from the progress kept in `progress_folder`. A batch that was cut short
     comes again with the same rows and number, so `store_batch` must skip what it has stored.
     """
-    query = (
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .foreachBatch(store_batch)
         .trigger(availableNow=True)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # Left alone, Spark starts one task for every file of a batch just to look up its size.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with _STARTING, defaults(spark, STATE_DEFAULTS):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def drain_with_state(
@@ -54,7 +62,6 @@ def drain_with_state(
     Spark saves a batch's state only as the batch is read. So a repeated batch whose output is
     stored already is read all the same, and thrown away.
     """
-    set_defaults(stream.sparkSession, STATE_DEFAULTS)
 
     def read_batch(rows: DataFrame, batch: int) -> None:
         if is_stored(batch):

@@ -8,7 +8,6 @@ from ourives.incremental.change_table import both_sides
 from ourives.incremental.marts import RunningMart
 from ourives.incremental.versions import WinningVersions
 from ourives.operators.frames import trim_columns
-from ourives.plans.clean import flag_known_customers
 from ourives.plans.measures import Mart
 from ourives.sources.bronze import Bronze
 from ourives.streaming.drain import drain
@@ -27,10 +26,7 @@ class StreamingMart:
         self.feeds = (mart.feed,)
         self._feed = mart.feed
         self._folder = folder
-        self._customer_ids = customer_ids
-        self._versions = WinningVersions(
-            spark, f"{folder}/versions", mart.feed, extra={"known": "boolean"}
-        )
+        self._versions = WinningVersions(spark, f"{folder}/versions", mart.feed, customer_ids)
         self._mart = RunningMart(spark, f"{folder}/mart", mart)
 
     def catch_up(self, streams: Bronze) -> None:
@@ -40,7 +36,6 @@ class StreamingMart:
         return self._mart.read()
 
     def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        rows = flag_known_customers(rows, self._customer_ids, spread_by="spark_partition_id()")
         versions = both_sides(self._versions.merge(batch, rows))
         facts = versions.where(f"known AND {self._feed.label} IS NOT NULL")
         self._mart.adjust(batch, trim_columns(facts, self._feed.text_columns))

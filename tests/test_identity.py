@@ -23,9 +23,10 @@ RECORDS = [
     # A surname added after a move, and one replaced in the same city.
     (1, 6, "Márcia Souza Lima Prado", "1980-05-05", "Olinda", "2019-01-06"),
     (1, 7, "Márcia Souza Reis", "1980-05-05", "Recife", "2019-01-07"),
-    # A namesake elsewhere, a twin, and a stranger with the same birthday.
+    # A namesake elsewhere, two siblings born the same day, and a stranger with the same birthday.
     (8, 8, "Márcia Souza Lima", "1991-01-01", "Santos", "2019-01-08"),
     (9, 9, "Helena Souza Lima", "1980-05-05", "Recife", "2019-01-09"),
+    (21, 21, "Márcio Souza Lima", "1980-05-05", "Recife", "2019-01-21"),
     (10, 10, "Márcia Souza Teles", "1980-05-05", "Santos", "2019-01-10"),
     # Placeholders prove nothing.
     (11, 11, "João Alves", "1900-01-01", "Recife", "2019-01-11"),

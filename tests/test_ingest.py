@@ -135,6 +135,7 @@ def test_reload_discards_history_progress_and_schema(spark, lake, landing, tmp_p
     assert spark.table(lake.sql_name("bronze", VENDAS.table)).count() == 2
     assert table.saved_schema.load().fieldNames() == list(VENDAS.columns)
     assert os.path.exists(table_location(history, VENDAS))
+    assert lake.retired_folders() == [lake.folder("bronze", VENDAS.table) + "/0000"]
     with pytest.raises(ValueError, match="exists already"):
         table.adopt(table_location(history, VENDAS))
 

@@ -39,6 +39,8 @@ def test_a_table_is_replaced_only_by_a_complete_version(spark, lake):
     lake.replace_table("gold", "numbers", first.selectExpr("id", "id * 2 AS twice"))
     assert rows_of(spark.table(lake.sql_name("gold", "numbers"))) == [(0, 0), (1, 2)]
     assert rows_of(first) == [(0,), (1,)]
+    (retired,) = lake.retired_folders()
+    assert rows_of(spark.read.parquet(retired)) == [(0,), (1,)]
 
 
 def test_another_catalog_finds_the_newest_version(spark, lake):
