@@ -24,15 +24,24 @@ def without_carriage_return(line: str) -> Column:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a comma-separated line, untrimmed and without their enclosing quotes.
+    """The fields of a comma-separated line as they are written, enclosing quotes included.
 
     Unlike `from_csv`, this needs no field count up front, which differs from file to file.
     """
-    unquoted = """IF(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), f -> {unquoted})"
+    with_quotes = f"regexp_extract_all({line} || ',', r'{_FIELD}')"
     return F.expr(f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 
+def field_text(field: str) -> Column:
+    """What a written field holds: its text without enclosing quotes, or null if that is empty."""
+    return F.expr(f"nullif({_unquoted(field)}, '')")
+
+
+def header_names(fields: str) -> Column:
+    """The names that the written fields of a header line hold."""
+    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
+
+
 def read_as(field: str, sql_type: str) -> Column:
     """A field as a value of `sql_type`, or null if it is unreadable.
 
@@ -44,3 +53,8 @@ def read_as(field: str, sql_type: str) -> Column:
     spelling = _SPELLINGS[sql_type.partition("(")[0]]
     readable = rf"{field} RLIKE r'\A *+{spelling} *+\z'"
     return F.expr(f"IF({readable}, try_cast({field} AS {sql_type}), NULL)")
+
+
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"') AND {field} LIKE '"%"', {inside}, {field})"""

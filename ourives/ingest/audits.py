@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ourives.feeds import FEEDS, Feed
-from ourives.functions.csv import split_fields
 from ourives.operators.frames import summarize, union_all
 from ourives.operators.joins import join_parent
 from ourives.sources import landing
@@ -14,6 +13,9 @@ from ourives.sources.archive import with_lines
 from ourives.sources.landing import Routing
 from ourives.storage.scratch import materialize
 
+# A file is one row of the archive, so its lines are dealt out in runs of this many to be parsed.
+_LINES_PER_RUN = 1000
+
 
 def file_routing(archive: DataFrame) -> DataFrame:
     """Per file: the feed that claims it under each routing rule, its size and its data lines."""
@@ -32,7 +34,7 @@ def file_headers(archive: DataFrame, routing: Routing = Routing.GLOB) -> DataFra
     first_lines = with_lines(claimed.where("feed IS NOT NULL")).selectExpr(
         "feed", "file_name", "arrived_at", "explode(slice(lines, 1, 1)) AS line"
     )
-    return first_lines.withColumn("header", split_fields("line")).drop("line")
+    return landing.with_header(first_lines, "line").drop("line")
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
@@ -118,25 +120,24 @@ def rewrite_changes(archive: DataFrame, rewrites: DataFrame) -> DataFrame:
 
 
 def _cast_errors(feed_files: DataFrame, feed: Feed) -> DataFrame:
-    errors = [
-        F.when(
-            landing.is_unreadable(feed, name),
-            F.expr(f"struct('{name}' AS column_name, {name} AS raw_value)"),
-        )
-        for name in feed.typed_columns
-    ]
-    return _records(feed_files, feed).select(
-        "file_name", "record_no", F.inline(F.array_compact(F.array(*errors)))
-    )
+    verdicts = {f"bad_{name}": landing.is_unreadable(feed, name) for name in feed.typed_columns}
+    cells = ", ".join(f"'{name}', {name}, bad_{name}" for name in feed.typed_columns)
+    stacked = f"stack({len(verdicts)}, {cells}) AS (column_name, raw_value, unreadable)"
+    judged = _records(feed_files, feed).withColumns(verdicts)
+    fields = judged.selectExpr("file_name", "record_no", stacked)
+    return fields.where("unreadable").drop("unreadable")
 
 
 def _records(feed_files: DataFrame, feed: Feed) -> DataFrame:
     """One row per data line: `file_name`, `record_no` from 1, and the feed's columns as text."""
-    headers = with_lines(feed_files).withColumn("header", split_fields("get(lines, 0)"))
-    lines = landing.with_layout(headers, feed).selectExpr(
-        "file_name", "places", "posexplode_outer(lines) AS (record_no, line)"
+    headers = landing.with_header(with_lines(feed_files), "get(lines, 0)")
+    lines = (
+        landing.with_layout(headers, feed)
+        .selectExpr("file_name", "places", "posexplode_outer(lines) AS (record_no, line)")
+        .where("record_no > 0")
+        .repartition("file_name", F.expr(f"record_no div {_LINES_PER_RUN}"))
     )
-    return landing.bind_fields(lines.where("record_no > 0"), feed).selectExpr(
+    return landing.bind_fields(lines, feed).selectExpr(
         "file_name", "bigint(record_no) AS record_no", *feed.columns
     )
 

@@ -11,6 +11,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ourives.drain import drain
 from ourives.feeds import Feed, ddl
 from ourives.functions.dates import clock_time, utc_now
 from ourives.ingest.schemas import SavedSchema
@@ -23,7 +24,6 @@ from ourives.sources.parquet_stream import stream_parquet
 from ourives.storage import files
 from ourives.storage.commits import Commits, read_parquet
 from ourives.storage.lake import Lake
-from ourives.streaming.drain import drain
 
 # A batch broadcasts a name and a few numbers per file, so this bounds the broadcast.
 MAX_FILES_PER_BATCH = 100_000
@@ -67,6 +67,10 @@ class BronzeTable:
     def folder(self) -> str:
         return f"{self.lake.folder('bronze', self.feed.table)}/{self._generation:04d}"
 
+    @property
+    def sql_name(self) -> str:
+        return self.lake.sql_name("bronze", self.feed.table)
+
     @property
     def saved_schema(self) -> SavedSchema:
         return SavedSchema(self._spark, f"{self.folder}/schema", self.feed)
@@ -119,9 +123,10 @@ class BronzeTable:
     def load_once(self) -> bool:
         """Load the table only if it does not exist, and say whether it was loaded.
 
-        A first load that failed leaves no table, so it is finished rather than skipped for good.
+        A table that something else put in the catalog under this name counts as existing. A first
+        load that failed leaves no table, so it is finished rather than skipped for good.
         """
-        if self.exists():
+        if self.exists() or self._spark.catalog.tableExists(self.sql_name):
             return False
         self.refresh()
         return True
@@ -235,7 +240,7 @@ class BronzeTable:
         )
         if history:
             self.lake.publish_parquet("bronze", f"{name}_history", columns, history)
-            table = self.lake.sql_name("bronze", name)
+            table = self.sql_name
             both = f"SELECT * FROM {table}_loads UNION ALL SELECT *, NULL FROM {table}_history"
             self.lake.replace_view("bronze", name, both)
 

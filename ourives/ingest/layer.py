@@ -42,7 +42,8 @@ def load_once(lake: Lake, options: LoadOptions = LoadOptions()) -> DataFrame:
         table = BronzeTable(lake, feed, options)
         outcome = "loaded" if table.load_once() else "skipped"
         logger.info("%s was %s", feed.table, outcome)
-        return table.read().selectExpr(
+        rows = table.read() if table.exists() else lake.spark.table(table.sql_name)
+        return rows.selectExpr(
             f"'{feed.table}' AS tabela", f"'{outcome}' AS outcome", "count(*) AS total"
         )
 

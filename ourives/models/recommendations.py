@@ -44,11 +44,9 @@ def recommend(history: DataFrame, count: int = 5, page_size: int = 50_000) -> Da
     scored for every customer, `page_size` products per pass.
     """
     bought = history.select("id_cliente", "produto").distinct()
-    baskets = materialize(
-        summarize(bought, ["id_cliente"], "collect_list(produto) AS products").selectExpr(
-            "*", f"transform(products, label -> pmod(xxhash64(label), {_BUCKETS})) AS buckets"
-        )
-    )
+    buckets = f"transform(products, label -> pmod(xxhash64(label), {_BUCKETS})) AS buckets"
+    baskets = summarize(bought, ["id_cliente"], "sort_array(collect_list(produto)) AS products")
+    baskets = materialize(baskets.selectExpr("*", buckets))
     listings = baskets.selectExpr("inline(arrays_zip(products, buckets)) AS (produto, bucket)")
     catalogue = materialize(summarize(listings, ["produto", "bucket"], "count(*) AS buyers"))
 
@@ -65,7 +63,7 @@ def _fit(baskets: DataFrame, catalogue: DataFrame) -> _Model:
     model = _Model(buckets, 1 / np.sqrt(buyers + _PRODUCT_DAMPING), start)
     for _ in range(_PASSES if len(buckets) else 0):
         directions, _ = np.linalg.qr(_taste_of_buyers(baskets, model) * model.scale)
-        model = model._replace(directions=directions)
+        model = model._replace(directions=_reproducible(directions))
     return model
 
 
@@ -118,7 +116,7 @@ def _best_of_page(baskets: DataFrame, model: _Model, page: list[Row], count: int
             for start in range(0, len(batch), step):
                 customers = batch.slice(start, step)
                 scores = _tastes(customers["buckets"], _Model(*parameters)) @ page_appeal.T
-                yield from _best_new_products(customers, products, scores, count)
+                yield from _best_new_products(customers, products, _reproducible(scores), count)
 
     return baskets.mapInArrow(pick, _PICKS_SCHEMA)
 
@@ -138,3 +136,8 @@ def _best_new_products(
             {"id_cliente": customers["id_cliente"], "produto": products.take(best), "score": top}
         )
         yield picks.filter(np.isfinite(top))
+
+
+def _reproducible(values: np.ndarray) -> np.ndarray:
+    """Drop the last digits, which depend on the order of summing and so on the partitioning."""
+    return values.astype(np.float32).astype(np.float64)

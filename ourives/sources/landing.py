@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.feeds import Feed
-from ourives.functions.csv import read_as, split_fields, without_carriage_return
+from ourives.functions import csv
 from ourives.operators.frames import estimated_bytes
 from ourives.storage import files
 
@@ -66,7 +66,7 @@ def number_lines(batch: DataFrame) -> DataFrame:
     Ids rise within each split of a file. The splits of a micro-batch are fixed, so a line gets
     the same id in every pass over it, also when a task is retried.
     """
-    lines = batch.withColumn("line", without_carriage_return("line")).where("trim(line) != ''")
+    lines = batch.withColumn("line", csv.without_carriage_return("line")).where("trim(line) != ''")
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
     # Spark gives a task only a few dozen small files, and each task would write a tiny file too.
     cores = batch.sparkSession.sparkContext.defaultParallelism
@@ -79,7 +79,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.expr("min(struct(split_start, line_id, line)) AS first"),
         F.expr("count(*) - 1 AS records"),
     )
-    return first_lines.withColumn("header", split_fields("first.line")).selectExpr(
+    return with_header(first_lines, "first.line").selectExpr(
         "uri",
         "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
         "first.line_id AS header_id",
@@ -88,6 +88,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_header(rows: DataFrame, first_line: str) -> DataFrame:
+    """Add `header`: the column names that the SQL expression `first_line` holds."""
+    written = rows.withColumn("header", csv.split_fields(first_line))
+    return written.withColumn("header", csv.header_names("header"))
+
+
 def with_layout(headers: DataFrame, feed: Feed) -> DataFrame:
     """Replace `header` by its `width` and by the `places` of the feed's columns in it, from 1."""
     places = ", ".join(f"int(nullif(array_position(header, '{name}'), 0))" for name in feed.columns)
@@ -100,20 +106,17 @@ def bind_fields(records: DataFrame, feed: Feed) -> DataFrame:
 
     A field that is missing or empty is null.
     """
-    return records.withColumn("fields", split_fields("line")).selectExpr(
-        "*",
-        *(
-            f"nullif(try_element_at(fields, places[{index}]), '') AS {name}"
-            for index, name in enumerate(feed.columns)
-        ),
+    written = records.withColumn("fields", csv.split_fields("line")).selectExpr(
+        "*", *(f"get(fields, places[{at}] - 1) AS {name}" for at, name in enumerate(feed.columns))
     )
+    return written.withColumns({name: csv.field_text(name) for name in feed.columns})
 
 
 def typed_values(feed: Feed) -> list[Column]:
     """The feed's columns, read from the text that `bind_fields` gave them."""
-    return [read_as(name, sql_type).alias(name) for name, sql_type in feed.columns.items()]
+    return [csv.read_as(name, sql_type).alias(name) for name, sql_type in feed.columns.items()]
 
 
 def is_unreadable(feed: Feed, column: str) -> Column:
     """Whether a bound field holds text that is no value of its column's type."""
-    return F.isnotnull(column) & read_as(column, feed.columns[column]).isNull()
+    return F.isnotnull(column) & csv.read_as(column, feed.columns[column]).isNull()

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.drain import drain, drain_with_state
 from ourives.feeds import CLIENTES, FACT_FEEDS, FEEDS, LINEAGE, Feed, ddl
 from ourives.incremental.change_table import ChangeTable, both_sides
 from ourives.incremental.marts import added_totals
@@ -15,7 +16,6 @@ from ourives.plans import measures, profile
 from ourives.plans.clean import tidy
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
-from ourives.streaming.drain import drain, drain_with_state
 
 _KEY = {"id_cliente": "bigint"}
 _VERSION = f"struct({', '.join(CLIENTES.precedence)})"

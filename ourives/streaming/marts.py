@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.drain import drain
 from ourives.incremental.change_table import both_sides
 from ourives.incremental.marts import RunningMart
 from ourives.incremental.versions import WinningVersions
 from ourives.operators.frames import trim_columns
 from ourives.plans.measures import Mart
 from ourives.sources.bronze import Bronze
-from ourives.streaming.drain import drain
 
 
 class StreamingMart:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.drain import drain_with_state
 from ourives.feeds import FEEDS
 from ourives.incremental.change_table import ChangeTable
 from ourives.operators.frames import summarize, union_all
 from ourives.sources.bronze import Bronze
-from ourives.streaming.drain import drain_with_state
 
 
 class LoadMonitor:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.drain import drain, drain_with_state
 from ourives.feeds import VENDAS, ddl
 from ourives.operators.frames import trim_columns, union_all
 from ourives.plans.clean import flag_known_customers
 from ourives.sources.bronze import Bronze
 from ourives.storage import files
 from ourives.storage.commits import Commits, read_parquet
-from ourives.streaming.drain import drain, drain_with_state
 
 ROUTES = ("accepted", "held", "rejected")
 

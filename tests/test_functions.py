@@ -39,7 +39,8 @@ def test_lines_split_at_commas_outside_quotes(spark):
         f'"{"y," * 20_000}",1': ["y," * 20_000, "1"],
     }
     lines = frame(spark, [(line,) for line in expected], line="string")
-    assert dict(rows_of(lines.select("line", csv.split_fields("line")))) == expected
+    written = lines.withColumn("fields", csv.split_fields("line"))
+    assert dict(rows_of(written.select("line", csv.header_names("fields")))) == expected
 
 
 def test_money_labels_can_be_read_back(spark):

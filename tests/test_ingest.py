@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from ourives.feeds import VENDAS
-from ourives.ingest import jobs
-from ourives.ingest.bronze_table import BronzeTable, LoadOptions
+from ourives.ingest import jobs, layer
+from ourives.ingest.bronze_table import BronzeTable, LoadOptions, streamed_bronze
 from ourives.sources.archive import restore_files
 from ourives.sources.bronze import table_location
 from ourives.sources.landing import Routing
 from ourives.storage.lake import Lake
+from ourives.streaming.sales import RoutedSales
 from tests.support import frame, rows_of, write_tables
 
 HEADER = ",".join(VENDAS.columns)
@@ -115,6 +116,29 @@ def test_load_once_leaves_even_an_empty_table_alone(lake, landing):
     assert stored(table) == []
 
 
+def test_load_once_only_counts_a_table_that_was_made_elsewhere(spark, lake, landing):
+    lake.set_up()
+    spark.range(4).write.saveAsTable(lake.sql_name("bronze", VENDAS.table))
+    (landing / "vendas_1.csv").write_text(sales(1))
+    assert rows_of(layer.load_once(lake)) == [
+        ("bronze_clientes", "loaded", 0),
+        ("bronze_suporte", "loaded", 0),
+        ("bronze_vendas", "skipped", 4),
+    ]
+
+
+def test_a_stream_follows_history_and_later_loads(spark, lake, landing, tmp_path):
+    history = write_tables(tmp_path / "history", bronze_vendas=[OLD_SALE])
+    table = BronzeTable(lake, VENDAS)
+    table.adopt(table_location(history, VENDAS))
+    routed = RoutedSales(spark, str(tmp_path / "routed"), spark.range(2).toDF("id_cliente"))
+    for id in (1, 2):
+        (landing / f"vendas_{id}.csv").write_text(sales(id))
+        table.refresh()
+        routed.catch_up(streamed_bronze(lake))
+    assert rows_of(routed.table("accepted").select("id_venda")) == [(1,), (2,), (9,)]
+
+
 def test_reload_discards_history_progress_and_schema(spark, lake, landing, tmp_path):
     history = write_tables(tmp_path / "history", bronze_vendas=[OLD_SALE])
     (landing / "vendas_1.csv").write_text("lote,id_venda\nL1,1")
