@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import ddl
 from ourives.operators.frames import summarize
-from ourives.operators.joins import fits_broadcast, join_null_safe
+from ourives.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
+from ourives.operators.pruning import covering_ranges
 from ourives.storage.commits import Commits, read_parquet
 from ourives.storage.scratch import materialize
 
@@ -22,7 +23,8 @@ class ChangeTable:
     the next table. Every `snapshot_every` batches the current rows are stored too, so a reader
     opens one snapshot and a bounded number of batches.
 
-    Batch numbers must rise. A number that is stored already is not applied again.
+    Keys of type bigint are ids and must not be null; in other keys, null is a value. Batch numbers
+    must rise, and a number that is stored already is not applied again.
     """
 
     def __init__(
@@ -32,12 +34,11 @@ class ChangeTable:
         keys: Mapping[str, str],
         values: Mapping[str, str],
         *,
-        null_keys: bool = False,
         snapshot_every: int = 24,
     ) -> None:
         self._spark = spark
         self._keys = list(keys)
-        self._null_keys = null_keys
+        self._id_keys = [key for key, sql_type in keys.items() if sql_type == "bigint"]
         self._snapshot_every = snapshot_every
         self._value_type = f"struct<{ddl(values)}>"
         self._value = f"CAST(struct({', '.join(values)}) AS {self._value_type})"
@@ -66,8 +67,8 @@ class ChangeTable:
     ) -> DataFrame:
         """Apply one batch, which has at most one row per key, and return the changes it made.
 
-        The table is scanned once for the batch's keys. While those can be broadcast, only the
-        rows that match are shuffled.
+        Of a large table, only the ranges of ids that the batch touches are scanned. While the
+        batch's keys can be broadcast, only the rows that match are shuffled.
 
         Args:
             combine: SQL for a key's new value, or for null to delete it. It sees the columns of
@@ -96,7 +97,10 @@ class ChangeTable:
         if not fits_broadcast(entries):
             if keys_from is None:
                 rows = keys_from = materialize(rows)
-            entries = self._join(entries, keys_from.select(*self._keys).distinct(), "left_semi")
+            for key in self._id_keys:
+                entries = entries.where(covering_ranges(keys_from, key))
+            touched = broadcast_if_small(keys_from.select(*self._keys).distinct())
+            entries = self._join(entries, touched, "left_semi")
         return self._join(rows, self._newest(entries, "before"), "left")
 
     def _commit(self, batch: int, changes: DataFrame) -> DataFrame:
@@ -125,9 +129,9 @@ class ChangeTable:
         return summarize(entries, self._keys, f"max_by(after, batch) AS {name}")
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        if self._null_keys:
-            return join_null_safe(left, right, self._keys, how)
-        return left.join(right, self._keys, how)
+        if self._id_keys == self._keys:
+            return left.join(right, self._keys, how)
+        return join_null_safe(left, right, self._keys, how)
 
 
 def both_sides(changes: DataFrame) -> DataFrame:

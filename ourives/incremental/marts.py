@@ -17,7 +17,7 @@ class RunningMart:
     def __init__(self, spark: SparkSession, folder: str, mart: Mart) -> None:
         self._mart = mart
         self._table = ChangeTable(
-            spark, folder, column_types(mart.groups), column_types(mart.totals), null_keys=True
+            spark, folder, column_types(mart.groups), column_types(mart.totals)
         )
 
     def adjust(self, batch: int, facts: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def join_parent(
 ) -> DataFrame:
     """Join `rows` to a table with one row per key. Null keys match nothing.
 
-    A parent under the session's broadcast limit is left to Spark, which broadcasts it. Otherwise
-    a sample tells which keys are hot, their rows are salted over several tasks, and their parents
-    are repeated once per salt. The sample affects only the balance, never the result.
+    A parent within the session's broadcast limit is broadcast. Otherwise a sample tells which
+    keys are hot, their rows are salted over several tasks, and their parents are repeated once
+    per salt. The sample affects only the balance, never the result.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
@@ -41,7 +41,7 @@ def join_parent(
         raise ValueError(f"a parent cannot be joined as {how!r}")
     keys = list(keys)
     if fits_broadcast(parent):
-        return rows.join(parent, keys, how)
+        return rows.join(F.broadcast(parent), keys, how)
 
     types = dict(rows.dtypes)
     key_hash = "xxhash64(" + ", ".join(f"try_cast({key} AS {types[key]})" for key in keys) + ")"
@@ -72,6 +72,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Settle on broadcasting a table that is within the limit, and leave a larger one alone.
+
+    Spark moves a semi join below an aggregate if it expects to broadcast. Were it to change its
+    mind at run time, it would shuffle the unaggregated rows by their hot keys.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
     """The hashes of the hot keys, under the number of pieces to cut each into.
 

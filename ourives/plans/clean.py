@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, SUPORTE, VENDAS, Feed
 from ourives.operators.frames import summarize, trim_columns
-from ourives.operators.joins import join_parent
+from ourives.operators.joins import broadcast_if_small, join_parent
 from ourives.operators.versions import latest_per_key
 from ourives.sources.bronze import Bronze
 from ourives.storage.lake import Lake
@@ -103,7 +103,8 @@ class CleanData:
         Aggregating comes before the customer check, so the join meets no hot customer.
         """
         totals = summarize(self.candidates(feed), ["id_cliente", *by], *measures)
-        return totals.join(known_customer_ids(self.bronze), "id_cliente", "left_semi")
+        known = broadcast_if_small(known_customer_ids(self.bronze))
+        return totals.join(known, "id_cliente", "left_semi")
 
 
 class StoredCleanData(CleanData):

@@ -84,6 +84,13 @@ class CustomerProfiles:
         return tidy(arrived.selectExpr("*", "record.*"), CLIENTES, *profile.FIGURES)
 
     def _store_batch(self, rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            self._update_profiles(rows, batch)
+        finally:
+            rows.unpersist()
+
+    def _update_profiles(self, rows: DataFrame, batch: int) -> None:
         def adjustments(feed: Feed) -> DataFrame:
             arrivals = rows.where(f"feed = '{feed.name}'").selectExpr(*feed.bronze_columns)
             facts = both_sides(self._versions[feed].merge(batch, arrivals))

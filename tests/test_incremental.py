@@ -17,9 +17,7 @@ from tests.support import assert_matches_sql, frame, rows_of
 
 
 def test_changes_survive_snapshots_deletes_and_null_keys(spark, tmp_path):
-    table = ChangeTable(
-        spark, str(tmp_path), {"key": "string"}, {"n": "int"}, null_keys=True, snapshot_every=2
-    )
+    table = ChangeTable(spark, str(tmp_path), {"key": "string"}, {"n": "int"}, snapshot_every=2)
 
     def merge(batch, *rows):
         incoming = frame(spark, rows, key="string", n="int")

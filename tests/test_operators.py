@@ -14,6 +14,7 @@ from ourives.operators.components import connected_components
 from ourives.operators.itemsets import frequent_itemsets, pair_counts
 from ourives.operators.joins import join_parent
 from ourives.operators.ordering import with_rank, with_row_number, with_running_total
+from ourives.operators.pruning import covering_ranges
 from ourives.operators.quantiles import exact_quantiles
 from ourives.operators.versions import flag_latest, latest_per_key
 from tests.support import frame, rows_of
@@ -91,6 +92,15 @@ def test_exact_quantiles_match_sorting(spread_spark):
     ]
 
 
+def test_covering_ranges_hold_every_key_and_skip_the_widest_gaps(spark):
+    keys = [-(2**63), 0, 7, 500, *range(9000, 9500, 3), 2**63 - 1]
+    batch = frame(spark, [(key,) for key in [*keys, None]], id="bigint")
+    condition = covering_ranges(batch, "id", max_ranges=5)
+    assert batch.where(condition).count() == len(keys)
+    assert spark.range(10_000).where(condition).count() == 8 + 1 + 499
+    assert spark.range(10).where(covering_ranges(batch.where("id IS NULL"), "id")).isEmpty()
+
+
 def test_orphans_include_null_and_repeated_keys(spark):
     child = frame(spark, [(1,), (2,), (2,), (None,)], key="int")
     parent = frame(spark, [(1,), (1,), (None,)], key="int")
