@@ -5,18 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ourives.session import defaults
 
-# No row is ever too late here, so state is never evicted and must be able to outgrow the heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A query copies the session's settings as it starts, so queries start one at a time.
 _STARTING = Lock()
 
@@ -42,7 +36,7 @@ def drain(
     # Left alone, Spark starts one task for every file of a batch just to look up its size.
     tasks = str(spark.sparkContext.defaultParallelism)
     with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        with _STARTING, defaults(spark, STATE_DEFAULTS):
+        with _STARTING, defaults(spark, _state_defaults(spark)):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -70,3 +64,19 @@ def drain_with_state(
             store_batch(rows, batch)
 
     drain(stream, progress_folder, read_batch, output_mode)
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """No row is ever too late here, so state is never evicted and must be able to outgrow the heap.
+
+    It keeps its first number of partitions for good. Spark's 200 are too many for one machine and
+    too few for a large cluster, though a fair minimum for one that has yet to scale up.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else 200
+    return {
+        "spark.sql.shuffle.partitions": str(max(least, context.defaultParallelism)),
+        f"{_STATE_STORE}.providerClass": _ROCKS_DB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }

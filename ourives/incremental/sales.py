@@ -15,21 +15,24 @@ from ourives.operators.joins import join_parent
 from ourives.plans.clean import flag_known_customers
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
+from ourives.storage.scratch import materialize
 
 
 class CleanSales:
     """The clean sales table, equal after every batch to a rebuild from all rows merged so far.
 
-    Beside it lie the customers and the winning version of every sale, clean or not. A sale whose
-    customer is missing waits there until the customer arrives.
+    Beside it lie the customers, the winning version of every sale, and the few sales that lack
+    only their customer. A late customer releases those without a look at any others.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._customers = CleanCustomers(spark, f"{folder}/customers")
         self._versions = WinningVersions(spark, f"{folder}/versions", VENDAS)
+        key = {"id_venda": "bigint"}
         values = {name: VENDAS.columns[name] for name in VENDAS.attributes}
-        self._clean = ChangeTable(spark, f"{folder}/clean", {"id_venda": "bigint"}, values)
+        self._clean = ChangeTable(spark, f"{folder}/clean", key, values)
+        self._waiting = ChangeTable(spark, f"{folder}/waiting", key, values)
 
     def merge(self, batch: int, loads: Bronze) -> DataFrame:
         """Take in new customer and sales rows. Return `id_venda`, `before` and `after`.
@@ -43,29 +46,31 @@ class CleanSales:
                 partial(self._versions.merge, batch, loads[VENDAS]),
             ],
         )
-        corrected = flag_known_customers(
-            version_changes.selectExpr("id_venda", "after.*"),
-            self._customers.read(),
-            spread_by="id_venda",
-        )
-        released = join_parent(
-            self._versions.read(before_batch=batch),
-            customer_changes.where("outcome = 'inserted'").select("id_cliente"),
-            ["id_cliente"],
-            "left_semi",
-            spread_by="id_venda",
-        ).join(version_changes, "id_venda", "left_anti")
-
-        affected = corrected.unionByName(released.selectExpr("*", "true AS known"))
-        return self._clean.merge(
-            batch,
-            trim_columns(affected, VENDAS.text_columns),
-            "IF(known AND produto IS NOT NULL, incoming, NULL)",
+        winners = version_changes.selectExpr("id_venda", "after.*").selectExpr(*VENDAS.columns)
+        released = self._released(batch, customer_changes, winners)
+        candidates = trim_columns(winners, VENDAS.text_columns).union(released)
+        sales = flag_known_customers(candidates, self._customers.read(), spread_by="id_venda")
+
+        def keep(table: ChangeTable, condition: str) -> DataFrame:
+            combine = f"IF({condition} AND produto IS NOT NULL, incoming, NULL)"
+            return table.merge(batch, sales, combine, keys_from=candidates)
+
+        changes, _ = concurrently(
+            self._spark,
+            [partial(keep, self._clean, "known"), partial(keep, self._waiting, "NOT known")],
         )
+        return changes
 
     def read(self) -> DataFrame:
         return self._clean.read()
 
+    def _released(self, batch: int, customer_changes: DataFrame, winners: DataFrame) -> DataFrame:
+        """The waiting sales whose customer has come, unless a new version came too."""
+        arrivals = customer_changes.where("outcome = 'inserted'").select("id_cliente")
+        waiting = self._waiting.read(before_batch=batch)
+        due = join_parent(waiting, arrivals, ["id_cliente"], "left_semi", spread_by="id_venda")
+        return materialize(due.join(winners, "id_venda", "left_anti").selectExpr(*VENDAS.columns))
+
 
 def change_feed(changes: DataFrame) -> DataFrame:
     """Changed sales with their `change_type`. A delete shows the values that it removed."""

@@ -33,5 +33,5 @@ class WinningVersions:
             )
         return self._table.merge(batch, challengers, "greatest(before, incoming)", keys_from=rows)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        return self._table.read(before_batch)
+    def read(self) -> DataFrame:
+        return self._table.read()

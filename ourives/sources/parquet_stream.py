@@ -13,14 +13,14 @@ _BATCH_BYTES_PER_CORE = 1024**3
 
 
 def stream_parquet(
-    spark: SparkSession, schema: str, folder: str, names: Iterable[str]
+    spark: SparkSession, schema: str, folder: str, names: Iterable[str] | None
 ) -> DataFrame:
-    """Stream the files or folders of `folder` that are named, and no others.
+    """Stream the files or folders of `folder` that are named, or all if `names` is None.
 
     Naming them keeps unfinished writes out. A query remembers the files it has read, so when it
     restarts with more names it reads only what those add.
     """
-    choices = ",".join(map(files.escape_glob, names)) or "_nothing"
+    choices = "[!_.]*" if names is None else ",".join(map(files.escape_glob, names)) or "_nothing"
     reader = spark.readStream.schema(schema).options(
         maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         # By default a file is ignored if its timestamp is a week older than the newest one.

@@ -1,20 +1,22 @@
-"""Filling a streaming table from bronze tables that were exported in one piece."""
+"""Filling a streaming table from exported bronze tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import Feed, ddl
 from ourives.session import concurrently
-from ourives.sources.bronze import Bronze
+from ourives.sources.bronze import Bronze, table_location
 from ourives.sources.parquet_stream import stream_parquet
 from ourives.storage.scratch import new_folder
 
-DEFAULT_INSTALMENTS = 3
+# Early instalments list their pieces in a glob, which must stay short. The last takes all the rest.
+_MAX_NAMED_PIECES = 1000
 
 
 class StreamingTable(Protocol):
@@ -30,27 +32,42 @@ class StreamingTable(Protocol):
 
 
 def backfill(
-    table: StreamingTable, bronze: Bronze, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, table: StreamingTable, data_dir: str, instalments: int = 3
 ) -> DataFrame:
-    """Stream all rows of `bronze` into a new `table`, and return it.
+    """Stream all rows of the bronze tables in `data_dir` into a new `table`, and return it.
 
-    A stream cannot take less than a file per batch, so the export is first dealt into
-    instalments, source file by source file and in no order of time. The stream stops after each
-    instalment, and resumes from its stored progress for the next.
+    They come in instalments, in no order of time. The stream stops after each instalment, and
+    resumes from its stored progress for the next.
     """
-    spark = bronze[table.feeds[0]].sparkSession
-    folder = new_folder(spark, "backfill")
-
-    def deal(feed: Feed) -> None:
-        instalment = f"pmod(xxhash64(arquivo_origem, updated), {instalments}) AS instalment"
-        dealt = bronze[feed].selectExpr("*", instalment)
-        dealt.write.parquet(f"{folder}/{feed.name}", partitionBy="instalment")
+    divided = concurrently(
+        spark, [partial(_divide, spark, data_dir, feed, instalments) for feed in table.feeds]
+    )
+    pieces = dict(zip(table.feeds, divided))
 
     def stream(feed: Feed, delivered: int) -> DataFrame:
-        names = [f"instalment={number}" for number in range(delivered)]
-        return stream_parquet(spark, ddl(feed.bronze_columns), f"{folder}/{feed.name}", names)
+        folder, names = pieces[feed]
+        named = min(len(names), _MAX_NAMED_PIECES) * delivered // instalments
+        so_far = names[:named] if delivered < instalments else None
+        return stream_parquet(spark, ddl(feed.bronze_columns), folder, so_far)
 
-    concurrently(spark, [partial(deal, feed) for feed in table.feeds])
     for delivered in range(1, instalments + 1):
         table.catch_up(Bronze(partial(stream, delivered=delivered)))
     return table.read()
+
+
+def _divide(spark: SparkSession, data_dir: str, feed: Feed, pieces: int) -> tuple[str, list[str]]:
+    """A folder, and the names of at least so many pieces in it that together hold a feed's rows.
+
+    A folder of many files is streamed where it lies. But a batch cannot be less than a file, so an
+    export in one piece is first dealt out into scratch storage, source file by source file.
+    """
+    rows = Bronze.from_folder(spark, data_dir)[feed]
+    location = table_location(data_dir, feed)
+    paths = [unquote(uri).split("/") for uri in rows.inputFiles()]
+    if len(paths) >= pieces and all(location.endswith(f"/{path[-2]}") for path in paths):
+        return location, sorted(path[-1] for path in paths)
+
+    folder = new_folder(spark, feed.table)
+    dealt = rows.selectExpr("*", f"pmod(xxhash64(arquivo_origem, updated), {pieces}) AS piece")
+    dealt.write.parquet(folder, partitionBy="piece")
+    return folder, [f"piece={number}" for number in range(pieces)]

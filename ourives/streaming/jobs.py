@@ -51,4 +51,5 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfilled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     bronze = Bronze.from_folder(spark, data_dir)
-    return backfill(STREAMING_TABLES[name](spark, new_folder(spark, name), bronze), bronze)
+    table = STREAMING_TABLES[name](spark, new_folder(spark, name), bronze)
+    return backfill(spark, table, data_dir)

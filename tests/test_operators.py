@@ -51,6 +51,19 @@ def test_salted_join_equals_the_plain_one(spread_spark, how):
     assert rows_of(joined) == rows_of(rows.join(parent, "key", how))
 
 
+def test_salts_stay_right_when_shuffle_output_is_lost(spread_spark):
+    rows = spread_spark.range(20_000, numPartitions=8).selectExpr("id % 2 AS key", "id % 7 AS time")
+    parent = spread_spark.range(5).toDF("key")
+    joined = join_parent(rows, parent, ["key"], "inner", spread_by="spark_partition_id()")
+    flagged = flag_latest(joined, ["key"], ["time"], "kept")
+    undisturbed = rows_of(flagged)
+
+    environment = spread_spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(flagged) == undisturbed
+    assert [row for row in undisturbed if row[-1]] == [(0, 6, True), (1, 6, True)]
+
+
 def test_salted_join_spreads_a_hot_key(spread_spark):
     rows = spread_spark.range(30_000).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
     parent = spread_spark.range(30_000).toDF("key")

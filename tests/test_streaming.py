@@ -1,12 +1,14 @@
-"""Streaming tables count no row twice when a batch is stored but its progress is not."""
+"""Streaming tables count every row once, also when a batch is stored but its progress is not."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ourives.sources.bronze import Bronze
+from ourives.feeds import CLIENTES
+from ourives.sources.bronze import Bronze, table_location
 from ourives.specification import duckdb_sql
 from ourives.streaming.backfill import backfill
+from ourives.streaming.customers import LatestCustomers
 from ourives.streaming.tables import STREAMING_TABLES
 from tests.awkward import write_awkward_tables
 from tests.support import assert_matches_sql
@@ -47,7 +49,7 @@ def replays(spark, tmp_path_factory):
 
     def replay(name, folder):
         table = ForgetfulTable(lambda: STREAMING_TABLES[name](spark, str(folder), bronze), folder)
-        result = backfill(table, bronze, instalments=2)
+        result = backfill(spark, table, data_dir, instalments=2)
         assert_matches_sql(result, data_dir, duckdb_sql(STATEMENTS[name]))
 
     with ThreadPoolExecutor() as pool:
@@ -60,3 +62,14 @@ def replays(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMING_TABLES)
 def test_a_repeated_batch_changes_nothing(replays, name):
     replays[name].result()
+
+
+def test_an_export_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    data_dir, export = write_awkward_tables(tmp_path / "input"), str(tmp_path / "an export")
+    rows = Bronze.from_folder(spark, data_dir)[CLIENTES]
+    rows.repartition(5).write.parquet(table_location(export, CLIENTES))
+
+    result = backfill(spark, LatestCustomers(spark, str(tmp_path / "table")), export, instalments=2)
+    assert_matches_sql(result, data_dir, duckdb_sql("stream_latest_clientes"))
+    batches = sorted(tmp_path.glob("table/progress/sources/0/[0-9]*"))
+    assert [batch.read_text().count("an%20export") for batch in batches] == [2, 3]
