@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import FEEDS
 from ourives.ingest import layer
@@ -14,7 +14,7 @@ from ourives.ingest.bronze_table import BronzeTable, LoadOptions, stored_bronze,
 from ourives.operators.audit import row_counts
 from ourives.plans import gold, medallion, silver
 from ourives.plans.clean import StoredCleanData
-from ourives.registry import JOBS
+from ourives.registry import JOBS, LAKE_JOBS
 from ourives.session import build_session
 from ourives.sources.landing import Routing
 from ourives.storage.lake import DEFAULT_PREFIX, Lake
@@ -90,13 +90,15 @@ def _retired(arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Run an audit, a report or a model on a lake."""
+    lake = _lake(arguments)
+    _deliver(LAKE_JOBS[arguments.name](lake.spark, lake), arguments.output)
+
+
 def _job(arguments: argparse.Namespace) -> None:
-    """Run one job on a folder of exported tables."""
-    result = JOBS[arguments.name](_session(arguments), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    """Run any job on a folder of exported tables."""
+    _deliver(JOBS[arguments.name](_session(arguments), arguments.data), arguments.output)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -119,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     loading.add_argument("--strict", action="store_true", help="refuse malformed files whole")
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the result, instead of a preview")
+
     parser = argparse.ArgumentParser(prog="ourives", description=__doc__)
     parser.add_argument("--master", help="Spark master, if the configuration does not name it")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -140,14 +145,22 @@ def _parser() -> argparse.ArgumentParser:
     option = add("follow", _follow, lake)
     option("table", choices=STREAMING_TABLES)
     add("retired", _retired, lake)
-    option = add("job", _job)
+    option = add("report", _report, lake, output)
+    option("name", choices=LAKE_JOBS, metavar="name", help="one of: %(choices)s")
+    option = add("job", _job, output)
     option("name", choices=JOBS, metavar="name", help="see the command `jobs`")
     option("--data", required=True, help="the folder of input tables")
-    option("--output", help="a new folder for the result as Parquet; without it, show a preview")
     add("jobs", _jobs)
     return parser
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master)
 

@@ -1,4 +1,4 @@
-"""Jobs that find duplicate customers in the bronze tables in `data_dir`."""
+"""Jobs that find duplicate customers in a lake, or in a folder of exported bronze tables."""
 
 from __future__ import annotations
 
@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ourives.feeds import CLIENTES
 from ourives.identity.matching import exact_links, fuzzy_links
 from ourives.identity.people import customer_groups, merged_profiles
-from ourives.plans.clean import CleanData
+from ourives.inputs import Source, clean_data_of
 
 
-def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the customers whose records agree exactly, following chains of matches."""
-    clientes = CleanData.from_folder(spark, data_dir).clientes
+    clientes = clean_data_of(spark, source).clientes
     return customer_groups(clientes, exact_links(clientes))
 
 
-def fuzzy_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_customer_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Match customers despite typos, new surnames and moves, and give each person one profile."""
-    data = CleanData.from_folder(spark, data_dir)
+    data = clean_data_of(spark, source)
     return merged_profiles(data, fuzzy_links(data.bronze.valid(CLIENTES)))
 
 
-def fuzzy_customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_customer_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Map every clean customer id to the person that the fuzzy merge makes it part of."""
-    data = CleanData.from_folder(spark, data_dir)
+    data = clean_data_of(spark, source)
     groups = customer_groups(data.clientes, fuzzy_links(data.bronze.valid(CLIENTES)))
     return groups.toDF("id_cliente", "person_id", "merged_ids")

@@ -1,4 +1,4 @@
-"""Jobs that fit a model to the bronze tables in `data_dir` and return its scores.
+"""Jobs that fit a model to a lake or a folder of exported bronze tables, and return its scores.
 
 Models that look ahead learn only from sales before `cutoff`, so later sales can judge them.
 """
@@ -9,41 +9,41 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.inputs import Source, clean_data_of
 from ourives.models.churn import predict_churn
 from ourives.models.demand import forecast_demand
 from ourives.models.recommendations import recommend
 from ourives.models.satisfaction import predict_ratings
 from ourives.models.segments import segment_customers
-from ourives.plans.clean import CleanData
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Learn five customer segments from the purchase and support measures of the 360 profile."""
-    return segment_customers(CleanData.from_folder(spark, data_dir))
+    return segment_customers(clean_data_of(spark, source))
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Predict which buyers buy nothing in the quarter from `cutoff`, beside what they did."""
-    return predict_churn(CleanData.from_folder(spark, data_dir), cutoff)
+    return predict_churn(clean_data_of(spark, source), cutoff)
 
 
-def satisfaction_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate a rating for every ticket, the unrated ones included."""
-    return predict_ratings(CleanData.from_folder(spark, data_dir).suporte)
+    return predict_ratings(clean_data_of(spark, source).suporte)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Recommend five new products to every buyer, from what similar customers bought."""
-    vendas = CleanData.from_folder(spark, data_dir).vendas
+    vendas = clean_data_of(spark, source).vendas
     return recommend(vendas.where(f"data_venda < DATE '{cutoff}'"))
 
 
 def product_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Forecast each product's monthly items in the quarter from `cutoff`, beside the real ones."""
-    return forecast_demand(CleanData.from_folder(spark, data_dir).vendas, cutoff)
+    return forecast_demand(clean_data_of(spark, source).vendas, cutoff)

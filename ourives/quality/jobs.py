@@ -1,4 +1,4 @@
-"""Data-quality jobs over the bronze tables in `data_dir`."""
+"""Data-quality jobs over a lake, or over a folder of exported bronze tables."""
 
 from __future__ import annotations
 
@@ -7,118 +7,96 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, FACT_FEEDS, FEEDS, SUPORTE, VENDAS, Feed
-from ourives.functions.dates import utc_now
+from ourives.inputs import Source, bronze_of, clean_data_of, lake_for
 from ourives.operators.frames import union_all
-from ourives.plans import gold, profile, silver
-from ourives.plans.clean import CleanData, StoredCleanData
-from ourives.plans.measures import VENDAS_PRODUTO
 from ourives.quality import conflicts, lineage, profiling, ranges, reconciliation, timeliness
 from ourives.session import concurrently
-from ourives.sources.bronze import Bronze
 from ourives.storage.lake import Lake
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every feed column for nulls, distinct values, padding and length."""
-    return profiling.column_profile(Bronze.from_folder(spark, data_dir))
+    return profiling.column_profile(bronze_of(spark, source))
 
 
-def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Map labels that differ only in case, white space or Unicode form to a preferred spelling."""
-    return profiling.spelling_variants(Bronze.from_folder(spark, data_dir))
+    return profiling.spelling_variants(bronze_of(spark, source))
 
 
-def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_customer_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Find the customer ids that sales and tickets name but silver lacks."""
-    return lineage.orphan_customers(Bronze.from_folder(spark, data_dir))
+    return lineage.orphan_customers(bronze_of(spark, source))
 
 
-def row_fate_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_fate_by_source_file(spark: SparkSession, source: Source) -> DataFrame:
     """Trace, for every source file, how many rows reached silver and where the rest were lost."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = bronze_of(spark, source)
     return union_all(lineage.row_fates(bronze, feed) for feed in FEEDS)
 
 
-def rejected_sales_quarantine(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
-) -> DataFrame:
+def rejected_sales_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Store every sales row that cleaning discards, with the reason."""
-    return _quarantine(spark, data_dir, lake, VENDAS)
+    return _quarantine(spark, source, VENDAS)
 
 
-def rejected_tickets_quarantine(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
-) -> DataFrame:
+def rejected_tickets_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Store every ticket row that cleaning discards, with the reason."""
-    return _quarantine(spark, data_dir, lake, SUPORTE)
+    return _quarantine(spark, source, SUPORTE)
 
 
-def rejected_customers_quarantine(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
-) -> DataFrame:
+def rejected_customers_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Store every customer row that cleaning discards, with the reason."""
-    return _quarantine(spark, data_dir, lake, CLIENTES)
+    return _quarantine(spark, source, CLIENTES)
 
 
-def tied_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tied_version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find records whose newest load holds conflicting versions."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = bronze_of(spark, source)
     searches = [partial(conflicts.tied_versions, bronze, feed) for feed in FEEDS]
     return union_all(concurrently(spark, searches))
 
 
-def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_sales_report(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per load month how long sales take to reach bronze, and how often they come again."""
-    return timeliness.sales_lateness(Bronze.from_folder(spark, data_dir)[VENDAS])
+    return timeliness.sales_lateness(bronze_of(spark, source)[VENDAS])
 
 
-def feed_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_load_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List the runs of days on which a feed loaded nothing."""
-    return timeliness.load_gaps(Bronze.from_folder(spark, data_dir))
+    return timeliness.load_gaps(bronze_of(spark, source))
 
 
-def ticket_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_range_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count out-of-range times and ratings per channel, and give the means without them."""
-    return ranges.ticket_ranges(CleanData.from_folder(spark, data_dir).suporte)
+    return ranges.ticket_ranges(clean_data_of(spark, source).suporte)
 
 
-def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Flag clean sales whose unit price is far from the usual one, such as a lost decimal point."""
-    return ranges.price_outliers(CleanData.from_folder(spark, data_dir).vendas)
+    return ranges.price_outliers(clean_data_of(spark, source).vendas)
 
 
-def surrogate_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_key_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Map silver's product and issue-type ids to gold's, which numbers the labels differently."""
-    data = CleanData.from_folder(spark, data_dir)
+    data = clean_data_of(spark, source)
     crosswalks = [partial(reconciliation.id_crosswalk, data, feed) for feed in FACT_FEEDS]
     return union_all(concurrently(spark, crosswalks))
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every dataset that carries revenue, and reconcile them with raw bronze."""
-    lake, bronze = Lake.temporary(spark), Bronze.from_folder(spark, data_dir)
-    silver.store_clean_tables(lake, bronze)
-    data = StoredCleanData(lake, bronze)
-    vendas, view = data.vendas, profile.publish_view(lake)
-    silver_products, gold_products, ranking = concurrently(
-        spark,
-        [
-            partial(silver.dim_produto, bronze[VENDAS]),
-            partial(silver.dim_produto, vendas),
-            partial(gold.ranking_clientes, data),
-        ],
-    )
-    tables = {
-        "silver_vendas": vendas,
-        "fat_vendas": silver.fat_vendas(vendas, silver_products, utc_now()),
-        "fact_vendas": gold.fact_vendas(vendas, gold_products),
-        "gold_vendas_produto": VENDAS_PRODUTO.build(vendas),
-        "gold_ranking_clientes": ranking,
-        "vw_cliente_360": view,
-    }
-    return reconciliation.revenue_by_stage(bronze, tables)
-
-
-def _quarantine(spark: SparkSession, data_dir: str, lake: Lake | None, feed: Feed) -> DataFrame:
-    rows = lineage.rejected_rows(Bronze.from_folder(spark, data_dir), feed)
-    return (lake or Lake.temporary(spark)).replace_table("silver", f"quarantine_{feed.name}", rows)
+def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Reconcile raw bronze with every dataset that carries revenue.
+
+    A lake's datasets are measured as they are stored. For exported tables they are built first.
+    """
+    bronze = bronze_of(spark, source)
+    if isinstance(source, Lake):
+        datasets = reconciliation.stored_datasets(source)
+    else:
+        datasets = reconciliation.build_datasets(Lake.temporary(spark), bronze)
+    return reconciliation.revenue_by_stage(bronze, datasets)
+
+
+def _quarantine(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+    rows = lineage.rejected_rows(bronze_of(spark, source), feed)
+    return lake_for(spark, source).replace_table("silver", f"quarantine_{feed.name}", rows)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ourives.feeds import VENDAS, Feed
+from ourives.functions.dates import utc_now
 from ourives.functions.display import money_amount
 from ourives.operators.audit import measure_each
 from ourives.operators.dimensions import build_dimension
-from ourives.plans.clean import CleanData, winning_versions
-from ourives.plans.measures import money
+from ourives.plans import gold, profile, silver
+from ourives.plans.clean import CleanData, StoredCleanData, winning_versions
+from ourives.plans.measures import VENDAS_PRODUTO, money
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
+from ourives.storage.lake import Lake
 
 
 def revenue_by_stage(bronze: Bronze, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,7 +33,7 @@ def revenue_by_stage(bronze: Bronze, tables: Mapping[str, DataFrame]) -> DataFra
         "fat_vendas": tables["fat_vendas"].withColumn("valor_total", money_amount("valor_total")),
         "fact_vendas": tables["fact_vendas"],
     }
-    summaries = ("gold_vendas_produto", "gold_ranking_clientes", "vw_cliente_360")
+    summaries = ("gold_vendas_produto", "gold_ranking_clientes", profile.VIEW)
     counted = measure_each(
         sales, "stage", "count(*) AS qtd_vendas", f"{money('sum(valor_total)')} AS receita_total"
     )
@@ -42,16 +46,48 @@ def revenue_by_stage(bronze: Bronze, tables: Mapping[str, DataFrame]) -> DataFra
     return counted.union(added_up)
 
 
+def stored_datasets(lake: Lake) -> dict[str, DataFrame]:
+    """The datasets that carry revenue, as a lake publishes them."""
+    layers = {
+        "silver": ("silver_vendas", "fat_vendas"),
+        "gold": ("fact_vendas", "gold_vendas_produto", "gold_ranking_clientes"),
+    }
+    tables = {name: lake.table(layer, name) for layer, names in layers.items() for name in names}
+    return tables | {profile.VIEW: profile.publish_view(lake)}
+
+
+def build_datasets(lake: Lake, bronze: Bronze) -> dict[str, DataFrame]:
+    """The datasets that carry revenue, built from clean tables that this stores in `lake`."""
+    silver.store_clean_tables(lake, bronze)
+    data = StoredCleanData(lake, bronze)
+    silver_products, gold_products, ranking = concurrently(
+        lake.spark,
+        [
+            partial(silver.dim_produto, bronze[VENDAS]),
+            partial(silver.dim_produto, data.vendas),
+            partial(gold.ranking_clientes, data),
+        ],
+    )
+    return {
+        "silver_vendas": data.vendas,
+        "fat_vendas": silver.fat_vendas(data.vendas, silver_products, utc_now()),
+        "fact_vendas": gold.fact_vendas(data.vendas, gold_products),
+        "gold_vendas_produto": VENDAS_PRODUTO.build(data.vendas),
+        "gold_ranking_clientes": ranking,
+        profile.VIEW: profile.publish_view(lake),
+    }
+
+
 def id_crosswalk(data: CleanData, feed: Feed) -> DataFrame:
     """Each label of a fact feed with its id in silver, and in gold if a clean fact has it."""
     rows = data.bronze[feed]
-    silver, gold = concurrently(
+    silver_ids, gold_ids = concurrently(
         rows.sparkSession,
         [
             lambda: build_dimension(rows, [feed.label], "silver_id"),
             lambda: build_dimension(data.facts(feed), [feed.label], "gold_id"),
         ],
     )
-    return silver.join(gold, feed.label, "left").selectExpr(
+    return silver_ids.join(gold_ids, feed.label, "left").selectExpr(
         f"'{feed.label}' AS dimension", f"{feed.label} AS label", "silver_id", "gold_id"
     )

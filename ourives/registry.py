@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ourives.identity import jobs as identity
 from ourives.incremental import jobs as incremental
@@ -16,9 +17,16 @@ from ourives.quality import jobs as quality
 from ourives.reports import jobs as reports
 from ourives.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: job
-    for module in (ingest, plans, quality, incremental, streaming, reports, identity, models)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# These also take a lake in place of the folder.
+LAKE_JOBS = _jobs_in(quality, reports, identity, models)
+JOBS = _jobs_in(ingest, plans, incremental, streaming) | LAKE_JOBS

@@ -1,112 +1,105 @@
-"""Reports on the bronze tables in `data_dir`, which they clean as they go.
-
-To report on a lake's stored clean tables, give the functions behind them a `StoredCleanData`.
-"""
+"""Reports on a lake, or on a folder of exported bronze tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ourives.plans.clean import CleanData
+from ourives.inputs import Source, bronze_of, clean_data_of, lake_for
 from ourives.reports import customers, estimates, products, revenue, support
-from ourives.sources.bronze import Bronze
-from ourives.storage.lake import Lake
 
 
-def star_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report sales by year, quarter and customer state, with subtotals and a grand total."""
-    return revenue.rollup(CleanData.from_folder(spark, data_dir))
+    return revenue.rollup(clean_data_of(spark, source))
 
 
-def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_geography(spark: SparkSession, source: Source) -> DataFrame:
     """Report customers, sales and tickets for every city of the geography dimension."""
-    return revenue.by_geography(CleanData.from_folder(spark, data_dir))
+    return revenue.by_geography(clean_data_of(spark, source))
 
 
-def revenue_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_age_and_sex(spark: SparkSession, source: Source) -> DataFrame:
     """Break sales down by the buyer's sex and age at the time of the sale."""
-    return revenue.by_age_and_sex(CleanData.from_folder(spark, data_dir))
+    return revenue.by_age_and_sex(clean_data_of(spark, source))
 
 
-def revenue_by_state_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_state_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Credit each sale to the state that the customer lived in at the time, not to today's."""
-    return revenue.by_state_at_sale(CleanData.from_folder(spark, data_dir))
+    return revenue.by_state_at_sale(clean_data_of(spark, source))
 
 
-def rolling_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Report daily revenue and buyers, with their trailing 30-day figures."""
-    return revenue.rolling_buyers(CleanData.from_folder(spark, data_dir))
+    return revenue.rolling_buyers(clean_data_of(spark, source))
 
 
-def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """List the five best-selling products by revenue in each state and year."""
-    return products.top_by_state(CleanData.from_folder(spark, data_dir))
+    return products.top_by_state(clean_data_of(spark, source))
 
 
-def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each product's monthly revenue with the month and the year before."""
-    return products.monthly_growth(CleanData.from_folder(spark, data_dir))
+    return products.monthly_growth(clean_data_of(spark, source))
 
 
-def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Find pairs of products that the same customers buy, for cross-selling."""
-    return products.affinity(CleanData.from_folder(spark, data_dir))
+    return products.affinity(clean_data_of(spark, source))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Find all sets of products that many customers buy in full, as candidates for bundles."""
-    return products.frequent_sets(CleanData.from_folder(spark, data_dir))
+    return products.frequent_sets(clean_data_of(spark, source))
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and money spent."""
-    return customers.rfm_scores(CleanData.from_folder(spark, data_dir))
+    return customers.rfm_scores(clean_data_of(spark, source))
 
 
-def customer_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Class buyers A, B or C by their place in cumulative revenue."""
-    return customers.abc_classes(CleanData.from_folder(spark, data_dir))
+    return customers.abc_classes(clean_data_of(spark, source))
 
 
-def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each monthly sign-up cohort: how many buy in each month, and for how much."""
-    return customers.cohort_retention(CleanData.from_folder(spark, data_dir))
+    return customers.cohort_retention(clean_data_of(spark, source))
 
 
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the days between the purchases of each returning customer."""
-    return customers.repurchase_intervals(CleanData.from_folder(spark, data_dir))
+    return customers.repurchase_intervals(clean_data_of(spark, source))
 
 
-def revenue_by_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_satisfaction(spark: SparkSession, source: Source) -> DataFrame:
     """Relate the ratings that customers give support to what they spend."""
-    return support.revenue_by_satisfaction(CleanData.from_folder(spark, data_dir))
+    return support.revenue_by_satisfaction(clean_data_of(spark, source))
 
 
-def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Report exact median and tail resolution times per issue type and channel."""
-    return support.resolution_percentiles(CleanData.from_folder(spark, data_dir))
+    return support.resolution_percentiles(clean_data_of(spark, source))
 
 
-def approx_distinct_buyers(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
-) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch of the buyers of each product and year, and estimate all totals from them."""
-    sketches = estimates.buyer_sketches(CleanData.from_folder(spark, data_dir))
-    stored = (lake or Lake.temporary(spark)).replace_table("gold", "buyer_sketches", sketches)
+    sketches = estimates.buyer_sketches(clean_data_of(spark, source))
+    stored = lake_for(spark, source).replace_table("gold", "buyer_sketches", sketches)
     return estimates.distinct_buyers(stored)
 
 
-def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sale_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and upper quantiles of the sale amount per state and year."""
-    return estimates.sale_quantiles(CleanData.from_folder(spark, data_dir))
+    return estimates.sale_quantiles(clean_data_of(spark, source))
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Spot the customers and products that dominate the raw feeds, in bounded memory."""
-    return estimates.hot_keys(Bronze.from_folder(spark, data_dir))
+    return estimates.hot_keys(bronze_of(spark, source))
 
 
-def approx_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_revenue_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Give every buyer an approximate revenue rank without sorting them."""
-    return estimates.revenue_rank(CleanData.from_folder(spark, data_dir))
+    return estimates.revenue_rank(clean_data_of(spark, source))

@@ -26,6 +26,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", prefix):
             raise ValueError(f"the prefix must be a plain SQL name, not {prefix!r}")
+        if files.escape_glob(root) != root:
+            raise ValueError(f"Spark would read the root {root!r} as a glob pattern")
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
@@ -109,6 +111,7 @@ class Lake:
         if self._registered_location(layer, name) != folder:
             self.drop_table(layer, name)
             self._create_namespace(layer)
+            files.make_folder(self.spark, folder)
             self.spark.sql(
                 f"CREATE TABLE {table} ({ddl(columns)}, load_id bigint) USING parquet "
                 f"PARTITIONED BY (load_id) COMMENT {_quoted(comment)} LOCATION {_quoted(folder)}"

@@ -59,17 +59,17 @@ _PRODUCTS = (
     "d'Água \\ " + "x" * 3000,
 )
 
-_SALES_HEADER = "id_venda,id_cliente,data_venda,produto,quantidade,valor_total"
+_SALE_HEADER = "id_venda,id_cliente,data_venda,produto,quantidade,valor_total"
 _TICKET_HEADER = "id_interacao,id_cliente,canal,tipo_problema,tempo_resolucao,satisfacao_cliente"
 _CUSTOMER_HEADER = "id_cliente,nome,sexo,data_nascimento,cidade,estado,data_cadastro"
 _SALE = "900,1,2025-01-02,Café,1,10.00"
 
 LANDING_FILES = {
-    "vendas_plain.csv": f"{_SALES_HEADER}\n{_SALE}\n{_SALE}\n5,2,2025-01-03, Café ,2,7.5",
-    "vendas_plain (1).csv": f"{_SALES_HEADER}\n{_SALE}\n{_SALE}\n5,2,2025-01-03, Café ,2,7.5",
+    "vendas_plain.csv": f"{_SALE_HEADER}\n{_SALE}\n{_SALE}\n5,2,2025-01-03, Café ,2,7.5",
+    "vendas_plain (1).csv": f"{_SALE_HEADER}\n{_SALE}\n{_SALE}\n5,2,2025-01-03, Café ,2,7.5",
     "vendas_values.csv": "\n".join(
         [
-            _SALES_HEADER,
+            _SALE_HEADER,
             "+7,007, 2025-01-05 ,Café, 3 , 1.005 ",
             "12.5,n/d,31/12/2024,Café,2147483648,R$ 10.50",
             '99999999999999999999,-1,2025-02-30,"Cabo 1,5 m",-2147483648,"10,50"',
@@ -80,21 +80,21 @@ LANDING_FILES = {
             "904,1,2025-01-01,Café,1,100000000",
         ]
     ),
-    "vendas_ragged.csv": f"\n  \n{_SALES_HEADER}\n905,1\n\n{_SALE},extra\n,,,,,\n\t\n{_SALES_HEADER}",
-    "vendas_windows.csv": f"\N{BYTE ORDER MARK}{_SALES_HEADER}\r\n\r\n906,77,2025-01-02,Chá,1,3\r\n",
+    "vendas_ragged.csv": f"\n  \n{_SALE_HEADER}\n905,1\n\n{_SALE},extra\n,,,,,\n\t\n{_SALE_HEADER}",
+    "vendas_windows.csv": f"\N{BYTE ORDER MARK}{_SALE_HEADER}\r\n\r\n906,77,2025-01-02,Chá,1,3\r\n",
     "vendas_reordered.csv": (
         "valor_total,lote,,produto,id_cliente,id_venda,quantidade,data_venda\n"
         "4.20,L1,x,Café,2,907,1,2025-01-02\n"
     ),
     "vendas_lacking.csv": "id_venda, id_cliente,Produto\n908,1,Café\n",
-    "vendas_semicolons.csv": f"{_SALES_HEADER}\n{_SALE}\n".replace(",", ";"),
-    "vendas 100%25 a+b [ação]{1}#?.csv": f"{_SALES_HEADER}\n909,1,2025-01-02,Café,1,1.00\n",
-    "vendas_header_only.csv": _SALES_HEADER,
+    "vendas_semicolons.csv": f"{_SALE_HEADER}\n{_SALE}\n".replace(",", ";"),
+    "vendas 100%25 a+b [ação]{1}#?.csv": f"{_SALE_HEADER}\n909,1,2025-01-02,Café,1,1.00\n",
+    "vendas_header_only.csv": _SALE_HEADER,
     "vendas_empty.csv": "",
     "vendas_blank.csv": " \n\r\n",
-    "vendas_other.txt": f"{_SALES_HEADER}\n{_SALE}\n",
-    "vendas_other.CSV": f"{_SALES_HEADER}\n{_SALE}\n",
-    "Vendas_other.csv": f"{_SALES_HEADER}\n{_SALE}\n",
+    "vendas_other.txt": f"{_SALE_HEADER}\n{_SALE}\n",
+    "vendas_other.CSV": f"{_SALE_HEADER}\n{_SALE}\n",
+    "Vendas_other.csv": f"{_SALE_HEADER}\n{_SALE}\n",
     "clientes.csv": "\n".join(
         ",".join(f'"{field}"' for field in line.split(","))
         for line in [
@@ -107,10 +107,10 @@ LANDING_FILES = {
     "leiame.txt": "nada a carregar",
 }
 REWRITES = {
-    "vendas_plain.csv": f"{_SALES_HEADER}\n{_SALE}\n910,1,2025-04-01,Café,1,2.00\n",
-    "vendas_plain (1).csv": f"{_SALES_HEADER}\n911,1,2025-04-01,Café,1,2.00\n",
-    "vendas_new.csv": f"{_SALES_HEADER}\n{_SALE}\n",
-    "vendas_empty.csv": f"{_SALES_HEADER}\n{_SALE}\n",
+    "vendas_plain.csv": f"{_SALE_HEADER}\n{_SALE}\n910,1,2025-04-01,Café,1,2.00\n",
+    "vendas_plain (1).csv": f"{_SALE_HEADER}\n911,1,2025-04-01,Café,1,2.00\n",
+    "vendas_new.csv": f"{_SALE_HEADER}\n{_SALE}\n",
+    "vendas_empty.csv": f"{_SALE_HEADER}\n{_SALE}\n",
     "suporte_1.csv": "",
 }
 

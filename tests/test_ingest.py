@@ -74,8 +74,8 @@ def test_the_batches_of_a_prefix_load_share_one_load_time(lake, landing):
 
 
 def test_a_large_file_is_split_and_still_bound_to_its_header(spark, lake, landing):
-    lines = [f"2.00,{id}" for id in range(3000)]
-    (landing / "vendas.csv").write_text(" \n" * 3000 + "\r\n".join(["valor_total,id_venda", *lines]))
+    lines = ["valor_total,id_venda", *(f"2.00,{id}" for id in range(3000))]
+    (landing / "vendas.csv").write_text(" \n" * 3000 + "\r\n".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     table = BronzeTable(Lake(session, lake.root, lake.prefix), VENDAS)
@@ -184,4 +184,5 @@ def test_restored_files_are_exact_and_stay_in_their_folder(spark, landing):
     restore_files(archive("a b.csv", "other"), str(landing))
     with pytest.raises(PythonException, match="not the base name"):
         restore_files(archive("../outside.csv", ""), str(landing))
-    assert {path.name: path.read_bytes() for path in landing.iterdir()} == {"a b.csv": text.encode()}
+    restored = {path.name: path.read_bytes() for path in landing.iterdir()}
+    assert restored == {"a b.csv": text.encode()}

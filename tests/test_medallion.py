@@ -199,6 +199,14 @@ def test_the_command_line_ingests_nothing_new_and_follows_bronze(shop, capsys):
     assert "|2024|1|Mouse|2|4|200.50|100.25|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_command_line_reconciles_the_stored_tables(spark, shop, tmp_path):
+    output = str(tmp_path / "stages")
+    cli.main(["report", "revenue_reconciliation", "--root", shop.root, "--output", output])
+    stages = {stage: tuple(totals) for stage, *totals in rows_of(spark.read.parquet(output))}
+    assert [stages.pop(stage)[0] for stage in ("bronze", "valid", "latest")] == [14, 10, 7]
+    assert list(stages.values()) == [(4, 2 * BEST + LEAST)] * 6
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

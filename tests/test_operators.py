@@ -158,7 +158,7 @@ def subset_counts(baskets, sizes):
 def test_pair_counts_match_enumeration(spread_spark, baskets, threshold):
     singles, pairs = subset_counts(baskets, [1]), subset_counts(baskets, [2])
     assert rows_of(pair_counts(contents_of(spread_spark, baskets), threshold)) == sorted(
-        (a, b, singles[a,], singles[b,], both) for (a, b), both in pairs.items() if both >= threshold
+        (a, b, singles[a,], singles[b,], n) for (a, b), n in pairs.items() if n >= threshold
     )
 
 

@@ -60,9 +60,11 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     assert spark.table(lake.sql_name("gold", "theirs")).count() == 3
 
 
-def test_the_prefix_must_be_a_plain_name(spark, tmp_path):
+def test_prefix_and_root_must_be_plain(spark, tmp_path):
     with pytest.raises(ValueError, match="plain SQL name"):
         Lake(spark, str(tmp_path), "two words")
+    with pytest.raises(ValueError, match="glob pattern"):
+        Lake(spark, str(tmp_path / "lake[1]"))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
