@@ -53,6 +53,11 @@ def _ingest(arguments: argparse.Namespace) -> None:
     load(_lake(arguments), _load_options(arguments)).show(truncate=False)
 
 
+def _refused(arguments: argparse.Namespace) -> None:
+    """List the files that strict loads have refused, and why."""
+    _deliver(layer.refused_files(_lake(arguments)), arguments.output)
+
+
 def _reload(arguments: argparse.Namespace) -> None:
     """Drop one bronze table with its progress, and load the feed's landing files afresh."""
     table = BronzeTable(_lake(arguments), _FEEDS[arguments.feed], _load_options(arguments))
@@ -138,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, lake, loading)
     option = add("ingest", _ingest, lake, loading)
     option("--once", action="store_true", help="load only the feeds that have no table yet")
+    add("refused", _refused, lake, output)
     option = add("reload", _reload, lake, loading)
     option("feed", choices=_FEEDS)
     add("silver", _silver, lake)
@@ -158,7 +164,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:

@@ -141,6 +141,16 @@ class BronzeTable:
         files.make_folder(self._spark, self.folder)
         self.refresh()
 
+    def rows_per_file(self) -> DataFrame:
+        """Per source file: its stored rows and their distinct ids, to compare with the sender's."""
+        return summarize(
+            self.read(),
+            ["arquivo_origem"],
+            f"'{self.feed.table}' AS tabela",
+            "count(*) AS total",
+            f"count(DISTINCT {self.feed.key}) AS distinct_ids",
+        )
+
     def verdicts(self) -> DataFrame:
         """What strict loads decided about each file that had a non-blank line."""
         return self._verdicts.read(VERDICT_SCHEMA)

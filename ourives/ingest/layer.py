@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ourives.feeds import FEEDS, Feed
 from ourives.ingest.bronze_table import BronzeTable, LoadOptions
+from ourives.ingest.validation import ACCEPTED
 from ourives.operators.frames import summarize, union_all
 from ourives.session import concurrently
 from ourives.storage.lake import Lake
@@ -48,3 +49,9 @@ def load_once(lake: Lake, options: LoadOptions = LoadOptions()) -> DataFrame:
         )
 
     return union_all(concurrently(lake.spark, [partial(load_feed, feed) for feed in FEEDS]))
+
+
+def refused_files(lake: Lake) -> DataFrame:
+    """The files that strict loads turned away. A corrected one must come under a new name."""
+    verdicts = union_all(BronzeTable(lake, feed).verdicts() for feed in FEEDS)
+    return verdicts.where(f"status != '{ACCEPTED}'")

@@ -13,6 +13,8 @@ from ourives.operators.frames import estimated_bytes
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
+# Any further key has under a ten-thousandth of the rows, and is left to Spark's own skew handling.
+_MAX_HOT_KEYS = 10_000
 # A hot key is cut into pieces of at most this share of an even shuffle partition.
 _PIECE_SHARE = 0.25
 
@@ -82,19 +84,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
-    """The hashes of the hot keys, under the number of pieces to cut each into.
-
-    No more keys can be hot than the table has pieces, which bounds what is collected.
-    """
+    """The hashes of the hot keys, under the number of pieces to cut each into."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = math.ceil(partitions / _PIECE_SHARE)
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_FRACTION, seed=0)
-    heaviest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(all_pieces + 1)
-    counts = dict(heaviest.collect())
+    recurring = sample.rollup("key_hash").count().where(f"count >= {_MIN_SAMPLED_ROWS}")
+    counts = dict(recurring.orderBy(F.desc("count")).head(min(all_pieces, _MAX_HOT_KEYS) + 1))
     total = counts.pop(None, 0)
     hot = defaultdict(list)
     for hashed, count in counts.items():
         pieces = count * all_pieces / total
-        if pieces > 1 and count >= _MIN_SAMPLED_ROWS:
+        if pieces > 1:
             hot[2 ** math.ceil(math.log2(pieces))].append(hashed)
     return hot

@@ -78,6 +78,8 @@ class Lake:
 
     def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Publish a SQL query over catalog tables as a view, and return the view."""
+        if self._kind(self.sql_name(layer, name)) == "TABLE":
+            self.drop_table(layer, name)
         self._create_namespace(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
         return self.spark.table(self.sql_name(layer, name))

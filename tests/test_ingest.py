@@ -84,6 +84,15 @@ def test_a_large_file_is_split_and_still_bound_to_its_header(spark, lake, landin
     assert stored(table) == [(id, "vendas.csv") for id in range(3000)]
 
 
+def test_a_strict_load_refuses_a_bad_file_whole_and_loads_the_rest(lake, landing):
+    (landing / "vendas_good.csv").write_text(sales(1))
+    (landing / "vendas_bad.csv").write_text(sales(2, "n/d"))
+    table = BronzeTable(lake, VENDAS, LoadOptions(strict=True))
+    table.refresh()
+    assert stored(table) == [(1, "vendas_good.csv")]
+    assert rows_of(layer.refused_files(lake)) == [("vendas_bad.csv", "bad_value", 2)]
+
+
 class FailsWhileWriting(BronzeTable):
     def append(self, rows, batch_id):
         super().append(rows.where("assert_true(id_venda != 3) IS NULL"), batch_id)
