@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +10,6 @@ from ourives.session import defaults
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# A query copies the session's settings as it starts, so queries start one at a time.
-_STARTING = Lock()
 
 
 def drain(
@@ -33,10 +30,9 @@ def drain(
         .foreachBatch(store_batch)
         .trigger(availableNow=True)
     )
-    # Left alone, Spark starts one task for every file of a batch just to look up its size.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        with _STARTING, defaults(spark, _state_defaults(spark)):
+    with defaults(spark, _small_file_defaults(spark)):
+        # A query copies the session's settings as it starts.
+        with defaults(spark, _state_defaults(spark)):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -66,6 +62,15 @@ def drain_with_state(
     drain(stream, progress_folder, read_batch, output_mode)
 
 
+def _small_file_defaults(spark: SparkSession) -> dict[str, str]:
+    """Left alone, Spark starts a task per file to look up its size, and reads 32 files per task."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+
+
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """No row is ever too late here, so state is never evicted and must be able to outgrow the heap.
 

@@ -27,11 +27,6 @@ def trim_columns(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     )
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with. For a scan it comes from the sizes of the files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def pages(table: DataFrame, size: int) -> Iterator[list[Row]]:
     """A table of model parameters in lists of at most `size` rows, to be broadcast one by one."""
     rows = table.toLocalIterator()

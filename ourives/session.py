@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,9 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_LOCK = Lock()
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,13 +40,23 @@ def build_session(
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that nobody has set on this session, for the length of a block."""
-    applied = _set_where_unset(spark, settings)
+    """Apply those of `settings` that nobody has set on this session, for the length of a block.
+
+    Blocks may overlap in several threads. A setting then stays until the last of them ends.
+    """
+    with _LOCK:
+        held = [key for key in settings if (spark, key) in _HOLDERS]
+        held += _set_where_unset(spark, settings)
+        _HOLDERS.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _LOCK:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

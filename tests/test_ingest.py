@@ -84,6 +84,18 @@ def test_a_large_file_is_split_and_still_bound_to_its_header(spark, lake, landin
     assert stored(table) == [(id, "vendas.csv") for id in range(3000)]
 
 
+def test_small_files_are_packed_and_a_large_one_stays_spread_out(lake, landing):
+    (landing / "vendas_large.csv").write_text(sales(*range(600_000)))
+    for number in range(300):
+        (landing / f"vendas_{number}.csv").write_text(sales(number))
+    table = BronzeTable(lake, VENDAS)
+    table.refresh()
+    written = [count for _, count in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(written) == 600_300
+    assert len(written) < 12
+    assert max(written) < 300_000
+
+
 def test_a_strict_load_refuses_a_bad_file_whole_and_loads_the_rest(lake, landing):
     (landing / "vendas_good.csv").write_text(sales(1))
     (landing / "vendas_bad.csv").write_text(sales(2, "n/d"))
