@@ -3,13 +3,18 @@
 The people are made up for the tests.
 """
 
+import random
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
+from ourives.feeds import CLIENTES
 from ourives.identity import jobs
-from tests.support import from_clean_data, rows_of, sample_dir, write_tables
+from ourives.identity.matching import fuzzy_links
+from tests.support import frame, from_clean_data, rows_of, sample_dir, write_tables
 
 LONG_NAME = "Pedro " + "de Alcântara " * 200
 # The expected person, then id, name, birth date, city and sign-up date.
@@ -73,6 +78,40 @@ def test_a_person_has_the_newest_record_and_all_of_their_facts(spread_spark, dat
     assert people[0] == (1, 7, *record, 2, Decimal("4.00"), 2.0, 2, 30.0, 0.0)
 
 
+def differ_by_a_typo(first, second):
+    """Whether all words but one are equal, and those two once each loses at most a letter."""
+    differences = [(at, a, b) for at, (a, b) in enumerate(zip(first, second)) if a != b]
+    if len(differences) != 1:
+        return False
+    place, *words = differences[0]
+    a, b = (
+        {word, *(word[:lost] + word[lost + 1 :] for lost in range(len(word) - (place == 0)))}
+        for word in words
+    )
+    return bool(a & b)
+
+
+def test_links_match_a_comparison_of_all_pairs(spread_spark):
+    pick = random.Random(9)
+    names = [["".join(pick.choices("AB", k=pick.randint(1, 4))) for _ in "12"] for _ in range(120)]
+    rows = [
+        (id, " ".join(name), None, "1980-01-01", None, None, f"{2000 + id}-01-01")
+        for id, name in enumerate(names)
+    ]
+    links = defaultdict(set)
+    for node, link in rows_of(fuzzy_links(frame(spread_spark, rows, **CLIENTES.columns))):
+        links[node].add(link)
+
+    pairs = list(combinations(range(len(names)), 2))
+    expected = [
+        (a, b)
+        for a, b in pairs
+        if "".join(names[a]) == "".join(names[b]) or differ_by_a_typo(names[a], names[b])
+    ]
+    assert len(expected) > 100
+    assert [(a, b) for a, b in pairs if links[a] & links[b]] == expected
+
+
 def test_merging_loses_no_customer_sale_or_ticket(spark):
     data_dir = sample_dir("sf0.01")
     people = jobs.fuzzy_customer_merge(spark, data_dir).toArrow().to_pydict()

@@ -19,14 +19,17 @@ from ourives.plans.clean import CleanData
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
 from tests.awkward import write_awkward_tables
+from tests.patterned import write_patterned_tables
 from tests.support import frame, from_clean_data, rows_of, sample_dir, write_tables
 
 CUTOFF = date(2024, 10, 1)
 
 
-@pytest.fixture(scope="module")
-def sample():
-    return sample_dir("sf0.01")
+@pytest.fixture(scope="module", params=["patterned", "sf0.01"])
+def sample(request, tmp_path_factory):
+    if request.param == "patterned":
+        return write_patterned_tables(tmp_path_factory.mktemp("patterned"))
+    return sample_dir(request.param)
 
 
 class DataBeforeCutoff(CleanData):
@@ -39,14 +42,38 @@ def table(result):
     return pd.DataFrame(rows_of(result), columns=result.columns)
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample):
+    """Every model's scores, and its blind scores from input without what it must not learn from."""
+    bronze = Bronze.from_folder(spark, sample)
+    earlier = DataBeforeCutoff(bronze)
+    spoiled = CleanData(bronze).suporte.selectExpr(
+        "* EXCEPT (satisfacao_cliente)",
+        "IF(id_interacao % 5 = 0, 1, satisfacao_cliente) AS satisfacao_cliente",
+    )
+    history = earlier.vendas.where("data_venda <= '2024-06-30'").repartition(3)
+    runs = {
+        "segments": partial(jobs.customer_segments, spark, sample),
+        "churn": partial(jobs.churn_prediction, spark, sample),
+        "blind churn": partial(predict_churn, earlier, CUTOFF),
+        "ratings": partial(jobs.satisfaction_prediction, spark, sample),
+        "blind ratings": partial(predict_ratings, spoiled),
+        "forecast": partial(jobs.product_demand_forecast, spark, sample),
+        "blind forecast": partial(forecast_demand, earlier.vendas, CUTOFF),
+        "picks": partial(jobs.product_recommendations, spark, sample),
+        "blind picks": partial(recommend, history),
+    }
+    return dict(zip(runs, map(table, concurrently(spark, runs.values()))))
+
+
 def area_under_roc(outcomes, scores):
     positives = outcomes.sum()
     ranks_above_least = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
     return ranks_above_least / (positives * (~outcomes).sum())
 
 
-def test_segments_are_tighter_than_revenue_bands(spark, sample):
-    customers = table(jobs.customer_segments(spark, sample))
+def test_segments_are_tighter_than_revenue_bands(results, sample):
+    customers = results["segments"]
     assert [(len(customers),)] == from_clean_data(sample, "SELECT count(*) FROM clientes")
     logs = np.log1p(customers[list(MEASURES)].astype(float))
     points = (logs - logs.mean()) / logs.std()
@@ -61,8 +88,8 @@ def test_segments_are_tighter_than_revenue_bands(spark, sample):
     assert (nearest == customers.segment).mean() >= 0.95
 
 
-def test_churn_beats_recency_without_seeing_later_sales(spark, sample):
-    buyers = table(jobs.churn_prediction(spark, sample))
+def test_churn_beats_recency_without_seeing_later_sales(results, sample):
+    buyers = results["churn"]
     assert list(buyers.iloc[:, :3].itertuples(index=False)) == from_clean_data(
         sample,
         f"""SELECT id_cliente,
@@ -74,12 +101,12 @@ def test_churn_beats_recency_without_seeing_later_sales(spark, sample):
     assert area_under_roc(churned, probability) > area_under_roc(churned, buyers.recency_days)
     assert ((probability - churned) ** 2).mean() < 0.6 * churned.var()
 
-    blind = table(predict_churn(DataBeforeCutoff(Bronze.from_folder(spark, sample)), CUTOFF))
+    blind = results["blind churn"]
     np.testing.assert_allclose(blind.churn_probability, probability, atol=1e-6)
 
 
-def test_ratings_beat_the_mean_without_seeing_test_tickets(spark, sample):
-    tickets = table(jobs.satisfaction_prediction(spark, sample))
+def test_ratings_beat_the_mean_without_seeing_test_tickets(results):
+    tickets = results["ratings"]
     rating, usage = tickets.satisfacao_cliente, tickets.usage
     assert ((usage == "unrated") == ~rating.between(1, 5)).all()
     assert ((usage == "test") == (rating.between(1, 5) & (tickets.id_interacao % 5 == 0))).all()
@@ -89,16 +116,12 @@ def test_ratings_beat_the_mean_without_seeing_test_tickets(spark, sample):
 
     assert error(tickets.predicted_rating) < 0.7 * error(rating[usage == "train"].mean())
 
-    suporte = CleanData.from_folder(spark, sample).suporte.selectExpr(
-        "* EXCEPT (satisfacao_cliente)",
-        "IF(id_interacao % 5 = 0, 1, satisfacao_cliente) AS satisfacao_cliente",
-    )
-    blind = table(predict_ratings(suporte))
+    blind = results["blind ratings"]
     np.testing.assert_allclose(blind.predicted_rating, tickets.predicted_rating, atol=1e-6)
 
 
-def test_forecast_beats_the_last_quarter_without_seeing_later_sales(spark, sample):
-    forecast = table(jobs.product_demand_forecast(spark, sample))
+def test_forecast_beats_the_last_quarter_without_seeing_later_sales(results, sample):
+    forecast = results["forecast"]
     exact = from_clean_data(
         sample,
         f"""SELECT produto, 2024, mes,
@@ -111,12 +134,11 @@ def test_forecast_beats_the_last_quarter_without_seeing_later_sales(spark, sampl
     naive_error = sum(abs(actual - naive) for *_, actual, naive in exact)
     assert (forecast.forecast_items - forecast.qtd_itens).abs().sum() < 0.9 * naive_error
 
-    earlier = DataBeforeCutoff(Bronze.from_folder(spark, sample)).vendas
-    blind = table(forecast_demand(earlier, CUTOFF))
+    blind = results["blind forecast"]
     np.testing.assert_allclose(blind.forecast_items, forecast.forecast_items)
 
 
-def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
+def test_recommendations_are_new_and_beat_the_best_sellers(results, sample):
     earlier, later = defaultdict(set), defaultdict(set)
     for customer, product, is_history in from_clean_data(
         sample, "SELECT id_cliente, produto, data_venda < '2024-07-01' FROM vendas"
@@ -125,7 +147,7 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
     buyers = Counter(product for products in earlier.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    picks = table(jobs.product_recommendations(spark, sample)).groupby("id_cliente").agg(list)
+    picks = results["picks"].groupby("id_cliente").agg(list)
     assert set(picks.index) == set(earlier)
     hits = baseline = 0
     for customer, slots, products, scores in picks.itertuples():
@@ -136,6 +158,7 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
         unbought = [product for product in best_sellers if product not in earlier[customer]]
         baseline += len(later[customer].intersection(unbought[:5]))
     assert hits > 2 * baseline
+    assert results["blind picks"].equals(results["picks"])
 
 
 def test_recommendations_run_short_only_with_the_catalogue(spark):
