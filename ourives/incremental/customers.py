@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES
 from ourives.incremental.versions import WinningVersions
-from ourives.operators.versions import latest_per_key, validity_periods
+from ourives.operators.frames import summarize
+from ourives.operators.history import validity_periods
+from ourives.operators.versions import latest_per_key
 from ourives.plans.clean import tidy
 
+# A customer has at most one version per load, and one task handles this many with ease.
+_MAX_VERSIONS_PER_TASK = 50_000
+
 
 class CleanCustomers:
     """The clean customer table, upserted from new bronze rows. Nobody is ever deleted."""
@@ -35,7 +40,11 @@ def history(clientes: DataFrame) -> DataFrame:
     valid = clientes.where(CLIENTES.validity)
     per_load = latest_per_key(valid, ["id_cliente", "updated"], CLIENTES.precedence)
     versions = tidy(per_load, CLIENTES, "updated")
-    return validity_periods(versions, "id_cliente", CLIENTES.attributes, "updated")
+    (loads,) = summarize(clientes, [], "approx_count_distinct(updated)").first()
+    split = loads > _MAX_VERSIONS_PER_TASK
+    return validity_periods(
+        versions, "id_cliente", CLIENTES.attributes, "updated", split_keys=split
+    )
 
 
 def _visible(version: str) -> str:

@@ -7,7 +7,7 @@ before it end.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import localcontext
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +39,7 @@ def with_running_total(
             so_far += total
     upto = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = _per_range(offsets, sum_type) + F.sum(F.expr(value)).over(upto)
-    return ranged.withColumn(name, running.cast(sum_type)).drop("_range")
+    return _task_per_range(ranged, offsets).withColumn(name, running.cast(sum_type)).drop("_range")
 
 
 def with_rank(rows: DataFrame, measure: str, name: str, *, spread_by: str) -> DataFrame:
@@ -66,7 +66,7 @@ def with_rank(rows: DataFrame, measure: str, name: str, *, spread_by: str) -> Da
     rank = F.when(continues_tie, _per_range(open_ranks, "bigint")).otherwise(
         _per_range(offsets, "bigint") + within_range
     )
-    return ranged.withColumn(name, rank).drop("_range")
+    return _task_per_range(ranged, offsets).withColumn(name, rank).drop("_range")
 
 
 def _cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -74,6 +74,11 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFram
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def _task_per_range(ranged: DataFrame, numbers: Iterable[int]) -> DataFrame:
+    """Left to hash the range numbers, Spark would give some tasks several ranges and many none."""
+    return ranged.repartitionById(max([1, *numbers]) + 1, "_range")
+
+
 def _per_range(numbers: Mapping[int, object], sql_type: str) -> Column:
     """Look up the number that belongs to a row's range."""
     values = (numbers.get(number) for number in range(max(numbers, default=0) + 1))

@@ -39,24 +39,3 @@ def flag_latest(
         .withColumn(flag, wins & (F.col("_heat") == final))
         .drop("_heat")
     )
-
-
-def validity_periods(
-    versions: DataFrame, key: str, attributes: Sequence[str], time: str
-) -> DataFrame:
-    """Turn versions into a slowly changing dimension that keeps history.
-
-    `versions` holds one row per key and time, so a key's window is no larger than the number of
-    distinct times. A version that repeats the one before it is dropped. The others get
-    `version_no`, `valid_from` and an exclusive `valid_to`, which is null for the current one.
-    """
-    in_order = f"OVER (PARTITION BY {key} ORDER BY {time})"
-    state = f"struct({', '.join(attributes)})"
-    changes = versions.selectExpr("*", f"{state} <=> lag({state}) {in_order} AS _repeats")
-    return changes.where("NOT _repeats").selectExpr(
-        key,
-        *attributes,
-        f"row_number() {in_order} AS version_no",
-        f"{time} AS valid_from",
-        f"lead({time}) {in_order} AS valid_to",
-    )

@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from ourives.operators.audit import ForeignKey, orphan_counts
 from ourives.operators.components import connected_components
+from ourives.operators.history import validity_periods
 from ourives.operators.itemsets import frequent_itemsets, pair_counts
 from ourives.operators.joins import join_parent
 from ourives.operators.ordering import with_rank, with_row_number, with_running_total
@@ -79,6 +80,12 @@ def test_rank_carries_a_tie_across_ranges(spread_spark):
     ]
 
 
+def test_ranking_gives_every_task_an_even_share(spread_spark):
+    rows = spread_spark.range(30_000).selectExpr("id", "1 AS score")
+    ranked = with_rank(rows, "score", "rank", spread_by="id")
+    assert fullest_partition(ranked.where("rank = 1")) < 14_000
+
+
 def test_running_total_and_row_number_continue_across_ranges(spread_spark):
     values = random.Random(1).choices(range(-50, 100), k=200)
     rows = frame(spread_spark, enumerate(values), id="int", value="int")
@@ -88,6 +95,22 @@ def test_running_total_and_row_number_continue_across_ranges(spread_spark):
     assert rows_of(numbered.drop("value")) == [(id, 200 - id) for id in range(200)]
 
 
+@pytest.mark.parametrize("split_keys", [False, True])
+def test_validity_periods_match_a_walk_through_each_key(spread_spark, split_keys):
+    pick = random.Random(5)
+    cities = {1: ["A"], 2: ["A", *pick.choices(["A", "", None], k=300), None], 3: [None, None]}
+    rows = [(key, time, city) for key, walk in cities.items() for time, city in enumerate(walk)]
+    expected = []
+    for key, walk in cities.items():
+        moves = [next(stay) for _, stay in groupby(enumerate(walk), key=lambda step: step[1])]
+        ends = [time for time, _ in moves[1:]] + [None]
+        expected += [(key, city, at + 1, time, ends[at]) for at, (time, city) in enumerate(moves)]
+
+    versions = frame(spread_spark, rows, key="int", time="int", city="string")
+    periods = validity_periods(versions, "key", ["city"], "time", split_keys=split_keys)
+    assert Counter(rows_of(periods)) == Counter(expected)
+
+
 def test_exact_quantiles_match_sorting(spread_spark):
     pick = random.Random(2)
     groups = {
