@@ -25,6 +25,7 @@ _PASSES = 3
 # Added to the counts that scale the matrix, so that small baskets and rare products weigh less.
 _BASKET_DAMPING = 3
 _PRODUCT_DAMPING = 20
+_FIRST_WIDTH = 256
 _SCORES_AT_ONCE = 2_000_000
 _PICKS_SCHEMA = "id_cliente bigint, produto string, score double"
 
@@ -40,8 +41,8 @@ class _Model(NamedTuple):
 def recommend(history: DataFrame, count: int = 5, page_size: int = 50_000) -> DataFrame:
     """For every customer in the clean sales `history`, the best products that they have not bought.
 
-    A customer's basket holds each product once, so the catalogue bounds it. Every product is
-    scored for every customer, `page_size` products per pass.
+    A customer's basket holds each product once, so the catalogue bounds it. Every product is a
+    candidate for every customer, and `page_size` of them are broadcast per pass.
     """
     bought = history.select("id_cliente", "produto").distinct()
     buckets = f"transform(products, label -> pmod(xxhash64(label), {_BUCKETS})) AS buckets"
@@ -106,36 +107,75 @@ def _best_of_page(baskets: DataFrame, model: _Model, page: list[Row], count: int
     rows = np.searchsorted(model.buckets, buckets)
     popularity = (np.array(buyers) + _PRODUCT_DAMPING)[:, None]
     appeal = model.directions[rows] * model.scale[rows] * popularity
-    shared = baskets.sparkSession.sparkContext.broadcast((tuple(model), labels, appeal))
+    order = np.argsort(-np.linalg.norm(appeal, axis=1), kind="stable")
+    shared = baskets.sparkSession.sparkContext.broadcast(
+        (tuple(model), pa.array(labels).take(order), appeal[order])
+    )
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, page_labels, page_appeal = shared.value
-        products = pa.array(page_labels, pa.string())
-        step = max(1, _SCORES_AT_ONCE // len(products))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                customers = batch.slice(start, step)
-                scores = _tastes(customers["buckets"], _Model(*parameters)) @ page_appeal.T
-                yield from _best_new_products(customers, products, _reproducible(scores), count)
+        parameters, products, appeals = shared.value
+        for customers in batches:
+            tastes = _tastes(customers["buckets"], _Model(*parameters))
+            yield from _search(customers, tastes, products, appeals, count, _FIRST_WIDTH)
 
     return baskets.mapInArrow(pick, _PICKS_SCHEMA)
 
 
-def _best_new_products(
-    customers: pa.RecordBatch, products: pa.StringArray, scores: np.ndarray, count: int
+def _search(
+    customers: pa.RecordBatch,
+    tastes: np.ndarray,
+    products: pa.StringArray,
+    appeals: np.ndarray,
+    count: int,
+    width: int,
 ) -> Iterator[pa.RecordBatch]:
-    everyone = np.arange(len(customers))
-    owners = np.repeat(everyone, customers["products"].value_lengths().to_numpy())
-    owned = pc.index_in(customers["products"].flatten(), products).fill_null(-1).to_numpy()
+    """The exact best picks, trying the first `width` products and widening only where needed.
+
+    Products come by falling length of their appeal. A score is at most that length times the
+    length of the taste, which rules out the long tail of rare products for most customers.
+    """
+    step = max(1, _SCORES_AT_ONCE // width)
+    parts = [
+        _best_unowned(
+            tastes[start : start + step] @ appeals[:width].T,
+            customers["products"][start : start + step],
+            products[:width],
+            count,
+        )
+        for start in range(0, len(customers), step)
+    ]
+    best, scores = map(np.concatenate, zip(*parts))
+
+    settled = np.full(len(customers), True)
+    if width < len(products):
+        settled = scores[:, -1] > np.linalg.norm(tastes, axis=1) * np.linalg.norm(appeals[width])
+    rows, slots = np.nonzero(settled[:, None] & np.isfinite(scores))
+    yield pa.record_batch(
+        {
+            "id_cliente": customers["id_cliente"].take(rows),
+            "produto": products.take(best[rows, slots]),
+            "score": scores[rows, slots],
+        }
+    )
+    if not settled.all():
+        others = customers.filter(~settled)
+        yield from _search(others, tastes[~settled], products, appeals, count, 4 * width)
+
+
+def _best_unowned(
+    scores: np.ndarray, baskets: pa.ListArray, products: pa.StringArray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per basket, the places and scores of the best products not in it. -inf where none is left."""
+    scores, everyone = _reproducible(scores), np.arange(len(baskets))
+    owners = np.repeat(everyone, baskets.value_lengths().to_numpy())
+    owned = pc.index_in(baskets.flatten(), products).fill_null(-1).to_numpy()
     scores[owners[owned >= 0], owned[owned >= 0]] = -np.inf
+    places, tops = [], []
     for _ in range(count):
-        best = scores.argmax(axis=1)
-        top = scores[everyone, best]
-        scores[everyone, best] = -np.inf
-        picks = pa.record_batch(
-            {"id_cliente": customers["id_cliente"], "produto": products.take(best), "score": top}
-        )
-        yield picks.filter(np.isfinite(top))
+        places.append(scores.argmax(axis=1))
+        tops.append(scores[everyone, places[-1]])
+        scores[everyone, places[-1]] = -np.inf
+    return np.column_stack(places), np.column_stack(tops)
 
 
 def _reproducible(values: np.ndarray) -> np.ndarray:

@@ -62,6 +62,8 @@ def results(spark, sample):
         "blind forecast": partial(forecast_demand, earlier.vendas, CUTOFF),
         "picks": partial(jobs.product_recommendations, spark, sample),
         "blind picks": partial(recommend, history),
+        # Every product of a page this small is scored, so nothing is skipped.
+        "picks in small pages": partial(recommend, history, page_size=200),
     }
     return dict(zip(runs, map(table, concurrently(spark, runs.values()))))
 
@@ -161,6 +163,10 @@ def test_recommendations_are_new_and_beat_the_best_sellers(results, sample):
     assert results["blind picks"].equals(results["picks"])
 
 
+def test_skipping_the_long_tail_changes_no_recommendation(results):
+    assert results["picks in small pages"].equals(results["picks"])
+
+
 def test_recommendations_run_short_only_with_the_catalogue(spark):
     products = ["", *"abcdefg"]
     owned = {1: products, 2: products[:6], 2**63 - 1: ["g", "g"]}
