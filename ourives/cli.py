@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import FEEDS
 from ourives.ingest import layer
-from ourives.ingest.bronze_table import BronzeTable, LoadOptions, stored_bronze, streamed_bronze
+from ourives.ingest.bronze_table import BronzeTable, LoadOptions, stored_bronze
 from ourives.operators.audit import row_counts
 from ourives.plans import gold, medallion, silver
 from ourives.plans.clean import StoredCleanData
@@ -18,7 +18,7 @@ from ourives.registry import JOBS, LAKE_JOBS
 from ourives.session import build_session
 from ourives.sources.landing import Routing
 from ourives.storage.lake import DEFAULT_PREFIX, Lake
-from ourives.streaming.tables import STREAMING_TABLES
+from ourives.streaming.tables import STREAMING_TABLES, follow
 
 Command = Callable[[argparse.Namespace], None]
 _FEEDS = {feed.name: feed for feed in FEEDS}
@@ -82,11 +82,7 @@ def _gold(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     """Bring a streaming table up to date with the bronze loads that it has not seen."""
-    lake = _lake(arguments)
-    folder = f"{lake.root}/streams/{arguments.table}"
-    table = STREAMING_TABLES[arguments.table](lake.spark, folder, stored_bronze(lake))
-    table.catch_up(streamed_bronze(lake))
-    table.read().show()
+    _deliver(follow(_lake(arguments), arguments.table), arguments.output)
 
 
 def _retired(arguments: argparse.Namespace) -> None:
@@ -148,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     option("feed", choices=_FEEDS)
     add("silver", _silver, lake)
     add("gold", _gold, lake)
-    option = add("follow", _follow, lake)
+    option = add("follow", _follow, lake, output)
     option("table", choices=STREAMING_TABLES)
     add("retired", _retired, lake)
     option = add("report", _report, lake, output)

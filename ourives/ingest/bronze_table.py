@@ -61,11 +61,11 @@ class BronzeTable:
         self.options = options
         self._spark = lake.spark
         generations = files.find(self._spark, lake.folder("bronze", feed.table), "[0-9]*")
-        self._generation = int(generations[-1].rpartition("/")[2]) if generations else 0
+        self.generation = int(generations[-1].rpartition("/")[2]) if generations else 0
 
     @property
     def folder(self) -> str:
-        return f"{self.lake.folder('bronze', self.feed.table)}/{self._generation:04d}"
+        return f"{self.lake.folder('bronze', self.feed.table)}/{self.generation:04d}"
 
     @property
     def sql_name(self) -> str:
@@ -137,7 +137,7 @@ class BronzeTable:
         The dropped generation stays in storage, out of use, until its owner removes it.
         """
         self.lake.drop_table("bronze", self.feed.table)
-        self._generation += 1
+        self.generation += 1
         files.make_folder(self._spark, self.folder)
         self.refresh()
 

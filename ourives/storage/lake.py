@@ -132,12 +132,12 @@ class Lake:
             self.spark.sql(f"DROP {kind} {table}")
 
     def retired_folders(self) -> list[str]:
-        """The replaced versions and dropped bronze generations, which no table reads any more.
+        """The replaced versions and dropped generations, which no table reads any more.
 
         The library never deletes them. Their owner can, once running queries have finished.
         """
         retired = []
-        for table in files.find(self.spark, self.root, "bronze/*"):
+        for table in files.find(self.spark, self.root, "{bronze,streams}/*"):
             retired += files.find(self.spark, table, "[0-9]*")[:-1]
         for table in files.find(self.spark, self.root, "{silver,gold}/*"):
             retired += list(Commits(self.spark, table).locations().values())[:-1]

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ourives.drain import drain, drain_with_state
+from ourives.drain import drain_with_state
 from ourives.feeds import CLIENTES, FACT_FEEDS, FEEDS, LINEAGE, Feed, ddl
 from ourives.incremental.change_table import ChangeTable, both_sides
 from ourives.incremental.marts import added_totals
@@ -16,6 +16,7 @@ from ourives.plans import measures, profile
 from ourives.plans.clean import tidy
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
+from ourives.streaming.batches import drain_feeds
 
 _KEY = {"id_cliente": "bigint"}
 _VERSION = f"struct({', '.join(CLIENTES.precedence)})"
@@ -74,31 +75,19 @@ class CustomerProfiles:
         )
 
     def catch_up(self, streams: Bronze) -> None:
-        rows = union_all(
-            streams.valid(feed).selectExpr("*", f"'{feed.name}' AS feed") for feed in FEEDS
-        )
-        drain(rows, f"{self._folder}/progress", self._store_batch)
+        drain_feeds(streams, self.feeds, f"{self._folder}/progress", self._merge)
 
     def read(self) -> DataFrame:
         arrived = self._profiles.read().where("record IS NOT NULL")
         return tidy(arrived.selectExpr("*", "record.*"), CLIENTES, *profile.FIGURES)
 
-    def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self._update_profiles(rows, batch)
-        finally:
-            rows.unpersist()
-
-    def _update_profiles(self, rows: DataFrame, batch: int) -> None:
+    def _merge(self, batch: int, loads: Bronze) -> None:
         def adjustments(feed: Feed) -> DataFrame:
-            arrivals = rows.where(f"feed = '{feed.name}'").selectExpr(*feed.bronze_columns)
-            facts = both_sides(self._versions[feed].merge(batch, arrivals))
+            facts = both_sides(self._versions[feed].merge(batch, loads[feed]))
             terms = measures.signed_terms(profile.TOTALS_BY_FEED[feed])
             return facts.where(f"{feed.label} IS NOT NULL").selectExpr("id_cliente", *terms)
 
-        customers = rows.where(f"feed = '{CLIENTES.name}'")
-        records = customers.selectExpr("id_cliente", f"{_VERSION} AS record")
+        records = loads[CLIENTES].selectExpr("id_cliente", f"{_VERSION} AS record")
         facts = concurrently(self._spark, [partial(adjustments, feed) for feed in FACT_FEEDS])
         incoming = summarize(
             union_all([records, *facts]),

@@ -1,7 +1,6 @@
 """Jobs that stream the bronze tables in `data_dir` into a new table, and return it.
 
-To follow a lake instead, open the same table on a lasting folder and call
-`catch_up(streamed_bronze(lake))` after every load, as the command `follow` does.
+To keep the same table current in a lake, call `ourives.streaming.tables.follow` after every load.
 """
 
 from __future__ import annotations
@@ -19,6 +18,11 @@ def stream_latest_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, "latest_clientes")
 
 
+def stream_clean_vendas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the clean sales current from two streams, holding a sale until its customer arrives."""
+    return _backfilled(spark, data_dir, "clean_vendas")
+
+
 def stream_distinct_vendas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress resent and doubled sales rows in a stream, and let real corrections through."""
     return _backfilled(spark, data_dir, "distinct_vendas")

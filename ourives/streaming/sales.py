@@ -1,20 +1,38 @@
-"""Append-only tables that follow the stream of sales."""
+"""Tables that follow the stream of sales."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.drain import drain, drain_with_state
-from ourives.feeds import VENDAS, ddl
+from ourives.feeds import CLIENTES, VENDAS, ddl
+from ourives.incremental.sales import CleanSales
 from ourives.operators.frames import trim_columns, union_all
 from ourives.plans.clean import flag_known_customers
 from ourives.sources.bronze import Bronze
 from ourives.storage import files
 from ourives.storage.commits import Commits, read_parquet
+from ourives.streaming.batches import drain_feeds
 
 ROUTES = ("accepted", "held", "rejected")
 
 
+class StreamedCleanSales:
+    """The clean sales, merged batch by batch. A sale that precedes its customer waits for them."""
+
+    feeds = (CLIENTES, VENDAS)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self._sales = CleanSales(spark, folder)
+
+    def catch_up(self, streams: Bronze) -> None:
+        drain_feeds(streams, self.feeds, f"{self._folder}/progress", self._sales.merge)
+
+    def read(self) -> DataFrame:
+        return self._sales.read()
+
+
 class DistinctSales:
     """Every distinct version of a sale once: copies are suppressed and corrections pass.
 

@@ -1,21 +1,24 @@
-"""The streaming tables by name."""
+"""The streaming tables by name, and keeping one of them current in a lake."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ourives.feeds import FEEDS
+from ourives.ingest.bronze_table import BronzeTable, stored_bronze, streamed_bronze
 from ourives.plans.clean import known_customer_ids
 from ourives.plans.measures import SUPORTE_TIPO, VENDAS_PRODUTO, Mart
 from ourives.sources.bronze import Bronze
+from ourives.storage.lake import Lake
 from ourives.storage.scratch import materialize
 from ourives.streaming.backfill import StreamingTable
 from ourives.streaming.customers import CustomerProfiles, LatestCustomers
 from ourives.streaming.marts import StreamingMart
 from ourives.streaming.monitor import LoadMonitor
-from ourives.streaming.sales import DistinctSales, RoutedSales
+from ourives.streaming.sales import DistinctSales, RoutedSales, StreamedCleanSales
 
 
 def _routed_sales(spark: SparkSession, folder: str, bronze: Bronze) -> RoutedSales:
@@ -29,6 +32,7 @@ def _mart(mart: Mart, spark: SparkSession, folder: str, bronze: Bronze) -> Strea
 # Each opens its table in a folder. Those that check customers take them from the stored bronze.
 STREAMING_TABLES: dict[str, Callable[[SparkSession, str, Bronze], StreamingTable]] = {
     "latest_clientes": lambda spark, folder, _: LatestCustomers(spark, folder),
+    "clean_vendas": lambda spark, folder, _: StreamedCleanSales(spark, folder),
     "distinct_vendas": lambda spark, folder, _: DistinctSales(spark, folder),
     "cliente_360": lambda spark, folder, _: CustomerProfiles(spark, folder),
     "load_monitor": lambda spark, folder, _: LoadMonitor(spark, folder),
@@ -36,3 +40,15 @@ STREAMING_TABLES: dict[str, Callable[[SparkSession, str, Bronze], StreamingTable
     "vendas_produto": partial(_mart, VENDAS_PRODUTO),
     "suporte_tipo": partial(_mart, SUPORTE_TIPO),
 }
+
+
+def follow(lake: Lake, name: str) -> DataFrame:
+    """Bring a streaming table up to date with the lake's bronze loads, and return it.
+
+    After a bronze table was reloaded it starts afresh, or it would count those rows twice.
+    """
+    generations = "-".join(f"{BronzeTable(lake, feed).generation:04d}" for feed in FEEDS)
+    folder = f"{lake.folder('streams', name)}/{generations}"
+    table = STREAMING_TABLES[name](lake.spark, folder, stored_bronze(lake))
+    table.catch_up(streamed_bronze(lake))
+    return table.read()

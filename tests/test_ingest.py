@@ -11,12 +11,12 @@ from pyspark.errors import PythonException, StreamingQueryException
 
 from ourives.feeds import VENDAS
 from ourives.ingest import jobs, layer
-from ourives.ingest.bronze_table import BronzeTable, LoadOptions, streamed_bronze
+from ourives.ingest.bronze_table import BronzeTable, LoadOptions
 from ourives.sources.archive import restore_files
 from ourives.sources.bronze import table_location
 from ourives.sources.landing import Routing
 from ourives.storage.lake import Lake
-from ourives.streaming.sales import RoutedSales
+from ourives.streaming.tables import follow
 from tests.support import frame, rows_of, write_tables
 
 HEADER = ",".join(VENDAS.columns)
@@ -148,16 +148,18 @@ def test_load_once_only_counts_a_table_that_was_made_elsewhere(spark, lake, land
     ]
 
 
-def test_a_stream_follows_history_and_later_loads(spark, lake, landing, tmp_path):
+def test_a_stream_follows_history_later_loads_and_a_reload(lake, landing, tmp_path):
     history = write_tables(tmp_path / "history", bronze_vendas=[OLD_SALE])
     table = BronzeTable(lake, VENDAS)
     table.adopt(table_location(history, VENDAS))
-    routed = RoutedSales(spark, str(tmp_path / "routed"), spark.range(2).toDF("id_cliente"))
     for id in (1, 2):
         (landing / f"vendas_{id}.csv").write_text(sales(id))
         table.refresh()
-        routed.catch_up(streamed_bronze(lake))
-    assert rows_of(routed.table("accepted").select("id_venda")) == [(1,), (2,), (9,)]
+        routed = follow(lake, "vendas_integrity")
+    assert rows_of(routed.select("id_venda")) == [(1,), (2,), (9,)]
+
+    table.reload()
+    assert rows_of(follow(lake, "vendas_integrity").select("id_venda")) == [(1,), (2,)]
 
 
 def test_reload_discards_history_progress_and_schema(spark, lake, landing, tmp_path):

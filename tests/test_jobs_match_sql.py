@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, sample_dir, write_tables
 # Jobs that must end in the same rows as another.
 SAME_AS = {
     "gold_dim_cliente": "silver_clientes",
+    "stream_clean_vendas": "silver_vendas",
     "stream_vendas_produto": "gold_vendas_produto",
     "stream_suporte_tipo": "gold_suporte_tipo",
     "stream_cliente_360": "gold_cliente_360",

@@ -15,6 +15,7 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     "latest_clientes": "stream_latest_clientes",
+    "clean_vendas": "silver_vendas",
     "distinct_vendas": "stream_distinct_vendas",
     "cliente_360": "gold_cliente_360",
     "load_monitor": "stream_load_monitor",
