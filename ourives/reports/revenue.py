@@ -16,7 +16,8 @@ from ourives.plans.measures import MEAN_SALE, SALES_TOTALS, money
 def rollup(data: CleanData) -> DataFrame:
     """Sales per year, quarter and customer state, with subtotals and a grand total.
 
-    Sales are first added up per customer and quarter, and only those totals are rolled up.
+    Sales are first added up per customer and quarter. Marking each customer's first quarter, ever
+    and of each year, makes distinct buyers a plain sum, so only the finest totals are rolled up.
     """
     quarters = summarize(
         data.candidates(VENDAS),
@@ -24,10 +25,24 @@ def rollup(data: CleanData) -> DataFrame:
         *measures.fact_sums(SALES_TOTALS),
     )
     located = quarters.join(data.clientes.select("id_cliente", "estado"), "id_cliente")
-    grain = """CASE grouping_id() WHEN 0 THEN 'estado' WHEN 1 THEN 'trimestre' WHEN 3 THEN 'ano'
-               ELSE 'total' END AS grain"""
-    figures = [grain, *measures.total_sums(SALES_TOTALS), "count(DISTINCT id_cliente) AS buyers"]
-    rolled = located.rollup("ano", "trimestre", "estado").agg(*map(F.expr, figures))
+    year_before = "lag(ano) OVER (PARTITION BY id_cliente ORDER BY ano, trimestre) AS year_before"
+    finest = summarize(
+        located.selectExpr("*", year_before),
+        ["ano", "trimestre", "estado"],
+        *measures.total_sums(SALES_TOTALS),
+        "count(*) AS customers",
+        "count_if(NOT year_before <=> ano) AS new_this_year",
+        "count_if(year_before IS NULL) AS newcomers",
+    )
+    figures = [
+        """CASE grouping_id() WHEN 0 THEN 'estado' WHEN 1 THEN 'trimestre' WHEN 3 THEN 'ano'
+                              ELSE 'total' END AS grain""",
+        *measures.total_sums(SALES_TOTALS),
+        """CASE WHEN grouping(ano) = 1 THEN sum(newcomers)
+                WHEN grouping(trimestre) = 1 THEN sum(new_this_year)
+                ELSE sum(customers) END AS buyers""",
+    ]
+    rolled = finest.rollup("ano", "trimestre", "estado").agg(*map(F.expr, figures))
     return rolled.selectExpr("grain", "* EXCEPT (grain)")
 
 
