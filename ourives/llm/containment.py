@@ -1,4 +1,4 @@
-"""An exact containment join of sets, with prefix, length and positional filters (Xiao et al., 2008).
+"""An exact set containment join with prefix, length and positional filters (Xiao et al., 2008).
 
 Tokens are numbered in one global order, rarest first. A block that holds `needed` of a template's
 `n` tokens must hold one of its `n - needed + 1` rarest, so only those are indexed.

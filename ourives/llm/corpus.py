@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ourives.llm.text import valid_text
+
 # At most some 64 MB in memory, for rows of a few numbers.
 _MAX_BROADCAST_ROWS = 500_000
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with a working one."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, for a step whose cost their size does not show."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def broadcast_if_few(verdicts: DataFrame) -> DataFrame:

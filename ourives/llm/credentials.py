@@ -22,7 +22,7 @@ from ourives.llm import shapes
 from ourives.llm.automata import Automaton, infer_automaton
 from ourives.llm.ragged import Ragged
 from ourives.llm.spans import SPANS, Rule, Span, apply_rules, texts_with, to_arrow
-from ourives.llm.text import per_text, slices
+from ourives.llm.text import per_text, slices, valid_text
 from ourives.operators.frames import summarize
 
 _ASSIGNMENT = (
@@ -180,8 +180,7 @@ def _ordinary_cost(docs: DataFrame) -> np.ndarray:
             counts += np.bincount(Ragged.of_bytes(part["text"]).values, minlength=256)
         yield pa.record_batch({"byte": np.arange(256), "count": counts})
 
-    texts = docs.selectExpr("string(text) AS text")
-    partial = texts.mapInArrow(count_bytes, "byte bigint, count bigint")
+    partial = docs.select(valid_text()).mapInArrow(count_bytes, "byte bigint, count bigint")
     counts = np.ones(256)
     for byte, count in summarize(partial, ["byte"], "sum(count)").collect():
         if re.fullmatch(r"[A-Za-z0-9+/_.-]", chr(byte)):

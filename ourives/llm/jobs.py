@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ourives.llm import credentials, licenses, neighbours, packing
+from ourives.llm import credentials, licenses, neighbours, packing, personal_data, toxicity
+from ourives.llm.decontamination import find_leaks, leak_report
+from ourives.llm.near_duplicates import find_near_duplicates
+from ourives.llm.partial_matching import PartialMatchingModel
+from ourives.llm.scoring import score_texts
 from ourives.llm.spans import span_report
 from ourives.llm.token_store import TokenStore, ids_crc32
 from ourives.llm.tokens import default_tokenizer
+from ourives.llm.unigrams import UnigramModel
 from ourives.storage.files import escape_glob
 from ourives.storage.scratch import new_folder
 
@@ -35,11 +40,50 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document copies a benchmark item, and how closely."""
+    docs = read_table(spark, data_dir, "documents")
+    return leak_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which one of each stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return licenses.license_report(licenses.find_licenses(read_table(spark, data_dir, "documents")))
 
 
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, card numbers or phone numbers."""
+    docs = read_table(spark, data_dir, "documents")
+    tagger = personal_data.learn_tagger(personal_data.label_by_rules(docs))
+    return span_report(personal_data.find_personal_data(docs, tagger), personal_data.RULES)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document by partial matching, and by word unigrams.
+
+    Both models learn from nine tenths of the documents, so the rest show how they generalise.
+    """
+    held_out = "crc32(string(doc_id)) % 10 <=> 0 AS held_out"
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", held_out)
+    training = docs.where("NOT held_out")
+    words = UnigramModel(training)
+    return score_texts(docs, words=words, bytes=PartialMatchingModel(training)).selectExpr(
+        "doc_id",
+        "held_out",
+        "words.events AS n_tokens",
+        "words.known AS n_known",
+        f"{words.tokens}L AS train_tokens",
+        "words.score AS base_score",
+        "bytes.score AS score",
+        "-bytes.score / log10(2) / bytes.events AS bits_per_byte",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing.packing_layout(read_table(spark, data_dir, "documents"), default_tokenizer())
@@ -49,3 +93,21 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with that probability and the one of each kind."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.with_toxicity(docs, toxicity_model(spark, data_dir)).selectExpr(
+        "doc_id",
+        f"toxicity.toxic > {toxicity.THRESHOLD} AS toxic",
+        "toxicity.toxic AS score",
+        *(f"toxicity.{kind} AS p_{kind}" for kind in toxicity.SEED_WORDS),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A chain from the kinds of toxicity to the overall verdict, fitted on labelled documents."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    examples = toxicity.split_by_seed_words(toxicity.labelled_sample(docs, labels, ["toxic"]))
+    return toxicity.fit_toxicity(examples, [*toxicity.SEED_WORDS, "toxic"])

@@ -24,7 +24,17 @@ from pyspark.sql import functions as F
 from ourives.llm.containment import TemplateIndex
 from ourives.llm.license_templates import PHRASES, TEMPLATES
 from ourives.llm.ragged import Ragged, find, ranges
-from ourives.llm.text import ALPHANUMERIC, Words, byte_class, per_text, records, slices, split_words
+from ourives.llm.text import (
+    ALPHANUMERIC,
+    Words,
+    byte_class,
+    in_class,
+    per_text,
+    records,
+    slices,
+    split_words,
+    valid_text,
+)
 from ourives.operators.frames import summarize
 
 _WIDEST_NOTICE_BLOCK = 32
@@ -126,8 +136,7 @@ def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             counts += np.bincount(tokens[tokens >= 0], minlength=len(counts))
         yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    texts = docs.selectExpr("string(text) AS text")
-    partial = texts.mapInArrow(count, "token bigint, count bigint")
+    partial = docs.select(valid_text()).mapInArrow(count, "token bigint, count bigint")
     frequencies = np.zeros(len(vocabulary), np.int64)
     for token, total in summarize(partial, ["token"], "sum(count)").collect():
         frequencies[token] = total
@@ -137,7 +146,7 @@ def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 def _line_bounds(texts: pa.Array, words: Words) -> np.ndarray:
     """Where lines begin among the words. A break after a word or comma only wraps a line."""
     data = Ragged.of_bytes(texts).values
-    breaks = np.flatnonzero(_LINE_END[data])
+    breaks = np.flatnonzero(in_class(data, _LINE_END))
     breaks = breaks[~_WRAPS[data[breaks - 1]]]
     return np.union1d(np.searchsorted(words.starts, breaks), words.codes.bounds)
 

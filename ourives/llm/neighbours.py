@@ -141,10 +141,8 @@ def _usable(rows: DataFrame, block_values: int) -> tuple[DataFrame, int]:
 
 def _without_spare_copies(candidates: Quantised, k: int) -> Quantised:
     """Of equal vectors only the `k + 1` smallest ids can be reported, as one may be the query."""
-    vectors = candidates.vectors
-    content = Ragged(vectors.ravel(), np.arange(len(vectors) + 1) * vectors.shape[1])
-    copies = content.to_binaries().dictionary_encode().indices.to_numpy()
-    return candidates[_first_of_each(copies, k + 1, candidates.ids)]
+    copies = Ragged.of_matrix(candidates.vectors).to_binaries().dictionary_encode().indices
+    return candidates[_first_of_each(copies.to_numpy(), k + 1, candidates.ids)]
 
 
 def _search(queries: Quantised, candidates: Quantised, k: int) -> Iterator[pa.RecordBatch]:

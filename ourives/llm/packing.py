@@ -7,7 +7,7 @@ names one slot of the plan. So the whole corpus is packed as one, whatever its p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ourives.llm.corpus import ids_and_texts
 from ourives.llm.packing_plan import Batch, plan_sequences
-from ourives.llm.text import per_text
-from ourives.llm.tokens import ID_TYPE, shared_encoder
+from ourives.llm.ragged import Ragged, ranges
+from ourives.llm.text import slices
+from ourives.llm.tokens import SLICE_BYTES, shared_encoder
 from ourives.operators.frames import summarize
 from ourives.operators.ordering import with_row_number
 from ourives.storage.scratch import materialize
@@ -35,18 +36,27 @@ def cut_pieces(
     Repeated rows and rows with a null id are cut like any other, and other columns are ignored.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer, end_id)
-    width = ID_TYPE.itemsize
-    ids = per_text(lambda texts: encode(texts).to_binaries(), pa.binary())
-    encoded = ids_and_texts(docs).select("doc_id", ids.alias("ids"))
-    total = f"(length(ids) DIV {width})"
-    ends = f"sequence(({total} - 1) % {capacity} + 1, {total}, {capacity})"
-    return encoded.selectExpr("*", f"posexplode_outer({ends}) AS (piece, stop)").selectExpr(
-        "doc_id",
-        "piece",
-        f"greatest(stop - {capacity}, 0) AS start",
-        "stop - start AS length",
-        f"substring(ids, start * {width} + 1, length * {width}) AS ids",
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, SLICE_BYTES):
+            ids = encode(part["text"])
+            counts = -(-ids.lengths // capacity)
+            rows = np.repeat(np.arange(len(ids)), counts)
+            pieces = ranges(np.zeros_like(counts), counts)
+            ends = ids.lengths[rows] - (counts[rows] - 1 - pieces) * capacity
+            starts = np.maximum(ends - capacity, 0)
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"].take(rows),
+                    "piece": pieces.astype(np.int32),
+                    "start": starts,
+                    "length": ends - starts,
+                    "ids": Ragged.of_lengths(ids.values, ends - starts).to_binaries(),
+                }
+            )
+
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return ids_and_texts(docs).mapInArrow(cut, schema)
 
 
 def place_pieces(

@@ -21,6 +21,10 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> Ragged:
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Ragged:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_bytes(cls, strings: pa.Array) -> Ragged:
         """The bytes of strings or binaries without nulls. They are not copied."""
@@ -57,6 +61,20 @@ class Ragged:
     def with_values(self, values: np.ndarray) -> Ragged:
         return Ragged(values, self.bounds)
 
+    def where(self, kept: np.ndarray) -> Ragged:
+        places = np.flatnonzero(kept)
+        return Ragged(self.values[places], np.searchsorted(places, self.bounds))
+
+    def distinct(self) -> Ragged:
+        """Each row sorted and without repeats."""
+        ordered = self.with_values(self.values.copy())
+        for row in ordered:
+            row.sort()
+        first = np.ones(len(self.values) + 1, bool)
+        np.not_equal(ordered.values[1:], ordered.values[:-1], out=first[1:-1])
+        first[self.bounds] = True
+        return ordered.where(first[:-1])
+
     def sums(self, dtype: type) -> np.ndarray:
         """The sum of each row, 0 for an empty one."""
         sums = np.zeros(len(self), dtype)

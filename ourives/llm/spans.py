@@ -43,12 +43,7 @@ class Rule:
 def texts_with(clue: str, texts: pa.Array) -> Iterator[tuple[int, str]]:
     """The place and value of each text in which an RE2 pattern occurs."""
     places = pc.indices_nonzero(pc.match_substring_regex(texts, clue))
-    return zip(places.to_pylist(), strings_of(texts.take(places)))
-
-
-def strings_of(texts: pa.Array) -> list[str]:
-    """Python strings, with U+FFFD for bytes that are not UTF-8."""
-    return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    return zip(places.to_pylist(), texts.take(places).to_pylist())
 
 
 def apply_rules(rules: Sequence[Rule], texts: pa.Array) -> list[list[Span]]:

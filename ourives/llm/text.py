@@ -33,27 +33,36 @@ def in_class(data: np.ndarray, table: np.ndarray) -> np.ndarray:
 # What words consist of. Every character beyond ASCII belongs to both classes.
 NON_SPACE = byte_class(rb"[^\x20\x09-\x0d]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xff]")
+# Spaces, quotes, dashes and the like of Latin-1, and the general and CJK punctuation blocks.
+_TYPOGRAPHIC_MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3002}]"
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in order, in non-empty runs of about `SLICE_BYTES` of `text`. Null text is empty."""
+def valid_text() -> Column:
+    """The column `text`, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in non-empty runs of about `size` bytes of `text`. Null text is empty."""
     for batch in batches:
         texts = batch["text"].fill_null("")
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-        starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES)
+        starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // size)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result: pa.DataType, size: int = SLICE_BYTES
+) -> Column:
     """A column computed from `text`. `compute` maps a slice of texts to one value for each."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})])
+        parts = slices([pa.record_batch({"text": texts})], size)
         computed = [compute(part["text"]).cast(result) for part in parts]
         return pa.chunked_array(computed, result).combine_chunks()
 
-    return F.arrow_udf(apply, from_arrow_type(result))(F.col("text").cast("string"))
+    return F.arrow_udf(apply, from_arrow_type(result))(valid_text())
 
 
 def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -100,6 +109,12 @@ def split_words(texts: pa.Array, letters: np.ndarray) -> Words:
     return Words(words.dictionary, codes, starts)
 
 
+def caseless_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits, lowered in all scripts. Typographic marks part words too."""
+    plain = pc.replace_substring_regex(texts, _TYPOGRAPHIC_MARKS, " ")
+    return split_words(pc.utf8_lower(plain), ALPHANUMERIC)
+
+
 def ngram_hashes(words: Ragged, size: int) -> Ragged:
     """A 64-bit hash for each word: of the `size` words from it on, or as many as its text has."""
     values = words.values.view(np.uint64)

@@ -1,9 +1,9 @@
 """Token ids of whole texts, from a file of the `tokenizers` library.
 
-A byte-level BPE never merges across a word boundary, nor between two bytes that stand side by side
-in none of its tokens. A corpus repeats the pieces between such places endlessly, so the library
-sees each of them only once per worker. The ids are those of encoding the whole text. Any other
-kind of tokenizer gets whole texts.
+A byte-level BPE never merges across a word boundary, and a corpus repeats its words endlessly.
+So texts are cut at sure boundaries, and a worker asks the library only about pieces that it does
+not remember. The ids are those of encoding the whole text. Any other kind of tokenizer is given
+whole texts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,22 +21,21 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ourives.llm.ragged import Ragged
-from ourives.llm.text import byte_class
+from ourives.llm.ragged import Ragged, run_starts
+from ourives.llm.text import byte_class, in_class
 
 ID_TYPE = np.dtype("<i4")
+# Looking up the remembered pieces has a fixed cost, so texts are best encoded in large slices.
+SLICE_BYTES = 2**23
 
-_MAX_CACHED_PIECES = 690_000
-_MAX_CACHED_PIECE_BYTES = 48
-_PIECES_PER_CALL = 4096
+_REMEMBERED_BYTES = 40 * 2**20
+_PIECES_PER_STRING = 32
+_BYTES_PER_CALL = 2**15
 
 _BREAK = byte_class(rb"[ \n.,]")
 _LETTER = byte_class(rb"[A-Za-z]")
 # The last byte but one of every white space character beyond ASCII.
 _MAY_BE_SPACE = byte_class(rb"[\xc2\x80\x81\x9a\xa0]")
-# Whether two bytes spell one of the letters from U+00C0 to U+024F.
-_ACCENTED = np.zeros((256, 256), bool)
-_ACCENTED[tuple(zip(*(chr(n).encode() for n in range(0xC0, 0x250) if chr(n).isalpha())))] = True
 
 
 def default_tokenizer() -> str:
@@ -61,88 +61,84 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.
 class Encoder:
     """Encodes texts without special tokens, padding or truncation, and ends each with `end_id`."""
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, end_id: int, memory: int = _REMEMBERED_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _respects_word_boundaries(json.loads(definition))
-        self._joined = _joined_pairs(self._tokenizer) if self._can_cut else None
-        self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._end_id, self._memory = end_id, memory
+        self._pieces = self._ids = pa.array([], pa.large_binary())
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.of_bytes(texts)
-        is_cut = np.zeros(len(raw.values) + 1, bool)
+        ids = self._by_pieces(raw) if self._can_cut else self._ask_library(raw)
+        ended = np.insert(ids.values, ids.bounds[1:], self._end_id)
+        return Ragged(ended, ids.bounds + np.arange(len(ids.bounds)))
+
+    def _by_pieces(self, raw: Ragged) -> Ragged:
+        is_cut = _word_boundaries(raw.values)
         is_cut[raw.bounds] = True
-        if self._can_cut:
-            is_cut[_word_boundaries(raw.values)] = True
-            is_cut[_letter_boundaries(raw.values, self._joined)] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = Ragged(raw.values, cuts).to_binaries().dictionary_encode()
-        encoded = Ragged.of_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > self._memory:
+            # The pieces that came first are mostly the frequent ones.
+            kept = len(self._pieces) * 3 // 4
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+        pieces = pa.concat_arrays([self._pieces, Ragged(raw.values, cuts).to_binaries()])
+        pieces, known = pieces.dictionary_encode(), len(self._pieces)
+        self._pieces = pieces.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
+        encoded = Ragged.of_bytes(self._ids.take(pieces.indices[known:]))
         bounds = encoded.bounds[np.searchsorted(cuts, raw.bounds)] // ID_TYPE.itemsize
-        ids = np.insert(encoded.values.view(ID_TYPE), bounds[1:], self._end_id)
-        return Ragged(ids, bounds + np.arange(len(bounds)))
-
-    def _encode_pieces(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, pieces))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            if len(self._known) > _MAX_CACHED_PIECES:
-                self._known.clear()
-            places = unknown[first : first + _PIECES_PER_CALL]
-            strings = [pieces[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(pieces[place]) <= _MAX_CACHED_PIECE_BYTES:
-                    self._known[pieces[place]] = ids[place]
-        return pa.array(ids, pa.large_binary())
+        return Ragged(encoded.values.view(ID_TYPE), bounds)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """Short strings are dear, so pieces stay joined wherever their joint is a boundary too."""
+        raw = Ragged.of_bytes(pieces)
+        apart = ~_word_boundaries(raw.values)[raw.bounds]
+        apart[::_PIECES_PER_STRING] = True
+        ids = self._ask_library(Ragged(raw.values, raw.bounds[apart])).values
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), raw.bounds, "right")
+        return Ragged(ids, bounds).to_binaries()
+
+    def _ask_library(self, raw: Ragged) -> Ragged:
+        strings = raw.to_binaries().cast(pa.large_string())
+        firsts = run_starts(raw.bounds[:-1] // _BYTES_PER_CALL).tolist()
+        ids, lengths = [np.empty(0, ID_TYPE)], []
+        for first, end in zip(firsts, [*firsts[1:], len(raw)]):
+            some = strings[first:end].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            rows = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(rows), ID_TYPE))
+            lengths += map(len, rows)
+        return Ragged.of_lengths(np.concatenate(ids), lengths)
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """Before a space or line end that follows no white space, and between a letter and `.,`."""
-    places = np.flatnonzero(_BREAK[data[2:]]) + 2
-    before = data[places - 1]
+    """True before a space or line end after no white space, and between a letter and `.,`."""
+    places = np.flatnonzero(in_class(data[2:], _BREAK)) + 2
+    here, before = data[places], data[places - 1]
     after_space = (before <= ord(" ")) | ((before >= 0x80) & _MAY_BE_SPACE[data[places - 2]])
-    return places[np.where(data[places] <= ord(" "), ~after_space, _LETTER[before])]
-
-
-def _letter_boundaries(data: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """Beside an accented Latin letter, where no token joins it to the neighbouring letter."""
-    leads = np.flatnonzero(data[:-1] >= 0xC3)
-    leads = leads[_ACCENTED[data[leads], data[leads + 1]]]
-    in_letter = _LETTER[data]
-    in_letter[leads] = in_letter[leads + 1] = True
-    places = np.concatenate([leads[leads > 0], leads[leads + 2 < len(data)] + 2])
-    apart = ~joined[data[places - 1], data[places]]
-    return places[in_letter[places - 1] & in_letter[places] & apart]
-
-
-def _joined_pairs(tokenizer: Tokenizer) -> np.ndarray:
-    """Whether two bytes follow each other in any token."""
-    # A byte-level vocabulary spells visible Latin-1 as itself, and the other bytes from U+0100 on.
-    hidden = [byte for byte in range(256) if chr(byte) not in ByteLevel.alphabet()]
-    to_bytes = dict(enumerate(hidden, 256))
-    joined = np.zeros((256, 256), bool)
-    tokens = tokenizer.get_vocab(with_added_tokens=False)
-    data = np.frombuffer("\0".join(tokens).translate(to_bytes).encode("latin-1"), np.uint8)
-    joined[data[:-1], data[1:]] = True
-    return joined
+    boundaries = np.zeros(len(data) + 1, bool)
+    boundaries[places] = _LETTER[before] | ((here <= ord(" ")) & ~after_space)
+    return boundaries
 
 
 def _respects_word_boundaries(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether this is a plain byte-level BPE, whose tokens spell one byte with each character."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
+            any(map(token.get, ["lstrip", "rstrip", "single_word"]))
             or re.search(r"[^!-~]|[.,]", token["content"])
             for token in definition.get("added_tokens", [])
         )
