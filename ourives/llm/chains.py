@@ -15,10 +15,10 @@ import numpy as np
 from ourives.llm.ragged import Ragged
 
 _MAX_WORDS = 8192
-# A word's G statistic must be one that chance reaches once in a thousand times.
-_MIN_EVIDENCE = 10.8
-_PENALTY = 0.05
-_STEPS = 300
+# A word must be this many times commoner in positive examples.
+_MIN_LIFT = 4
+_LASSO, _RIDGE = 0.02, 0.02
+_STEPS, _MAX_STRIDE = 200, 0.25
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def predict_chain(links: Sequence[Link], examples: Ragged) -> np.ndarray:
 
 
 def _fit_link(examples: Ragged, earlier: np.ndarray, target: np.ndarray) -> Link:
-    """Accelerated projected gradient descent on the penalised log loss.
+    """Minimise the log loss with an elastic net penalty, by resilient gradient steps.
 
     Words may only raise the probability, so that no amount of polite text can hide an insult.
     """
@@ -66,29 +66,30 @@ def _fit_link(examples: Ragged, earlier: np.ndarray, target: np.ndarray) -> Link
     owners, known = features.owners(), ~np.isnan(target)
     dense = np.column_stack([earlier, np.ones(len(examples))])
 
-    def project_back(per_example: np.ndarray) -> np.ndarray:
-        by_word = np.bincount(features.values, per_example[owners], len(words))
-        return np.concatenate([by_word, per_example @ dense])
-
-    curvature = project_back(known * (features.lengths + dense.sum(axis=1))) / 4 + _PENALTY
-    weights = ahead = np.zeros(len(curvature))
-    for step in range(_STEPS):
-        errors = np.where(known, _sigmoid(_margins(ahead, features, earlier)) - target, 0)
-        moved = ahead - (project_back(errors) + _PENALTY * ahead) / curvature
-        moved[: len(words)] = moved[: len(words)].clip(min=0)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    weights = np.zeros(len(words) + dense.shape[1])
+    strides, last_signs = np.full(len(weights), 0.1), np.zeros(len(weights))
+    for _ in range(_STEPS):
+        errors = np.where(known, _sigmoid(_margins(weights, features, earlier)) - target, 0)
+        by_word = np.bincount(features.values, errors[owners], len(words)) + _LASSO
+        signs = np.sign(np.concatenate([by_word, errors @ dense]) + _RIDGE * weights)
+        strides = (strides * np.where(signs * last_signs < 0, 0.5, 1.2)).clip(max=_MAX_STRIDE)
+        weights, last_signs = weights - signs * strides, signs
+        weights[: len(words)] = weights[: len(words)].clip(min=0)
     return Link(words, weights)
 
 
 def _telling_words(examples: Ragged, target: np.ndarray) -> np.ndarray:
-    """The words that a likelihood ratio test finds commoner in positive examples."""
+    """The words that a likelihood ratio test finds commoner in positive examples.
+
+    A larger sample offers more words a chance to pass by luck, so it asks for more evidence.
+    """
     size = examples.values.max(initial=-1) + 1
     positive, negative = (
         np.bincount(examples.values[np.repeat(target == label, examples.lengths)], minlength=size)
         for label in (1, 0)
     )
     positives, negatives = np.sum(target == 1), np.sum(target == 0)
-    words = np.flatnonzero(positive * negatives > negative * positives)
+    words = np.flatnonzero(positive * negatives > _MIN_LIFT * negative * positives)
     positive, negative = positive[words], negative[words]
     evidence = 2 * (
         _log_likelihood(positive, negative)
@@ -96,7 +97,8 @@ def _telling_words(examples: Ragged, target: np.ndarray) -> np.ndarray:
         - _log_likelihood(positives, negatives)
     )
     best = np.argsort(-evidence, kind="stable")[:_MAX_WORDS]
-    return np.sort(words[best[evidence[best] >= _MIN_EVIDENCE]])
+    needed = 2 * np.log(max(positives + negatives, 1))
+    return np.sort(words[best[evidence[best] >= needed]])
 
 
 def _log_likelihood(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:

@@ -69,6 +69,12 @@ def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def hash_each(binaries: pa.Array) -> np.ndarray:
+    """64-bit hashes that are the same in every process."""
+    digests = map(xxhash.xxh3_64_intdigest, binaries.to_numpy(zero_copy_only=False))
+    return np.fromiter(digests, np.uint64, len(binaries)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A-Z in lower case.
@@ -84,8 +90,7 @@ class Words:
     starts: np.ndarray
 
     def vocabulary_hashes(self) -> np.ndarray:
-        digests = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(digests, np.uint64, len(self.vocabulary)).view(np.int64)
+        return hash_each(self.vocabulary)
 
     def mapped(self, by_word: np.ndarray) -> Ragged:
         """The texts with each word replaced by its entry in an array that follows `vocabulary`."""

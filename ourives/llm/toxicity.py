@@ -8,13 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ourives.llm.chains import Link, fit_chain, predict_chain
 from ourives.llm.corpus import broadcast_if_few, ids_and_texts
+from ourives.llm.minmax import signatures
 from ourives.llm.ragged import Ragged, find
-from ourives.llm.text import caseless_words, per_text, records
+from ourives.llm.text import Words, caseless_words, hash_each, ngram_hashes, per_text, records
+from ourives.operators.frames import summarize
 from ourives.operators.ordering import with_running_total
 from ourives.storage.scratch import materialize
 
@@ -27,10 +30,13 @@ SEED_WORDS = {
     "threat": "hurt kill murder shoot stab strangle".split(),
 }
 
+_STEM_LETTERS = 5
+_EXAMPLE = pa.struct({"terms": pa.list_(pa.int64()), "likeness": pa.int64()})
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A link for each of the `categories`, over a sorted `vocabulary` of word hashes."""
+    """A link for each of the `categories`, over a sorted `vocabulary` of terms."""
 
     categories: Sequence[str]
     vocabulary: np.ndarray
@@ -41,7 +47,7 @@ class ToxicityModel:
 
         def predict(texts: pa.Array) -> pa.Array:
             words = caseless_words(texts)
-            known = words.mapped(find(self.vocabulary, words.vocabulary_hashes()))
+            known = _two_per_word(words, find(self.vocabulary, _terms(words)))
             columns = predict_chain(self.links, known.where(known.values >= 0).distinct()).T
             return records(**dict(zip(self.categories, columns)))
 
@@ -77,28 +83,31 @@ def split_by_seed_words(
 
 
 def fit_toxicity(
-    examples: DataFrame, categories: Sequence[str], *, max_words: int = 5_000_000, folds: int = 5
+    examples: DataFrame, categories: Sequence[str], *, max_terms: int = 6_000_000, folds: int = 5
 ) -> ToxicityModel:
     """Fit a chain over `categories`, in their order, to rows with a `text` and their labels.
 
-    Copies of an example count once, so that none is in two folds. A null label teaches nothing
+    Examples with the same labels and the same least shingle count once. Near copies would otherwise
+    lie in several folds, and make their harmless words look telling. A null label teaches nothing
     about its category. With no examples at all, every probability is one half.
 
     Args:
-        max_words: The bound of the training sample. Examples are taken in order of their hash
-            for as long as their distinct words, and one for each example, stay within it.
+        max_terms: The bound of the training sample. Examples are taken in order of their hash
+            for as long as their distinct terms, and one for each example, stay within it.
     """
 
-    def word_sets(texts: pa.Array) -> pa.Array:
-        return caseless_words(texts).hashes().distinct().to_lists()
-
-    sets = examples.select(
-        F.array(*(F.col(name).cast("double") for name in categories)).alias("labels"),
-        per_text(word_sets, pa.list_(pa.int64())).alias("words"),
-    )
-    sets = materialize(sets.withColumn("draw", F.xxhash64("words", "labels")))
-    sizes = sets.selectExpr("draw", "size(words) + 1 AS size").distinct()
-    within = with_running_total(sizes, ["draw"], "size", "total").where(f"total <= {max_words}")
+    def describe(texts: pa.Array) -> pa.Array:
+        words = caseless_words(texts)
+        likeness = signatures(ngram_hashes(words.hashes(), 3), 1)[:, 0]
+        terms = _two_per_word(words, _terms(words)).distinct()
+        return records(terms=terms.to_lists(), likeness=likeness)
+
+    labels = F.array(*(F.col(name).cast("double") for name in categories))
+    sets = examples.select(labels.alias("labels"), per_text(describe, _EXAMPLE).alias("example"))
+    sets = materialize(sets.selectExpr("labels", "example.*", "xxhash64(example, labels) AS draw"))
+    sizes = summarize(sets, ["likeness", "labels"], "min(struct(draw, size(terms) AS size)) AS one")
+    within = with_running_total(sizes.select("one.*"), ["draw"], "size + 1", "total")
+    within = within.where(f"total <= {max_terms}")
     sample = sets.join(within, "draw", "left_semi").dropDuplicates(["draw"]).toArrow()
     return _fit(sample.sort_by("draw"), categories, folds)
 
@@ -117,8 +126,22 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
     return docs.where(model.probabilities()[model.categories[-1]] <= threshold)
 
 
+def _terms(words: Words) -> np.ndarray:
+    """The hash of each distinct word, followed by that of its stem, which its inflections share."""
+    stems = pc.utf8_slice_codeunits(words.vocabulary.cast(pa.large_string()), 0, _STEM_LETTERS)
+    stems = stems.cast(pa.large_binary()).dictionary_encode()
+    stem_hashes = hash_each(stems.dictionary)[stems.indices.to_numpy()]
+    return np.column_stack([words.vocabulary_hashes(), stem_hashes]).ravel()
+
+
+def _two_per_word(words: Words, by_term: np.ndarray) -> Ragged:
+    """The texts, with each word replaced by the entries of its two `_terms`."""
+    pairs = by_term.reshape(-1, 2).take(words.codes.values, axis=0)
+    return Ragged(pairs.ravel(), 2 * words.codes.bounds)
+
+
 def _fit(sample: pa.Table, categories: Sequence[str], folds: int) -> ToxicityModel:
-    sets = Ragged.of_lists(sample["words"])
+    sets = Ragged.of_lists(sample["terms"])
     encoded = pa.array(sets.values).dictionary_encode()
     labels = np.array(sample["labels"].to_pylist(), float).reshape(-1, len(categories))
     examples = sets.with_values(encoded.indices.to_numpy())
