@@ -1,183 +1,135 @@
 """Product recommendations from the leading directions of the customer-by-product matrix.
 
-There are far more customers than products. Alternating least squares would send the factors of
-all buyers of a popular product to one task. Subspace iteration (Halko, Martinsson and Tropp, 2011)
-needs only sums over customers, so tasks read their own baskets and shuffle one row per product.
+Alternating least squares would send the factors of all buyers of a popular product to one task.
+Subspace iteration (Halko, Martinsson and Tropp, 2011) needs only sums over purchases, which
+collapse before the shuffle. Every product and customer has its own factor in a DataFrame. Only a
+small square matrix and one number per block of products are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ourives.operators.frames import pages, summarize, union_all
+from ourives.operators.frames import summarize
+from ourives.operators.joins import join_parent
+from ourives.operators.ordering import with_row_number
 from ourives.storage.scratch import materialize
 
-# Products are hashed into this many buckets, which bounds the model whatever the catalogue's size.
-_BUCKETS = 2**18
-_DIRECTIONS = 12
+_FACTOR = [f"f{index}" for index in range(12)]
+_LENGTH = f"sqrt({' + '.join(f'{name} * {name}' for name in _FACTOR)})"
 _PASSES = 3
 # Added to the counts that scale the matrix, so that small baskets and rare products weigh less.
 _BASKET_DAMPING = 3
 _PRODUCT_DAMPING = 20
-_FIRST_WIDTH = 256
-_SCORES_AT_ONCE = 2_000_000
-_PICKS_SCHEMA = "id_cliente bigint, produto string, score double"
+_CUSTOMERS_PER_TASK = 4000
 
 
-class _Model(NamedTuple):
-    """One row of `directions` and one `scale` for each of the sorted `buckets` in use."""
-
-    buckets: np.ndarray
-    scale: np.ndarray
-    directions: np.ndarray
-
-
-def recommend(history: DataFrame, count: int = 5, page_size: int = 50_000) -> DataFrame:
+def recommend(history: DataFrame, count: int = 5, block_size: int = 1024) -> DataFrame:
     """For every customer in the clean sales `history`, the best products that they have not bought.
 
-    A customer's basket holds each product once, so the catalogue bounds it. Every product is a
-    candidate for every customer, and `page_size` of them are broadcast per pass.
+    Products are cut into blocks of `block_size` by falling length of their appeal. A score is at
+    most that length times the length of the taste. So everyone is scored against the first block,
+    and then only against the blocks that could still beat their picks.
     """
-    bought = history.select("id_cliente", "produto").distinct()
-    buckets = f"transform(products, label -> pmod(xxhash64(label), {_BUCKETS})) AS buckets"
-    baskets = summarize(bought, ["id_cliente"], "sort_array(collect_list(produto)) AS products")
-    baskets = materialize(baskets.selectExpr("*", buckets))
-    listings = baskets.selectExpr("inline(arrays_zip(products, buckets)) AS (produto, bucket)")
-    catalogue = materialize(summarize(listings, ["produto", "bucket"], "count(*) AS buyers"))
-
-    model = _fit(baskets, catalogue)
-    picks = [_best_of_page(baskets, model, page, count) for page in pages(catalogue, page_size)]
-    picks = union_all(picks) if picks else history.sparkSession.createDataFrame([], _PICKS_SCHEMA)
-    slot = "row_number() OVER (PARTITION BY id_cliente ORDER BY score DESC, produto) AS slot"
+    bought = materialize(history.select("id_cliente", "produto").distinct())
+    weight = f"sqrt(count(*) + {_PRODUCT_DAMPING}) AS weight"
+    start = [f"xxhash64(produto, '{name}') / 1e19 AS {name}" for name in _FACTOR]
+    products = materialize(summarize(bought, ["produto"], weight).selectExpr("*", *start))
+    for _ in range(_PASSES):
+        sums = _add_up(bought, _tastes(bought, products), "id_cliente", "produto", weight)
+        products = _orthonormal(materialize(_scaled(sums, "1 / weight")))
+
+    appeals = _scaled(products, "weight").selectExpr("*", f"{_LENGTH} AS length")
+    appeals = with_row_number(appeals, [F.desc("length"), "produto"], "place")
+    appeals = appeals.selectExpr("*", f"int((place - 1) DIV {block_size}) AS block")
+    tastes = _tastes(bought, products)
+    picks = materialize(_best(tastes.selectExpr("*", "0 AS block"), bought, appeals, count))
+    if later := summarize(appeals.where("block > 0"), ["block"], "max(length)").collect():
+        visits = _promising_blocks(tastes, picks, [length for _, length in later], count)
+        picks = picks.union(_best(materialize(visits), bought, appeals, count))
+    slot = "row_number() OVER (PARTITION BY id_cliente ORDER BY score DESC, place) AS slot"
     return picks.selectExpr("id_cliente", slot, "produto", "score").where(f"slot <= {count}")
 
 
-def _fit(baskets: DataFrame, catalogue: DataFrame) -> _Model:
-    buckets, buyers = _sum_per_bucket(catalogue, ["buyers"])
-    start = np.random.default_rng(0).normal(size=(len(buckets), min(_DIRECTIONS, len(buckets))))
-    model = _Model(buckets, 1 / np.sqrt(buyers + _PRODUCT_DAMPING), start)
-    for _ in range(_PASSES if len(buckets) else 0):
-        directions, _ = np.linalg.qr(_taste_of_buyers(baskets, model) * model.scale)
-        model = model._replace(directions=_reproducible(directions))
-    return model
-
-
-def _taste_of_buyers(baskets: DataFrame, model: _Model) -> np.ndarray:
-    """Per bucket, the sum of the tastes of its buyers."""
-    shared = baskets.sparkSession.sparkContext.broadcast(tuple(model))
-    columns = [f"direction_{index}" for index in range(model.directions.shape[1])]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = _Model(*shared.value)
-        sums = np.zeros_like(current.directions)
-        for batch in batches:
-            tastes = _tastes(batch["buckets"], current)
-            rows = np.searchsorted(current.buckets, batch["buckets"].flatten().to_numpy())
-            np.add.at(sums, rows, tastes[batch["buckets"].value_parent_indices().to_numpy()])
-        yield pa.record_batch([current.buckets, *sums.T.copy()], names=["bucket", *columns])
-
-    schema = ", ".join(["bucket bigint", *(f"{name} double" for name in columns)])
-    return _sum_per_bucket(baskets.select("buckets").mapInArrow(add_up, schema), columns)[1]
-
-
-def _sum_per_bucket(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets, and a matrix of their sums. It has at most `_BUCKETS` rows."""
-    sums = summarize(rows, ["bucket"], *(f"sum({name}) AS {name}" for name in columns))
-    table = sums.toArrow().sort_by("bucket")
-    return table["bucket"].to_numpy(), np.column_stack([table[name].to_numpy() for name in columns])
-
-
-def _tastes(baskets: pa.ListArray, model: _Model) -> np.ndarray:
-    """Per basket of buckets, the damped mean of their scaled directions."""
-    sizes = baskets.value_lengths().to_numpy()
-    rows = np.searchsorted(model.buckets, baskets.flatten().to_numpy())
-    sums = np.add.reduceat(model.directions[rows] * model.scale[rows], np.cumsum(sizes) - sizes)
-    return sums / (sizes + _BASKET_DAMPING)[:, None]
-
-
-def _best_of_page(baskets: DataFrame, model: _Model, page: list[Row], count: int) -> DataFrame:
-    """Each customer's `count` best new products among those of one page of the catalogue."""
-    labels, buckets, buyers = zip(*sorted(page))
-    rows = np.searchsorted(model.buckets, buckets)
-    popularity = (np.array(buyers) + _PRODUCT_DAMPING)[:, None]
-    appeal = model.directions[rows] * model.scale[rows] * popularity
-    order = np.argsort(-np.linalg.norm(appeal, axis=1), kind="stable")
-    shared = baskets.sparkSession.sparkContext.broadcast(
-        (tuple(model), pa.array(labels).take(order), appeal[order])
-    )
+def _tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer, the damped mean of the scaled directions of their products."""
+    directions = _scaled(products, "1 / weight")
+    sums = _add_up(bought, directions, "produto", "id_cliente", "count(*) AS n")
+    return materialize(_scaled(sums, f"1 / (n + {_BASKET_DAMPING})").drop("n"))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, products, appeals = shared.value
-        for customers in batches:
-            tastes = _tastes(customers["buckets"], _Model(*parameters))
-            yield from _search(customers, tastes, products, appeals, count, _FIRST_WIDTH)
 
-    return baskets.mapInArrow(pick, _PICKS_SCHEMA)
+def _add_up(bought: DataFrame, factors: DataFrame, of: str, per: str, measure: str) -> DataFrame:
+    """For each value of one side of the purchases, the sum of the other side's factors."""
+    joined = join_parent(bought, factors.select(of, *_FACTOR), [of], "inner", spread_by=per)
+    return summarize(joined, [per], measure, *(f"sum({name}) AS {name}" for name in _FACTOR))
 
 
-def _search(
-    customers: pa.RecordBatch,
-    tastes: np.ndarray,
-    products: pa.StringArray,
-    appeals: np.ndarray,
-    count: int,
-    width: int,
-) -> Iterator[pa.RecordBatch]:
-    """The exact best picks, trying the first `width` products and widening only where needed.
+def _scaled(rows: DataFrame, scale: str) -> DataFrame:
+    """The last digits are dropped, as they depend on the order of summing."""
+    scaled = (f"double(float({name} * {scale})) AS {name}" for name in _FACTOR)
+    return rows.selectExpr(f"* EXCEPT ({', '.join(_FACTOR)})", *scaled)
 
-    Products come by falling length of their appeal. A score is at most that length times the
-    length of the taste, which rules out the long tail of rare products for most customers.
-    """
-    step = max(1, _SCORES_AT_ONCE // width)
-    parts = [
-        _best_unowned(
-            tastes[start : start + step] @ appeals[:width].T,
-            customers["products"][start : start + step],
-            products[:width],
-            count,
-        )
-        for start in range(0, len(customers), step)
-    ]
-    best, scores = map(np.concatenate, zip(*parts))
-
-    settled = np.full(len(customers), True)
-    if width < len(products):
-        settled = scores[:, -1] > np.linalg.norm(tastes, axis=1) * np.linalg.norm(appeals[width])
-    rows, slots = np.nonzero(settled[:, None] & np.isfinite(scores))
-    yield pa.record_batch(
-        {
-            "id_cliente": customers["id_cliente"].take(rows),
-            "produto": products.take(best[rows, slots]),
-            "score": scores[rows, slots],
-        }
+
+def _orthonormal(products: DataFrame) -> DataFrame:
+    """Multiply by the inverse square root of the Gram matrix, leaving out empty directions."""
+    sums = (f"coalesce(sum({one} * {other}), 0)" for one in _FACTOR for other in _FACTOR)
+    gram = np.reshape(summarize(products, [], *sums).first(), (len(_FACTOR), -1))
+    values, vectors = np.linalg.eigh(gram)
+    real = values > 1e-10 * values.max()
+    turn = (vectors[:, real] / np.sqrt(values[real]) @ vectors[:, real].T).astype(np.float32)
+    turned = (
+        " + ".join(f"{name} * {weight}D" for name, weight in zip(_FACTOR, row.tolist()))
+        for row in turn
     )
-    if not settled.all():
-        others = customers.filter(~settled)
-        yield from _search(others, tastes[~settled], products, appeals, count, 4 * width)
-
-
-def _best_unowned(
-    scores: np.ndarray, baskets: pa.ListArray, products: pa.StringArray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per basket, the places and scores of the best products not in it. -inf where none is left."""
-    scores, everyone = _reproducible(scores), np.arange(len(baskets))
-    owners = np.repeat(everyone, baskets.value_lengths().to_numpy())
-    owned = pc.index_in(baskets.flatten(), products).fill_null(-1).to_numpy()
-    scores[owners[owned >= 0], owned[owned >= 0]] = -np.inf
-    places, tops = [], []
-    for _ in range(count):
-        places.append(scores.argmax(axis=1))
-        tops.append(scores[everyone, places[-1]])
-        scores[everyone, places[-1]] = -np.inf
-    return np.column_stack(places), np.column_stack(tops)
-
-
-def _reproducible(values: np.ndarray) -> np.ndarray:
-    """Drop the last digits, which depend on the order of summing and so on the partitioning."""
-    return values.astype(np.float32).astype(np.float64)
+    return products.withColumns(dict(zip(_FACTOR, map(F.expr, turned))))
+
+
+def _promising_blocks(
+    tastes: DataFrame, picks: DataFrame, longest: list[float], count: int
+) -> DataFrame:
+    """Each taste with every later `block` whose `longest` appeal might beat its worst pick."""
+    worst = summarize(picks, ["id_cliente"], f"IF(count(*) = {count}, min(score), NULL) AS worst")
+    promising = F.filter(
+        F.lit(longest), lambda top: F.isnull("worst") | (top * F.expr(_LENGTH) > F.col("worst"))
+    )
+    blocks = F.transform(promising, lambda _, index: index + 1)
+    return tastes.join(worst, "id_cliente", "left").select(
+        *tastes.columns, F.explode(blocks).alias("block")
+    )
+
+
+def _best(visits: DataFrame, bought: DataFrame, appeals: DataFrame, count: int) -> DataFrame:
+    """For each visit of a customer to a `block`, the best products there that they don't own."""
+    groups = max(1, math.ceil(visits.select("id_cliente").distinct().count() / _CUSTOMERS_PER_TASK))
+    places = appeals.select("produto", "block", "place")
+    owned = join_parent(bought, places, ["produto"], "inner", spread_by="id_cliente")
+    owned = summarize(owned, ["id_cliente", "block"], "collect_list(place) AS owned")
+    visits = visits.selectExpr("*", f"int(pmod(xxhash64(id_cliente), {groups})) AS task")
+    offers = appeals.join(materialize(visits.select("block", "task").distinct()), "block")
+
+    def pick(customers: pa.Table, products: pa.Table) -> pa.Table:
+        products = products.sort_by("place")
+        tastes, appeal = (np.array(side.select(_FACTOR).columns) for side in (customers, products))
+        scores = (tastes.T @ appeal).astype(np.float32)
+        owned = customers["owned"].combine_chunks()
+        columns = np.searchsorted(products["place"], owned.flatten())
+        scores[pc.list_parent_indices(owned).to_numpy(), columns] = -np.inf
+        everyone, found = np.arange(len(customers)), []
+        for _ in range(count):
+            best = scores.argmax(axis=1)
+            picked = products.select(["produto", "place"]).take(best)
+            picked = picked.append_column("id_cliente", customers["id_cliente"])
+            picked = picked.append_column("score", [scores[everyone, best].astype(float)])
+            found.append(picked.filter(np.isfinite(picked["score"])))
+            scores[everyone, best] = -np.inf
+        return pa.concat_tables(found)
+
+    customers = visits.join(owned, ["id_cliente", "block"], "left").groupBy("block", "task")
+    schema = "produto string, place bigint, id_cliente bigint, score double"
+    return customers.cogroup(offers.groupBy("block", "task")).applyInArrow(pick, schema)

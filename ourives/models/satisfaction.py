@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -31,9 +32,10 @@ def predict_ratings(suporte: DataFrame) -> DataFrame:
 
     The model is a ridge regression with one effect per issue type, channel and band of time. It
     is fitted on the mean rating of each combination, weighted by its tickets, so training does
-    not grow with the tickets. Traits are hashed, so unseen ones need no special care.
+    not grow with the tickets. Every spelling seen in training has its own effect, and any other
+    has none.
     """
-    traits = [f"{expression} AS {name}" for name, expression in _TRAITS.items()]
+    traits = [f"'{name}=' || {expression} AS {name}" for name, expression in _TRAITS.items()]
     tickets = materialize(
         suporte.selectExpr("id_interacao", "satisfacao_cliente", f"{_USAGE} AS usage", *traits)
     )
@@ -52,15 +54,21 @@ def predict_ratings(suporte: DataFrame) -> DataFrame:
     if lowest == highest:
         scored = tickets.selectExpr("*", f"double({lowest or _MIDDLE_RATING}) AS prediction")
     else:
-        hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=2**14)
+        codes, flags = ([f"{name}_{form}" for name in _TRAITS] for form in ("code", "flags"))
+        encoding = [
+            StringIndexer(inputCols=list(_TRAITS), outputCols=codes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False),
+            VectorAssembler(inputCols=flags, outputCol="features"),
+        ]
         regression = LinearRegression(
             weightCol="weight",
             regParam=_PRIOR_TICKETS / trained_on,
             standardization=False,
+            solver="l-bfgs",
             maxIter=30,
             tol=1e-4,
         )
-        scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(tickets))
+        scored = Pipeline(stages=[*encoding, regression]).fit(cells).transform(tickets)
     return scored.selectExpr(
         "id_interacao",
         "satisfacao_cliente",

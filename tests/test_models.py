@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ourives.feeds import VENDAS
 from ourives.models import jobs
@@ -62,8 +63,8 @@ def results(spark, sample):
         "blind forecast": partial(forecast_demand, earlier.vendas, CUTOFF),
         "picks": partial(jobs.product_recommendations, spark, sample),
         "blind picks": partial(recommend, history),
-        # Every product of a page this small is scored, so nothing is skipped.
-        "picks in small pages": partial(recommend, history, page_size=200),
+        # One default block holds the whole catalogue, while most of these are skipped.
+        "picks in small blocks": partial(recommend, history, block_size=40),
     }
     return dict(zip(runs, map(table, concurrently(spark, runs.values()))))
 
@@ -164,7 +165,7 @@ def test_recommendations_are_new_and_beat_the_best_sellers(results, sample):
 
 
 def test_skipping_the_long_tail_changes_no_recommendation(results):
-    assert results["picks in small pages"].equals(results["picks"])
+    assert results["picks in small blocks"].equals(results["picks"])
 
 
 def test_recommendations_run_short_only_with_the_catalogue(spark):
@@ -172,12 +173,43 @@ def test_recommendations_run_short_only_with_the_catalogue(spark):
     owned = {1: products, 2: products[:6], 2**63 - 1: ["g", "g"]}
     rows = [(customer, product) for customer, basket in owned.items() for product in basket]
     history = frame(spark, rows, id_cliente="bigint", produto="string")
-    picks = table(recommend(history, page_size=3)).groupby("id_cliente").produto.agg(set)
+    picks = table(recommend(history, block_size=3)).groupby("id_cliente").produto.agg(set)
     assert 1 not in picks
     assert picks[2] == {"f", "g"}
     assert len(picks[2**63 - 1] - {"g"}) == 5
 
 
+def test_blocks_lose_no_pick_and_every_product_has_its_own_factor(spark):
+    labels = spark.range(3000).selectExpr("concat('p', id) AS label")
+    buckets = labels.groupBy(F.expr("pmod(xxhash64(label), 262144)")).agg(F.collect_list("label"))
+    alike = next(found for _, found in sorted(buckets.collect()) if len(found) > 1)
+    kinds = [[f"{kind}-{place}" for place in range(8)] for kind in range(12)]
+    kinds[0][0], kinds[1][0] = alike[:2]
+    expected = [(customer, kinds[customer % 12][customer // 12 % 8]) for customer in range(960)]
+    rows = [
+        (customer, product)
+        for customer, missing in expected
+        for product in kinds[customer % 12]
+        if product != missing
+    ]
+    history = frame(spark, rows, id_cliente="bigint", produto="string")
+    for block_size in (2, 100):
+        picks = recommend(history, 1, block_size)
+        assert rows_of(picks.select("id_cliente", "produto")) == expected
+
+
+def test_issue_types_share_no_effect_however_many_there_are(spark):
+    tickets = spark.range(40_000).selectExpr(
+        "id AS id_interacao",
+        "'Chat' AS canal",
+        "concat('issue ', id DIV 40) AS tipo_problema",
+        "10 AS tempo_resolucao",
+        "IF(id DIV 40 % 2 = 0, 1, 5) AS satisfacao_cliente",
+    )
+    rated = predict_ratings(tickets)
+    assert rated.where("abs(predicted_rating - satisfacao_cliente) > 1").isEmpty()
+
+
 def write_one_row_each(folder):
     lineage = ("a.csv", "2024-01-01")
     return write_tables(
