@@ -24,8 +24,8 @@ EXACT_RULES = (
 
 # The feed fills unknown birth dates with 1900-01-01 or with a day that is still to come.
 _REAL_BIRTH = "birth > DATE '1900-01-01' AND birth <= signup"
-# Shorter words are particles such as DA and DOS, which say nothing about who someone is.
-_MIN_WORD_LENGTH = 4
+# The words that join the parts of a name, which say nothing about who someone is.
+_PARTICLES = ("D", "DA", "DAS", "DE", "DEL", "DI", "DO", "DOS", "DU", "E", "LA", "VAN", "VON", "Y")
 
 
 def exact_links(clientes: DataFrame) -> DataFrame:
@@ -39,11 +39,12 @@ def fuzzy_links(versions: DataFrame) -> DataFrame:
     Every valid version of a record takes part, so a former name or city matches too. Case,
     accents and punctuation don't count. The less of the name agrees, the more else has to:
 
-    - The whole name, with city and state.
+    - The whole name, with city and state, unless real birth dates show that the city has several
+      people of that name. Then it also takes the same sign-up date.
     - The name but for one typo or its spacing, with a real birth date. A name of four or more
       words may also lose its last surname.
     - The name but for its last surname, with a real birth date, and city or sign-up date.
-    - Any one word of the name, with birth date, sign-up date and city.
+    - Any one word of the name but a particle, with a real birth date, sign-up date and city.
     """
     records = versions.withColumns(
         {"name": plain_words("nome"), "city": plain_words("cidade"), "state": plain_words("estado")}
@@ -52,50 +53,71 @@ def fuzzy_links(versions: DataFrame) -> DataFrame:
     )
     records = materialize(records.distinct())
 
+    dated = records.where(_REAL_BIRTH)
     without_last_surname = "regexp_extract(name, '^([^ ]+ .*) ', 1)"
-    forms = (
-        records.where(_REAL_BIRTH)
-        .selectExpr("*", f"explode(array(name, {without_last_surname})) AS form")
-        .where("form LIKE '% %'")
-    )
-    long_forms = forms.where("form = name OR form LIKE '% % %'")
+    forms = dated.selectExpr("*", f"explode(array(name, {without_last_surname})) AS form")
+    forms = forms.where("form != ''")
+    long_forms = forms.where("form = name OR size(split(form, ' ', 3)) = 3")
     unspaced = long_forms.selectExpr("*", "replace(form, ' ') AS letters")
-    words = records.selectExpr("*", "explode(split(name, ' ')) AS word").where(
-        f"length(word) >= {_MIN_WORD_LENGTH}"
-    )
+    words = dated.selectExpr("*", "explode(split(name, ' ')) AS word")
     links = union_all(
         [
-            _links(records, ("name", "city", "state")),
+            _links(_without_namesakes(records), ("name", "city", "state")),
+            _links(records, ("name", "city", "state", "signup")),
             _links(unspaced, ("letters", "birth")),
-            _links(_typo_variants(long_forms), ("other_words", "variant", "birth")),
+            _links(_typo_variants(long_forms), ("context", "variant")),
             _links(forms, ("form", "birth", "city"), ("form", "birth", "signup")),
-            _links(words, ("word", "birth", "signup", "city")),
+            _links(words.where(f"word NOT IN {_PARTICLES}"), ("word", "birth", "signup", "city")),
         ]
     )
     return links.selectExpr("node", "unhex(md5(link)) AS link")
 
 
+def _without_namesakes(records: DataFrame) -> DataFrame:
+    """The records whose name goes with at most one real birth date in their city."""
+    keys = ["name", "city", "state"]
+    births = summarize(records.where(_REAL_BIRTH), keys, "min(birth) < max(birth) AS conflict")
+    shared = materialize(births.where("conflict").select(*keys))
+    return join_parent(records, shared, keys, "left_anti", spread_by="id_cliente")
+
+
 def _typo_variants(forms: DataFrame) -> DataFrame:
-    """A name's `other_words`, beside every `variant` of one word that lacks at most a letter.
+    """Hashes of a word's `context` in its name, and of each `variant` that lacks at most a letter.
 
     Words with a letter lost, added, wrong or swapped share a variant. Variants are made only where
     someone with the same birth date and other words has a different word. A given name keeps its
     last letter, which is all that tells twins such as Paulo and Paula apart.
+
+    The hash of a sequence is the XOR of the hashes of its parts with their places. Leaving a part
+    out then takes constant time, so the work is linear in the length of a name.
     """
-    split = forms.selectExpr("id_cliente", "birth", "split(form, ' ') AS words")
-    blanked = "concat_ws(' ', slice(words, 1, place), '?', slice(words, place + 2, size(words)))"
-    blanks = (
-        split.selectExpr("*", "posexplode(words) AS (place, word)")
-        .selectExpr("*", f"{blanked} AS other_words")
-        .selectExpr("*", "xxhash64(birth, other_words) AS context")
+    parts = "transform(words, (word, place) -> xxhash64(place, word))"
+    blanks = materialize(
+        forms.selectExpr("id_cliente", "birth", "split(form, ' ') AS words")
+        .selectExpr("*", f"aggregate({parts}, 0L, (so_far, part) -> so_far ^ part) AS whole")
+        .selectExpr("id_cliente", "birth", "whole", "posexplode(words) AS (place, word)")
+        .selectExpr(
+            "id_cliente",
+            "word",
+            "length(word) AS size",
+            "place = 0 AS given",
+            "xxhash64(birth, place, whole ^ xxhash64(place, word)) AS context",
+            "monotonically_increasing_id() AS blank",
+        )
     )
     varying = summarize(blanks, ["context"], "min(xxhash64(word)) < max(xxhash64(word)) AS varies")
     varying = materialize(varying.where("varies").select("context"))
-    return (
-        join_parent(blanks, varying, ["context"], "left_semi", spread_by="spark_partition_id()")
-        .selectExpr("*", "explode(sequence(0, length(word) - int(place = 0))) AS lost")
-        .selectExpr("*", "IF(lost = 0, word, overlay(word, '', lost, 1)) AS variant")
+    letters = join_parent(blanks, varying, ["context"], "left_semi", spread_by="blank").selectExpr(
+        "* EXCEPT (word)", "posexplode(array_append(split(word, ''), '')) AS (at, letter)"
+    )
+    # The letters before the lost one keep their places, and those after it move up by one. Losing
+    # the empty letter at the end leaves the word as it is.
+    stays, moves = (f"IF(at < size, xxhash64(at - {shift}, letter), 0)" for shift in (0, 1))
+    variant = (
+        f"bit_xor({stays} ^ {moves}) OVER (PARTITION BY blank ORDER BY at) ^ {stays}"
+        f" ^ bit_xor({moves}) OVER (PARTITION BY blank) AS variant"
     )
+    return letters.selectExpr("*", variant).where("NOT (given AND at = size - 1)")
 
 
 def _links(records: DataFrame, *rules: Sequence[str]) -> DataFrame:

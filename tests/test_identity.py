@@ -5,7 +5,7 @@ The people are made up for the tests.
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
@@ -47,6 +47,24 @@ RECORDS = [
     (18, 18, LONG_NAME + "Bragança Bourbon", "1970-03-03", "Natal", "2019-01-18"),
     (18, 19, LONG_NAME + "Bragana Bourbon", "1970-03-03", "Belém", "2019-01-19"),
     (20, 20, LONG_NAME + "Habsburgo Lorena", "1970-03-03", "Santos", "2019-01-20"),
+    (22, 22, "Ivo " + "ab" * 20_000 + "cd", "1971-03-03", "Natal", "2019-01-22"),
+    (22, 23, "Ivo " + "ab" * 20_000 + "dc", "1971-03-03", "Belém", "2019-01-23"),
+    # Namesakes in one city, and strangers who share a surname and the placeholder date.
+    (24, 24, "Maria Silva", "1950-04-04", "São Paulo", "2019-01-24"),
+    (25, 25, "Maria Silva", "2001-08-08", "São Paulo", "2019-01-25"),
+    (26, 26, "Maria Silva", "1900-01-01", "São Paulo", "2019-01-26"),
+    (27, 27, "Carlos Santos", "1900-01-01", "Natal", "2019-01-27"),
+    (28, 28, "Beatriz Rocha Santos", "1900-01-01", "Natal", "2019-01-27"),
+    # A short name counts, also by itself, but a particle does not.
+    (29, 29, "Ana Reis", "1985-06-06", "Natal", "2019-01-29"),
+    (29, 30, "Ana Melo", "1985-06-06", "Natal", "2019-01-29"),
+    (31, 31, "Iracema", "1986-06-06", "Natal", "2019-01-31"),
+    (31, 32, "Irasema", "1986-06-06", "Belém", "2019-02-01"),
+    (33, 33, "Rui dos Anjos", "1987-06-06", "Natal", "2019-02-02"),
+    (34, 34, "Eva dos Prazeres", "1987-06-06", "Natal", "2019-02-02"),
+    # Without a namesake, name and city are enough for a record that has no real birth date.
+    (35, 35, "Otávio Paz", "1988-06-06", "Natal", "2019-02-03"),
+    (35, 36, "Otavio Paz", "1900-01-01", "Natal", "2019-02-04"),
 ]
 
 
@@ -56,8 +74,8 @@ def data_dir(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("people"),
         bronze_clientes=[
-            (id, name, "F", birth, city, "PE", signup, "a.csv", f"2024-01-{day:02d}")
-            for day, (_, id, name, birth, city, signup) in enumerate(RECORDS, 1)
+            (id, name, "F", birth, city, "PE", signup, "a.csv", f"2024-01-01 00:{minute:02d}")
+            for minute, (_, id, name, birth, city, signup) in enumerate(RECORDS, 1)
         ],
         bronze_vendas=[
             (id, id, "2024-01-01", "Chá", 1, f"{id}.00", *lineage) for id in (1, 3, 8, 99)
@@ -122,3 +140,35 @@ def test_merging_loses_no_customer_sale_or_ticket(spark):
                (SELECT count(*) FROM suporte) FROM vendas""",
     )
     assert 0.9 * sum(people["merged_ids"]) < len(people["person_id"]) < sum(people["merged_ids"])
+
+
+def test_precision_and_recall_among_people_with_common_names(spark, tmp_path):
+    pick = random.Random(3)
+    given = "Ana Maria José João Luiz Rita Paulo Carlos".split()
+    surnames = "Silva Santos Souza Lima Costa Reis".split()
+    cities = ["São Paulo"] * 6 + ["Recife", "Natal", "Belém", "Santos"]
+
+    def day(year, years):
+        return date(year, 1, 1) + timedelta(pick.randrange(365 * years))
+
+    people = [
+        ([pick.choice(given), *pick.sample(surnames, 2)], day(1940, 60), pick.choice(cities))
+        for _ in range(3000)
+    ]
+    for (first, middle, last), birth, city in people[:300]:
+        mistyped = [first, middle[:1] + middle[2:], last], birth, pick.choice(cities)
+        married = [first, middle, pick.choice(surnames)], birth, city
+        people.append(pick.choice([mistyped, married]))
+    rows = [
+        (id, " ".join(name), "F", birth, city, "SP", day(2018, 6), "a.csv", "2024-01-01")
+        for id, (name, birth, city) in enumerate(people)
+    ]
+    crosswalk = jobs.fuzzy_customer_crosswalk(spark, write_tables(tmp_path, bronze_clientes=rows))
+
+    groups = defaultdict(list)
+    for person, id in rows_of(crosswalk.select("person_id", "id_cliente")):
+        groups[person].append(id)
+    found = {pair for ids in groups.values() for pair in combinations(ids, 2)}
+    true = {(id, 3000 + id) for id in range(300)}
+    assert len(found & true) >= 0.98 * len(found)
+    assert len(found & true) >= 0.99 * len(true)
