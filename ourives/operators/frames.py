@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
-from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,10 +24,3 @@ def trim_columns(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     return rows.selectExpr(
         *(f"trim({name}) AS {name}" if name in columns else name for name in rows.columns)
     )
-
-
-def pages(table: DataFrame, size: int) -> Iterator[list[Row]]:
-    """A table of model parameters in lists of at most `size` rows, to be broadcast one by one."""
-    rows = table.toLocalIterator()
-    while page := list(islice(rows, size)):
-        yield page

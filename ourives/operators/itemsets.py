@@ -1,28 +1,28 @@
 """Counting which items occur in the same baskets.
 
-No basket is expanded into rows of pairs or subsets. A task indexes a block of baskets, and counts
-for each known set of items what follows it in the baskets that hold it. Only those partial counts
-are shuffled. This is count distribution (Agrawal and Shafer, 1996).
+No basket is expanded into rows of pairs or subsets. For pairs, a task indexes a block of baskets
+and counts what follows each item in those that hold it, so only partial counts are shuffled. Larger
+sets come from Spark's parallel FP-growth.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ourives.operators.frames import pages, summarize, union_all
+from ourives.operators.frames import summarize
 from ourives.operators.joins import join_parent
 from ourives.storage.scratch import materialize
 
 _BLOCK_ITEMS = 2_000_000
-_COUNTS_SCHEMA = "prefix array<string>, last string, baskets bigint"
+_COUNTS_SCHEMA = "item_a string, item_b string, baskets bigint"
 
 
 def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -42,9 +42,7 @@ def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
     )
     items = materialize(items.where(f"baskets >= {min_baskets}"))
 
-    pairs = _count_extensions(_gather(contents.where(~in_largest), items)).selectExpr(
-        "items[0] AS item_a", "items[1] AS item_b", "baskets"
-    )
+    pairs = _count_pairs(_gather(contents.where(~in_largest), items))
     for side in "ab":
         described = items.toDF(*(f"{name}_{side}" for name in items.columns))
         pairs = pairs.join(described, f"item_{side}")
@@ -57,29 +55,22 @@ def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
     ).where(f"baskets_both >= {min_baskets}")
 
 
-def frequent_itemsets(
-    contents: DataFrame, min_baskets: int, min_share: Fraction, page_size: int = 100_000
-) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
     """All sets of two or more items that `min_baskets` and `min_share` of all baskets hold.
 
     `contents` is as in `pair_counts`. The result has the sorted `items` and their `baskets`.
 
-    Baskets keep only frequent items, so none is longer than the mean basket over `min_share`. The
-    sets of one size are broadcast to find the next, at most `page_size` of them per pass.
+    At most the mean basket over `min_share` items can be frequent, whatever the catalogue's size.
+    That bounds each basket, once cut to those, and the list of items that FP-growth collects.
     """
     needed = max(min_baskets, math.ceil(contents.select("basket").distinct().count() * min_share))
     items = materialize(contents.groupBy("item").count().where(f"count >= {needed}"))
     baskets = materialize(_gather(contents, items))
-    broadcast = contents.sparkSession.sparkContext.broadcast
-
-    levels, passes = [], [_count_extensions(baskets)]
-    while passes:
-        levels.append(materialize(union_all(passes).where(f"baskets >= {needed}")))
-        passes = [
-            _count_extensions(baskets, broadcast([row["items"] for row in page]))
-            for page in pages(levels[-1], page_size)
-        ]
-    return union_all(levels)
+    share = (needed - 0.5) / max(baskets.count(), needed)
+    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
+    sets = found.where(f"size(items) > 1 AND freq >= {needed}")
+    return sets.selectExpr("sort_array(items) AS items", "freq AS baskets")
 
 
 def _gather(contents: DataFrame, items: DataFrame) -> DataFrame:
@@ -89,17 +80,13 @@ def _gather(contents: DataFrame, items: DataFrame) -> DataFrame:
     return baskets.where("size(items) > 1").select("items")
 
 
-def _count_extensions(baskets: DataFrame, prefixes: Broadcast | None = None) -> DataFrame:
-    """Count the sets made of a prefix and one later item. By default each item is a prefix."""
-
+def _count_pairs(baskets: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batch["items"] for batch in batches):
-            yield from _count_block(block, prefixes.value if prefixes else None)
+            yield from _count_block(block)
 
     partial_counts = baskets.mapInArrow(count, _COUNTS_SCHEMA)
-    return summarize(
-        partial_counts, ["array_append(prefix, last) AS items"], "sum(baskets) AS baskets"
-    )
+    return summarize(partial_counts, ["item_a", "item_b"], "sum(baskets) AS baskets")
 
 
 def _blocks(batches: Iterable[pa.ListArray]) -> Iterator[pa.ListArray]:
@@ -115,28 +102,18 @@ def _blocks(batches: Iterable[pa.ListArray]) -> Iterator[pa.ListArray]:
         yield pa.concat_arrays(pending)
 
 
-def _count_block(
-    baskets: pa.ListArray, prefixes: Sequence[Sequence[str]] | None
-) -> Iterator[pa.RecordBatch]:
+def _count_block(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
     encoded = baskets.flatten().dictionary_encode()
     labels, codes = encoded.dictionary, encoded.indices.to_numpy()
     sizes = baskets.value_lengths().to_numpy()
-    # For each place in the flat list of items, where its basket ends. That also names the basket.
+    # For each place in the flat list of items, where its basket ends.
     ends = np.repeat(np.cumsum(sizes), sizes)
     by_item = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-    places = dict(zip(labels.to_pylist(), by_item))
-
-    for prefix in prefixes or [[item] for item in places]:
-        if not all(item in places for item in prefix):
-            continue
-        holders = places[prefix[-1]]
-        for item in prefix[:-1]:
-            holders = holders[np.isin(ends[holders], ends[places[item]], assume_unique=True)]
+
+    for item, holders in zip(labels, by_item):
         tails = ends[holders] - holders - 1
         later = np.repeat(ends[holders] - np.cumsum(tails), tails) + np.arange(tails.sum())
         found, counts = np.unique(codes[later], return_counts=True)
         if len(found):
-            repeated = pa.repeat(pa.scalar(prefix, pa.list_(labels.type)), len(found))
-            yield pa.record_batch(
-                {"prefix": repeated, "last": labels.take(found), "baskets": counts}
-            )
+            firsts, seconds = pa.repeat(item, len(found)), labels.take(found)
+            yield pa.record_batch({"item_a": firsts, "item_b": seconds, "baskets": counts})

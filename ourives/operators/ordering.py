@@ -21,7 +21,16 @@ _MAX_DECIMAL_DIGITS = 38
 
 def with_row_number(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows from 1 without gaps, as bigint."""
-    return with_running_total(rows, order, "1", name)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids rise by one from row to row of a partition, so each range needs only a shift.
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranged = materialize(ordered.withColumns(places))
+    ranges = summarize(ranged, ["_range"], f"min({name})", "count(*)")
+    shifts, so_far = {}, 0
+    for number, first, size in sorted(ranges.collect()):
+        shifts[number] = so_far + 1 - first
+        so_far += size
+    return ranged.withColumn(name, F.col(name) + _per_range(shifts, "bigint")).drop("_range")
 
 
 def with_running_total(

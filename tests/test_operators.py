@@ -185,9 +185,17 @@ def test_pair_counts_match_enumeration(spread_spark, baskets, threshold):
     )
 
 
-def test_frequent_itemsets_match_enumeration_over_several_pages(spark, baskets):
+def test_frequent_itemsets_match_enumeration(spark, baskets):
     counts = subset_counts(baskets, range(2, 12))
     expected = sorted((list(items), count) for items, count in counts.items() if count >= 7)
     assert max(len(items) for items, _ in expected) >= 4
-    found = frequent_itemsets(contents_of(spark, baskets), 2, Fraction(1, 4), page_size=12)
+    found = frequent_itemsets(contents_of(spark, baskets), 2, Fraction(1, 4))
     assert rows_of(found) == expected
+
+
+@pytest.mark.parametrize(("min_baskets", "min_share"), [(3, Fraction(1, 50)), (1, Fraction(1, 4))])
+def test_a_dense_set_exactly_at_either_threshold_is_frequent(spark, min_baskets, min_share):
+    baskets = [list("abcdefghij")] * 3 + [list("xy")] * 2 + [["x"]] * 3 + [["y"]] * 4
+    found = frequent_itemsets(contents_of(spark, baskets), min_baskets, min_share)
+    expected = subset_counts(baskets[:3], range(2, 11))
+    assert rows_of(found) == sorted((list(items), count) for items, count in expected.items())
