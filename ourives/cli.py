@@ -5,19 +5,26 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import FEEDS
 from ourives.ingest import layer
 from ourives.ingest.bronze_table import BronzeTable, LoadOptions, stored_bronze
+from ourives.maintenance.compaction import compact_bronze
+from ourives.maintenance.erasure import erase_inactive_customers
+from ourives.maintenance.inspection import inspect_lake
+from ourives.maintenance.retention import retired_folders
 from ourives.operators.audit import row_counts
 from ourives.plans import gold, medallion, silver
 from ourives.plans.clean import StoredCleanData
-from ourives.registry import JOBS, LAKE_JOBS
+from ourives.registry import JOBS, LAKE_JOBS, STORING_JOBS
 from ourives.session import build_session
 from ourives.sources.landing import Routing
 from ourives.storage.lake import DEFAULT_PREFIX, Lake
+from ourives.streaming import warehouse
 from ourives.streaming.tables import STREAMING_TABLES, follow
 
 Command = Callable[[argparse.Namespace], None]
@@ -54,7 +61,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 
 def _refused(arguments: argparse.Namespace) -> None:
-    """List the files that strict loads have refused, and why."""
+    """List the files that loads have refused, and why."""
     _deliver(layer.refused_files(_lake(arguments)), arguments.output)
 
 
@@ -80,14 +87,37 @@ def _gold(arguments: argparse.Namespace) -> None:
     row_counts({name: tables[name] for name in gold.TABLES}).show(truncate=False)
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    """Load new landing files, and merge only those into the clean and gold tables."""
+    lake = _lake(arguments)
+    layer.refresh(lake, _load_options(arguments))
+    warehouse.update(lake.spark, lake.root, lake.prefix).show(truncate=False)
+
+
+def _inspect(arguments: argparse.Namespace) -> None:
+    """Count and preview every table of a lake, without changing it."""
+    _deliver(inspect_lake(_session(arguments), arguments.root, arguments.prefix), arguments.output)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of the bronze tables."""
+    compact_bronze(_lake(arguments)).show(truncate=False)
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Erase the details of inactive customers, and list the folders that must then be removed."""
+    for folder in erase_inactive_customers(_lake(arguments), arguments.cutoff).to_remove:
+        print(folder)
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     """Bring a streaming table up to date with the bronze loads that it has not seen."""
     _deliver(follow(_lake(arguments), arguments.table), arguments.output)
 
 
 def _retired(arguments: argparse.Namespace) -> None:
-    """List the folders of replaced and dropped tables, which are safe to remove."""
-    for folder in _lake(arguments).retired_folders():
+    """List the folders that the lake no longer reads, which can be removed between runs."""
+    for folder in retired_folders(_lake(arguments)):
         print(folder)
 
 
@@ -99,7 +129,12 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _job(arguments: argparse.Namespace) -> None:
     """Run any job on a folder of exported tables."""
-    _deliver(JOBS[arguments.name](_session(arguments), arguments.data), arguments.output)
+    job = JOBS[arguments.name]
+    if arguments.root:
+        if arguments.name not in STORING_JOBS:
+            raise SystemExit(f"{arguments.name} stores nothing in a lake, so it takes no --root")
+        job = partial(job, lake=_lake(arguments))
+    _deliver(job(_session(arguments), arguments.data), arguments.output)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -121,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
         help="glob loads <feed>*.csv, and prefix loads <feed>* with any ending",
     )
     loading.add_argument("--strict", action="store_true", help="refuse malformed files whole")
+    loading.add_argument(
+        "--keep-undeclared", action="store_true", help="keep the values of undeclared columns"
+    )
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the result, instead of a preview")
@@ -137,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add("set-up", _set_up, lake)
     option("--history", help="a folder of bronze_<feed>.parquet tables to start from")
     add("run", _run, lake, loading)
+    add("update", _update, lake, loading)
     option = add("ingest", _ingest, lake, loading)
     option("--once", action="store_true", help="load only the feeds that have no table yet")
     add("refused", _refused, lake, output)
@@ -146,12 +185,18 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, lake)
     option = add("follow", _follow, lake, output)
     option("table", choices=STREAMING_TABLES)
+    add("inspect", _inspect, lake, output)
+    add("compact", _compact, lake)
+    option = add("erase", _erase, lake)
+    option("cutoff", type=datetime.fromisoformat, help="who has no load from this UTC time on")
     add("retired", _retired, lake)
     option = add("report", _report, lake, output)
     option("name", choices=LAKE_JOBS, metavar="name", help="one of: %(choices)s")
     option = add("job", _job, output)
     option("name", choices=JOBS, metavar="name", help="see the command `jobs`")
     option("--data", required=True, help="the folder of input tables")
+    option("--root", help="a lake in which to keep the job's tables")
+    option("--prefix", default=DEFAULT_PREFIX, help="start of that lake's namespaces")
     add("jobs", _jobs)
     return parser
 
@@ -172,4 +217,6 @@ def _lake(arguments: argparse.Namespace) -> Lake:
 
 
 def _load_options(arguments: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(Routing(arguments.routing), arguments.strict)
+    return LoadOptions(
+        Routing(arguments.routing), arguments.strict, keep_undeclared=arguments.keep_undeclared
+    )

@@ -37,6 +37,13 @@ def field_text(field: str) -> Column:
     return F.expr(f"nullif({_unquoted(field)}, '')")
 
 
+def fields_by_name(fields: str, places: str) -> Column:
+    """From a map of names to places (from 1), one to the text of those fields that hold any."""
+    written = f"transform_values({places}, (name, place) -> get({fields}, place - 1))"
+    texts = f"transform_values({written}, (name, field) -> {_unquoted('field')})"
+    return F.expr(f"map_filter({texts}, (name, text) -> text != '')")
+
+
 def header_names(fields: str) -> Column:
     """The names that the written fields of a header line hold."""
     return F.expr(f"transform({fields}, field -> {_unquoted('field')})")

@@ -18,16 +18,16 @@ def clock_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def calendar_attributes(date: str) -> dict[str, Column]:
-    """The columns of the date dimension. Names are English and weeks start with Sunday as 1."""
-    return {
-        "ano": F.year(date),
-        "mes": F.month(date),
-        "trimestre": F.quarter(date),
-        "nome_mes": F.date_format(date, "MMMM"),
-        "dia_semana": F.dayofweek(date),
-        "nome_dia_semana": F.date_format(date, "EEEE"),
-    }
+def calendar_attributes(date: str) -> list[str]:
+    """SQL for the date dimension's columns. Names are English and weeks start with Sunday as 1."""
+    return [
+        f"year({date}) AS ano",
+        f"month({date}) AS mes",
+        f"quarter({date}) AS trimestre",
+        f"date_format({date}, 'MMMM') AS nome_mes",
+        f"dayofweek({date}) AS dia_semana",
+        f"date_format({date}, 'EEEE') AS nome_dia_semana",
+    ]
 
 
 def month_number(date: str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from ourives.feeds import ddl
 from ourives.operators.frames import summarize
 from ourives.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from ourives.operators.pruning import covering_ranges
-from ourives.storage.commits import Commits, read_parquet
+from ourives.storage.commits import Commits, parquet_query, read_parquet
 from ourives.storage.scratch import materialize
 
 
@@ -42,9 +42,8 @@ class ChangeTable:
         self._snapshot_every = snapshot_every
         self._value_type = f"struct<{ddl(values)}>"
         self._value = f"CAST(struct({', '.join(values)}) AS {self._value_type})"
-        self._schema = ddl(
-            {**keys, "before": self._value_type, "after": self._value_type, "batch": "bigint"}
-        )
+        self._entry = {**keys, "after": self._value_type, "batch": "bigint"}
+        self._schema = ddl({**keys, "before": self._value_type} | self._entry)
         self._batches = Commits(spark, f"{folder}/changes")
         self._snapshots = Commits(spark, f"{folder}/snapshots")
 
@@ -58,6 +57,27 @@ class ChangeTable:
             rows = untouched.unionByName(self._newest(later, "after"))
         return rows.where("after IS NOT NULL").selectExpr(*self._keys, "after.*")
 
+    def query(self) -> str:
+        """The current rows as SQL over the stored files, for a view."""
+        locations, keys = self._live_locations(), ", ".join(self._keys)
+        first, later = (parquet_query(self._entry, some) for some in (locations[:1], locations[1:]))
+        rows = f"SELECT {keys}, after FROM ({first}) AS first"
+        if len(locations) > 1:
+            same = " AND ".join(f"first.{key} <=> later.{key}" for key in self._keys)
+            rows += f" LEFT ANTI JOIN ({later}) AS later ON {same} UNION ALL"
+            rows += f" SELECT {keys}, max_by(after, batch) FROM ({later}) GROUP BY {keys}"
+        return f"SELECT {keys}, after.* FROM ({rows}) WHERE after IS NOT NULL"
+
+    def changes_since(self, batch: int) -> DataFrame:
+        """What the batches from this one on changed in all: each key, `before` and `after`."""
+        stored = self._batches.locations()
+        locations = [stored[number] for number in stored if number >= batch]
+        changes = read_parquet(self._spark, self._schema, locations)
+        if len(locations) <= 1:
+            return changes.drop("batch")
+        ends = "min_by(before, batch) AS before", "max_by(after, batch) AS after"
+        return summarize(changes, self._keys, *ends).where("NOT before <=> after")
+
     def merge(
         self,
         batch: int,
@@ -75,20 +95,36 @@ class ChangeTable:
                 `rows`, their values as the struct `incoming`, and the stored value as `before`.
             keys_from: A plain scan that has all keys of `rows`. It saves storing them to get those.
         """
+        if self.has_batch(batch):
+            return self._changes_of(batch)
         compared = self._with_stored_values(rows, keys_from)
         changes = compared.selectExpr("*", f"{self._value} AS incoming").selectExpr(
             *self._keys, "before", f"CAST({combine} AS {self._value_type}) AS after"
         )
-        return self._commit(batch, changes.where("NOT before <=> after"))
+        self.apply(batch, changes.where("NOT before <=> after"))
+        return self._changes_of(batch)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows without reading the table. Their `before` is not recorded."""
         unknown = f"CAST(NULL AS {self._value_type}) AS before"
-        self._commit(batch, rows.selectExpr(*self._keys, unknown, f"{self._value} AS after"))
+        self.apply(batch, rows.selectExpr(*self._keys, unknown, f"{self._value} AS after"))
+
+    def apply(self, batch: int, changes: DataFrame) -> None:
+        """Store changes that are known already, without reading the table."""
+        newest = self.next_batch() - 1
+        if batch < newest and not self.has_batch(batch):
+            raise ValueError(f"batch {batch} cannot follow batch {newest}")
+        self._batches.write(batch, changes.selectExpr("*", f"{batch}L AS batch"))
+        if batch >= newest and len(self._live_locations()) > self._snapshot_every:
+            columns = [*self._keys, f"{self._value} AS after", f"{batch}L AS batch"]
+            self._snapshots.write(batch, self.read().selectExpr(*columns))
 
     def has_batch(self, batch: int) -> bool:
         return batch in self._batches.locations()
 
+    def next_batch(self) -> int:
+        return self._batches.next_number()
+
     def _with_stored_values(self, rows: DataFrame, keys_from: DataFrame | None) -> DataFrame:
         locations = self._live_locations()
         if not locations:
@@ -103,15 +139,8 @@ class ChangeTable:
             entries = self._join(entries, touched, "left_semi")
         return self._join(rows, self._newest(entries, "before"), "left")
 
-    def _commit(self, batch: int, changes: DataFrame) -> DataFrame:
-        stored = self._batches.locations()
-        newest = max(stored, default=0)
-        if batch < newest and batch not in stored:
-            raise ValueError(f"batch {batch} cannot follow batch {newest}")
-        location = self._batches.write(batch, changes.selectExpr("*", f"{batch}L AS batch"))
-        if batch >= newest and len(self._live_locations()) > self._snapshot_every:
-            columns = [*self._keys, f"{self._value} AS after", f"{batch}L AS batch"]
-            self._snapshots.write(batch, self.read().selectExpr(*columns))
+    def _changes_of(self, batch: int) -> DataFrame:
+        location = self._batches.locations()[batch]
         return read_parquet(self._spark, self._schema, [location]).drop("batch")
 
     def _live_locations(self, before_batch: int | None = None) -> list[str]:
@@ -138,3 +167,26 @@ def both_sides(changes: DataFrame) -> DataFrame:
     """The values that changes took away and put in, one per row, told apart by `withdrawn`."""
     sides = changes.selectExpr("stack(2, true, before, false, after) AS (withdrawn, side)")
     return sides.where("side IS NOT NULL").selectExpr("withdrawn", "side.*")
+
+
+def projected(
+    changes: DataFrame, key: str, values: Sequence[str], condition: str = "true"
+) -> DataFrame:
+    """The changes of a table that shows SQL `values` of the rows that meet a condition.
+
+    In both, `{}` stands for the row, as in `trim({}.nome) AS nome`.
+    """
+    shown = f"IF({{}} IS NOT NULL AND {condition}, struct({', '.join(values)}), NULL) AS {{}}"
+    sides = (shown.replace("{}", side) for side in ("before", "after"))
+    return changes.selectExpr(key, *sides).where("NOT before <=> after")
+
+
+def absorbed_folders(spark: SparkSession, folder: str) -> list[str]:
+    """What a table in `folder` no longer needs, even to repeat its newest batch."""
+    batches = Commits(spark, f"{folder}/changes").locations()
+    snapshots = Commits(spark, f"{folder}/snapshots").locations()
+    base = max((batch for batch in snapshots if batch < max(batches)), default=-1)
+    return [
+        *(location for batch, location in snapshots.items() if batch < base),
+        *(location for batch, location in batches.items() if batch <= base),
+    ]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES
-from ourives.incremental.versions import WinningVersions
+from ourives.incremental.versions import WinningVersions, clean_changes
 from ourives.operators.frames import summarize
 from ourives.operators.history import validity_periods
 from ourives.operators.versions import latest_per_key
-from ourives.plans.clean import tidy
+from ourives.plans.clean import tidy, tidy_query
 
 # A customer has at most one version per load, and one task handles this many with ease.
 _MAX_VERSIONS_PER_TASK = 50_000
@@ -22,18 +22,23 @@ class CleanCustomers:
         self._versions = WinningVersions(spark, folder, CLIENTES)
 
     def merge(self, batch: int, clientes: DataFrame) -> DataFrame:
-        """Take in bronze rows. Return `id_cliente` and `outcome` of those inserted or updated.
-
-        A newer row that differs only in padding or lineage updates nothing that a reader sees.
-        """
-        changes = self._versions.merge(batch, clientes)
-        return changes.where(f"NOT {_visible('before')} <=> {_visible('after')}").selectExpr(
+        """Take in bronze rows. Return `id_cliente` and `outcome` of those inserted or updated."""
+        return clean_changes(self._versions.merge(batch, clientes), CLIENTES).selectExpr(
             "id_cliente", "IF(before IS NULL, 'inserted', 'updated') AS outcome"
         )
 
+    def next_batch(self) -> int:
+        return self._versions.next_batch()
+
+    def changes_since(self, batch: int) -> DataFrame:
+        return clean_changes(self._versions.changes_since(batch), CLIENTES)
+
     def read(self) -> DataFrame:
         return tidy(self._versions.read(), CLIENTES)
 
+    def query(self) -> str:
+        return tidy_query(self._versions.query(), CLIENTES)
+
 
 def history(clientes: DataFrame) -> DataFrame:
     """Every version of each customer in bronze, with the period in which it was current."""
@@ -45,11 +50,3 @@ def history(clientes: DataFrame) -> DataFrame:
     return validity_periods(
         versions, "id_cliente", CLIENTES.attributes, "updated", split_keys=split
     )
-
-
-def _visible(version: str) -> str:
-    values = (
-        f"trim({version}.{name})" if name in CLIENTES.text_columns else f"{version}.{name}"
-        for name in CLIENTES.attributes
-    )
-    return f"struct({', '.join(values)})"

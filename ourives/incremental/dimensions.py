@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ourives.feeds import ddl
+from ourives.operators.dimensions import extend_dimension
 from ourives.operators.frames import summarize
-from ourives.operators.ordering import with_row_number
-from ourives.storage.commits import Commits
+from ourives.storage.commits import Commits, parquet_query
 
 
 class StableDimension:
@@ -16,6 +16,7 @@ class StableDimension:
     def __init__(self, spark: SparkSession, folder: str, label: str, id_column: str) -> None:
         self._label = label
         self._id = id_column
+        self._columns = {id_column: "int", label: "string", "first_seen": "timestamp_ntz"}
         self._additions = Commits(spark, folder)
 
     def extend(self, rows: DataFrame) -> None:
@@ -26,14 +27,11 @@ class StableDimension:
             [f"trim({label}) AS {label}"],
             "min(updated) AS first_seen",
         )
-        unseen = sightings.join(stored, label, "left_anti")
-        last_id = stored.agg(F.max(self._id)).first()[0] or 0
-        additions = with_row_number(unseen, ["first_seen", label], "place").selectExpr(
-            f"int({last_id} + place) AS {self._id}", label, "first_seen"
-        )
+        additions = extend_dimension(stored, sightings, label, self._id, ["first_seen"])
         self._additions.write(self._additions.next_number(), additions)
 
     def read(self) -> DataFrame:
-        return self._additions.read(
-            f"{self._id} int, {self._label} string, first_seen timestamp_ntz"
-        )
+        return self._additions.read(ddl(self._columns))
+
+    def query(self) -> str:
+        return parquet_query(self._columns, list(self._additions.locations().values()))

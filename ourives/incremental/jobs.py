@@ -1,6 +1,7 @@
 """Jobs that store a table as it stood at the load time `since`, and then merge the later loads.
 
-They show what those loads changed. A scheduled run opens the same classes and merges one batch.
+They show what those loads changed. Given a `lake`, a job goes on from what its earlier runs merged
+there, and publishes its table in `<prefix>_merged`. Rows that it has seen before change nothing.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, VENDAS
-from ourives.incremental.change_table import both_sides
+from ourives.incremental.clean_tables import CleanTables
 from ourives.incremental.customers import CleanCustomers, history
 from ourives.incremental.dimensions import StableDimension
-from ourives.incremental.marts import RunningMart
-from ourives.incremental.sales import CleanSales, change_feed
+from ourives.incremental.facts import change_feed
+from ourives.incremental.marts import RunningMart, restated
 from ourives.plans.measures import VENDAS_PRODUTO
 from ourives.sources.bronze import Bronze
 from ourives.storage.lake import Lake
@@ -24,44 +25,49 @@ DEFAULT_SINCE = datetime(2024, 10, 1)
 
 
 def clientes_upsert(
-    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Merge new rows into the stored clean customers, and say what happened to each customer."""
-    earlier, later = Bronze.from_folder(spark, data_dir).split_at(since)
-    customers = CleanCustomers(spark, new_folder(spark, "clientes"))
-    customers.merge(0, earlier[CLIENTES])
-    outcomes = customers.merge(1, later[CLIENTES])
+    customers = CleanCustomers(spark, _folder(spark, lake, "clientes"))
+    for loads in Bronze.from_folder(spark, data_dir).split_at(since):
+        outcomes = customers.merge(customers.next_batch(), loads[CLIENTES])
+    _publish(lake, "clientes", customers.query())
     return customers.read().join(outcomes, "id_cliente", "left").fillna({"outcome": "unchanged"})
 
 
 def vendas_merge_changes(
-    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Merge new loads into the stored clean sales, and publish the inserts, updates and deletes."""
-    earlier, later = Bronze.from_folder(spark, data_dir).split_at(since)
-    sales = CleanSales(spark, new_folder(spark, "vendas"))
-    sales.merge(0, earlier)
-    return change_feed(sales.merge(1, later))
+    clean = CleanTables(spark, _folder(spark, lake, "vendas"), [VENDAS])
+    for loads in Bronze.from_folder(spark, data_dir).split_at(since):
+        clean.merge(clean.next_batch(), loads)
+    _publish(lake, "vendas", clean[VENDAS].query())
+    return change_feed(clean[VENDAS].changes_since(clean.next_batch() - 1))
 
 
 def vendas_produto_restatement(
-    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Refresh the monthly product mart, and show the published figures that new loads changed."""
-    earlier, later = Bronze.from_folder(spark, data_dir).split_at(since)
-    sales = CleanSales(spark, new_folder(spark, "vendas"))
-    mart = RunningMart(spark, new_folder(spark, VENDAS_PRODUTO.name), VENDAS_PRODUTO)
-    mart.adjust(0, both_sides(sales.merge(0, earlier)))
-    return mart.adjust(1, both_sides(sales.merge(1, later)))
+    folder = _folder(spark, lake, "vendas_produto")
+    clean = CleanTables(spark, folder, [VENDAS])
+    mart = RunningMart(spark, f"{folder}/mart", VENDAS_PRODUTO)
+    for loads in Bronze.from_folder(spark, data_dir).split_at(since):
+        clean.merge(clean.next_batch(), loads)
+        changes = mart.catch_up(clean)
+    _publish(lake, "vendas_produto", mart.query())
+    return restated(changes, VENDAS_PRODUTO)
 
 
 def dim_produto_stable_keys(
-    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Extend the product dimension with the products of new loads, without renumbering it."""
-    dimension = StableDimension(spark, new_folder(spark, "dim_produto"), "produto", "id_produto")
+    dimension = StableDimension(spark, _folder(spark, lake, "dim_produto"), "produto", "id_produto")
     for loads in Bronze.from_folder(spark, data_dir).split_at(since):
         dimension.extend(loads[VENDAS])
+    _publish(lake, "dim_produto", dimension.query())
     return dimension.read()
 
 
@@ -69,3 +75,12 @@ def clientes_history(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Store every version of each customer's record, with the period in which it was current."""
     versions = history(Bronze.from_folder(spark, data_dir)[CLIENTES])
     return (lake or Lake.temporary(spark)).replace_table("silver", "clientes_history", versions)
+
+
+def _folder(spark: SparkSession, lake: Lake | None, name: str) -> str:
+    return f"{lake.folder('state', f'merged_{name}')}/0" if lake else new_folder(spark, name)
+
+
+def _publish(lake: Lake | None, name: str, query: str) -> None:
+    if lake:
+        lake.define_table("merged", name, query)

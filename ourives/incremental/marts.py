@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ourives.incremental.change_table import ChangeTable
+from ourives.incremental.change_table import ChangeTable, both_sides
+from ourives.incremental.clean_tables import CleanTables
 from ourives.operators.frames import summarize
 from ourives.plans.measures import Mart, column_types, signed_terms, total_sums
 
@@ -20,28 +21,43 @@ class RunningMart:
             spark, folder, column_types(mart.groups), column_types(mart.totals)
         )
 
-    def adjust(self, batch: int, facts: DataFrame) -> DataFrame:
-        """Add clean facts, or take back those marked `withdrawn`.
+    def catch_up(self, clean: CleanTables) -> DataFrame:
+        """Take in the clean batches that are new to the mart, and return its own changes.
 
-        Return the groups whose totals changed, with the earlier ones as `old_<total>`.
+        The update is numbered by the count of clean batches that it covers.
         """
+        first, batch = self._table.next_batch(), clean.next_batch()
+        if first <= batch:
+            self.adjust(batch, both_sides(clean[self._mart.feed].changes_since(first - 1)))
+        return self._table.changes_since(first)
+
+    def adjust(self, batch: int, facts: DataFrame) -> None:
+        """Add clean facts, or take back those marked `withdrawn`."""
         groups, totals = list(self._mart.groups), self._mart.totals
         terms = facts.selectExpr(*self._mart.grouping, *signed_terms(totals))
         sums = added_totals(totals)
-        changes = self._table.merge(
+        self._table.merge(
             batch,
             summarize(terms, groups, *total_sums(totals)),
             f"IF({sums[0]} = 0, NULL, struct({', '.join(sums)}))",
         )
-        return changes.selectExpr(
-            *groups,
-            *(f"coalesce(before.{name}, 0) AS old_{name}" for name in totals),
-            *(f"coalesce(after.{name}, 0) AS {name}" for name in totals),
-        )
 
     def read(self) -> DataFrame:
         return self._mart.present(self._table.read())
 
+    def query(self) -> str:
+        columns = ", ".join([*self._mart.groups, *self._mart.figures])
+        return f"SELECT {columns} FROM ({self._table.query()})"
+
+
+def restated(changes: DataFrame, mart: Mart) -> DataFrame:
+    """The groups whose totals changed, with the earlier ones as `old_<total>`."""
+    return changes.selectExpr(
+        *mart.groups,
+        *(f"coalesce(before.{name}, 0) AS old_{name}" for name in mart.totals),
+        *(f"coalesce(after.{name}, 0) AS {name}" for name in mart.totals),
+    )
+
 
 def added_totals(names: Iterable[str]) -> list[str]:
     """SQL for each total of a `ChangeTable` row once the incoming amount is added to it."""

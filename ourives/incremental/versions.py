@@ -5,33 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import Feed
-from ourives.incremental.change_table import ChangeTable
+from ourives.incremental.change_table import ChangeTable, projected
+from ourives.operators.joins import fits_broadcast
 from ourives.plans.clean import flag_known_customers, winning_versions
+from ourives.storage.scratch import materialize
 
 
 class WinningVersions:
     """The latest valid bronze row per id, untrimmed and with its lineage.
 
-    That is all it takes to judge a new row, so rows may come in any order and may repeat. Given
-    `customer_ids`, each version also records whether its customer was `known` when it arrived.
+    That is all it takes to judge a new row, so rows may come in any order and may repeat. If it
+    `checks_customers`, each version also records whether its customer was `known` when it was
+    merged. Merging it again can turn that from false to true.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, feed: Feed, customer_ids: DataFrame | None = None
+        self, spark: SparkSession, folder: str, feed: Feed, *, checks_customers: bool = False
     ) -> None:
         self._feed = feed
-        self._customer_ids = customer_ids
-        version = feed.version_columns | ({} if customer_ids is None else {"known": "boolean"})
+        version = feed.version_columns | ({"known": "boolean"} if checks_customers else {})
         self._table = ChangeTable(spark, folder, {feed.key: feed.columns[feed.key]}, version)
+        self.read, self.query = self._table.read, self._table.query
+        self.changes_since, self.next_batch = self._table.changes_since, self._table.next_batch
 
-    def merge(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Take in bronze rows. Return the id, `before` and `after` of each record that they win."""
-        challengers = winning_versions(rows, self._feed)
-        if self._customer_ids is not None:
-            challengers = flag_known_customers(
-                challengers, self._customer_ids, spread_by=self._feed.key, keys_like=rows
-            )
-        return self._table.merge(batch, challengers, "greatest(before, incoming)", keys_from=rows)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def merge(self, batch: int, rows: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Take in bronze rows. Return the id, `before` and `after` of each record that they win.
+
+        The rows are read once. Where large joins need several looks, their winners are stored.
+        """
+        challengers, stored = winning_versions(rows, self._feed), None
+        if customers is not None:
+            customers = customers.select("id_cliente")
+            if not fits_broadcast(customers):
+                challengers = stored = materialize(challengers)
+            challengers = flag_known_customers(challengers, customers, spread_by=self._feed.key)
+        return self._table.merge(batch, challengers, "greatest(before, incoming)", keys_from=stored)
+
+
+def clean_changes(changes: DataFrame, feed: Feed) -> DataFrame:
+    """What changes of winning versions mean for the clean table.
+
+    A newer row that differs only in padding or lineage changes nothing that a reader sees.
+    """
+    values = [
+        f"trim({{}}.{name}) AS {name}" if name in feed.text_columns else f"{{}}.{name}"
+        for name in feed.attributes
+    ]
+    condition = f"{{}}.known AND {{}}.{feed.label} IS NOT NULL" if feed.label else "true"
+    return projected(changes, feed.key, values, condition)

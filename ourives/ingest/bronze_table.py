@@ -3,30 +3,42 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from functools import cache, partial
+from itertools import count
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ourives.drain import drain
 from ourives.feeds import Feed, ddl
 from ourives.functions.dates import clock_time, utc_now
+from ourives.ingest.load_clock import LoadClock
 from ourives.ingest.schemas import SavedSchema
-from ourives.ingest.validation import ACCEPTED, VERDICT_SCHEMA, judge_files
-from ourives.operators.frames import summarize
+from ourives.ingest.validation import ACCEPTED, UNREADABLE, VERDICT_SCHEMA, judge_files
+from ourives.operators.frames import summarize, union_all
+from ourives.operators.joins import join_parent
+from ourives.session import concurrently
 from ourives.sources import landing
 from ourives.sources.bronze import Bronze
+from ourives.sources.file_names import original_name
 from ourives.sources.landing import Routing
 from ourives.sources.parquet_stream import stream_parquet
 from ourives.storage import files
-from ourives.storage.commits import Commits, read_parquet
+from ourives.storage.commits import ATTEMPTS, Commits, read_parquet
 from ourives.storage.lake import Lake
+from ourives.storage.scratch import materialize
 
-# A batch broadcasts a name and a few numbers per file, so this bounds the broadcast.
+logger = logging.getLogger(__name__)
+
+# A batch collects and broadcasts a name and a few numbers per file, so this bounds both.
 MAX_FILES_PER_BATCH = 100_000
+UNDECLARED = {"undeclared": "map<string,string>"}
 
 
 @dataclass(frozen=True)
@@ -37,17 +49,31 @@ class LoadOptions:
         routing: Which file names belong to the feed.
         strict: Refuse a malformed file whole, instead of storing null for what is unreadable.
         files_per_batch: How many files are committed together. Further files make more batches.
+        keep_undeclared: Keep the values of other columns than the declared ones, by name, in the
+            map `undeclared`. A table that was once loaded so goes on keeping them.
     """
 
     routing: Routing = Routing.GLOB
     strict: bool = False
     files_per_batch: int = MAX_FILES_PER_BATCH
+    keep_undeclared: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.files_per_batch <= MAX_FILES_PER_BATCH:
             raise ValueError(f"files_per_batch must be from 1 to {MAX_FILES_PER_BATCH}")
 
 
+@dataclass(frozen=True)
+class _Definition:
+    """A table is its `history`, adopted or rewritten, and its loads from `first_load` on."""
+
+    history: Sequence[str] = ()
+    first_load: int = 0
+    rewrites: int = 0
+    replaced_history: Sequence[str] = ()
+    keeps_undeclared: bool = False
+
+
 class BronzeTable:
     """The append-only history of a feed: every line of every file once, typed, with its source.
 
@@ -75,50 +101,122 @@ class BronzeTable:
     def saved_schema(self) -> SavedSchema:
         return SavedSchema(self._spark, f"{self.folder}/schema", self.feed)
 
+    @property
+    def edition(self) -> str:
+        """A name that changes, and sorts later, whenever stored rows are moved or replaced."""
+        return f"{self.generation:04d}.{self._definition().rewrites:04d}"
+
     def exists(self) -> bool:
         """Whether history was adopted or a first load has finished, even one without files."""
-        return files.exists(self._spark, self._definition)
+        return bool(self._definitions())
+
+    def parts(self) -> list[str]:
+        """Where the rows lie: in the history, if any, and in the finished loads, oldest first."""
+        definition = self._definition()
+        return [*definition.history, *self._live_loads(definition).values()]
+
+    def unused_parts(self) -> list[str]:
+        """What failed writes have left and what rewrites have replaced, an adopted export too."""
+        written = files.find(self._spark, self.folder, f"{{loads,rewritten}}/{ATTEMPTS}")
+        replaced = filter(partial(files.exists, self._spark), self._definition().replaced_history)
+        return sorted({*written, *replaced} - set(self.parts()))
 
     def read(self) -> DataFrame:
-        """The rows of all finished loads."""
-        return self._read(*self._locations())
+        """The declared columns and lineage of all rows."""
+        return self.read_parts(self.parts()).drop(*UNDECLARED)
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """All that some parts store. `undeclared` is null in rows that keep nothing there."""
+        schema = ddl(self.feed.bronze_columns | UNDECLARED)
+        return read_parquet(self._spark, schema, parts, nested=True)
 
     def stream(self) -> DataFrame:
         """The rows of all finished loads as a stream, for a query that drains and stops."""
-        schema = ddl(self.feed.bronze_columns)
-        names = [location.rpartition("/")[2] for location in self._loads.locations().values()]
-        loads = stream_parquet(self._spark, schema, self._loads.folder, names)
-        history = self._history()
-        if history is None:
-            return loads
-        parent, _, name = history.rpartition("/")
-        return loads.union(stream_parquet(self._spark, schema, parent, [name]))
+        schema, definition = ddl(self.feed.bronze_columns), self._definition()
+        names = [load.rpartition("/")[2] for load in self._live_loads(definition).values()]
+        streams = [stream_parquet(self._spark, schema, self._loads.folder, names)]
+        for parent, _, name in (part.rpartition("/") for part in definition.history):
+            streams.append(stream_parquet(self._spark, schema, parent, [name]))
+        return union_all(streams)
 
     def adopt(self, location: str) -> None:
         """Start the table from Parquet rows loaded by other means. They are not copied."""
         location = files.qualified(self._spark, location)
         if not files.exists(self._spark, location):
             raise FileNotFoundError(location)
-        if self.exists() and self._history() != location:
+        if not self.exists():
+            self._define(_Definition([location]))
+        elif location not in self._definition().history:
             raise ValueError(f"{self.feed.table} exists already, so it cannot adopt {location}")
-        self._publish(history=location)
+        self.publish()
 
     def refresh(self) -> None:
         """Create the table if need be, and append the files that it has not seen.
 
-        A name is loaded once, even if its file is overwritten later. All rows of one refresh
-        share a load time, which is later than that of every stored row.
+        A name is loaded once, even if its file is overwritten later. A file that cannot be opened
+        is recorded as refused, and holds up no other. All rows of one refresh share a load time,
+        which is later than that of every earlier row and outlasts an interruption.
         """
         files.make_folder(self._spark, self.lake.landing_folder)
-        lines = landing.stream_lines(
+        keeps_undeclared = self.options.keep_undeclared or self._definition().keeps_undeclared
+        arrivals = landing.stream_files(
             self._spark,
             self.lake.landing_folder,
             self.options.routing.pattern(self.feed),
             self.options.files_per_batch,
         )
-        load_batch = partial(self._load_batch, load_time=cache(self._next_load_time))
-        drain(lines, f"{self.folder}/progress", load_batch)
-        self._publish(self._history())
+        clock = LoadClock(self._spark, f"{self.folder}/refreshes")
+        load_time = cache(partial(clock.start, self._next_load_time))
+        load = partial(self._load_batch, load_time=load_time, keeps_undeclared=keeps_undeclared)
+        drain(arrivals, f"{self.folder}/progress", load)
+        clock.finish()
+        self._define(replace(self._definition(), keeps_undeclared=keeps_undeclared))
+        self.publish()
+
+    def rewrite(
+        self, parts: Sequence[str], rows: DataFrame, check: Callable[[DataFrame], None]
+    ) -> None:
+        """Put `rows` in the place of some `parts`, if `check` accepts them as they were written.
+
+        The progress of the loads stays, and the old files stay until their owner removes them.
+        """
+        definition = self._definition()
+        location = f"{self.folder}/rewritten/{definition.rewrites:010d}-{uuid4().hex[:8]}"
+        rows.write.parquet(location)
+        check(self.read_parts([location]))
+        replaced = set(parts)
+        rewritten = replace(
+            definition,
+            history=[*(part for part in self.parts() if part not in replaced), location],
+            first_load=max(definition.first_load, self._loads.next_number()),
+            rewrites=definition.rewrites + 1,
+            replaced_history=[*definition.replaced_history, *(replaced & set(definition.history))],
+        )
+        self._define(rewritten)
+        self.publish()
+
+    def publish(self) -> None:
+        """Show the table in the catalog, with all finished loads."""
+        definition, name = self._definition(), self.feed.table
+        columns = self.feed.bronze_columns | (UNDECLARED if definition.keeps_undeclared else {})
+        self.lake.publish_loads(
+            "bronze",
+            f"{name}_loads" if definition.history else name,
+            columns,
+            folder=self._loads.folder,
+            loads=self._live_loads(definition),
+            comment=f"Every loaded line of the {self.feed.name} feed, with source and load time",
+        )
+        selects = [f"SELECT * FROM {self.sql_name}_loads"]
+        for number, part in enumerate(definition.history):
+            self.lake.publish_parquet("bronze", f"{name}_history_{number}", columns, part)
+            table = f"{self.sql_name}_history_{number}"
+            selects.append(f"SELECT {', '.join(columns)}, NULL FROM {table}")
+        if definition.history:
+            self.lake.replace_view("bronze", name, " UNION ALL ".join(selects))
+            for number in count(len(definition.history)):
+                if not self.lake.drop_table("bronze", f"{name}_history_{number}"):
+                    break
 
     def load_once(self) -> bool:
         """Load the table only if it does not exist, and say whether it was loaded.
@@ -152,8 +250,8 @@ class BronzeTable:
         )
 
     def verdicts(self) -> DataFrame:
-        """What strict loads decided about each file that had a non-blank line."""
-        return self._verdicts.read(VERDICT_SCHEMA)
+        """The files that could not be opened, and what strict loads made of those with a line."""
+        return self._verdicts.read(VERDICT_SCHEMA).union(self._unreadable.read(VERDICT_SCHEMA))
 
     def file_report(self, offered: DataFrame) -> DataFrame:
         """For the feed's files among the `file_name`s that strict loads saw: what became of each.
@@ -175,10 +273,6 @@ class BronzeTable:
         """Store one batch of typed rows, unless that batch is stored already."""
         self._loads.write(batch_id, rows)
 
-    @property
-    def _definition(self) -> str:
-        return f"{self.folder}/table.json"
-
     @property
     def _loads(self) -> Commits:
         return Commits(self._spark, f"{self.folder}/loads")
@@ -187,28 +281,52 @@ class BronzeTable:
     def _verdicts(self) -> Commits:
         return Commits(self._spark, f"{self.folder}/verdicts")
 
+    @property
+    def _unreadable(self) -> Commits:
+        return Commits(self._spark, f"{self.folder}/unreadable")
+
     def _load_batch(
-        self, batch: DataFrame, batch_id: int, load_time: Callable[[], datetime]
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        load_time: Callable[[], datetime],
+        keeps_undeclared: bool,
     ) -> None:
-        lines = landing.number_lines(batch)
+        paths = self._openable(batch, batch_id)
+        lines = landing.number_lines(landing.read_lines(self._spark, paths))
         headers = landing.file_headers(lines).persist()
         try:
-            self.saved_schema.extend(headers)
             layouts = landing.with_layout(headers, self.feed)
             lines = lines.join(F.broadcast(layouts), "uri")
             records = landing.bind_fields(lines.where("line_id != header_id"), self.feed)
             if self.options.strict:
                 accepted = self._accepted_files(layouts, records, batch_id)
                 records = records.join(F.broadcast(accepted), "file_name", "left_semi")
-            rows = records.select(
+            columns = [
                 *landing.typed_values(self.feed),
                 F.col("file_name").alias("arquivo_origem"),
                 clock_time(load_time()).alias("updated"),
-            )
-            self.append(rows, batch_id)
+            ]
+            if keeps_undeclared:
+                places = materialize(landing.undeclared_places(headers, self.feed))
+                records = join_parent(records, places, ["uri"], "left", spread_by="line_id")
+                columns.append(landing.undeclared_values().alias("undeclared"))
+            store = partial(self.append, records.select(*columns), batch_id)
+            concurrently(self._spark, [store, partial(self.saved_schema.extend, headers)])
         finally:
             headers.unpersist()
 
+    def _openable(self, batch: DataFrame, batch_id: int) -> list[str]:
+        """The paths of a batch, without those that are recorded as unreadable."""
+        paths = [row.path for row in batch.collect()]
+        unreadable = landing.unreadable_files(self._spark, paths)
+        if unreadable:
+            names = [original_name(path.rpartition("/")[2]) for path in unreadable]
+            logger.warning("Refused %d files that cannot be read, such as %s", len(names), names[0])
+            refused = self._spark.createDataFrame(pa.table({"file_name": names}))
+            self._unreadable.write(batch_id, refused.withColumn("status", F.lit(UNREADABLE)))
+        return sorted(set(paths) - set(unreadable))
+
     def _accepted_files(self, layouts: DataFrame, records: DataFrame, batch_id: int) -> DataFrame:
         location = self._verdicts.write(batch_id, judge_files(layouts, records, self.feed))
         verdicts = read_parquet(self._spark, VERDICT_SCHEMA, [location])
@@ -216,43 +334,34 @@ class BronzeTable:
 
     def _next_load_time(self) -> datetime:
         """Now, or just after the newest stored row if another machine's clock ran ahead."""
-        for location in reversed(self._locations()):
-            newest = self._read(location).agg(F.max("updated")).first()[0]
+        definition = self._definition()
+        loads = [[load] for load in reversed(self._live_loads(definition).values())]
+        for parts in filter(None, [*loads, definition.history]):
+            newest = self.read_parts(parts).agg(F.max("updated")).first()[0]
             if newest is not None:
                 return max(utc_now(), newest + timedelta(microseconds=1))
         return utc_now()
 
-    def _history(self) -> str | None:
-        if not self.exists():
-            return None
-        return json.loads(files.read_text(self._spark, self._definition))["history"]
-
-    def _locations(self) -> list[str]:
-        """The adopted history, if any, and the finished loads, oldest first."""
-        history = self._history()
-        return ([history] if history else []) + list(self._loads.locations().values())
-
-    def _read(self, *locations: str) -> DataFrame:
-        return read_parquet(self._spark, ddl(self.feed.bronze_columns), locations)
-
-    def _publish(self, history: str | None) -> None:
-        """Record that the table exists, and show it in the catalog with all finished loads."""
-        if not self.exists():
-            files.create_text(self._spark, self._definition, json.dumps({"history": history}))
-        name, columns = self.feed.table, self.feed.bronze_columns
-        self.lake.publish_loads(
-            "bronze",
-            f"{name}_loads" if history else name,
-            columns,
-            folder=self._loads.folder,
-            loads=self._loads.locations(),
-            comment=f"Every loaded line of the {self.feed.name} feed, with source and load time",
-        )
-        if history:
-            self.lake.publish_parquet("bronze", f"{name}_history", columns, history)
-            table = self.sql_name
-            both = f"SELECT * FROM {table}_loads UNION ALL SELECT *, NULL FROM {table}_history"
-            self.lake.replace_view("bronze", name, both)
+    def _live_loads(self, definition: _Definition) -> dict[int, str]:
+        loads = self._loads.locations()
+        return {number: loads[number] for number in loads if number >= definition.first_load}
+
+    def _definitions(self) -> list[str]:
+        return files.find(self._spark, self.folder, "table*.json")
+
+    def _definition(self) -> _Definition:
+        for newest in self._definitions()[-1:]:
+            fields = json.loads(files.read_text(self._spark, newest))
+            # The first release stored one location or null.
+            history = fields.pop("history") or []
+            return _Definition([history] if isinstance(history, str) else history, **fields)
+        return _Definition()
+
+    def _define(self, definition: _Definition) -> None:
+        earlier = self._definitions()
+        if not earlier or definition != self._definition():
+            location = f"{self.folder}/table_{len(earlier):06d}.json"
+            files.create_text(self._spark, location, json.dumps(asdict(definition)))
 
 
 def stored_bronze(lake: Lake) -> Bronze:

@@ -52,6 +52,20 @@ def load_once(lake: Lake, options: LoadOptions = LoadOptions()) -> DataFrame:
 
 
 def refused_files(lake: Lake) -> DataFrame:
-    """The files that strict loads turned away. A corrected one must come under a new name."""
+    """The files that loads turned away. A corrected one must come under a new name."""
     verdicts = union_all(BronzeTable(lake, feed).verdicts() for feed in FEEDS)
     return verdicts.where(f"status != '{ACCEPTED}'")
+
+
+def undeclared_values(lake: Lake) -> DataFrame:
+    """One row per kept value of an undeclared column. A bronze row without any has nulls."""
+    tables = [BronzeTable(lake, feed) for feed in FEEDS]
+    return union_all(
+        table.read_parts(table.parts()).selectExpr(
+            f"'{table.feed.table}' AS tabela",
+            "arquivo_origem",
+            f"{table.feed.key} AS record_id",
+            "explode_outer(undeclared) AS (column_name, column_value)",
+        )
+        for table in tables
+    )

@@ -2,58 +2,50 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ourives.feeds import Feed
 from ourives.operators.frames import summarize
-from ourives.storage import files
+from ourives.sources.landing import is_header
+from ourives.storage.commits import Commits
 
 logger = logging.getLogger(__name__)
 
+_LOGGED_NAMES = 10
 
-@dataclass(frozen=True)
-class SavedSchema:
-    """A feed's discovered schema, saved as numbered JSON files so that its history stays."""
 
-    spark: SparkSession
-    folder: str
-    feed: Feed
+class SavedSchema:
+    """A feed's discovered column names, as a table, since one broken file can add any number."""
 
-    def load(self) -> StructType | None:
-        """The newest schema, with every column as text. None before the first header is seen."""
-        versions = self._versions()
-        if not versions:
-            return None
-        return StructType.fromJson(json.loads(files.read_text(self.spark, versions[-1])))
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
+        self._feed = feed
+        self._additions = Commits(spark, folder)
 
-    def extend(self, headers: DataFrame) -> list[str]:
-        """Save the names in a `header` column that the schema lacks, and return them.
+    def read(self) -> DataFrame:
+        """Each `name`, the `version` that added it, its least `place` then, and if it is `noise`.
 
-        A first line without any declared column is data or noise, not a header, and is left out.
-        Columns that appear after the first discovery are logged as drift.
+        Noise has only been seen in first lines without a declared column, which are no headers.
         """
-        declared = ", ".join(f"'{name}'" for name in self.feed.columns)
-        names = (
-            headers.where(f"arrays_overlap(header, array({declared}))")
-            .selectExpr("posexplode(header) AS (place, name)")
-            .where("name != ''")
+        sightings = self._additions.read("name string, noise boolean, version int, place int")
+        first = summarize(sightings, ["name"], "min(struct(noise, version, place)) AS first")
+        return first.select("name", "first.version", "first.place", "first.noise")
+
+    def extend(self, headers: DataFrame) -> None:
+        """Save the names in a `header` column that are new. Those after the first are logged."""
+        version = self._additions.next_number()
+        names = headers.selectExpr(
+            f"NOT {is_header(self._feed)} AS noise", "posexplode(header) AS (place, name)"
         )
-        places = dict(summarize(names, ["name"], "min(place)").collect())
-        saved = self.load()
-        known = saved.fieldNames() if saved else []
-        added = sorted(places.keys() - set(known), key=lambda name: (places[name], name))
-        if added:
-            schema = StructType([StructField(name, StringType()) for name in known + added])
-            location = f"{self.folder}/{len(self._versions()):06d}.json"
-            files.create_text(self.spark, location, schema.json())
-            if known:
-                logger.warning("Files of feed %s have new columns: %s", self.feed.name, added)
-        return added
-
-    def _versions(self) -> list[str]:
-        return files.find(self.spark, self.folder, "[0-9]*.json")
+        seen = summarize(names.where("name != ''"), ["name"], "min(struct(noise, place)) AS first")
+        added = seen.selectExpr("name", "first.*", f"{version} AS version")
+        if version:
+            settled = "explode(array_distinct(array(noise, true))) AS noise"
+            added = added.join(self.read().selectExpr("name", settled), ["name", "noise"], "anti")
+            examples = added.orderBy("noise", "place", "name").head(_LOGGED_NAMES)
+            if not examples:
+                return
+            if drift := [row.name for row in examples if not row.noise]:
+                logger.warning("Files of feed %s have new columns: %s", self._feed.name, drift)
+        self._additions.write(version, added)

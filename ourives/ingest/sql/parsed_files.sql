@@ -59,7 +59,7 @@ cells AS (
     WHERE record_no > 0
 ),
 records AS (
-    SELECT rewritten, feed, file_name, map(list(column_name), list(value)) AS record
+    SELECT rewritten, feed, file_name, record_no, map(list(column_name), list(value)) AS record
     FROM cells
     GROUP BY rewritten, feed, file_name, record_no
 ),

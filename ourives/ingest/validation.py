@@ -13,6 +13,7 @@ from ourives.sources.landing import is_unreadable
 
 VERDICT_SCHEMA = "file_name string, status string, records bigint"
 ACCEPTED = "loaded"
+UNREADABLE = "unreadable"
 
 
 def judge_files(layouts: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ourives.functions.dates import calendar_attributes
-from ourives.operators.frames import trim_columns
+from ourives.operators.frames import summarize, trim_columns
 from ourives.operators.ordering import with_row_number
 
 
@@ -22,6 +22,20 @@ def build_dimension(rows: DataFrame, labels: Sequence[str], id_column: str) -> D
     return numbered.selectExpr(f"int({id_column}) AS {id_column}", *labels)
 
 
+def extend_dimension(
+    stored: DataFrame, seen: DataFrame, label: str, id_column: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `seen` whose label is not `stored`, numbered on from the greatest stored id.
+
+    `seen` has one row per label. New ids follow `order`, and then the label.
+    """
+    unseen = seen.join(stored, label, "left_anti")
+    (last_id,) = summarize(stored, [], f"coalesce(max({id_column}), 0)").first()
+    numbered = with_row_number(unseen, [*order, label], id_column)
+    return numbered.selectExpr(f"int({last_id} + {id_column}) AS {id_column}", *seen.columns)
+
+
 def date_dimension(rows: DataFrame, date: str, name: str) -> DataFrame:
     """One row per distinct value of `date`, called `name`, with its calendar attributes."""
-    return rows.selectExpr(f"{date} AS {name}").distinct().withColumns(calendar_attributes(name))
+    days = rows.selectExpr(f"{date} AS {name}").distinct()
+    return days.selectExpr(name, *calendar_attributes(name))

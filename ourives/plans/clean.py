@@ -32,6 +32,13 @@ def tidy(versions: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     return trim_columns(versions.selectExpr(*feed.columns, *extra), feed.text_columns)
 
 
+def tidy_query(versions: str, feed: Feed, *extra: str) -> str:
+    """Like `tidy`, from one SQL query to another."""
+    columns = [f"trim({c}) AS {c}" if c in feed.text_columns else c for c in feed.columns]
+    condition = f" WHERE {feed.label} IS NOT NULL" if feed.label else ""
+    return f"SELECT {', '.join([*columns, *extra])} FROM ({versions}){condition}"
+
+
 def known_customer_ids(bronze: Bronze) -> DataFrame:
     """The ids of the clean customers. Any valid row proves one, so no winner is needed."""
     return bronze.valid(CLIENTES).select("id_cliente").distinct()

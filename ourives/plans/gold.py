@@ -28,6 +28,15 @@ TABLES = (
     "gold_ranking_clientes",
     "gold_suporte_tipo",
 )
+RANKING_COLUMNS = {
+    "id_cliente": "bigint",
+    "nome": "string",
+    "estado": "string",
+    "qtd_vendas": "bigint",
+    "receita_total": measures.MONEY,
+    "ticket_medio": "double",
+    "ranking_receita": "int",
+}
 
 
 def dim_data(vendas: DataFrame) -> DataFrame:
@@ -57,8 +66,13 @@ def fact_suporte(suporte: DataFrame, tipos: DataFrame) -> DataFrame:
 def ranking_clientes(data: CleanData) -> DataFrame:
     """Every buyer with their sales measures and their rank by revenue."""
     sums = measures.fact_sums(measures.SALES_TOTALS)
-    totals = summarize(data.candidates(VENDAS), ["id_cliente"], *sums).drop("qtd_itens")
-    buyers = data.clientes.select("id_cliente", "nome", "estado").join(totals, "id_cliente")
+    return rank_buyers(data.clientes, summarize(data.candidates(VENDAS), ["id_cliente"], *sums))
+
+
+def rank_buyers(clientes: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ranking of the clean customers that have sales `totals`."""
+    totals = totals.select("id_cliente", "qtd_vendas", "receita_total")
+    buyers = clientes.select("id_cliente", "nome", "estado").join(totals, "id_cliente")
     ranked = with_rank(buyers, "receita_total", "place", spread_by="id_cliente")
     return ranked.selectExpr(
         *buyers.columns, f"{measures.MEAN_SALE} AS ticket_medio", "int(place) AS ranking_receita"

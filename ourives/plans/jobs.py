@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, FEEDS, SUPORTE, VENDAS, Feed
 from ourives.functions.dates import utc_now
+from ourives.inputs import Source, bronze_of
 from ourives.operators.audit import row_counts
 from ourives.plans import gold, medallion, profile, silver
 from ourives.plans.clean import CleanData, StoredCleanData
@@ -32,15 +33,15 @@ def medallion_full_run(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return medallion.run(spark, lake.root, lake.prefix).cliente_360
 
 
-def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the three bronze tables."""
-    bronze = Bronze.from_folder(spark, data_dir)
+def bronze_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the rows of the three bronze tables, exported or in a lake."""
+    bronze = bronze_of(spark, source)
     return row_counts({feed.table: bronze[feed] for feed in FEEDS})
 
 
-def bronze_lineage_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview five bronze customer rows, to see that source and load time are recorded."""
-    clientes = Bronze.from_folder(spark, data_dir)[CLIENTES]
+def bronze_lineage_sample(spark: SparkSession, source: Source) -> DataFrame:
+    """Preview five bronze customer rows, exported or in a lake, with source and load time."""
+    clientes = bronze_of(spark, source)[CLIENTES]
     return clientes.select("id_cliente", "nome", "arquivo_origem", "updated").limit(5)
 
 
@@ -197,9 +198,10 @@ def gold_cliente_360(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return profile.publish_view(lake)
 
 
-def cliente_360_sample(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Preview ten rows of the published customer view."""
-    return gold_cliente_360(spark, data_dir, lake).limit(10)
+def cliente_360_sample(spark: SparkSession, source: Source) -> DataFrame:
+    """Preview ten rows of the customer view: a lake's as it stands, or one built from exports."""
+    stored = isinstance(source, Lake)
+    return (profile.publish_view(source) if stored else gold_cliente_360(spark, source)).limit(10)
 
 
 def _store(lake: Lake | None, layer: str, name: str, rows: DataFrame) -> DataFrame:

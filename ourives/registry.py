@@ -27,6 +27,14 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _taking(parameter: str) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job for name, job in JOBS.items() if parameter in inspect.signature(job).parameters
+    }
+
+
+JOBS = _jobs_in(ingest, plans, incremental, streaming, quality, reports, identity, models)
 # These also take a lake in place of the folder.
-LAKE_JOBS = _jobs_in(quality, reports, identity, models)
-JOBS = _jobs_in(ingest, plans, incremental, streaming) | LAKE_JOBS
+LAKE_JOBS = _taking("source")
+# These can store their tables in a given lake.
+STORING_JOBS = _taking("lake")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.sources.file_names import safe_name
 from ourives.storage import files
 from ourives.storage.commits import read_parquet
 
@@ -35,7 +36,8 @@ def restore_files(archive: DataFrame, folder: str, *, overwrite: bool = False) -
     """Write the archived files into `folder` from the executors, byte for byte.
 
     Each file appears whole or not at all, and a task that runs twice does no harm. A file that is
-    there already stays as it is, unless `overwrite` is set.
+    there already stays as it is, unless `overwrite` is set. Names that Spark would stumble over
+    are escaped, and loads record them as they were.
     """
     spark = archive.sparkSession
     files.make_folder(spark, folder)
@@ -47,7 +49,7 @@ def restore_files(archive: DataFrame, folder: str, *, overwrite: bool = False) -
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"{name!r} is not the base name of a file")
-                target, draft = f"{path}/{name}", f"{path}/_draft-{uuid4().hex}"
+                target, draft = f"{path}/{safe_name(name)}", f"{path}/_draft-{uuid4().hex}"
                 if overwrite or file_system.get_file_info(target).type == FileType.NotFound:
                     with file_system.open_output_stream(draft, compression=None) as stream:
                         stream.write(text.as_buffer())

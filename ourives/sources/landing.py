@@ -1,19 +1,23 @@
 """Reading a feed's CSV files from the landing folder that all feeds share.
 
 Spark's CSV source binds columns by position and to one schema, so it silently swaps the values of
-a file whose columns are reordered. Here files are streamed as lines, which lets a large file be
-split over many tasks, and every line is bound to the header of its own file.
+a file whose columns are reordered. Here the stream names the new files, and each batch reads its
+files as lines. So a large file is split over many tasks, every line is bound to the header of its
+own file, and a file that cannot be opened can be set aside.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import Enum
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.feeds import Feed
 from ourives.functions import csv
+from ourives.sources.file_names import has_codec_ending, original_name_of
 from ourives.storage import files
 
 
@@ -39,24 +43,51 @@ class Routing(Enum):
         return f"startswith(file_name, '{feed.name}') AND endswith(file_name, '{self.suffix}')"
 
 
-def stream_lines(spark: SparkSession, folder: str, pattern: str, max_files: int) -> DataFrame:
-    """Stream the lines of the files that match `pattern`, at most `max_files` files per batch."""
+def stream_files(spark: SparkSession, folder: str, pattern: str, max_files: int) -> DataFrame:
+    """Stream the `path` of each non-empty file that matches `pattern`, `max_files` per batch."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.options(
         pathGlobFilter=pattern,
         maxFilesPerTrigger=max_files,
         # By default a file is ignored if its timestamp is a week older than the newest one.
         maxFileAge="36500d",
-        # Without this, a name with a glob character makes Spark read the rest of its batch twice.
+        # Without this, a name with a glob character makes Spark list the rest of its batch twice.
         recursiveFileLookup=True,
-        lineSep="\n",
     )
-    return reader.text(files.escape_glob(folder)).selectExpr(
+    return reader.load(files.escape_glob(folder), "binaryFile", schema).select("path")
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("text").option("lineSep", "\n")
+    return reader.load([files.escape_glob(path) for path in paths]).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
 
 
+def unreadable_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those that no retry will open: a colon in the name, or the ending of a false codec."""
+    names = {path: path.rpartition("/")[2] for path in paths}
+    colons = [path for path, name in names.items() if ":" in name]
+    packed = [path for path, name in names.items() if ":" not in name and has_codec_ending(name)]
+    return colons + _undecodable(spark, packed)
+
+
+def _undecodable(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Read the files together, and halve the list for as long as that fails."""
+    try:
+        if paths:
+            read_lines(spark, paths).count()
+        return []
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    if len(paths) == 1:
+        return list(paths)
+    return _undecodable(spark, paths[::2]) + _undecodable(spark, paths[1::2])
+
+
 def number_lines(batch: DataFrame) -> DataFrame:
     """Drop the blank lines of a micro-batch and give the others a `line_id`.
 
@@ -75,7 +106,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     return with_header(first_lines, "first.line").selectExpr(
         "uri",
-        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
+        f"{original_name_of('uri')} AS file_name",
         "first.line_id AS header_id",
         "header",
         "records",
@@ -111,6 +142,26 @@ def typed_values(feed: Feed) -> list[Column]:
     return [csv.read_as(name, sql_type).alias(name) for name, sql_type in feed.columns.items()]
 
 
+def is_header(feed: Feed) -> str:
+    """SQL for whether `header` has a declared name. A first line without one is data or noise."""
+    return f"arrays_overlap(header, array({', '.join(map(repr, feed.columns))}))"
+
+
+def undeclared_places(headers: DataFrame, feed: Feed) -> DataFrame:
+    """For each `uri` whose header has other names than the declared, their `extra_places`."""
+    names = f"array_except(header, array('', {', '.join(map(repr, feed.columns))}))"
+    places = "transform(names, name -> int(array_position(header, name)))"
+    extended = headers.where(is_header(feed)).selectExpr("*", f"{names} AS names")
+    return extended.where("size(names) > 0").selectExpr(
+        "uri", f"map_from_arrays(names, {places}) AS extra_places"
+    )
+
+
+def undeclared_values() -> Column:
+    """The non-empty `fields` at a record's `extra_places`, by name."""
+    return csv.fields_by_name("fields", "extra_places")
+
+
 def is_unreadable(feed: Feed, column: str) -> Column:
     """Whether a bound field holds text that is no value of its column's type."""
     return F.isnotnull(column) & csv.read_as(column, feed.columns[column]).isNull()

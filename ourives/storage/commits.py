@@ -2,52 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.storage import files
 
+# A glob for the folders of all attempts, complete or not.
+ATTEMPTS = "[0-9]" * 10 + "-*"
 _MARKER = "_SUCCESS"
 
 
-@dataclass(frozen=True)
 class Commits:
     """The folders `<number>-<attempt>` under `folder`.
 
     Every write goes to a fresh folder, and a folder counts once Spark has put its success marker
     there. So a failed write is invisible, a repeated one is skipped, nothing is overwritten, and
-    no atomic rename is needed. There must be one writer at a time.
+    no atomic rename is needed. There must be one writer at a time, so an instance lists the folder
+    only once and then goes by its own writes.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._listed: dict[int, str] | None = None
 
     def locations(self) -> dict[int, str]:
         """The folder of every complete commit, by ascending number."""
-        markers = files.find(self.spark, self.folder, f"[0-9]*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+        if self._listed is None:
+            markers = files.find(self.spark, self.folder, f"{ATTEMPTS}/{_MARKER}")
+            folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+            self._listed = {int(name.rpartition("/")[2][:10]): name for name in folders}
+        return self._listed
 
     def next_number(self) -> int:
         return max(self.locations(), default=-1) + 1
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Store `rows` as commit `number` unless it is complete already. Return its folder."""
-        location = self.locations().get(number)
-        if location is None:
-            location = f"{self.folder}/{number:010d}-{uuid4().hex[:8]}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(location, partitionBy=list(partition_by) or None)
-        return location
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return self._commit(number, partial(writer.parquet, partitionBy=list(partition_by) or None))
+
+    def write_text(self, number: int, name: str, text: str) -> str:
+        """Like `write`, for a commit that holds one small text file."""
+
+        def store(location: str) -> None:
+            files.create_text(self.spark, f"{location}/{name}", text)
+            files.create_text(self.spark, f"{location}/{_MARKER}", "")
+
+        return self._commit(number, store)
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all complete commits."""
         return read_parquet(self.spark, schema, self.locations().values())
 
+    def _commit(self, number: int, store: Callable[[str], None]) -> str:
+        listed = self.locations()
+        if number not in listed:
+            location = f"{self.folder}/{number:010d}-{uuid4().hex[:8]}"
+            try:
+                store(location)
+            except BaseException:
+                self._listed = None
+                raise
+            self._listed = listed = dict(sorted({**listed, number: location}.items()))
+        return listed[number]
+
+
+def read_parquet(
+    spark: SparkSession, schema: str, locations: Iterable[str], *, nested: bool = False
+) -> DataFrame:
+    """Read any number of Parquet files or folders, none included, as one table.
+
+    With `nested`, files at any depth are read, and the names of their folders mean nothing.
+    """
+    reader = spark.read.schema(schema).option("recursiveFileLookup", nested)
+    return reader.parquet(*map(files.escape_glob, locations))
+
 
-def read_parquet(spark: SparkSession, schema: str, locations: Iterable[str]) -> DataFrame:
-    """Read any number of Parquet files or folders, none included, as one table."""
-    return spark.read.schema(schema).parquet(*map(files.escape_glob, locations))
+def parquet_query(columns: Mapping[str, str], locations: Sequence[str], within: str = "") -> str:
+    """SQL, for a view, that reads sibling folders or the subfolder `within` each of them."""
+    if locations:
+        parent = files.escape_glob(locations[0].rpartition("/")[0])
+        names = ",".join(location.rpartition("/")[2] for location in locations)
+        path = f"{parent}/{{{names}}}/{within}".replace("`", "``")
+        return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+    nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
+    return f"SELECT {nulls} WHERE false"

@@ -39,7 +39,20 @@ def escape_glob(location: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted locations under `folder` that match a glob pattern."""
     file_system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    statuses = file_system.globStatus(path)
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # Joined in the JVM, all of them come over in one call rather than in several calls each.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
+
+
+def data_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number and total bytes of the files at any depth of `location` that Spark would read."""
+    listed = spark.read.option("recursiveFileLookup", True).text(escape_glob(location))._jdf
+    index = listed.queryExecution().analyzed().relation().location()
+    return len(index.inputFiles()), index.sizeInBytes()
 
 
 def read_text(spark: SparkSession, location: str) -> str:

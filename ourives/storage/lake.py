@@ -13,8 +13,12 @@ from ourives.storage import files, scratch
 from ourives.storage.commits import Commits
 
 LAYERS = ("landing", "bronze", "silver", "gold")
+# Where tables have numbered versions. The last two hold those that are followed or merged.
+TABLE_LAYERS = ("silver", "gold", "streams", "merged")
 DEFAULT_PREFIX = "ourives"
 
+_QUERY = "_query.sql"
+
 
 class Lake:
     """Tables under `<root>/<layer>/<name>`, known to SQL as `<prefix>_<layer>.<name>`.
@@ -65,23 +69,42 @@ class Lake:
         self.publish_parquet(layer, name, dict(rows.dtypes), location)
         return self.spark.table(self.sql_name(layer, name))
 
+    def define_table(self, layer: str, name: str, query: str) -> DataFrame:
+        """Like `replace_table`, for rows that are stored already and that a SQL query reads."""
+        versions = self._versions(layer, name)
+        if not versions.locations() or self._query_at(max(versions.locations().values())) != query:
+            versions.write_text(versions.next_number(), _QUERY, query)
+        return self.replace_view(layer, name, query)
+
+    def has_table(self, layer: str, name: str) -> bool:
+        return bool(self._versions(layer, name).locations())
+
     def table(self, layer: str, name: str) -> DataFrame:
-        """The newest version of a table that `replace_table` stored, in this session or another."""
+        """The newest version of a replaced or defined table, from this session or another."""
         versions = self._versions(layer, name).locations()
         if not versions:
             raise LookupError(f"{layer} table {name} has not been built under {self.root}")
         location = versions[max(versions)]
+        if query := self._query_at(location):
+            return self.replace_view(layer, name, query)
         if self._registered_location(layer, name) != location:
             stored = self.spark.read.parquet(files.escape_glob(location))
             self.publish_parquet(layer, name, dict(stored.dtypes), location)
         return self.spark.table(self.sql_name(layer, name))
 
+    def table_names(self, layer: str) -> list[str]:
+        """The replaced and defined tables of a layer."""
+        folders = files.find(self.spark, self.root, f"{layer}/*")
+        names = (folder.rpartition("/")[2] for folder in folders)
+        return [name for name in names if self.has_table(layer, name)]
+
     def replace_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Publish a SQL query over catalog tables as a view, and return the view."""
-        if self._kind(self.sql_name(layer, name)) == "TABLE":
-            self.drop_table(layer, name)
-        self._create_namespace(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
+        if self._registered(layer, name).get("View Text") != query:
+            if self._kind(self.sql_name(layer, name)) == "TABLE":
+                self.drop_table(layer, name)
+            self._create_namespace(layer)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
         return self.spark.table(self.sql_name(layer, name))
 
     def publish_parquet(
@@ -95,7 +118,8 @@ class Lake:
         self.drop_table(layer, name)
         self._create_namespace(layer)
         self.spark.sql(
-            f"CREATE TABLE {table} ({ddl(columns)}) USING parquet LOCATION {_quoted(location)}"
+            f"CREATE TABLE {table} ({ddl(columns)}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
         )
 
     def publish_loads(
@@ -110,7 +134,12 @@ class Lake:
     ) -> None:
         """Register an append-only table under `folder`, with one partition per finished load."""
         table = self.sql_name(layer, name)
-        if self._registered_location(layer, name) != folder:
+        names = [*columns, "load_id"]
+        registered = set()
+        if self._registered_location(layer, name) == folder and self._columns(table) == names:
+            partitions = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+            registered = {int(row.partition.removeprefix("load_id=")) for row in partitions}
+        else:
             self.drop_table(layer, name)
             self._create_namespace(layer)
             files.make_folder(self.spark, folder)
@@ -118,30 +147,19 @@ class Lake:
                 f"CREATE TABLE {table} ({ddl(columns)}, load_id bigint) USING parquet "
                 f"PARTITIONED BY (load_id) COMMENT {_quoted(comment)} LOCATION {_quoted(folder)}"
             )
-        if loads:
-            partitions = " ".join(
-                f"PARTITION (load_id = {number}) LOCATION {_quoted(location)}"
-                for number, location in loads.items()
-            )
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-
-    def drop_table(self, layer: str, name: str) -> None:
-        """Take a table or view out of the catalog if it is there. Its files stay."""
+        if added := sorted(loads.keys() - registered):
+            partitions = (f"PARTITION (load_id = {n}) LOCATION {_quoted(loads[n])}" for n in added)
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+        if absorbed := sorted(registered - loads.keys()):
+            partitions = (f"PARTITION (load_id = {number})" for number in absorbed)
+            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(partitions)}")
+
+    def drop_table(self, layer: str, name: str) -> bool:
+        """Take a table or view out of the catalog, and say if it was there. Its files stay."""
         table = self.sql_name(layer, name)
         if kind := self._kind(table):
             self.spark.sql(f"DROP {kind} {table}")
-
-    def retired_folders(self) -> list[str]:
-        """The replaced versions and dropped generations, which no table reads any more.
-
-        The library never deletes them. Their owner can, once running queries have finished.
-        """
-        retired = []
-        for table in files.find(self.spark, self.root, "{bronze,streams}/*"):
-            retired += files.find(self.spark, table, "[0-9]*")[:-1]
-        for table in files.find(self.spark, self.root, "{silver,gold}/*"):
-            retired += list(Commits(self.spark, table).locations().values())[:-1]
-        return retired
+        return kind is not None
 
     def _versions(self, layer: str, name: str) -> Commits:
         return Commits(self.spark, self.folder(layer, name))
@@ -159,12 +177,23 @@ class Lake:
             raise ValueError(f"{table} is not an external table; rename it or use another prefix")
         return "VIEW" if table_type == "VIEW" else "TABLE"
 
-    def _registered_location(self, layer: str, name: str) -> str | None:
+    def _columns(self, table: str) -> list[str]:
+        return self.spark.table(table).columns
+
+    def _query_at(self, location: str) -> str | None:
+        path = f"{location}/{_QUERY}"
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
+
+    def _registered(self, layer: str, name: str) -> dict[str, str]:
+        """What the catalog says about a table, if anything."""
         table = self.sql_name(layer, name)
         if not self.spark.catalog.tableExists(table):
-            return None
+            return {}
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location")
+        return {row.col_name: row.data_type for row in details}
+
+    def _registered_location(self, layer: str, name: str) -> str | None:
+        location = self._registered(layer, name).get("Location")
         return location and files.qualified(self.spark, location)
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 from typing import Protocol
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ourives.feeds import Feed, ddl
+from ourives.functions.dates import clock_time
+from ourives.operators.frames import summarize, union_all
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze, table_location
 from ourives.sources.parquet_stream import stream_parquet
+from ourives.storage import files
 from ourives.storage.scratch import new_folder
 
 # Early instalments list their pieces in a glob, which must stay short. The last takes all the rest.
@@ -32,15 +35,21 @@ class StreamingTable(Protocol):
 
 
 def backfill(
-    spark: SparkSession, table: StreamingTable, data_dir: str, instalments: int = 3
+    spark: SparkSession,
+    table: StreamingTable,
+    data_dir: str,
+    instalments: int = 3,
+    *,
+    in_load_order: bool = False,
 ) -> DataFrame:
     """Stream all rows of the bronze tables in `data_dir` into a new `table`, and return it.
 
-    They come in instalments, in no order of time. The stream stops after each instalment, and
-    resumes from its stored progress for the next.
+    They come in instalments, in no order of time unless `in_load_order`. The stream stops after
+    each instalment, and resumes from its stored progress for the next.
     """
+    piece = _period(spark, data_dir, table.feeds, instalments) if in_load_order else None
     divided = concurrently(
-        spark, [partial(_divide, spark, data_dir, feed, instalments) for feed in table.feeds]
+        spark, [partial(_divide, spark, data_dir, feed, instalments, piece) for feed in table.feeds]
     )
     pieces = dict(zip(table.feeds, divided))
 
@@ -55,19 +64,32 @@ def backfill(
     return table.read()
 
 
-def _divide(spark: SparkSession, data_dir: str, feed: Feed, pieces: int) -> tuple[str, list[str]]:
+def _period(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], periods: int) -> Column:
+    """The number of a row's period, when the feeds' span of load times is cut into equal ones."""
+    bronze = Bronze.from_folder(spark, data_dir)
+    times = union_all(bronze[feed].select("updated") for feed in feeds)
+    first, last = summarize(times, [], "min(updated)", "max(updated)").first()
+    starts = [first + (last - first) * n / periods for n in range(1, periods)] if first else []
+    return sum(((F.col("updated") >= clock_time(start)).cast("int") for start in starts), F.lit(0))
+
+
+def _divide(
+    spark: SparkSession, data_dir: str, feed: Feed, pieces: int, piece: Column | None
+) -> tuple[str, list[str]]:
     """A folder, and the names of at least so many pieces in it that together hold a feed's rows.
 
-    A folder of many files is streamed where it lies. But a batch cannot be less than a file, so an
-    export in one piece is first dealt out into scratch storage, source file by source file.
+    A folder of many files or subfolders is streamed where it lies, unless each row's `piece` is
+    given. But a batch cannot be less than a file, so an export in one piece is first dealt out
+    into scratch storage, source file by source file.
     """
-    rows = Bronze.from_folder(spark, data_dir)[feed]
-    location = table_location(data_dir, feed)
-    paths = [unquote(uri).split("/") for uri in rows.inputFiles()]
-    if len(paths) >= pieces and all(location.endswith(f"/{path[-2]}") for path in paths):
-        return location, sorted(path[-1] for path in paths)
+    if piece is None:
+        location = table_location(data_dir, feed)
+        entries = files.find(spark, location, "[!_.]*")
+        if len(entries) >= pieces:
+            return location, [entry.rpartition("/")[2] for entry in entries]
+        piece = F.expr(f"pmod(xxhash64(arquivo_origem, updated), {pieces})")
 
     folder = new_folder(spark, feed.table)
-    dealt = rows.selectExpr("*", f"pmod(xxhash64(arquivo_origem, updated), {pieces}) AS piece")
-    dealt.write.parquet(folder, partitionBy="piece")
+    rows = Bronze.from_folder(spark, data_dir)[feed]
+    rows.withColumn("piece", piece).write.parquet(folder, partitionBy="piece")
     return folder, [f"piece={number}" for number in range(pieces)]

@@ -10,6 +10,8 @@ from ourives.drain import drain
 from ourives.feeds import Feed
 from ourives.operators.frames import union_all
 from ourives.sources.bronze import Bronze
+from ourives.storage.files import escape_glob
+from ourives.storage.scratch import new_folder
 
 
 def drain_feeds(
@@ -18,17 +20,22 @@ def drain_feeds(
     progress_folder: str,
     merge: Callable[[int, Bronze], object],
 ) -> None:
-    """Like `drain`, but hand `merge` each batch's number and its valid rows, feed by feed."""
+    """Like `drain`, but hand `merge` each batch's number and its rows, feed by feed.
+
+    The batch is stored once and read back in the caller's session. Each feed's steps then skip
+    the others' files and know their size, and Spark may adapt their plans as they run.
+    """
 
     def store_batch(rows: DataFrame, batch: int) -> None:
+        spark = streams[feeds[0]].sparkSession
+        folder = new_folder(spark, "batch")
+        rows.write.parquet(folder)
+        stored = spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
         def rows_of(feed: Feed) -> DataFrame:
-            return rows.where(f"feed = '{feed.name}'").selectExpr(*feed.bronze_columns)
+            return stored.where(f"feed = '{feed.name}'").selectExpr(*feed.bronze_columns)
 
-        rows.persist()
-        try:
-            merge(batch, Bronze(rows_of))
-        finally:
-            rows.unpersist()
+        merge(batch, Bronze(rows_of))
 
-    tagged = (streams.valid(feed).selectExpr("*", f"'{feed.name}' AS feed") for feed in feeds)
+    tagged = (streams[feed].selectExpr("*", f"'{feed.name}' AS feed") for feed in feeds)
     drain(union_all(tagged), progress_folder, store_batch)

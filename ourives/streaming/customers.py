@@ -13,7 +13,7 @@ from ourives.incremental.marts import added_totals
 from ourives.incremental.versions import WinningVersions
 from ourives.operators.frames import summarize, union_all
 from ourives.plans import measures, profile
-from ourives.plans.clean import tidy
+from ourives.plans.clean import tidy, tidy_query
 from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
 from ourives.streaming.batches import drain_feeds
@@ -50,6 +50,9 @@ class LatestCustomers:
             output_mode="update",
         )
 
+    def queries(self) -> dict[str, str]:
+        return {"latest_clientes": tidy_query(self._table.query(), CLIENTES, *LINEAGE, "versions")}
+
     def read(self) -> DataFrame:
         return tidy(self._table.read(), CLIENTES, *LINEAGE, "versions")
 
@@ -77,6 +80,10 @@ class CustomerProfiles:
     def catch_up(self, streams: Bronze) -> None:
         drain_feeds(streams, self.feeds, f"{self._folder}/progress", self._merge)
 
+    def queries(self) -> dict[str, str]:
+        arrived = f"SELECT *, record.* FROM ({self._profiles.query()}) WHERE record IS NOT NULL"
+        return {"cliente_360": tidy_query(arrived, CLIENTES, *profile.FIGURES)}
+
     def read(self) -> DataFrame:
         arrived = self._profiles.read().where("record IS NOT NULL")
         return tidy(arrived.selectExpr("*", "record.*"), CLIENTES, *profile.FIGURES)
@@ -87,7 +94,7 @@ class CustomerProfiles:
             terms = measures.signed_terms(profile.TOTALS_BY_FEED[feed])
             return facts.where(f"{feed.label} IS NOT NULL").selectExpr("id_cliente", *terms)
 
-        records = loads[CLIENTES].selectExpr("id_cliente", f"{_VERSION} AS record")
+        records = loads.valid(CLIENTES).selectExpr("id_cliente", f"{_VERSION} AS record")
         facts = concurrently(self._spark, [partial(adjustments, feed) for feed in FACT_FEEDS])
         incoming = summarize(
             union_all([records, *facts]),

@@ -5,12 +5,19 @@ To keep the same table current in a lake, call `ourives.streaming.tables.follow`
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ourives.plans.clean import known_customer_ids
+from ourives.plans.measures import SUPORTE_TIPO, VENDAS_PRODUTO, Mart
 from ourives.sources.bronze import Bronze
-from ourives.storage.scratch import new_folder
+from ourives.storage.lake import Lake
+from ourives.storage.scratch import materialize, new_folder
 from ourives.streaming.backfill import backfill
-from ourives.streaming.tables import STREAMING_TABLES
+from ourives.streaming.marts import LiveMarts, StreamingMart, stacked
+from ourives.streaming.routing import ROUTES, ReleasedSales, together
+from ourives.streaming.tables import STREAMING_TABLES, publish
 
 
 def stream_latest_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +42,28 @@ def stream_vendas_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendas_produto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly product mart current from a stream of sales and their corrections."""
-    return _backfilled(spark, data_dir, "vendas_produto")
+    return _mart_of_stored_customers(spark, data_dir, VENDAS_PRODUTO)
 
 
 def stream_suporte_tipo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the support mart current as tickets get closed, rated and reclassified."""
-    return _backfilled(spark, data_dir, "suporte_tipo")
+    return _mart_of_stored_customers(spark, data_dir, SUPORTE_TIPO)
+
+
+def stream_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the three gold marts by SQL name from three streams, in whatever order rows arrive."""
+    lake = Lake.temporary(spark)
+    marts = LiveMarts(spark, lake.folder("state", "gold_marts"), publish=partial(publish, lake))
+    backfill(spark, marts, data_dir)
+    return stacked(publish(lake, marts.queries()))
+
+
+def held_sales_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each row of a sales stream, and accept held ones once when their customer arrives."""
+    lake = Lake.temporary(spark)
+    sales = ReleasedSales(spark, lake.folder("state", "released_vendas"))
+    backfill(spark, sales, data_dir, in_load_order=True)
+    return together(dict(zip(ROUTES, publish(lake, sales.queries()).values())))
 
 
 def stream_cliente_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +80,9 @@ def _backfilled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     bronze = Bronze.from_folder(spark, data_dir)
     table = STREAMING_TABLES[name](spark, new_folder(spark, name), bronze)
     return backfill(spark, table, data_dir)
+
+
+def _mart_of_stored_customers(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
+    customer_ids = materialize(known_customer_ids(Bronze.from_folder(spark, data_dir)))
+    table = StreamingMart(spark, new_folder(spark, mart.name), mart, customer_ids)
+    return backfill(spark, table, data_dir)

@@ -1,24 +1,28 @@
-"""Gold marts that follow a stream of facts which includes corrections."""
+"""Gold marts that follow streams of facts which include corrections."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.drain import drain
+from ourives.feeds import FACT_FEEDS, Feed
 from ourives.incremental.change_table import both_sides
+from ourives.incremental.clean_tables import CleanTables
+from ourives.incremental.gold import MARTS
 from ourives.incremental.marts import RunningMart
-from ourives.incremental.versions import WinningVersions
-from ourives.operators.frames import trim_columns
+from ourives.incremental.versions import WinningVersions, clean_changes
+from ourives.operators.frames import union_all
 from ourives.plans.measures import Mart
+from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
+from ourives.streaming.batches import drain_feeds
 
 
 class StreamingMart:
-    """A mart in which each winning version takes back the share of the version that it replaces.
-
-    A version is checked against `customer_ids` when it arrives, and the answer is stored with it.
-    So exactly what was added is taken back, even if a later run is given more customers.
-    """
+    """A mart over a fixed set of customers, in which a version takes back the one it replaces."""
 
     def __init__(
         self, spark: SparkSession, folder: str, mart: Mart, customer_ids: DataFrame
@@ -26,7 +30,10 @@ class StreamingMart:
         self.feeds = (mart.feed,)
         self._feed = mart.feed
         self._folder = folder
-        self._versions = WinningVersions(spark, f"{folder}/versions", mart.feed, customer_ids)
+        self._customer_ids = customer_ids
+        self._versions = WinningVersions(
+            spark, f"{folder}/versions", mart.feed, checks_customers=True
+        )
         self._mart = RunningMart(spark, f"{folder}/mart", mart)
 
     def catch_up(self, streams: Bronze) -> None:
@@ -36,6 +43,60 @@ class StreamingMart:
         return self._mart.read()
 
     def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        versions = both_sides(self._versions.merge(batch, rows))
-        facts = versions.where(f"known AND {self._feed.label} IS NOT NULL")
-        self._mart.adjust(batch, trim_columns(facts, self._feed.text_columns))
+        changes = self._versions.merge(batch, rows, self._customer_ids)
+        self._mart.adjust(batch, both_sides(clean_changes(changes, self._feed)))
+
+
+class LiveMarts:
+    """Some of the gold marts, with the customers as a stream too.
+
+    A fact waits for its customer without limit, and counts from the batch that brings them. After
+    every batch, `publish` is given the `queries` of the updated marts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Sequence[str] = tuple(MARTS),
+        fact_feeds: Sequence[Feed] = FACT_FEEDS,
+        publish: Callable[[Mapping[str, str]], object] | None = None,
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._names = names
+        self._publish = publish
+        self._clean = CleanTables(spark, folder, fact_feeds)
+        self.feeds = self._clean.feeds
+
+    def catch_up(self, streams: Bronze) -> None:
+        drain_feeds(streams, self.feeds, f"{self._folder}/progress", self._merge)
+
+    def queries(self) -> dict[str, str]:
+        return self._update()
+
+    def read(self) -> DataFrame:
+        marts = {name: self._spark.sql(query) for name, query in self.queries().items()}
+        return stacked(marts) if len(marts) > 1 else marts[self._names[0]]
+
+    def _merge(self, batch: int, loads: Bronze) -> None:
+        self._clean.merge(batch, loads)
+        queries = self._update()
+        if self._publish:
+            self._publish(queries)
+
+    def _update(self) -> dict[str, str]:
+        """Let each mart catch up with the clean tables, if it lags, and return its SQL."""
+        steps = [
+            partial(MARTS[name], self._spark, f"{self._folder}/{name}", self._clean)
+            for name in self._names
+        ]
+        updates = concurrently(self._spark, steps)
+        return {name: update.query for name, update in zip(self._names, updates)}
+
+
+def stacked(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all three marts, named in `tabela`. A column that a mart lacks is null."""
+    rows = union_all(mart.selectExpr(f"'{name}' AS tabela", "*") for name, mart in marts.items())
+    labels = "tabela ano mes produto id_cliente nome estado tipo_problema canal".split()
+    return rows.select(*labels, *rows.drop(*labels).columns)

@@ -10,6 +10,8 @@ from ourives.incremental.change_table import ChangeTable
 from ourives.operators.frames import summarize, union_all
 from ourives.sources.bronze import Bronze
 
+_SHOWN = ("* EXCEPT (last_load)", "invalid / total AS invalid_share", "last_load")
+
 
 class LoadMonitor:
     """Rows and invalid rows per bronze table, in windows of load time that start every midnight.
@@ -51,7 +53,8 @@ class LoadMonitor:
             output_mode="update",
         )
 
+    def queries(self) -> dict[str, str]:
+        return {"load_monitor": f"SELECT {', '.join(_SHOWN)} FROM ({self._table.query()})"}
+
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr(
-            "* EXCEPT (last_load)", "invalid / total AS invalid_share", "last_load"
-        )
+        return self._table.read().selectExpr(*_SHOWN)

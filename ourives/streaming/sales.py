@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ourives.drain import drain, drain_with_state
+from ourives.drain import drain_with_state
 from ourives.feeds import CLIENTES, VENDAS, ddl
-from ourives.incremental.sales import CleanSales
-from ourives.operators.frames import trim_columns, union_all
-from ourives.plans.clean import flag_known_customers
+from ourives.incremental.clean_tables import CleanTables
+from ourives.operators.frames import trim_columns
 from ourives.sources.bronze import Bronze
-from ourives.storage import files
-from ourives.storage.commits import Commits, read_parquet
+from ourives.storage.commits import Commits, parquet_query
 from ourives.streaming.batches import drain_feeds
 
-ROUTES = ("accepted", "held", "rejected")
-
 
 class StreamedCleanSales:
     """The clean sales, merged batch by batch. A sale that precedes its customer waits for them."""
@@ -24,13 +20,16 @@ class StreamedCleanSales:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._sales = CleanSales(spark, folder)
+        self._clean = CleanTables(spark, folder, [VENDAS])
 
     def catch_up(self, streams: Bronze) -> None:
-        drain_feeds(streams, self.feeds, f"{self._folder}/progress", self._sales.merge)
+        drain_feeds(streams, self.feeds, f"{self._folder}/progress", self._clean.merge)
+
+    def queries(self) -> dict[str, str]:
+        return {"clean_vendas": self._clean[VENDAS].query()}
 
     def read(self) -> DataFrame:
-        return self._sales.read()
+        return self._clean[VENDAS].read()
 
 
 class DistinctSales:
@@ -55,45 +54,9 @@ class DistinctSales:
             output_mode="append",
         )
 
-    def read(self) -> DataFrame:
-        return self._batches.read(ddl(VENDAS.columns))
-
-
-class RoutedSales:
-    """Three tables that together hold every row once.
-
-    A row is `rejected` if it is invalid or has no product, else `held` if its customer is not
-    among `customer_ids`, else `accepted`. One write per batch fills all three, so they never
-    disagree about which batches they hold.
-    """
-
-    feeds = (VENDAS,)
-
-    def __init__(self, spark: SparkSession, folder: str, customer_ids: DataFrame) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._customer_ids = customer_ids
-        self._batches = Commits(spark, f"{folder}/rows")
-
-    def catch_up(self, streams: Bronze) -> None:
-        drain(streams[VENDAS], f"{self._folder}/progress", self._store_batch)
-
-    def table(self, route: str) -> DataFrame:
-        """The rows that went one way, unchanged."""
-        folders = [f"{batch}/route={route}" for batch in self._batches.locations().values()]
-        present = [folder for folder in folders if files.exists(self._spark, folder)]
-        return read_parquet(self._spark, ddl(VENDAS.bronze_columns), present)
+    def queries(self) -> dict[str, str]:
+        batches = list(self._batches.locations().values())
+        return {"distinct_vendas": parquet_query(VENDAS.columns, batches)}
 
     def read(self) -> DataFrame:
-        return union_all(
-            self.table(route).selectExpr("*", f"'{route}' AS route") for route in ROUTES
-        )
-
-    def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        rows = flag_known_customers(rows, self._customer_ids, spread_by="spark_partition_id()")
-        routed = rows.selectExpr(
-            *VENDAS.bronze_columns,
-            f"""CASE WHEN {VENDAS.validity} IS NOT TRUE OR produto IS NULL THEN 'rejected'
-                     WHEN known THEN 'accepted' ELSE 'held' END AS route""",
-        )
-        self._batches.write(batch, routed, partition_by=["route"])
+        return self._batches.read(ddl(VENDAS.columns))

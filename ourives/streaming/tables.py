@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,44 +12,74 @@ from ourives.feeds import FEEDS
 from ourives.ingest.bronze_table import BronzeTable, stored_bronze, streamed_bronze
 from ourives.plans.clean import known_customer_ids
 from ourives.plans.measures import SUPORTE_TIPO, VENDAS_PRODUTO, Mart
+from ourives.session import concurrently
 from ourives.sources.bronze import Bronze
+from ourives.storage import files
 from ourives.storage.lake import Lake
 from ourives.storage.scratch import materialize
 from ourives.streaming.backfill import StreamingTable
 from ourives.streaming.customers import CustomerProfiles, LatestCustomers
-from ourives.streaming.marts import StreamingMart
+from ourives.streaming.marts import LiveMarts
 from ourives.streaming.monitor import LoadMonitor
-from ourives.streaming.sales import DistinctSales, RoutedSales, StreamedCleanSales
+from ourives.streaming.routing import ReleasedSales, RoutedSales
+from ourives.streaming.sales import DistinctSales, StreamedCleanSales
+
+
+class NamedTable(StreamingTable, Protocol):
+    def queries(self) -> dict[str, str]:
+        """SQL over the stored files, under each name that the table goes by."""
 
 
 def _routed_sales(spark: SparkSession, folder: str, bronze: Bronze) -> RoutedSales:
     return RoutedSales(spark, folder, materialize(known_customer_ids(bronze)))
 
 
-def _mart(mart: Mart, spark: SparkSession, folder: str, bronze: Bronze) -> StreamingMart:
-    return StreamingMart(spark, folder, mart, materialize(known_customer_ids(bronze)))
+def _mart(mart: Mart, spark: SparkSession, folder: str, _: Bronze) -> LiveMarts:
+    return LiveMarts(spark, folder, [mart.name], [mart.feed])
 
 
-# Each opens its table in a folder. Those that check customers take them from the stored bronze.
-STREAMING_TABLES: dict[str, Callable[[SparkSession, str, Bronze], StreamingTable]] = {
+# Each opens its table in a folder. Only `vendas_integrity` looks at the stored bronze besides.
+STREAMING_TABLES: dict[str, Callable[[SparkSession, str, Bronze], NamedTable]] = {
     "latest_clientes": lambda spark, folder, _: LatestCustomers(spark, folder),
     "clean_vendas": lambda spark, folder, _: StreamedCleanSales(spark, folder),
     "distinct_vendas": lambda spark, folder, _: DistinctSales(spark, folder),
     "cliente_360": lambda spark, folder, _: CustomerProfiles(spark, folder),
     "load_monitor": lambda spark, folder, _: LoadMonitor(spark, folder),
     "vendas_integrity": _routed_sales,
+    "released_vendas": lambda spark, folder, _: ReleasedSales(spark, folder),
     "vendas_produto": partial(_mart, VENDAS_PRODUTO),
     "suporte_tipo": partial(_mart, SUPORTE_TIPO),
+    "gold_marts": lambda spark, folder, _: LiveMarts(spark, folder),
 }
 
 
 def follow(lake: Lake, name: str) -> DataFrame:
-    """Bring a streaming table up to date with the lake's bronze loads, and return it.
-
-    After a bronze table was reloaded it starts afresh, or it would count those rows twice.
-    """
-    generations = "-".join(f"{BronzeTable(lake, feed).generation:04d}" for feed in FEEDS)
-    folder = f"{lake.folder('streams', name)}/{generations}"
-    table = STREAMING_TABLES[name](lake.spark, folder, stored_bronze(lake))
+    """Bring a streaming table up to date with the lake's bronze loads, publish it and return it."""
+    table = STREAMING_TABLES[name](lake.spark, state_folder(lake, name), stored_bronze(lake))
     table.catch_up(streamed_bronze(lake))
+    publish(lake, table.queries())
     return table.read()
+
+
+def publish(lake: Lake, queries: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Give streaming tables their names in `<prefix>_streams`, and read them by those."""
+    steps = [partial(lake.define_table, "streams", *named) for named in queries.items()]
+    return dict(zip(queries, concurrently(lake.spark, steps)))
+
+
+def followed_tables(lake: Lake) -> list[str]:
+    return [name for name in STREAMING_TABLES if has_state(lake, name)]
+
+
+def has_state(lake: Lake, name: str) -> bool:
+    return files.exists(lake.spark, lake.folder("state", name))
+
+
+def state_folder(lake: Lake, name: str) -> str:
+    """Where a follower of bronze keeps its rows and progress.
+
+    It gets a new folder once a bronze table was reloaded or rewritten, or it would count those
+    rows twice.
+    """
+    editions = "-".join(BronzeTable(lake, feed).edition for feed in FEEDS)
+    return f"{lake.folder('state', name)}/{editions}"

@@ -5,15 +5,18 @@ from datetime import datetime
 import pytest
 
 from ourives.feeds import VENDAS
-from ourives.incremental.change_table import ChangeTable, both_sides
+from ourives.incremental import jobs
+from ourives.incremental.change_table import ChangeTable, absorbed_folders
+from ourives.incremental.clean_tables import CleanTables
 from ourives.incremental.dimensions import StableDimension
 from ourives.incremental.marts import RunningMart
-from ourives.incremental.sales import CleanSales
 from ourives.plans.measures import VENDAS_PRODUTO
 from ourives.sources.bronze import Bronze
 from ourives.specification import duckdb_sql
+from ourives.storage import files
+from ourives.storage.lake import Lake
 from tests.awkward import write_awkward_tables
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, write_tables
 
 
 def test_changes_survive_snapshots_deletes_and_null_keys(spark, tmp_path):
@@ -35,20 +38,40 @@ def test_changes_survive_snapshots_deletes_and_null_keys(spark, tmp_path):
     assert len(list(tmp_path.glob("snapshots/*"))) == 1
     assert rows_of(table.read()) == [("a", 5)]
     assert rows_of(table.read(before_batch=3)) == [(None, 2), ("a", 1)]
+    assert rows_of(spark.sql(table.query())) == [("a", 5)]
+    assert rows_of(table.changes_since(3).selectExpr("key", "before.n AS old", "after.n")) == [
+        (None, 2, None),
+        ("a", 1, 5),
+    ]
+    absorbed = absorbed_folders(spark, str(tmp_path))
+    assert len(absorbed) == 3
+    assert not any(folder[-19:] in table.query() for folder in absorbed)
+
+
+def test_a_merge_lists_its_folders_once(spark, tmp_path, monkeypatch):
+    def table():
+        return ChangeTable(spark, str(tmp_path), {"id": "bigint"}, {"n": "int"})
+
+    table().merge(0, spark.range(3).selectExpr("id", "1 AS n"))
+    listed, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *where: listed.append(where[1]) or find(*where))
+    table().merge(1, spark.range(5).selectExpr("id", "2 AS n"))
+    assert sorted(listed) == [f"{tmp_path}/changes", f"{tmp_path}/snapshots"]
 
 
 def test_sales_and_mart_equal_a_rebuild_after_loads_out_of_order(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path / "input", seed=5)
     bronze = Bronze.from_folder(spark, data_dir)
-    sales = CleanSales(spark, str(tmp_path / "sales"))
+    clean = CleanTables(spark, str(tmp_path / "clean"), [VENDAS])
     mart = RunningMart(spark, str(tmp_path / "mart"), VENDAS_PRODUTO)
     for batch, loads in enumerate(reversed(bronze.split_at(datetime(2024, 10, 1)))):
-        mart.adjust(batch, both_sides(sales.merge(batch, loads)))
+        clean.merge(batch, loads)
+    mart.catch_up(clean)
 
-    repeated = sales.merge(2, bronze)
-    assert repeated.isEmpty()
-    assert mart.adjust(2, both_sides(repeated)).isEmpty()
-    assert_matches_sql(sales.read(), data_dir, duckdb_sql("silver_vendas"))
+    clean.merge(2, bronze)
+    assert clean[VENDAS].changes_since(2).isEmpty()
+    assert mart.catch_up(clean).isEmpty()
+    assert_matches_sql(clean[VENDAS].read(), data_dir, duckdb_sql("silver_vendas"))
     assert_matches_sql(mart.read(), data_dir, duckdb_sql("gold_vendas_produto"))
 
 
@@ -68,3 +91,26 @@ def test_a_stable_dimension_appends_without_renumbering(spark, tmp_path):
         (3, "", february),
         (4, "Antena", february),
     ]
+
+
+def test_two_sessions_extend_the_merged_tables_of_one_lake(spark, lake, tmp_path):
+    def export(id, product):
+        lineage = (f"{id}.csv", f"2024-1{id}-01")
+        return write_tables(
+            tmp_path / product,
+            bronze_clientes=[(id, "Ana", "F", "1990-01-01", None, None, "2020-01-01", *lineage)],
+            bronze_vendas=[(id, 2, "2024-01-01", product, 1, "2.00", *lineage)],
+        )
+
+    later = Lake(spark, lake.root, f"{lake.prefix}_later")
+    merges = [jobs.dim_produto_stable_keys, jobs.clientes_upsert, jobs.vendas_produto_restatement]
+    for session, data_dir in [(lake, export(1, "Mouse")), (later, export(2, "Cabo"))]:
+        for job in merges:
+            job(spark, data_dir, session)
+
+    def merged(name, *columns):
+        return rows_of(spark.table(later.sql_name("merged", name)).select(*columns))
+
+    assert merged("dim_produto", "id_produto", "produto") == [(1, "Mouse"), (2, "Cabo")]
+    assert merged("clientes", "id_cliente") == [(1,), (2,)]
+    assert merged("vendas_produto", "produto", "qtd_vendas") == [("Cabo", 1), ("Mouse", 1)]

@@ -3,6 +3,7 @@
 All file contents, the malformed ones included, are made up for the tests.
 """
 
+import gzip
 import os
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from pyspark.errors import PythonException, StreamingQueryException
 from ourives.feeds import VENDAS
 from ourives.ingest import jobs, layer
 from ourives.ingest.bronze_table import BronzeTable, LoadOptions
+from ourives.maintenance.retention import retired_folders
 from ourives.sources.archive import restore_files
 from ourives.sources.bronze import table_location
 from ourives.sources.landing import Routing
@@ -31,6 +33,11 @@ def stored(table):
     return rows_of(table.read().select("id_venda", "arquivo_origem"))
 
 
+def saved_names(table):
+    names = table.saved_schema.read().where("NOT noise").select("version", "place", "name")
+    return [name for _, _, name in rows_of(names)]
+
+
 def reopened(lake):
     """The same storage under an empty catalog, as a new session finds it."""
     return Lake(lake.spark, lake.root, f"{lake.prefix}_again")
@@ -170,7 +177,7 @@ def test_reload_discards_history_progress_and_schema(spark, lake, landing, tmp_p
     table.refresh()
     published = spark.table(lake.sql_name("bronze", VENDAS.table))
     assert [row.id_venda for row in published.orderBy("updated").collect()] == [9, 1]
-    assert table.saved_schema.load().fieldNames() == ["lote", "id_venda"]
+    assert saved_names(table) == ["lote", "id_venda"]
 
     (landing / "vendas_1.csv").write_text(sales(7))
     table.reload()
@@ -180,9 +187,9 @@ def test_reload_discards_history_progress_and_schema(spark, lake, landing, tmp_p
 
     assert stored(table) == [(7, "vendas_1.csv"), (8, "vendas_2.csv")]
     assert spark.table(lake.sql_name("bronze", VENDAS.table)).count() == 2
-    assert table.saved_schema.load().fieldNames() == list(VENDAS.columns)
+    assert saved_names(table) == list(VENDAS.columns)
     assert os.path.exists(table_location(history, VENDAS))
-    assert lake.retired_folders() == [lake.folder("bronze", VENDAS.table) + "/0000"]
+    assert retired_folders(lake) == [lake.folder("bronze", VENDAS.table) + "/0000"]
     with pytest.raises(ValueError, match="exists already"):
         table.adopt(table_location(history, VENDAS))
 
@@ -194,7 +201,7 @@ def test_a_load_reports_drift_from_the_discovered_schema(spark, lake, landing, t
     (landing / "vendas_3.csv").write_text("3,no header here")
     table = BronzeTable(lake, VENDAS)
     table.refresh()
-    assert table.saved_schema.load().fieldNames() == [*VENDAS.columns, "cupom"]
+    assert saved_names(table) == [*VENDAS.columns, "cupom"]
     assert "['cupom']" in caplog.text
 
 
@@ -209,3 +216,61 @@ def test_restored_files_are_exact_and_stay_in_their_folder(spark, landing):
         restore_files(archive("../outside.csv", ""), str(landing))
     restored = {path.name: path.read_bytes() for path in landing.iterdir()}
     assert restored == {"a b.csv": text.encode()}
+
+
+def test_archived_names_that_spark_would_misread_are_loaded_as_they_were(spark, lake):
+    names = ["vendas_10:30.csv", "vendas_2.csv.gz", "vendas~~3A.csv", "vendas._COPYING_"]
+    rows = [(name, sales(id)) for id, name in enumerate(names)]
+    restore_files(frame(spark, rows, file_name="string", file_text="string"), lake.landing_folder)
+    table = BronzeTable(lake, VENDAS, LoadOptions(Routing.PREFIX))
+    table.refresh()
+    assert stored(table) == list(enumerate(names))
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_file_that_cannot_be_opened_is_refused_and_the_others_load(lake, landing, strict):
+    (landing / "vendas_1.csv").write_text(sales(1))
+    (landing / "vendas_10:30.csv").write_text(sales(2))
+    (landing / "vendas_plain.gz").write_text(sales(3))
+    (landing / "vendas_packed.gz").write_bytes(gzip.compress(sales(4).encode()))
+    table = BronzeTable(lake, VENDAS, LoadOptions(Routing.PREFIX, strict))
+    table.refresh()
+    table.refresh()
+    assert stored(table) == [(1, "vendas_1.csv"), (4, "vendas_packed.gz")]
+    assert rows_of(layer.refused_files(lake)) == [
+        ("vendas_10:30.csv", "unreadable", None),
+        ("vendas_plain.gz", "unreadable", None),
+    ]
+
+
+def test_an_interrupted_refresh_goes_on_with_its_load_time(lake, landing):
+    for id in (1, 2):
+        (landing / f"vendas_{id}.csv").write_text(sales(id))
+    options = LoadOptions(files_per_batch=1)
+    with pytest.raises(StreamingQueryException):
+        FailsAfterWriting(lake, VENDAS, options).refresh()
+    table = BronzeTable(reopened(lake), VENDAS, options)
+    table.refresh()
+    (landing / "vendas_3.csv").write_text(sales(3))
+    table.refresh()
+    times = dict(rows_of(table.read().select("id_venda", "updated")))
+    assert times[1] == times[2] < times[3]
+
+
+def test_every_reported_name_is_saved_even_of_a_file_without_line_feeds(spark, lake, tmp_path):
+    texts = [sales(*range(5000)).replace("\n", "\r"), sales(1).replace(",", ";")]
+    rows = [(f"vendas_{number}.csv", "2025-01-01", text) for number, text in enumerate(texts)]
+    report = jobs.landing_schema_discovery(spark, write_tables(tmp_path, landing_files=rows), lake)
+    saved = BronzeTable(lake, VENDAS).saved_schema.read()
+    assert saved.count() > 5000
+    assert rows_of(saved.select("name")) == rows_of(report.select("column_name"))
+    assert rows_of(saved.where("noise").select("name")) == [(HEADER.replace(",", ";"),)]
+
+
+def test_undeclared_values_are_kept_from_the_first_load_that_asks(spark, lake, landing):
+    texts = ["id_venda,lote\n1,L1", 'lote,id_venda,x\n" L,2",2,,beyond', "id_venda,filial\n3,Sul"]
+    for number, text in enumerate(texts):
+        (landing / f"vendas_{number}.csv").write_text(text)
+        BronzeTable(lake, VENDAS, LoadOptions(keep_undeclared=number == 1)).refresh()
+    published = spark.table(lake.sql_name("bronze", VENDAS.table)).select("id_venda", "undeclared")
+    assert dict(published.collect()) == {1: None, 2: {"lote": " L,2"}, 3: {"filial": "Sul"}}

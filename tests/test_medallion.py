@@ -3,13 +3,18 @@
 The people and their records are made up for the tests.
 """
 
-from datetime import date
+import json
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ourives import cli
+from ourives.feeds import VENDAS
+from ourives.functions.dates import utc_now
 from ourives.ingest.bronze_table import stored_bronze
+from ourives.maintenance.inspection import inspect_lake
 from ourives.plans import gold, jobs, medallion, profile, silver
 from ourives.plans.clean import CleanData, StoredCleanData
 from ourives.registry import JOBS
@@ -162,6 +167,51 @@ def test_published_table(spark, shop, table):
     assert rows_of(spark.table(f"shop_{table}").drop("updated")) == EXPECTED[table]
 
 
+@pytest.mark.parametrize("name", ["dim_clientes", "fat_vendas", "fat_suporte"])
+def test_a_display_table_is_stamped_with_its_rebuild_time(spark, shop, lake, name):
+    ((stamp,),) = rows_of(shop.table("silver", name).select("updated").distinct())
+    assert max(rows_of(stored_bronze(shop)[VENDAS].select("updated"))) < (stamp,) < (utc_now(),)
+
+    started = utc_now()
+    JOBS[f"silver_{name}"](spark, sample_dir("sf0.001"), lake)
+    ((stamp,),) = rows_of(lake.table("silver", name).select("updated").distinct())
+    assert started < stamp < utc_now()
+
+
+@pytest.mark.parametrize(
+    ("job", "order"),
+    [
+        (jobs.gold_vendas_produto, ["ano", "mes", "produto"]),
+        (jobs.gold_suporte_tipo, ["tipo_problema", "canal"]),
+        (jobs.gold_ranking_clientes, ["ranking_receita", "id_cliente"]),
+    ],
+)
+def test_a_mart_comes_in_ascending_order(spread_spark, job, order):
+    mart = job(spread_spark, sample_dir("sf0.001"))
+    keys = [tuple(row[name] for name in order) for row in mart.collect()]
+    assert len(keys) > 10
+    assert keys == rows_of(mart.select(*order))
+
+
+def test_inspection_and_previews_leave_the_lake_as_it_is(spark, shop):
+    def listing():
+        folder = Path(shop.root.removeprefix("file:"))
+        return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+    before, visitor = listing(), Lake(spark, shop.root, "visitor")
+    report = inspect_lake(spark, shop.root, "inspector").collect()
+    assert jobs.bronze_lineage_sample(spark, visitor).count() == 5
+    assert measures(jobs.cliente_360_sample(spark, visitor)) == PROFILE_MEASURES
+    assert listing() == before
+
+    totals = {(row.camada, row.tabela, row.total) for row in report}
+    assert totals == {*rows_of(shop.table("gold", "row_counts")), ("gold", profile.VIEW, 4)}
+    sales = [json.loads(row.row_json) for row in report if row.tabela == "bronze_vendas"]
+    assert [list(sale) for sale in sales] == [list(VENDAS.bronze_columns)] * 5
+    load_times = rows_of(stored_bronze(shop)[VENDAS].select("updated"))
+    assert (datetime.fromisoformat(sales[0]["updated"]),) in load_times
+
+
 def test_the_run_reports_row_counts_and_no_orphans(shop):
     counts = {row[:2]: row[2] for row in rows_of(shop.table("gold", "row_counts"))}
     assert len(counts) == 18

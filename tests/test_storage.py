@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from ourives.maintenance.retention import retired_folders
 from ourives.storage import scratch
 from ourives.storage.commits import Commits
 from ourives.storage.lake import Lake
@@ -39,8 +40,8 @@ def test_a_table_is_replaced_only_by_a_complete_version(spark, lake):
     lake.replace_table("gold", "numbers", first.selectExpr("id", "id * 2 AS twice"))
     assert rows_of(spark.table(lake.sql_name("gold", "numbers"))) == [(0, 0), (1, 2)]
     assert rows_of(first) == [(0,), (1,)]
-    (retired,) = lake.retired_folders()
-    assert rows_of(spark.read.parquet(retired)) == [(0,), (1,)]
+    replaced, _failed_attempt = retired_folders(lake)
+    assert rows_of(spark.read.parquet(replaced)) == [(0,), (1,)]
 
 
 def test_another_catalog_finds_the_newest_version(spark, lake):

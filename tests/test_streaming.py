@@ -1,17 +1,20 @@
 """Streaming tables count every row once, also when a batch is stored but its progress is not."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from ourives.feeds import CLIENTES
+from ourives.operators.frames import union_all
 from ourives.sources.bronze import Bronze, table_location
 from ourives.specification import duckdb_sql
+from ourives.storage.lake import Lake
 from ourives.streaming.backfill import backfill
 from ourives.streaming.customers import LatestCustomers
-from ourives.streaming.tables import STREAMING_TABLES
+from ourives.streaming.tables import STREAMING_TABLES, publish
 from tests.awkward import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 STATEMENTS = {
     "latest_clientes": "stream_latest_clientes",
@@ -22,6 +25,8 @@ STATEMENTS = {
     "vendas_integrity": "stream_vendas_integrity",
     "vendas_produto": "gold_vendas_produto",
     "suporte_tipo": "gold_suporte_tipo",
+    "released_vendas": "held_sales_release",
+    "gold_marts": "stream_gold_marts",
 }
 
 
@@ -49,10 +54,14 @@ def replays(spark, tmp_path_factory):
     bronze = Bronze.from_folder(spark, data_dir)
 
     def replay(name, folder):
-        table = ForgetfulTable(lambda: STREAMING_TABLES[name](spark, str(folder), bronze), folder)
-        result = backfill(spark, table, data_dir, instalments=2)
+        open_table = partial(STREAMING_TABLES[name], spark, str(folder), bronze)
+        table, ordered = ForgetfulTable(open_table, folder), name == "released_vendas"
+        result = backfill(spark, table, data_dir, instalments=2, in_load_order=ordered)
         assert_matches_sql(result, data_dir, duckdb_sql(STATEMENTS[name]))
 
+        named = union_all(publish(Lake.temporary(spark), open_table().queries()).values())
+        assert rows_of(named) == rows_of(result.select(*named.columns))
+
     with ThreadPoolExecutor() as pool:
         return {
             name: pool.submit(replay, name, tmp_path_factory.mktemp(name))
