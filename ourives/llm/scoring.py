@@ -25,6 +25,8 @@ from ourives.storage.scratch import materialize
 Events = Callable[[pa.Array], tuple[np.ndarray, Ragged]]
 
 _KEYS_PER_PARTIAL_COUNT = 2_000_000
+# A rarer key is cheaper to look up when it occurs than to send to every executor.
+_MIN_BROADCAST_COUNT = 4
 _SUMS = pa.struct(
     {"events": pa.int64(), "known": pa.int64(), "score": pa.float64(), "rest": pa.list_(pa.int64())}
 )
@@ -107,13 +109,14 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 def _head(model: CountModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys and log probabilities of at most `limit` of the commonest events."""
     level = "floor(log2(count))"
-    histogram = summarize(model.counts, [level], "count(*)").collect()
+    recurring = model.counts.where(f"count >= {_MIN_BROADCAST_COUNT}")
+    histogram = summarize(recurring, [level], "count(*)").collect()
     size, condition = 0, "false"
     for lowest, keys in sorted(histogram, reverse=True):
         size += keys
         if size <= limit:
             condition = f"{level} >= {lowest}"
-    common = model.counts.where(condition).selectExpr("key", "key AS row")
+    common = recurring.where(condition).selectExpr("key", "key AS row")
     head = model.log_probabilities(common).select("key", "log_p").toArrow().sort_by("key")
     return head["key"].to_numpy(), head["log_p"].to_numpy()
 
