@@ -23,7 +23,8 @@ CLASHING = (
 
 def prose(words: int, seed: int) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    spellings = (random.choices(_SYLLABLES, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 ODD_ROWS = [

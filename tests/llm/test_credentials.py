@@ -17,13 +17,13 @@ from ourives.llm.spans import apply_rules, span_report
 from tests.llm.support import ODD_ROWS, corpus, prose, sample_texts
 from tests.support import rows_of, sample_dir
 
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [*"=: \"'é\nzA", "Token", "api_KEY", "toKen", "AKIA", "ABCD1234", "0123456789ab"]
 
 
 def plain_matches(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     return [
-        *(("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if m[2][5:]),
+        *(("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if m[2][5:]),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][19:]),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if m[0][23:]),
     ]
@@ -77,7 +77,8 @@ def test_spans_are_in_code_points_and_add_to_the_rules(spark, model):
 
 
 def test_odd_rows_and_an_empty_table_have_no_secrets(spark, model):
-    report = span_report(credentials.find_secrets(corpus(spark, ODD_ROWS), model), credentials.RULES)
+    scanned = credentials.find_secrets(corpus(spark, ODD_ROWS), model)
+    report = span_report(scanned, credentials.RULES)
     assert [row.spans for row in report.collect()] == [""] * len(ODD_ROWS)
     nothing = corpus(spark, [])
     untaught = credentials.learn_formats(credentials.assigned_examples(nothing), nothing)

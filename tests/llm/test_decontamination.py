@@ -62,8 +62,9 @@ def test_each_odd_row_is_judged_by_its_own_text(spark):
     docs = corpus(spark, [*ODD_ROWS, *leaking])
     leaks = find_leaks(docs, benchmark(spark, [(None, item), (1, None), (2, ""), (3, "one")]))
     assert rows_of(without_leaks(docs, leaks)) == rows_of(corpus(spark, ODD_ROWS))
-    report = leak_report(docs, leaks).where("contaminated").select("doc_id", "start_word", "n_items")
-    assert rows_of(report) == [(None, 0, 1), (6, 0, 1), (6, 0, 1), (8, 50_000, 1)]
+    report = leak_report(docs, leaks).where("contaminated")
+    found = rows_of(report.select("doc_id", "start_word", "n_items"))
+    assert found == [(None, 0, 1), (6, 0, 1), (6, 0, 1), (8, 50_000, 1)]
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(20, 1))]), ([(1, prose(20, 1))], [])])

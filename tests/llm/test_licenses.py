@@ -54,7 +54,7 @@ def test_wrapping_and_edits_are_tolerated_but_neighbouring_lines_do_not_mix(spar
     assert 0.9 <= scores[0] < 1 and scores[3] == 0
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (8, "mit"), (9, "license")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (8, "mit"), (9, "license")], []])
 def test_odd_rows_have_no_licence(spark, rows):
     report = license_report(find_licenses(corpus(spark, rows).orderBy("doc_id").coalesce(1)))
     assert rows_of(report.drop("doc_id", "n_words")) == [(0, None, None, "", "", 0.0)] * len(rows)
@@ -73,4 +73,5 @@ def test_the_job_places_the_phrases_of_the_sample(spark):
         ends = [pick(places)[0] if places else None for pick in (min, max)]
         labels = ",".join(sorted({label for _, label in places}))
         expected.append((doc_id, len(words), len(places), *ends, labels))
-    assert rows_of(jobs.license_scan(spark, sample_dir("sf0.01")).drop("labels", "score")) == expected
+    report = jobs.license_scan(spark, sample_dir("sf0.01"))
+    assert rows_of(report.drop("labels", "score")) == expected

@@ -29,7 +29,7 @@ def all_pairs(texts):
 
 
 def tangled_texts():
-    """A large group with outliers that have copies of their own, a chain, and shared boilerplate."""
+    """A large group, outliers with copies of their own, a chain, and shared boilerplate."""
     random = Random(0)
 
     def edited(text, edits):
@@ -94,7 +94,8 @@ def test_odd_rows_have_defined_groups(spark):
     ]
     kept = without_near_duplicates(docs, groups)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept[["doc_id"]]) == rows_of(docs[["doc_id"]].where("NOT doc_id <=> 9").distinct())
+    expected = docs[["doc_id"]].where("NOT doc_id <=> 9").distinct()
+    assert rows_of(kept[["doc_id"]]) == rows_of(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -67,7 +67,8 @@ def test_sequences_hold_exactly_the_pieces_of_odd_rows(spread_spark, rows):
     for _, packed, doc_ids, offsets in assemble_sequences(placed).collect():
         ids = np.frombuffer(packed, "<i4")
         assert len(ids) <= 64
-        found.update((doc, *part.tolist()) for doc, part in zip(doc_ids, np.split(ids, offsets[1:])))
+        parts = np.split(ids, offsets[1:])
+        found.update((doc_id, *part.tolist()) for doc_id, part in zip(doc_ids, parts))
     assert found == expected
 
     longest = rows_of(placed.where(f"doc_id = {2**62}").select("piece", "start", "length"))

@@ -89,7 +89,8 @@ def test_decoding_finds_the_best_path_and_the_margin_is_safe(network):
     tags = network.best_paths(runs)
     for run, found in zip(runs, runs.with_values(tags)):
         worth = {
-            path: run[range(len(run)), path].sum() + network.transition[(0, *path), (*path, 0)].sum()
+            path: run[range(len(run)), path].sum()
+            + network.transition[(0, *path), (*path, 0)].sum()
             for path in product(range(3), repeat=len(run))
         }
         assert tuple(found) == max(worth, key=worth.get)
@@ -110,7 +111,8 @@ def test_unseen_values_are_tagged_wherever_the_windows_fall(tagger, kind):
 def test_redaction_spares_prose_dates_and_amounts(spark, tagger):
     random = Random(4)
     harmless = [shapes.draw(shape, random) for shape in personal_data.LOOK_ALIKES * 40]
-    docs = corpus(spark, [(n, f"{prose(9, n)} {v} {prose(90, -n)}") for n, v in enumerate(harmless)])
+    texts = [f"{prose(9, n)} {value} {prose(90, -n)}" for n, value in enumerate(harmless)]
+    docs = corpus(spark, enumerate(texts))
     assert len(set(rows_of(personal_data.redact(docs, tagger))) - set(rows_of(docs))) <= 3
 
 

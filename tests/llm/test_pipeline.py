@@ -38,7 +38,8 @@ def test_every_stage_acts_and_lets_odd_rows_through(spark, data_dir):
         assert docs.dtypes == first.dtypes
         sizes.append(docs.count())
     repeated_ids = 2
-    assert [a - b for a, b in zip(sizes, sizes[1:])] == [len(TOXIC), len(COPIES) + repeated_ids, 1, 0]
+    dropped = [before - after for before, after in zip(sizes, sizes[1:])]
+    assert dropped == [len(TOXIC), len(COPIES) + repeated_ids, 1, 0]
     assert docs.where("doc_id = 303").first().text == "write to [EMAIL] today"
     packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
     assert rows_of(packed.where("piece = 0")[["doc_id"]]) == rows_of(docs[["doc_id"]])
