@@ -17,7 +17,7 @@ from ourives.ingest.bronze_table import stored_bronze
 from ourives.maintenance.inspection import inspect_lake
 from ourives.plans import gold, jobs, medallion, profile, silver
 from ourives.plans.clean import CleanData, StoredCleanData
-from ourives.registry import JOBS
+from ourives.registry import JOBS, LAKE_JOBS
 from ourives.reports.revenue import by_age_and_sex, rolling_buyers
 from ourives.specification import duckdb_sql
 from ourives.storage.lake import Lake
@@ -130,6 +130,62 @@ PROFILE_MEASURES = [
     (3, 1, LEAST, 30.0, 0, 0, 0),
     (5, 0, 0, 0, 0, 0, 0),
 ]
+ALL, SPRING = 2 * BEST + LEAST, BEST + LEAST
+# Load times are left out.
+REPORTS = {
+    "orphan_customer_ids": [(4, "rejected", 1, 0, 900), (99, "absent", 1, 1, 70)],
+    "row_fate_by_source_file": [
+        ("bronze_clientes", "clientes_001.csv", 6, 2, 1, 0, 3),
+        ("bronze_clientes", "clientes_002.csv", 2, 1, 0, 0, 1),
+        ("bronze_suporte", "suporte_001.csv", 6, 0, 0, 2, 4),
+        ("bronze_vendas", "vendas_001.csv", 11, 3, 3, 2, 3),
+        ("bronze_vendas", "vendas_002.csv", 3, 1, 0, 1, 1),
+    ],
+    "tied_version_conflicts": [("bronze_vendas", 13, 2, 2, "valor_total")],
+    "ticket_range_audit": [
+        (None, 1, 1, 0, 1, 0, None, None),
+        ("Chat", 2, 0, 0, 1, 0, 90.0, 4.0),
+        ("Email", 1, 0, 1, 0, 1, None, None),
+    ],
+    "surrogate_key_crosswalk": [
+        ("produto", "Cabo", 1, None),
+        ("produto", "Monitor", 2, None),
+        ("produto", "Mouse", 3, 1),
+        ("produto", "Teclado", 4, 2),
+        ("tipo_problema", "Cadastro", 1, None),
+        ("tipo_problema", "Entrega", 2, 1),
+        ("tipo_problema", "Pagamento", 3, 2),
+    ],
+    "star_revenue_rollup": [
+        ("ano", 2024, None, None, 4, 6, ALL, 3),
+        ("estado", 2024, 1, "PE", 2, 4, BEST, 1),
+        ("estado", 2024, 2, "PE", 1, 1, LEAST, 1),
+        ("estado", 2024, 2, "RN", 1, 1, BEST, 1),
+        ("total", None, None, None, 4, 6, ALL, 3),
+        ("trimestre", 2024, 1, None, 2, 4, BEST, 1),
+        ("trimestre", 2024, 2, None, 2, 2, SPRING, 2),
+    ],
+    "revenue_by_geography": [
+        (None, None, None, 1, 0, 0, 0),
+        (1, "Belém", "PA", 0, 0, 0, 0),
+        (2, "Manaus", "AM", 0, 0, 0, 0),
+        (3, "Natal", "RN", 1, 1, BEST, 2),
+        (4, "Olinda", "PE", 1, 2, BEST, 2),
+        (5, "Recife", "PE", 1, 1, LEAST, 0),
+    ],
+    "top_products_by_state": [
+        (2024, "PE", "Mouse", 3, BEST + LEAST, 1, 1.0),
+        (2024, "RN", "Teclado", 1, BEST, 1, 1.0),
+    ],
+    "product_monthly_growth": [
+        ("Mouse", 2024, 1, BEST, 0, 0, None, None, BEST),
+        ("Mouse", 2024, 4, LEAST, 0, 0, None, None, BEST + LEAST),
+        ("Teclado", 2024, 4, BEST, 0, 0, None, None, BEST),
+    ],
+    "customer_abc_classes": [(1, BEST, BEST, "A"), (2, BEST, 2 * BEST, "A"), (3, LEAST, ALL, "B")],
+    "repurchase_intervals": [(1, 2, date(2024, 1, 7), date(2024, 1, 31), 24.0, 24)],
+    "resolution_time_percentiles": [("Entrega", "Chat", 2, 45, 135, 135, 135)],
+}
 
 
 class LakeWithoutRoomForFacts(Lake):
@@ -212,6 +268,27 @@ def test_inspection_and_previews_leave_the_lake_as_it_is(spark, shop):
     assert (datetime.fromisoformat(sales[0]["updated"]),) in load_times
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_on_the_lake(spark, shop, name):
+    assert rows_of(LAKE_JOBS[name](spark, shop).drop("updated", "first_seen")) == REPORTS[name]
+
+
+def test_every_discarded_sale_has_its_first_reason(spark, shop):
+    rejected = LAKE_JOBS["rejected_sales_quarantine"](spark, shop)
+    assert rows_of(rejected.select("id_venda", "valor_total", "reason")) == [
+        (10, 100, "superseded"),
+        (12, BEST, "bad_quantity"),
+        (13, 25, "superseded"),
+        (14, 900, "unknown_customer"),
+        (15, 10, "bad_quantity"),
+        (16, -5, "bad_amount"),
+        (17, 20, "null_product"),
+        (18, 20, "null_date"),
+        (19, 70, "superseded"),
+        (19, 70, "unknown_customer"),
+    ]
+
+
 def test_the_run_reports_row_counts_and_no_orphans(shop):
     counts = {row[:2]: row[2] for row in rows_of(shop.table("gold", "row_counts"))}
     assert len(counts) == 18
