@@ -107,31 +107,38 @@ MARTS = {
 }
 
 
-def update_star(lake: Lake, folder: str, clean: CleanTables, feed: Feed) -> dict[str, Difference]:
-    """Give new labels the next ids of the lake's gold dimension, and then publish the facts."""
+def update_star(
+    lake: Lake, folder: str, ids_folder: str, clean: CleanTables, feed: Feed
+) -> dict[str, Update]:
+    """Give new labels the next ids of their dimension, and then change the facts.
+
+    The dimension starts as the lake's gold one, if there is one. From then on it lives in
+    `ids_folder`, where neither a rebuild nor a fresh start of the facts can renumber it.
+    """
     dimension_name, id_column, fact_name, with_ids = _STARS[feed]
-    if lake.has_table("gold", dimension_name):
-        labels = lake.table("gold", dimension_name)
-    else:
-        nothing = read_parquet(lake.spark, f"{id_column} int, {feed.label} string", [])
-        labels = lake.replace_table("gold", dimension_name, nothing)
+    columns = {id_column: "int", feed.label: "string"}
+    additions = Commits(lake.spark, f"{ids_folder}/{dimension_name}")
+    if not additions.locations() and lake.has_table("gold", dimension_name):
+        additions.write(0, lake.table("gold", dimension_name))
+    labels = extended = additions.read(ddl(columns))
     values = dict(with_ids(clean[feed].read().limit(0), labels.limit(0)).drop(feed.key).dtypes)
-    facts = ChangeTable(lake.spark, folder, {feed.key: "bigint"}, values)
+    facts = ChangeTable(lake.spark, f"{folder}/{fact_name}", {feed.key: "bigint"}, values)
 
-    first, batch, extended = facts.next_batch(), clean.next_batch(), labels
+    first, batch = facts.next_batch(), clean.next_batch()
     if first <= batch:
         changes = clean[feed].changes_since(first - 1)
         arrived = changes.where("after IS NOT NULL").select(f"after.{feed.label}")
         added = extend_dimension(labels, arrived.distinct(), feed.label, id_column)
         if not added.isEmpty():
-            extended = lake.replace_table("gold", dimension_name, labels.unionByName(added))
+            additions.write(additions.next_number(), added)
+            extended = additions.read(ddl(columns))
         for side in ("before", "after"):
             changes = _with_label_id(changes, side, feed, extended, values)
         facts.apply(batch, changes)
-    lake.define_table("gold", fact_name, facts.query())
+    query = parquet_query(columns, list(additions.locations().values()))
     return {
-        dimension_name: Difference([feed.label], labels, extended),
-        fact_name: Difference.of(facts.changes_since(first)),
+        dimension_name: Update(query, Difference([feed.label], labels, extended)),
+        fact_name: Update(facts.query(), Difference.of(facts.changes_since(first))),
     }
 
 

@@ -28,7 +28,7 @@ def clientes_upsert(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Merge new rows into the stored clean customers, and say what happened to each customer."""
-    customers = CleanCustomers(spark, _folder(spark, lake, "clientes"))
+    customers = CleanCustomers(spark, f"{_folder(spark, lake, 'clientes')}/{CLIENTES.name}")
     for loads in Bronze.from_folder(spark, data_dir).split_at(since):
         outcomes = customers.merge(customers.next_batch(), loads[CLIENTES])
     _publish(lake, "clientes", customers.query())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,7 +19,8 @@ from ourives.operators.frames import union_all
 from ourives.operators.joins import join_parent
 from ourives.plans import gold, silver
 from ourives.plans.clean import StoredCleanData
-from ourives.storage.lake import Lake
+from ourives.storage import files
+from ourives.storage.lake import TABLE_LAYERS, Lake
 from ourives.storage.scratch import materialize
 from ourives.streaming import warehouse
 from ourives.streaming.tables import follow, followed_tables
@@ -40,8 +42,8 @@ class Erasure:
 
     Attributes:
         clientes: The stored bronze customers, each with whether it is `erased`.
-        to_remove: Folders that no table reads any more. Those that still hold the details are
-            among them, an adopted export too. The delivered CSV files are their owner's concern.
+        to_remove: The folders that may still hold the details: all retired ones, an adopted export,
+            and what single jobs have stored of customers. The landing folder is not looked at.
     """
 
     clientes: DataFrame
@@ -75,7 +77,7 @@ def erase_inactive_customers(lake: Lake, cutoff: datetime) -> Erasure:
     for name in followed_tables(lake):
         follow(lake, name)
 
-    to_remove = retired_folders(lake)
+    to_remove = _outermost([*retired_folders(lake), *_other_copies(lake)])
     logger.warning("The erasure is complete once %d folders are removed", len(to_remove))
     return Erasure(flag(table.read()), to_remove)
 
@@ -86,6 +88,31 @@ def _with_erased(clientes: DataFrame, active: DataFrame, cutoff: datetime) -> Da
     return joined.select(*clientes.columns, erased.alias("erased"))
 
 
+def _other_copies(lake: Lake) -> list[str]:
+    """Quarantines, histories and merged tables. Their jobs can make them again."""
+    merged = files.find(lake.spark, lake.root, f"state/merged_*/0/{CLIENTES.name}")
+    states = [folder.removesuffix(f"/0/{CLIENTES.name}") for folder in merged]
+    marks = [f"/state/{state.rpartition('/')[2]}/" for state in states]
+    rebuilt = {*silver.TABLES, *gold.TABLES, CLIENTES.clean_table}
+
+    def holds_details(layer: str, name: str) -> bool:
+        table = lake.table(layer, name)
+        if layer in ("silver", "gold"):
+            return name not in rebuilt and not _ERASED.keys().isdisjoint(table.columns)
+        return any(mark in path for path in table.inputFiles() for mark in marks)
+
+    tables = [(layer, name) for layer in TABLE_LAYERS for name in lake.table_names(layer)]
+    return [*states, *(lake.folder(*table) for table in tables if holds_details(*table))]
+
+
+def _outermost(folders: Iterable[str]) -> list[str]:
+    kept = []
+    for folder in sorted(set(folders), key=lambda path: path.split("/")):
+        if not kept or not folder.startswith(f"{kept[-1]}/"):
+            kept.append(folder)
+    return kept
+
+
 def _require_same_count(old: DataFrame, new: DataFrame) -> None:
     if old.count() != new.count():
         raise OSError("the erased files do not hold as many rows, so the old ones stay in use")

@@ -50,10 +50,11 @@ def stream_suporte_tipo(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart_of_stored_customers(spark, data_dir, SUPORTE_TIPO)
 
 
-def stream_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_marts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Serve the three gold marts by SQL name from three streams, in whatever order rows arrive."""
-    lake = Lake.temporary(spark)
-    marts = LiveMarts(spark, lake.folder("state", "gold_marts"), publish=partial(publish, lake))
+    lake = lake or Lake.temporary(spark)
+    folder = f"{lake.folder('state', 'merged_marts')}/0"
+    marts = LiveMarts(spark, folder, publish=partial(publish, lake))
     backfill(spark, marts, data_dir)
     return stacked(publish(lake, marts.queries()))
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, FACT_FEEDS, FEEDS
 from ourives.incremental.clean_tables import CleanTables
-from ourives.incremental.gold import DIM_DATA, MARTS, Difference, update_mart, update_star
+from ourives.incremental.gold import DIM_DATA, MARTS, Difference, Update, update_mart, update_star
 from ourives.ingest.bronze_table import streamed_bronze
 from ourives.operators.audit import row_counts
 from ourives.operators.frames import union_all
-from ourives.plans import gold, profile
+from ourives.plans import profile
 from ourives.session import concurrently
 from ourives.storage.lake import DEFAULT_PREFIX, Lake
 from ourives.streaming.batches import drain_feeds
@@ -36,29 +37,29 @@ def update(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> Data
     first = clean.next_batch()
     drain_feeds(streamed_bronze(lake), FEEDS, f"{folder}/progress", clean.merge)
 
-    def summary(name: str) -> dict[str, Difference]:
-        query, difference = _SUMMARIES[name](spark, f"{folder}/{name}", clean)
-        lake.define_table("gold", name, query)
-        return {name: difference}
+    def summary(name: str) -> dict[str, Update]:
+        return {name: _SUMMARIES[name](spark, f"{folder}/{name}", clean)}
 
-    def customers() -> dict[str, Difference]:
+    def customers() -> dict[str, Update]:
         for feed in FEEDS:
             lake.define_table("silver", feed.clean_table, clean[feed].query())
         profile.publish_view(lake)
-        lake.define_table("gold", "dim_cliente", clean[CLIENTES].query())
-        return {"dim_cliente": Difference.of(clean[CLIENTES].changes_since(first))}
+        difference = Difference.of(clean[CLIENTES].changes_since(first))
+        return {"dim_cliente": Update(clean[CLIENTES].query(), difference)}
 
+    ids_folder = f"{lake.folder('state', 'ids')}/0"
     steps = [
-        *(partial(update_star, lake, f"{folder}/fact_{f.name}", clean, f) for f in FACT_FEEDS),
+        *(partial(update_star, lake, folder, ids_folder, clean, feed) for feed in FACT_FEEDS),
         *(partial(summary, name) for name in _SUMMARIES),
         customers,
     ]
+    updates = ChainMap(*concurrently(spark, steps))
+    publish = [partial(lake.define_table, "gold", name, updates[name].query) for name in updates]
+    stored = dict(zip(updates, concurrently(spark, publish)))
     tallies = union_all(
         difference.tally().selectExpr(f"'{name}' AS tabela", "*")
-        for differences in concurrently(spark, steps)
-        for name, difference in differences.items()
+        for name, (_, difference) in updates.items()
     )
-    stored = {name: spark.table(lake.sql_name("gold", name)) for name in gold.TABLES}
     return tallies.join(row_counts(stored), "tabela")
 
 

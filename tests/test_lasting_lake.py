@@ -13,6 +13,7 @@ import pytest
 
 from ourives.feeds import CLIENTES, FEEDS, VENDAS
 from ourives.functions.dates import utc_now
+from ourives.incremental.jobs import clientes_history, clientes_upsert
 from ourives.ingest import layer
 from ourives.ingest.bronze_table import BronzeTable
 from ourives.maintenance.compaction import compact_bronze
@@ -23,7 +24,7 @@ from ourives.plans import medallion
 from ourives.session import concurrently
 from ourives.streaming import warehouse
 from ourives.streaming.tables import follow
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 ANA, BRUNO = "1,Ana,F,1990-03-05,Recife,PE,2023-01-10", "2,Bruno,M,1985-12-31,Natal,RN,2023-02-01"
 
@@ -79,7 +80,7 @@ def test_facts_that_precede_their_customer_count_once_they_come(spark, lake, loa
     assert rows_of(accepted) == [(1, None), (2, True), (2, True)]
 
 
-def test_updates_keep_ids_through_new_sessions_and_a_compaction(spark, lake, load):
+def test_updates_keep_ids_through_new_sessions_a_rebuild_and_a_compaction(spark, lake, load):
     def update(session):
         report = warehouse.update(spark, lake.root, f"{lake.prefix}_{session}")
         return {name: tuple(counts) for name, *counts in rows_of(report)}
@@ -87,6 +88,7 @@ def test_updates_keep_ids_through_new_sessions_and_a_compaction(spark, lake, loa
     load(clientes=[ANA], vendas=["1,1,2024-01-07,Mouse,1,10.00", "2,2,2024-01-08,Cabo,1,90.00"])
     assert update("first")["fact_vendas"] == (1, 0, 0, 1)
     load(clientes=[BRUNO], vendas=["1,1,2024-01-09,Teclado,1,10.00"])
+    medallion.run_in(lake)
     second = update("second")
     assert second["fact_vendas"] == second["gold_ranking_clientes"] == (1, 1, 0, 2)
     assert second["dim_data"] == second["gold_vendas_produto"] == (2, 0, 1, 2)
@@ -133,7 +135,7 @@ def test_a_rewrite_that_fails_its_check_leaves_the_table_alone(lake, load):
     assert ["/rewritten/" in folder for folder in retired_folders(lake)] == [True]
 
 
-def test_no_file_keeps_an_erased_name_once_the_listed_folders_are_gone(spark, lake, load):
+def test_no_file_keeps_an_erased_name_once_the_listed_folders_are_gone(spark, lake, load, tmp_path):
     def names_on_disk():
         paths = local(lake.root).rglob("*.parquet")
         stored = " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in paths)
@@ -141,6 +143,10 @@ def test_no_file_keeps_an_erased_name_once_the_listed_folders_are_gone(spark, la
 
     load(clientes=[ANA, BRUNO], vendas=["1,1,2024-01-07,Mouse,1,10.00"])
     medallion.run_in(lake)
+    clientes = rows_of(BronzeTable(lake, CLIENTES).read())
+    export = write_tables(tmp_path / "export", bronze_clientes=clientes)
+    for job in (clientes_history, clientes_upsert):
+        job(spark, export, lake)
     cutoff = utc_now()
     load(vendas=["2,2,2024-01-08,Cabo,1,90.00"])
     warehouse.update(spark, lake.root, lake.prefix)
@@ -151,6 +157,7 @@ def test_no_file_keeps_an_erased_name_once_the_listed_folders_are_gone(spark, la
     assert names_on_disk() == {"Ana", "Bruno"}
     clear_out(erasure.to_remove)
     assert names_on_disk() == {"Bruno"}
+    lake = open_lake(spark, lake.root, f"{lake.prefix}_again")
 
     assert rows_of(erasure.clientes.select("nome", "cidade", "estado", "erased")) == [
         ("Bruno", "Natal", "RN", False),
