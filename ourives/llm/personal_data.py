@@ -13,13 +13,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ourives.llm import shapes
 from ourives.llm.span_tagging import EXAMPLE_LENGTH, Example, SpanTagger, fit_tagger
 from ourives.llm.spans import SPANS, Rule, Span, apply_rules, blank_out, to_arrow
 from ourives.llm.text import per_text
+from ourives.operators.frames import summarize
 
 # Ways in which people write personal data.
 SPELLINGS = {
@@ -159,7 +160,7 @@ def _exposed(text: str, spans: Sequence[Span]) -> np.ndarray:
 
 
 def _snippets(labelled: DataFrame, each: int) -> list[Example]:
-    """Up to `each` snippets around a span, and as many from anywhere."""
+    """Up to `each` snippets around a span, and as many from anywhere: one for each hash slot."""
     rows = labelled.where("text IS NOT NULL").selectExpr("text", "spans", "xxhash64(text) AS draw")
     anywhere = "struct(false AS aimed, pmod(draw, greatest(length(text) - 40, 1)) AS origin)"
     around = f"""transform(slice(coalesce(spans, array()), 1, {_SPANS_PER_DOCUMENT}),
@@ -171,12 +172,12 @@ def _snippets(labelled: DataFrame, each: int) -> list[Example]:
             filter(spans, span -> span.end > origin AND span.start < origin + {EXAMPLE_LENGTH}),
             span -> struct(span.kind, span.start - origin, span.end - origin)) AS spans""",
     )
-    order = Window.partitionBy("aimed").orderBy(F.xxhash64("text", "spans"))
-    drawn = snippets.distinct().withColumn("number", F.row_number().over(order))
-    sample = drawn.where(F.col("number") <= each).select("aimed", "number", "text", "spans")
+    slot = f"pmod(xxhash64(text), {each}) AS slot"
+    least = "min(struct(xxhash64(text), text, spans)) AS drawn"
+    sample = summarize(snippets, ["aimed", slot], least)
     return [
         (text, [Span(*span) for span in spans or ()])
-        for _, _, text, spans in sorted(sample.collect())
+        for _, _, (_, text, spans) in sorted(sample.collect())
         if all(0 <= start and end <= EXAMPLE_LENGTH for _, start, end in spans or ())
     ]
 
