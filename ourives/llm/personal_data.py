@@ -46,7 +46,7 @@ LOOK_ALIKES = (
     "<|$|+|#|({digit:4}) >{digit:1-7}<||%|.{digit:2}|,{digit:3}|,{digit:3},{digit:3}>",
     "<{digit:4}-{digit:4}|{digit:1-4} {digit:1-4}|{digit:1-2} {digit:1-2} {digit:1-2} {digit:1-2}>",
     "<|v|version >{digit:1-2}.{digit:1-2}<|.|.{digit:1-2}>",
-    "<{hex:24-40}|{base62:12-30}|{upper:4}{base32:16}|{lower:2-6}{digit:1-5}>",
+    "<{hex:12-40}|{base62:12-30}|{upper:4}{base32:16}|{lower:2-6}{digit:1-5}>",
     "<https://|www.|>{lower:3-9}.<com|org|txt><|/{lower:3-8}>",
     "<@{lower:3-10}|{lower:3-8}@@@|({lower:2-8})|[{lower:2-8}]|{lower:3-7}_{lower:3-7}>",
 )
@@ -183,17 +183,26 @@ def _snippets(labelled: DataFrame, each: int) -> list[Example]:
 
 
 def _planted(backgrounds: Sequence[str]) -> Iterator[Example]:
-    """Snippets with one made-up value between two words: personal data, or else a look-alike."""
+    """Snippets with one or two made-up values between words: personal data, or look-alikes."""
     random = Random(0)
-    filler = "<{lower:1-9}|{lower:1-9}|{upper:1}{lower:1-8}|{upper:2-7}><||||,|.|:|!> " * 12
     for _ in range(_PLANTED_EXAMPLES):
-        own = backgrounds and random.random() < 0.8
-        words = (random.choice(backgrounds) if own else shapes.draw(filler, random)).split(" ")
-        kind = random.choice([*SPELLINGS, None, None, None])
-        value = shapes.draw(random.choice(SPELLINGS.get(kind, LOOK_ALIKES)), random)
-        cut = random.randrange(len(words) + 1)
-        before = " ".join([*words[:cut], shapes.draw('<||||||"|(|:>', random)])
-        before = before[-random.randint(1, max(1, EXAMPLE_LENGTH - len(value) - 2)) :]
-        after = " ".join([shapes.draw('<||||.|,|"|)|!!>', random), *words[cut:], *words])
-        spans = [Span(kind, len(before), len(before + value))] if kind else []
-        yield before + value + after, spans
+        text, spans = "", []
+        for kind in random.choices([*SPELLINGS, None, None, None], k=random.choice([1, 1, 1, 2])):
+            value = shapes.draw(random.choice(SPELLINGS.get(kind, LOOK_ALIKES)), random)
+            if not text or len(text + value) < EXAMPLE_LENGTH - 8:
+                text += shapes.draw(' <||||||||"|(|:|{lower:4-8}=>', random)
+                spans += [Span(kind, len(text), len(text + value))] if kind else []
+                text += value + shapes.draw('<||||||.|,|"|)|!!>', random)
+        room = random.randint(0, max(0, EXAMPLE_LENGTH - len(text)))
+        before, after = (_surroundings(backgrounds, random) for _ in range(2))
+        shift = len(before[:room])
+        moved = [Span(kind, start + shift, end + shift) for kind, start, end, _ in spans]
+        yield f"{before[:room]}{text} {after}", moved
+
+
+def _surroundings(backgrounds: Sequence[str], random: Random) -> str:
+    """Mostly the corpus's own prose, else random words or the blank beyond a text's ends."""
+    if backgrounds and random.random() < 0.75:
+        return random.choice(backgrounds)
+    word = "<{lower:1-9}|{lower:1-9}|{upper:1}{lower:1-8}|{upper:2-7}><||||,|.|:|!> "
+    return shapes.draw(word * 12, random) if random.random() < 0.7 else " " * EXAMPLE_LENGTH

@@ -85,7 +85,7 @@ class SpanTagger:
         return np.concatenate(places), np.concatenate(scores)
 
 
-def fit_tagger(examples: Sequence[Example], *, hidden: int = 12, steps: int = 500) -> SpanTagger:
+def fit_tagger(examples: Sequence[Example], *, hidden: int = 12, steps: int = 700) -> SpanTagger:
     """Learn from short texts with their spans. They are cut or padded to `EXAMPLE_LENGTH`."""
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     padded = [text[:EXAMPLE_LENGTH].ljust(EXAMPLE_LENGTH) for text, _ in examples]
