@@ -18,7 +18,7 @@ from ourives.llm.corpus import ids_and_texts
 from ourives.llm.packing_plan import Batch, plan_sequences
 from ourives.llm.ragged import Ragged, ranges
 from ourives.llm.text import slices
-from ourives.llm.tokens import SLICE_BYTES, shared_encoder
+from ourives.llm.tokens import shared_encoder
 from ourives.operators.frames import summarize
 from ourives.operators.ordering import with_row_number
 from ourives.storage.scratch import materialize
@@ -38,7 +38,7 @@ def cut_pieces(
     encode = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
+        for part in slices(batches):
             ids = encode(part["text"])
             counts = -(-ids.lengths // capacity)
             rows = np.repeat(np.arange(len(ids)), counts)

@@ -87,8 +87,10 @@ class Ragged:
 
     def to_binaries(self) -> pa.Array:
         """Each row as the bytes of its values."""
-        offsets = pa.py_buffer(self.bounds.astype(np.int64) * self.values.itemsize)
-        buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(self.values))]
+        offsets = np.ascontiguousarray(self.bounds, np.int64)
+        if self.values.itemsize > 1:
+            offsets = offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ourives.llm.corpus import broadcast_if_few, ids_and_texts
 from ourives.llm.ragged import Ragged
 from ourives.llm.text import slices
-from ourives.llm.tokens import ID_TYPE, SLICE_BYTES, shared_encoder
+from ourives.llm.tokens import ID_TYPE, shared_encoder
 from ourives.operators.frames import summarize
 from ourives.operators.ordering import with_running_total
 from ourives.storage.files import escape_glob
@@ -80,7 +80,7 @@ class TokenStore:
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
-            for part in slices(batches, SLICE_BYTES):
+            for part in slices(batches):
                 ids = encode(part["text"])
                 yield pa.record_batch(
                     {
@@ -94,8 +94,9 @@ class TokenStore:
                 written += len(ids.values)
 
         order = ["doc_id", F.xxhash64("text")]
-        ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-        sharded = ordered.withColumn("shard", F.spark_partition_id())
+        rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        sharded = ids_and_texts(ordered).withColumn("shard", F.spark_partition_id())
         tokens = sharded.mapInArrow(encode_shard, _TOKENS)
         tokens.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
 

@@ -21,14 +21,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ourives.llm.memo import Memo
 from ourives.llm.ragged import Ragged, run_starts
 from ourives.llm.text import byte_class, in_class
 
 ID_TYPE = np.dtype("<i4")
-# Looking up the remembered pieces has a fixed cost, so texts are best encoded in large slices.
-SLICE_BYTES = 2**23
 
-_REMEMBERED_BYTES = 40 * 2**20
+_REMEMBERED_PIECES = 1_500_000
 _PIECES_PER_STRING = 32
 _BYTES_PER_CALL = 2**15
 
@@ -61,13 +60,13 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.
 class Encoder:
     """Encodes texts without special tokens, padding or truncation, and ends each with `end_id`."""
 
-    def __init__(self, definition: str, end_id: int, memory: int = _REMEMBERED_BYTES) -> None:
+    def __init__(self, definition: str, end_id: int, memory: int = _REMEMBERED_PIECES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _respects_word_boundaries(json.loads(definition))
-        self._end_id, self._memory = end_id, memory
-        self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._end_id = end_id
+        self._ids_of = Memo(self._encode_new, memory)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -82,15 +81,8 @@ class Encoder:
         is_cut = _word_boundaries(raw.values)
         is_cut[raw.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > self._memory:
-            # The pieces that came first are mostly the frequent ones.
-            kept = len(self._pieces) * 3 // 4
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
-        pieces = pa.concat_arrays([self._pieces, Ragged(raw.values, cuts).to_binaries()])
-        pieces, known = pieces.dictionary_encode(), len(self._pieces)
-        self._pieces = pieces.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
-        encoded = Ragged.of_bytes(self._ids.take(pieces.indices[known:]))
+        pieces = Ragged(raw.values, cuts).to_binaries().dictionary_encode()
+        encoded = Ragged.of_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, raw.bounds)] // ID_TYPE.itemsize
         return Ragged(encoded.values.view(ID_TYPE), bounds)
 

@@ -32,7 +32,7 @@ def whole():
 
 @pytest.fixture(scope="module")
 def forgetful_encoder():
-    return Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"), 0, memory=2000)
+    return Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"), 0, memory=60)
 
 
 @settings(max_examples=400, deadline=None, database=None)
