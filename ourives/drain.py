@@ -63,10 +63,15 @@ def drain_with_state(
 
 
 def _small_file_defaults(spark: SparkSession) -> dict[str, str]:
-    """Left alone, Spark starts a task per file to look up its size, and reads 32 files per task."""
-    cores = spark.sparkContext.defaultParallelism
+    """Left alone, Spark starts a task per file to look up its size, and reads 32 files per task.
+
+    On one machine, looking up a few thousand files takes less time than starting any job for it.
+    """
+    context = spark.sparkContext
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
     return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        f"{discovery}.threshold": "4096" if context.master.startswith("local") else "32",
+        f"{discovery}.parallelism": str(context.defaultParallelism),
         "spark.sql.files.openCostInBytes": "32k",
     }
 

@@ -9,7 +9,6 @@ from ourives.incremental.change_table import ChangeTable, projected
 from ourives.incremental.versions import WinningVersions, clean_changes
 from ourives.operators.joins import join_parent
 from ourives.plans.clean import tidy, tidy_query
-from ourives.storage.scratch import materialize
 
 
 class CleanFacts:
@@ -37,7 +36,7 @@ class CleanFacts:
         if self._waiting.next_batch():
             waiting = self._waiting.read(before_batch=batch)
             due = join_parent(waiting, arrivals, ["id_cliente"], "left_semi", spread_by=feed.key)
-            rows = rows.unionByName(materialize(due))
+            rows = rows.unionByName(due)
         changes = self._versions.merge(batch, rows, customers)
         version = [f"{{}}.{name}" for name in feed.version_columns]
         waits = f"NOT {{}}.known AND {{}}.{feed.label} IS NOT NULL"

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from functools import cache, partial
-from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
@@ -214,9 +213,9 @@ class BronzeTable:
             selects.append(f"SELECT {', '.join(columns)}, NULL FROM {table}")
         if definition.history:
             self.lake.replace_view("bronze", name, " UNION ALL ".join(selects))
-            for number in count(len(definition.history)):
-                if not self.lake.drop_table("bronze", f"{name}_history_{number}"):
-                    break
+        stale = len(definition.history)
+        while self.lake.drop_table("bronze", f"{name}_history_{stale}"):
+            stale += 1
 
     def load_once(self) -> bool:
         """Load the table only if it does not exist, and say whether it was loaded.

@@ -54,8 +54,8 @@ def erase_inactive_customers(lake: Lake, cutoff: datetime) -> Erasure:
     """Blank the customer rows loaded before `cutoff` whose id no later row of any feed names.
 
     Every version of such a customer is erased, and silver, gold and the streaming tables are built
-    again from the result. Ids, states, sales and tickets stay, so no figure changes. If the run
-    fails, repeat it.
+    again from the result. Ids, states, sales and tickets stay, so no figure changes, and so do the
+    values of undeclared columns. If the run fails, repeat it.
     """
     table = BronzeTable(lake, CLIENTES)
     _, recent = stored_bronze(lake).split_at(cutoff)
