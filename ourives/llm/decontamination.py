@@ -4,10 +4,12 @@
    and not shared by many items. Its own frequency is not used, or an item that has leaked a million
    times would lose its seeds. Every item keeps at least its rarer half.
 2. A scan cuts out the passages around n-grams that pass a Bloom filter of the seeds. Only those are
-   stored and shuffled, and equal ones are handled once.
+   stored and shuffled, and equal ones are handled once. A passage is as wide as the items of its
+   own seeds need, so a long item costs nothing where it does not occur.
 3. Passages join items on their seeds, and Smith-Waterman alignment scores each such pair.
 
-The benchmark is never collected, so it may have any size.
+The benchmark is never collected, so it may have any size. One seed, item or passage may be in a
+third of all documents, so the joins on them are salted unless their small side can be broadcast.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from ourives.llm.corpus import broadcast_if_few, ids_and_texts, spread
 from ourives.llm.ragged import Ragged, ranges, run_starts
 from ourives.llm.text import caseless_words, ngram_hashes, per_text, records, slices, valid_text
 from ourives.operators.frames import summarize
-from ourives.operators.joins import join_null_safe
+from ourives.operators.joins import join_null_safe, join_parent
 from ourives.storage.scratch import materialize
 
 _PASSAGES = (
@@ -66,19 +68,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     docs = ids_and_texts(docs)
     items = materialize(_items(benchmark, criteria.seed_words))
     seeds = materialize(_rare_seeds(items, docs, criteria))
-    (longest,) = summarize(items, [], "coalesce(max(size(words)), 0)").first()
-    sightings = _passages(docs, bloom_filter(seeds, "seed"), criteria.seed_words, 2 * longest)
+    sightings = _passages(docs, seeds, criteria.seed_words)
     sightings = materialize(sightings.withColumn("passage", F.xxhash64("words")))
+    leaks = materialize(_aligned(_candidates(sightings, seeds, items), criteria))
 
-    hits = sightings.selectExpr("passage", "inline(hits)").distinct().join(seeds, "seed")
-    diagonals = "min(at - place) AS low", "max(at - place) AS high"
-    pairs = summarize(hits, ["passage", "item"], *diagonals)
-    passages = sightings.select("passage", "words").dropDuplicates(["passage"])
-    wanted = items.selectExpr("item", "item_id", "words AS wanted")
-    leaks = _aligned(pairs.join(passages, "passage").join(wanted, "item"), criteria)
-    places = sightings.select("doc_id", "digest", "offset", "passage").distinct()
+    places = sightings.select("doc_id", "digest", "offset", "passage")
+    found = join_parent(
+        places.distinct(), leaks, ["passage"], "inner", spread_by="doc_id, digest", keys_like=places
+    )
     return materialize(
-        places.join(leaks, "passage").selectExpr(
+        found.selectExpr(
             "doc_id", "digest", "item_id", "score", "offset + start AS start", "offset + end AS end"
         )
     )
@@ -123,7 +122,7 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, docs: DataFrame, criteria: Criteria) -> DataFrame:
-    """The `seed`s of each `item`, with their `place` in it."""
+    """The `seed`s of each `item`, with their `place` among its `size` words."""
     words = items.selectExpr("item", "grams", "posexplode(words) AS (place, word)")
     words = words.selectExpr("item", "place", "word", "grams[place] AS seed", "size(grams) AS size")
     counts = materialize(_word_counts(docs, bloom_filter(words, "word")))
@@ -138,7 +137,7 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, criteria: Criteria) -> DataFr
         "*", "row_number() OVER (PARTITION BY item ORDER BY bits / items DESC, place) AS rank"
     )
     rare = f"bits / items >= {criteria.rare_bits} OR 2 * rank <= size - {criteria.seed_words} + 2"
-    return ranked.where(rare).select("seed", "item", "place")
+    return ranked.where(rare).select("seed", "item", "place", "size")
 
 
 def _word_counts(docs: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -161,21 +160,22 @@ def _word_counts(docs: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) ->
     return summarize(partial, ["word"], "sum(count) AS count")
 
 
-def _passages(
-    docs: DataFrame, may_seed: Callable[[np.ndarray], np.ndarray], seed_words: int, reach: int
-) -> DataFrame:
-    """The stretches of text within `reach` words of a possible seed, with those `hits`."""
+def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The stretches of text within reach of a possible seed, with those `hits`."""
+    find_hits = _seed_finder(seeds)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = caseless_words(part["text"]).hashes()
             grams = ngram_hashes(words, seed_words).values
-            hits = may_seed(grams)
+            hits, reach = find_hits(grams)
             owners = words.owners_of(hits)
-            firsts = run_starts(owners, np.cumsum(np.diff(hits, prepend=0) > 2 * reach))
-            bounds, rows = np.append(firsts, len(hits)), owners[firsts]
-            starts = np.maximum(hits[firsts] - reach, words.bounds[rows])
-            lengths = np.minimum(hits[bounds[1:] - 1] + reach, words.bounds[rows + 1]) - starts
+            opening = np.maximum(hits - reach, words.bounds[owners])
+            opening = np.minimum.accumulate(opening[::-1])[::-1]
+            closing = np.maximum.accumulate(np.minimum(hits + reach, words.bounds[owners + 1]))
+            firsts = np.flatnonzero(opening >= np.append(0, closing)[:-1])
+            bounds, rows, starts = np.append(firsts, len(hits)), owners[firsts], opening[firsts]
+            lengths = closing[bounds[1:] - 1] - starts
             found = records(seed=grams[hits], at=hits - np.repeat(starts, np.diff(bounds)))
             passages = Ragged.of_lengths(words.values[ranges(starts, lengths)], lengths)
             yield pa.record_batch(
@@ -191,8 +191,49 @@ def _passages(
     return docs.withColumn("digest", F.xxhash64("text")).mapInArrow(cut, _PASSAGES)
 
 
-def _aligned(pairs: DataFrame, criteria: Criteria) -> DataFrame:
-    """Align each item with the part of a passage that its seeds point to, and keep the leaks."""
+def _seed_finder(seeds: DataFrame) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """For use in tasks: the places of possible seeds, and how far a copy may reach from each.
+
+    A reach is twice the item's size, rounded up to a power of two, so there are at most 32. The
+    filter holds every seed twice: plain, and marked with its reach.
+    """
+    reaching = seeds.selectExpr(
+        "seed", "shiftleft(2L, int(ceil(log2(size)))) AS reach", "xxhash64(reach) AS mark"
+    )
+    marks = sorted(map(tuple, reaching.select("reach", "mark").distinct().collect()))
+    passing = bloom_filter(reaching.selectExpr("explode(array(seed, seed ^ mark)) AS key"), "key")
+
+    def find_hits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hits = passing(grams)
+        reaches = np.zeros(len(hits), np.int64)
+        for reach, mark in marks:
+            reaches[passing(grams[hits] ^ mark)] = reach
+        return hits[reaches > 0], reaches[reaches > 0]
+
+    return find_hits
+
+
+def _candidates(sightings: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's `wanted` words, beside the `window` of a passage that its seeds point to."""
+    hits = sightings.selectExpr("passage", "inline(hits)")
+    seeded = join_parent(
+        hits.distinct(), seeds, ["seed"], "inner", spread_by="passage", keys_like=hits
+    )
+    diagonals = "min(at - place) AS low", "max(at - place) AS high"
+    pairs = summarize(seeded, ["passage", "item", "size"], *diagonals)
+    passages = sightings.select("passage", "words").dropDuplicates(["passage"])
+    windows = pairs.join(passages, "passage").selectExpr(
+        "passage",
+        "item",
+        "greatest(low - size, 0) AS shift",
+        "slice(words, shift + 1, high + 2 * size - shift) AS window",
+    )
+    wanted = items.selectExpr("item", "item_id", "words AS wanted")
+    return join_parent(windows, wanted, ["item"], "inner", spread_by="passage", keys_like=seeded)
+
+
+def _aligned(windows: DataFrame, criteria: Criteria) -> DataFrame:
+    """Align each item with its window, and keep the leaks."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,14 +257,6 @@ def _aligned(pairs: DataFrame, criteria: Criteria) -> DataFrame:
                 }
             ).filter(points >= MATCH * worth)
 
-    windows = pairs.selectExpr(
-        "passage",
-        "item_id",
-        "wanted",
-        "greatest(low - size(wanted), 0) AS shift",
-        "slice(words, shift + 1, high + 2 * size(wanted) - shift) AS window",
-    )
-    item_id = dict(pairs.dtypes)["item_id"]
+    item_id = dict(windows.dtypes)["item_id"]
     schema = f"passage bigint, item_id {item_id}, score double, start bigint, end bigint"
-    # The join before this is by item, and one item may be in a third of all passages.
     return spread(windows, "passage", "item_id").mapInArrow(judge, schema)

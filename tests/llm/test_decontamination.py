@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ourives.llm import jobs
+from ourives.llm import decontamination, jobs
 from ourives.llm.alignment import GAP, MATCH, MISMATCH, align
 from ourives.llm.decontamination import find_leaks, leak_report, without_leaks
+from ourives.storage.scratch import materialize
 from tests.llm.support import ODD_ROWS, corpus, prose, sample_texts
 from tests.support import frame, rows_of, sample_dir
 
@@ -56,6 +57,34 @@ def test_edited_copies_are_found_even_when_the_item_is_everywhere(spread_spark):
     assert [row[1] for row in report[7:]] == [n % 3 == 0 for n in range(10, 100)]
 
 
+def test_salting_a_hot_item_and_a_hot_passage_loses_no_leak(spread_spark):
+    item = prose(20, 100)
+    texts = [(item, f"page{n} {item}", f"page{n} is clean")[n % 3] for n in range(9000)]
+    leaks = find_leaks(corpus(spread_spark, enumerate(texts)), benchmark(spread_spark, [(1, item)]))
+    expected = [(n, 1.0, n % 3) for n in range(9000) if n % 3 < 2]
+    assert rows_of(leaks.select("doc_id", "score", "start")) == expected
+
+
+def test_a_long_item_widens_only_its_own_passages(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    short, long, filler = (
+        " ".join(f"{letter}{n}" for n in range(size))
+        for letter, size in [("s", 16), ("l", 1500), ("f", 5000)]
+    )
+    texts = [f"{filler} {short} {filler}", f"{short} {filler} {short} {long} {filler}"]
+    leaks = find_leaks(corpus(spark, enumerate(texts)), benchmark(spark, [(1, short), (2, long)]))
+    expected = [(0, 1, 1.0, 5000, 5016), (1, 1, 1.0, 0, 16), (1, 1, 1.0, 5016, 5032)]
+    assert rows_of(leaks.drop("digest")) == [*expected, (1, 2, 1.0, 5032, 6532)]
+    (passages,) = (table for table in stored if "hits" in table.columns)
+    assert sum(len(row.words) for row in passages.where("doc_id = 0").collect()) <= 5 * 16
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     item = prose(25, 100)
     leaking = [(None, item), (6, item), (6, item), (8, f"{prose(50_000, 9)} {item}")]
