@@ -293,8 +293,7 @@ class BronzeTable:
     ) -> None:
         paths = self._openable(batch, batch_id)
         lines = landing.number_lines(landing.read_lines(self._spark, paths))
-        headers = landing.file_headers(lines).persist()
-        try:
+        with landing.file_headers(lines, len(paths)) as headers:
             layouts = landing.with_layout(headers, self.feed)
             lines = lines.join(F.broadcast(layouts), "uri")
             records = landing.bind_fields(lines.where("line_id != header_id"), self.feed)
@@ -312,8 +311,6 @@ class BronzeTable:
                 columns.append(landing.undeclared_values().alias("undeclared"))
             store = partial(self.append, records.select(*columns), batch_id)
             concurrently(self._spark, [store, partial(self.saved_schema.extend, headers)])
-        finally:
-            headers.unpersist()
 
     def _openable(self, batch: DataFrame, batch_id: int) -> list[str]:
         """The paths of a batch, without those that are recorded as unreadable."""

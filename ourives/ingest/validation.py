@@ -24,6 +24,7 @@ def judge_files(layouts: DataFrame, records: DataFrame, feed: Feed) -> DataFrame
     """
     unreadable = reduce(or_, (is_unreadable(feed, name) for name in feed.typed_columns))
     faults = records.groupBy("file_name").agg(
+        F.expr("count(*) AS records"),
         F.expr("bool_or(size(fields) != width) AS ragged"),
         F.bool_or(unreadable).alias("unreadable"),
     )
@@ -33,5 +34,5 @@ def judge_files(layouts: DataFrame, records: DataFrame, feed: Feed) -> DataFrame
                  WHEN ragged THEN 'bad_field_count'
                  WHEN unreadable THEN 'bad_value'
                  ELSE '{ACCEPTED}' END AS status""",
-        "records",
+        "coalesce(records, 0) AS records",
     )

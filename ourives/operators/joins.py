@@ -26,7 +26,7 @@ def join_parent(
     spread_by: str,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a table with one row per key. Null keys match nothing.
+    """Join `rows` to a table with one row, or a few, per key. Null keys match nothing.
 
     A parent within the session's broadcast limit is broadcast. Otherwise a sample tells which
     keys are hot, their rows are salted over several tasks, and their parents are repeated once

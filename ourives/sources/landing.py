@@ -8,7 +8,8 @@ own file, and a file that cannot be opened can be set aside.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from enum import Enum
 
 from py4j.protocol import Py4JJavaError
@@ -98,18 +99,26 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a line: its `file_name`, its `header` and its number of `records`."""
-    first_lines = lines.groupBy("uri").agg(
-        F.expr("min(struct(split_start, line_id, line)) AS first"),
-        F.expr("count(*) - 1 AS records"),
-    )
-    return with_header(first_lines, "first.line").selectExpr(
-        "uri",
-        f"{original_name_of('uri')} AS file_name",
-        "first.line_id AS header_id",
-        "header",
-        "records",
+@contextmanager
+def file_headers(lines: DataFrame, file_count: int) -> Iterator[DataFrame]:
+    """One cached row per file with a line: its `file_name`, its `header` and that `header_id`.
+
+    Only the first split of each file is searched, unless one of those is all blank.
+    """
+    headers = _first_lines(lines.where("split_start = 0")).persist()
+    try:
+        if headers.count() < file_count:
+            headers.unpersist()
+            headers = _first_lines(lines).persist()
+        yield headers
+    finally:
+        headers.unpersist()
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    firsts = lines.groupBy("uri").agg(F.expr("min(struct(split_start, line_id, line)) AS first"))
+    return with_header(firsts, "first.line").selectExpr(
+        "uri", f"{original_name_of('uri')} AS file_name", "first.line_id AS header_id", "header"
     )
 
 

@@ -80,9 +80,10 @@ def test_the_batches_of_a_prefix_load_share_one_load_time(lake, landing):
     assert table.read().select("updated").distinct().count() == 1
 
 
-def test_a_large_file_is_split_and_still_bound_to_its_header(spark, lake, landing):
+@pytest.mark.parametrize("blank_lines", [0, 3000])
+def test_a_large_file_is_split_and_still_bound_to_its_header(spark, lake, landing, blank_lines):
     lines = ["valor_total,id_venda", *(f"2.00,{id}" for id in range(3000))]
-    (landing / "vendas.csv").write_text(" \n" * 3000 + "\r\n".join(lines))
+    (landing / "vendas.csv").write_text(" \n" * blank_lines + "\r\n".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     table = BronzeTable(Lake(session, lake.root, lake.prefix), VENDAS)
