@@ -31,6 +31,7 @@ SEED_WORDS = {
 }
 
 _STEM_LETTERS = 5
+_EXAMPLES_AT_ONCE = 512
 _EXAMPLE = pa.struct({"terms": pa.list_(pa.int64()), "likeness": pa.int64()})
 
 
@@ -109,7 +110,7 @@ def fit_toxicity(
     within = with_running_total(sizes.select("one.*"), ["draw"], "size + 1", "total")
     within = within.where(f"total <= {max_terms}")
     sample = sets.join(within, "draw", "left_semi").dropDuplicates(["draw"]).toArrow()
-    return _fit(sample.sort_by("draw"), categories, folds)
+    return _fit(sample, categories, folds)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,13 +142,21 @@ def _two_per_word(words: Words, by_term: np.ndarray) -> Ragged:
 
 
 def _fit(sample: pa.Table, categories: Sequence[str], folds: int) -> ToxicityModel:
-    sets = Ragged.of_lists(sample["terms"])
-    encoded = pa.array(sets.values).dictionary_encode()
+    """A term that no positive example has can get no weight, so only the others are numbered."""
     labels = np.array(sample["labels"].to_pylist(), float).reshape(-1, len(categories))
-    examples = sets.with_values(encoded.indices.to_numpy())
-    links = fit_chain(examples, dict(zip(categories, labels.T)), folds)
+    positive = pc.list_flatten(sample["terms"].filter((labels == 1).any(axis=1)))
+    hashes = np.sort(pc.unique(positive).to_numpy())
+    rows = []
+    for batch in sample.to_batches(_EXAMPLES_AT_ONCE):
+        sets = Ragged.of_lists(batch["terms"])
+        places = find(hashes, sets.values).astype(np.int32)
+        rows += sets.with_values(places).where(places >= 0)
+
+    order = np.argsort(sample["draw"].to_numpy())
+    rows = [rows[at] for at in order]
+    examples = Ragged.of_lengths(np.concatenate([np.empty(0, np.int32), *rows]), [*map(len, rows)])
+    links = fit_chain(examples, dict(zip(categories, labels[order].T)), folds)
 
-    hashes = encoded.dictionary.to_numpy()
     vocabulary = np.unique(np.concatenate([hashes[link.words] for link in links]))
     links = [Link(find(vocabulary, hashes[link.words]), link.weights) for link in links]
     return ToxicityModel(tuple(categories), vocabulary, links)
