@@ -34,7 +34,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    _set_where_unset(spark, DEFAULTS)
+    set_where_unset(spark, DEFAULTS)
     return spark
 
 
@@ -46,7 +46,7 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
     """
     with _LOCK:
         held = [key for key in settings if (spark, key) in _HOLDERS]
-        held += _set_where_unset(spark, settings)
+        held += set_where_unset(spark, settings)
         _HOLDERS.update((spark, key) for key in held)
     try:
         yield
@@ -69,7 +69,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply for good those of `settings` that nobody has set on this session, and name them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
