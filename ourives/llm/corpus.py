@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ourives.llm.text import valid_text
+from ourives.llm.text import SLICE_BYTES, valid_text
+from ourives.session import set_where_unset
 
 # At most some 64 MB in memory, for rows of a few numbers.
 _MAX_BROADCAST_ROWS = 500_000
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice of texts at a time, unless the session has its own limit.
+
+    A task holds several copies of a batch outside the heap, and by default one may have 64 MB. The
+    setting stays, because the operators' results are computed only when their caller asks.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with a working one."""
     return docs.select(F.col("doc_id").cast("bigint"), valid_text())

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ourives.llm import credentials, licenses, neighbours, packing, personal_data, toxicity
+from ourives.llm.corpus import use_small_batches
 from ourives.llm.decontamination import find_leaks, leak_report
 from ourives.llm.near_duplicates import find_near_duplicates
 from ourives.llm.partial_matching import PartialMatchingModel
@@ -22,6 +23,8 @@ from ourives.storage.scratch import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table of the corpus, and ready the session for its long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 

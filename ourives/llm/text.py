@@ -47,7 +47,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         texts = batch["text"].fill_null("")
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-        starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // size)
+        lengths = pc.binary_length(texts).to_numpy()
+        starts = run_starts((np.cumsum(lengths) - lengths) // size)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
