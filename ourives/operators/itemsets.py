@@ -2,7 +2,7 @@
 
 No basket is expanded into rows of pairs or subsets. For pairs, a task indexes a block of baskets
 and counts what follows each item in those that hold it, so only partial counts are shuffled. Larger
-sets come from Spark's parallel FP-growth.
+sets grow one item at a time, and each block counts the candidates on one bitmap per item.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ourives.operators.frames import summarize
+from ourives.operators.frames import summarize, union_all
 from ourives.operators.joins import join_parent
 from ourives.storage.scratch import materialize
 
 _BLOCK_ITEMS = 2_000_000
+_BITMAP_BASKETS = 65_536
+_CANDIDATES_PER_TASK = 50_000
 _COUNTS_SCHEMA = "item_a string, item_b string, baskets bigint"
 
 
@@ -61,16 +63,68 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, min_share: Fraction
     `contents` is as in `pair_counts`. The result has the sorted `items` and their `baskets`.
 
     At most the mean basket over `min_share` items can be frequent, whatever the catalogue's size.
-    That bounds each basket, once cut to those, and the list of items that FP-growth collects.
+    That bounds the bitmaps of a block. A basket costs one bit per candidate, however large it is.
     """
-    needed = max(min_baskets, math.ceil(contents.select("basket").distinct().count() * min_share))
+    baskets = contents.select("basket").distinct().count()
+    needed = max(min_baskets, math.ceil(baskets * min_share))
     items = materialize(contents.groupBy("item").count().where(f"count >= {needed}"))
-    baskets = materialize(_gather(contents, items))
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    sets = found.where(f"size(items) > 1 AND freq >= {needed}")
-    return sets.selectExpr("sort_array(items) AS items", "freq AS baskets")
+    blocks = max(1, math.ceil(baskets / _BITMAP_BASKETS))
+    bitmaps = materialize(_bitmaps(contents, items, blocks))
+
+    levels = [items.selectExpr("array(item) AS items", "count AS baskets")]
+    while size := (candidates := materialize(_extended(levels[-1]))).count():
+        counts = _count_sets(candidates, math.ceil(size / _CANDIDATES_PER_TASK), bitmaps, blocks)
+        levels.append(materialize(counts.where(f"baskets >= {needed}")))
+    return union_all(levels).where("size(items) > 1")
+
+
+def _bitmaps(contents: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
+    """Per `block` of baskets and each of `items` in it, one bit per basket as its `holders`."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        encoded = rows["item"].combine_chunks().dictionary_encode()
+        _, places = np.unique(rows["basket"].to_numpy(), return_inverse=True)
+        bits = np.zeros((len(encoded.dictionary), places.max() // 8 + 1), np.uint8)
+        marks = (1 << places % 8).astype(np.uint8)
+        np.bitwise_or.at(bits, (encoded.indices.to_numpy(), places // 8), marks)
+        block, holders = pa.repeat(rows["block"][0], len(bits)), [row.tobytes() for row in bits]
+        return pa.table({"block": block, "item": encoded.dictionary, "holders": holders})
+
+    kept = join_parent(contents, items.select("item"), ["item"], "left_semi", spread_by="basket")
+    kept = kept.selectExpr("basket", "item", f"int(pmod(xxhash64(basket), {blocks})) AS block")
+    return kept.groupBy("block").applyInArrow(pack, "block int, item string, holders binary")
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """The union of every two sorted sets that differ only in their last item."""
+    ends = sets.selectExpr("slice(items, 1, size(items) - 1)", "element_at(items, -1)")
+    pairs = ends.toDF("stem", "one").join(ends.toDF("stem", "other"), "stem")
+    return pairs.where("one < other").selectExpr("concat(stem, array(one, other)) AS items")
+
+
+def _count_sets(sets: DataFrame, shares: int, bitmaps: DataFrame, blocks: int) -> DataFrame:
+    """The `baskets` that hold each of equally large sets. Each of their shares meets each block."""
+
+    def count(wanted: pa.Table, block: pa.Table) -> pa.Table:
+        counts = np.zeros(len(wanted), np.int64)
+        if len(wanted) and len(block):
+            bits = np.array([np.frombuffer(row, np.uint8) for row in block["holders"].to_pylist()])
+            rows = pc.index_in(pc.list_flatten(wanted["items"]), block["item"].combine_chunks())
+            rows = rows.fill_null(-1).to_numpy().reshape(len(wanted), -1)
+            for place in np.flatnonzero((rows >= 0).all(axis=1)):
+                holders = np.bitwise_and.reduce(bits[rows[place]])
+                counts[place] = np.count_nonzero(np.unpackbits(holders))
+        return pa.table({"items": wanted["items"], "baskets": counts}).filter(counts > 0)
+
+    wanted = sets.selectExpr(
+        f"explode(sequence(0, {blocks - 1})) AS block",
+        f"int(pmod(xxhash64(items), {shares})) AS share",
+        "items",
+    )
+    offered = bitmaps.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share")
+    meetings = wanted.groupBy("block", "share").cogroup(offered.groupBy("block", "share"))
+    partial_counts = meetings.applyInArrow(count, "items array<string>, baskets bigint")
+    return summarize(partial_counts, ["items"], "sum(baskets) AS baskets")
 
 
 def _gather(contents: DataFrame, items: DataFrame) -> DataFrame:

@@ -199,3 +199,11 @@ def test_a_dense_set_exactly_at_either_threshold_is_frequent(spark, min_baskets,
     found = frequent_itemsets(contents_of(spark, baskets), min_baskets, min_share)
     expected = subset_counts(baskets[:3], range(2, 11))
     assert rows_of(found) == sorted((list(items), count) for items, count in expected.items())
+
+
+def test_frequent_itemsets_add_up_over_blocks_and_shares(spread_spark, baskets, monkeypatch):
+    monkeypatch.setattr("ourives.operators.itemsets._BITMAP_BASKETS", 4)
+    monkeypatch.setattr("ourives.operators.itemsets._CANDIDATES_PER_TASK", 10)
+    counts = subset_counts(baskets, range(2, 12))
+    found = frequent_itemsets(contents_of(spread_spark, baskets), 9, Fraction(1, 50))
+    assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 9)
