@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ourives.storage.scratch import materialize
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 # Any further key has under a ten-thousandth of the rows, and is left to Spark's own skew handling.
@@ -45,7 +47,7 @@ def join_parent(
 
     types = dict(rows.dtypes)
     key_hash = "xxhash64(" + ", ".join(f"try_cast({key} AS {types[key]})" for key in keys) + ")"
-    hot = _hot_keys(rows if keys_like is None else keys_like, key_hash)
+    _, hot = sample_keys(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(parent, keys, how)
 
@@ -59,6 +61,21 @@ def join_parent(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def few_orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame | None:
+    """The non-null keys of `rows` that `parent` lacks, to broadcast in place of a large join.
+
+    Only distinct keys are shuffled to find them. The answer is None if they are too many to
+    broadcast, or if both tables are so small that joining them costs less.
+    """
+    parent = parent.select(key)
+    if fits_broadcast(rows) and fits_broadcast(parent):
+        return None
+    named = rows.select(key).where(f"{key} IS NOT NULL").distinct()
+    # Without the hint, Spark may join before it has dropped the repeats of hot keys.
+    orphans = materialize(named.join(parent.hint("merge"), key, "left_anti"))
+    return F.broadcast(orphans) if fits_broadcast(orphans) else None
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on keys in which null is a value like any other."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -82,8 +99,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
-    """The hashes of the hot keys, under the number of pieces to cut each into."""
+def sample_keys(rows: DataFrame, key_hash: str) -> tuple[int, dict[int, list[int]]]:
+    """The rough number of rows, and the hot keys' hashes under the pieces to cut each into."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = math.ceil(partitions / _PIECE_SHARE)
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_FRACTION, seed=0)
@@ -95,4 +112,4 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
         pieces = count * all_pieces / total
         if pieces > 1:
             hot[2 ** math.ceil(math.log2(pieces))].append(hashed)
-    return hot
+    return round(total / _SAMPLE_FRACTION), hot

@@ -7,19 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ourives.operators.frames import summarize
+from ourives.operators.frames import summarize, union_all
+from ourives.operators.repeats import split_repeats
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep, per key, the one row that is greatest by `precedence`, with nulls lowest.
 
-    The remaining columns break ties. Being an aggregate, this sends at most one row per key and
-    task through the shuffle, however often a record was resent.
+    The remaining columns break ties. Of a large table, only keys with several rows are shuffled in
+    full and sorted. A record that was resent very often sends one row per task.
     """
     columns = rows.columns
     order = [name for name in dict.fromkeys([*precedence, *columns]) if name not in keys]
-    winners = summarize(rows, keys, f"max(struct({', '.join(order)})) AS _winner")
-    return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in columns))
+    greatest = f"max(struct({', '.join(order)})) AS _winner"
+    unpacked = [name if name in keys else f"_winner.{name}" for name in columns]
+    alone, contested = split_repeats(rows, keys)
+    winners = [summarize(part, keys, greatest).selectExpr(*unpacked) for part in contested]
+    return union_all([alone, *winners])
 
 
 def flag_latest(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, SUPORTE, VENDAS, Feed
 from ourives.operators.frames import summarize, trim_columns
-from ourives.operators.joins import broadcast_if_small, join_parent
+from ourives.operators.joins import broadcast_if_small, few_orphans, join_parent
 from ourives.operators.versions import latest_per_key
 from ourives.sources.bronze import Bronze
 from ourives.storage.lake import Lake
@@ -94,6 +94,10 @@ class CleanData:
 
     def facts_of(self, feed: Feed, customers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The clean sales or tickets of `customers`, with the given `columns` of that table."""
+        unknown = None if columns else few_orphans(self._origin(feed), customers, "id_cliente")
+        if unknown is not None:
+            kept = self.candidates(feed).join(unknown, "id_cliente", "left_anti")
+            return kept.selectExpr(*feed.columns)
         joined = join_parent(
             self.candidates(feed),
             customers.select("id_cliente", *columns),
@@ -113,6 +117,10 @@ class CleanData:
         known = broadcast_if_small(known_customer_ids(self.bronze))
         return totals.join(known, "id_cliente", "left_semi")
 
+    def _origin(self, feed: Feed) -> DataFrame:
+        """The stored rows that the candidates are chosen from."""
+        return self.bronze[feed]
+
 
 class StoredCleanData(CleanData):
     """Clean data as a lake's last silver build stored it, so that nothing is cleaned again."""
@@ -129,3 +137,6 @@ class StoredCleanData(CleanData):
 
     def per_customer(self, feed: Feed, by: Sequence[str], *measures: str) -> DataFrame:
         return summarize(self.facts(feed), ["id_cliente", *by], *measures)
+
+    def _origin(self, feed: Feed) -> DataFrame:
+        return self.candidates(feed)

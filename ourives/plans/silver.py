@@ -130,10 +130,14 @@ def build(lake: Lake, bronze: Bronze) -> dict[str, DataFrame]:
 def store_clean_tables(lake: Lake, bronze: Bronze) -> None:
     """Replace only the three typed clean tables, which is all that gold needs."""
     data = CleanData(bronze)
-    tables = {CLIENTES: data.clientes, VENDAS: data.vendas, SUPORTE: data.suporte}
     store = partial(lake.replace_table, "silver")
     concurrently(
-        lake.spark, [partial(store, feed.clean_table, rows) for feed, rows in tables.items()]
+        lake.spark,
+        [
+            lambda: store(CLIENTES.clean_table, data.clientes),
+            lambda: store(VENDAS.clean_table, data.vendas),
+            lambda: store(SUPORTE.clean_table, data.suporte),
+        ],
     )
 
 

@@ -13,6 +13,7 @@ from ourives.storage import files
 # A glob for the folders of all attempts, complete or not.
 ATTEMPTS = "[0-9]" * 10 + "-*"
 _MARKER = "_SUCCESS"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 class Commits:
@@ -43,6 +44,7 @@ class Commits:
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Store `rows` as commit `number` unless it is complete already. Return its folder."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("compression", self.spark.conf.get(_CODEC, None) or "zstd")
         return self._commit(number, partial(writer.parquet, partitionBy=list(partition_by) or None))
 
     def write_text(self, number: int, name: str, text: str) -> str:
