@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ourives.feeds import Feed
-from ourives.operators.frames import summarize, trim_columns
+from ourives.operators.frames import summarize, trim_columns, union_all
 from ourives.operators.joins import join_parent
+from ourives.operators.repeats import split_repeats
 from ourives.sources.bronze import Bronze
 from ourives.storage.scratch import materialize
 
@@ -17,15 +18,21 @@ def tied_versions(bronze: Bronze, feed: Feed) -> DataFrame:
     Ids and load times alone tell which few records have a tie. Only those are compared in full.
     """
     valid, load = bronze.valid(feed), [feed.key, "updated"]
-    newest = summarize(
-        summarize(valid, load, "count(*) AS copies"),
-        [feed.key],
-        "max(updated) AS updated",
-        "max_by(copies, updated) AS tied_rows",
+    _, resent = split_repeats(valid, [feed.key])
+    newest = union_all(
+        summarize(
+            summarize(part, load, "count(*) AS copies"),
+            [feed.key],
+            "max(updated) AS updated",
+            "max_by(copies, updated) AS tied_rows",
+        )
+        for part in resent
     )
     ties = materialize(newest.where("tied_rows > 1"))
 
-    tied = join_parent(valid, ties, load, "inner", spread_by="spark_partition_id()")
+    tied = join_parent(
+        union_all(resent), ties, load, "inner", spread_by="spark_partition_id()", keys_like=valid
+    )
     variants = trim_columns(tied.drop("arquivo_origem"), feed.text_columns).distinct()
     # Inside a struct, null takes part in min and max like any other value.
     differing = ", ".join(
