@@ -37,7 +37,7 @@ def recommend(history: DataFrame, count: int = 5, block_size: int = 1024) -> Dat
     most that length times the length of the taste. So everyone is scored against the first block,
     and then only against the blocks that could still beat their picks.
     """
-    bought = materialize(history.select("id_cliente", "produto").distinct())
+    bought = _purchases(history)
     weight = f"sqrt(count(*) + {_PRODUCT_DAMPING}) AS weight"
     start = [f"xxhash64(produto, '{name}') / 1e19 AS {name}" for name in _FACTOR]
     products = materialize(summarize(bought, ["produto"], weight).selectExpr("*", *start))
@@ -57,6 +57,13 @@ def recommend(history: DataFrame, count: int = 5, block_size: int = 1024) -> Dat
     return picks.selectExpr("id_cliente", slot, "produto", "score").where(f"slot <= {count}")
 
 
+def _purchases(history: DataFrame) -> DataFrame:
+    """Who bought what, stored by customer so that sums per customer collapse before a shuffle."""
+    bought = history.select("id_cliente", "produto").distinct()
+    # Runs of one product take little room, in the files and in later shuffles.
+    return materialize(bought.repartition("id_cliente").sortWithinPartitions("produto"))
+
+
 def _tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer, the damped mean of the scaled directions of their products."""
     directions = _scaled(products, "1 / weight")
