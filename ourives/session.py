@@ -22,6 +22,9 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Fill a few partition folders side by side. Otherwise a task first sorts all its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _LOCK = Lock()
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 

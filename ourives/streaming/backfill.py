@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ourives.feeds import Feed, ddl
 from ourives.functions.dates import clock_time
 from ourives.operators.frames import summarize, union_all
-from ourives.session import concurrently
+from ourives.session import UNSORTED_WRITES, concurrently, defaults
 from ourives.sources.bronze import Bronze, table_location
 from ourives.sources.parquet_stream import stream_parquet
 from ourives.storage import files
@@ -91,5 +91,6 @@ def _divide(
 
     folder = new_folder(spark, feed.table)
     rows = Bronze.from_folder(spark, data_dir)[feed]
-    rows.withColumn("piece", piece).write.parquet(folder, partitionBy="piece")
+    with defaults(spark, UNSORTED_WRITES):
+        rows.withColumn("piece", piece).write.parquet(folder, partitionBy="piece")
     return folder, [f"piece={number}" for number in range(pieces)]

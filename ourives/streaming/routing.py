@@ -12,6 +12,7 @@ from ourives.incremental.change_table import ChangeTable
 from ourives.operators.frames import summarize, union_all
 from ourives.operators.joins import join_parent
 from ourives.plans.clean import flag_known_customers
+from ourives.session import UNSORTED_WRITES, defaults
 from ourives.sources.bronze import Bronze
 from ourives.storage import files
 from ourives.storage.commits import Commits, parquet_query, read_parquet
@@ -117,7 +118,8 @@ class _Routes:
         """Route rows by their values, and by whether their customer is `known`."""
         route = f"CASE WHEN {_UNUSABLE} THEN 'rejected' WHEN known THEN 'accepted' ELSE 'held' END"
         routed = rows.selectExpr(*self._columns, f"{route} AS route")
-        self._batches.write(batch, routed, partition_by=["route"])
+        with defaults(routed.sparkSession, UNSORTED_WRITES):
+            self._batches.write(batch, routed, partition_by=["route"])
 
     def read(self, route: str) -> DataFrame:
         folders = [f"{batch}/route={route}" for batch in self._batches_with(route)]
