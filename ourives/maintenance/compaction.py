@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, Row
 from ourives.feeds import FEEDS
 from ourives.ingest.bronze_table import BronzeTable
 from ourives.operators.frames import union_all
-from ourives.session import concurrently
+from ourives.session import concurrently, defaults
 from ourives.storage import files
+from ourives.storage.commits import read_parquet
 from ourives.storage.lake import Lake
+from ourives.storage.scratch import new_folder
 
 FILE_BYTES = 256 * 2**20
+# A file's rows take over ten times its size in memory, so they are sorted in runs of this many.
+_RUN_ROWS = 1_000_000
+# Otherwise Spark fuses a union of single partitions into one task, and so into one file.
+_SEPARATE_FILES = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def compact_bronze(lake: Lake, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Rewrite each bronze table's small files as files of about `file_bytes`, in load order.
+    """Rewrite each bronze table's small files as files of about `file_bytes`, by load time.
 
     Loads and earlier compactions whose files are large already are left where they are. No row
     changes, and later loads go on from the same progress. Streaming tables start afresh, since
@@ -37,9 +43,9 @@ def _compact(table: BronzeTable, file_bytes: int) -> DataFrame:
     wanted = max(1, math.ceil(size / file_bytes))
     if count > wanted:
         rows = table.read_parts(small)
-        packed = rows.repartitionByRange(wanted, "updated", table.feed.key)
-        packed = packed.sortWithinPartitions("updated", table.feed.key)
-        table.rewrite(small, packed, check=partial(_require_same_rows, rows))
+        packed = _packed(rows, ["updated", table.feed.key], wanted)
+        with defaults(rows.sparkSession, _SEPARATE_FILES):
+            table.rewrite(small, packed, check=partial(_require_same_rows, rows))
 
     files_before, bytes_before = _added_up(list(before.values()))
     files_after, _ = _added_up(list(_sizes(table).values()))
@@ -52,6 +58,22 @@ def _compact(table: BronzeTable, file_bytes: int) -> DataFrame:
     )
 
 
+def _packed(rows: DataFrame, order: Sequence[str], wanted: int) -> DataFrame:
+    """The rows in at most `wanted` partitions: each one span of `order`, made of sorted runs."""
+    spark = rows.sparkSession
+    per_file = max(1, math.ceil(rows.count() / wanted / _RUN_ROWS))
+    runs = rows.repartitionByRange(wanted * per_file, *order).sortWithinPartitions(*order)
+    if per_file == 1:
+        return runs
+    folder = new_folder(spark, "runs")
+    runs.write.parquet(folder, compression="zstd")
+    stored = sorted(files.find(spark, folder, "part-*"), key=lambda path: (len(path), path))
+    return union_all(
+        read_parquet(spark, rows.schema.toDDL(), stored[first : first + per_file]).coalesce(1)
+        for first in range(0, len(stored), per_file)
+    )
+
+
 def _sizes(table: BronzeTable) -> dict[str, tuple[int, int]]:
     return {part: files.data_size(table.lake.spark, part) for part in table.parts()}
 

@@ -22,12 +22,13 @@ class Commits:
     Every write goes to a fresh folder, and a folder counts once Spark has put its success marker
     there. So a failed write is invisible, a repeated one is skipped, nothing is overwritten, and
     no atomic rename is needed. There must be one writer at a time, so an instance lists the folder
-    only once and then goes by its own writes.
+    only once and then goes by its own writes. It uses `codec` unless the session names one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, codec: str = "snappy") -> None:
         self.spark = spark
         self.folder = folder
+        self._codec = codec
         self._listed: dict[int, str] | None = None
 
     def locations(self) -> dict[int, str]:
@@ -44,7 +45,7 @@ class Commits:
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Store `rows` as commit `number` unless it is complete already. Return its folder."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer = writer.option("compression", self.spark.conf.get(_CODEC, None) or "zstd")
+        writer = writer.option("compression", self.spark.conf.get(_CODEC, None) or self._codec)
         return self._commit(number, partial(writer.parquet, partitionBy=list(partition_by) or None))
 
     def write_text(self, number: int, name: str, text: str) -> str:

@@ -162,7 +162,7 @@ class Lake:
         return kind is not None
 
     def _versions(self, layer: str, name: str) -> Commits:
-        return Commits(self.spark, self.folder(layer, name))
+        return Commits(self.spark, self.folder(layer, name), codec="zstd")
 
     def _create_namespace(self, layer: str) -> None:
         location = _quoted(f"{self.root}/{layer}")

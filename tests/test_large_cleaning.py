@@ -6,7 +6,7 @@ import pytest
 from ourives.operators.versions import latest_per_key
 from ourives.plans.clean import CleanData
 from ourives.specification import duckdb_sql
-from ourives.storage.commits import Commits
+from ourives.storage.lake import Lake
 from tests.shuffles import SALES, large_bronze, shuffled_rows
 from tests.support import assert_matches_sql, rows_of
 
@@ -29,6 +29,7 @@ def test_tables_are_compressed_tightly_unless_a_codec_is_chosen(spark, tmp_path,
     session = spark.newSession()
     if chosen:
         session.conf.set("spark.sql.parquet.compression.codec", chosen)
-    Commits(session, str(tmp_path)).write(0, session.range(10, numPartitions=1))
-    (stored,) = tmp_path.glob("*/part-*")
+    lake = Lake(session, str(tmp_path), f"test_{used.lower()}")
+    lake.replace_table("gold", "numbers", session.range(10, numPartitions=1))
+    (stored,) = tmp_path.glob("gold/numbers/*/part-*")
     assert pq.read_metadata(stored).row_group(0).column(0).compression == used
