@@ -6,14 +6,18 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ourives.feeds import ddl
 from ourives.operators.frames import summarize
-from ourives.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
+from ourives.operators.joins import fits_broadcast, join_null_safe
+from ourives.operators.key_filter import KeyFilter
 from ourives.operators.pruning import covering_ranges
 from ourives.storage.commits import Commits, parquet_query, read_parquet
 from ourives.storage.scratch import materialize
 
+_FILTER_BITS_PER_KEY = 16
+
 
 class ChangeTable:
     """One row per key, stored as the changes of numbered batches.
@@ -44,8 +48,8 @@ class ChangeTable:
         self._value = f"CAST(struct({', '.join(values)}) AS {self._value_type})"
         self._entry = {**keys, "after": self._value_type, "batch": "bigint"}
         self._schema = ddl({**keys, "before": self._value_type} | self._entry)
-        self._batches = Commits(spark, f"{folder}/changes")
-        self._snapshots = Commits(spark, f"{folder}/snapshots")
+        self._batches = Commits(spark, f"{folder}/changes", codec="zstd")
+        self._snapshots = Commits(spark, f"{folder}/snapshots", codec="zstd")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
@@ -87,8 +91,8 @@ class ChangeTable:
     ) -> DataFrame:
         """Apply one batch, which has at most one row per key, and return the changes it made.
 
-        Of a large table, only the ranges of ids that the batch touches are scanned. While the
-        batch's keys can be broadcast, only the rows that match are shuffled.
+        Of a large table, only the ranges of ids that the batch touches are scanned. The batch's
+        keys, or a filter of them, are broadcast, so that few other rows are shuffled.
 
         Args:
             combine: SQL for a key's new value, or for null to delete it. It sees the columns of
@@ -135,10 +139,16 @@ class ChangeTable:
                 rows = keys_from = materialize(rows)
             for key in self._id_keys:
                 entries = entries.where(covering_ranges(keys_from, key))
-            touched = broadcast_if_small(keys_from.select(*self._keys).distinct())
-            entries = self._join(entries, touched, "left_semi")
+            entries = self._narrowed(entries, keys_from.select(*self._keys))
         return self._join(rows, self._newest(entries, "before"), "left")
 
+    def _narrowed(self, entries: DataFrame, keys: DataFrame) -> DataFrame:
+        """The entries that have one of `keys`, and perhaps a few more."""
+        if fits_broadcast(keys):
+            return self._join(entries, F.broadcast(keys.distinct()), "left_semi")
+        typed = keys.to(entries.select(*self._keys).schema)
+        return KeyFilter(typed, _FILTER_BITS_PER_KEY * keys.count()).possible(entries)
+
     def _changes_of(self, batch: int) -> DataFrame:
         location = self._batches.locations()[batch]
         return read_parquet(self._spark, self._schema, [location]).drop("batch")

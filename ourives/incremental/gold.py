@@ -42,30 +42,33 @@ _STARS = {
 
 
 class Difference(NamedTuple):
-    """A table's rows before and after an update. Untouched keys may be missing from both."""
+    """The `old` and `new` value of each key that an update may have touched. Null is no row."""
 
-    keys: Sequence[str]
-    old: DataFrame
-    new: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def between(cls, keys: Sequence[str], old: DataFrame, new: DataFrame) -> Difference:
+        """From a table's rows before and after an update."""
+        sides = {"old": old, "new": new}
+        rows = union_all(sides[s].selectExpr(*keys, f"struct(*) AS {s}") for s in sides)
+        return cls(summarize(rows, keys, "max(old) AS old", "max(new) AS new"))
 
     @classmethod
     def of(cls, changes: DataFrame, *shown: str) -> Difference:
         """From the changes of a `ChangeTable`, of which readers see the SQL expressions `shown`."""
+        if not shown:
+            return cls(changes.selectExpr("before AS old", "after AS new"))
         keys = changes.drop("before", "after").columns
         old, new = (
             changes.where(f"{side} IS NOT NULL").selectExpr(*keys, f"{side}.*")
             for side in ("before", "after")
         )
-        if shown:
-            old, new = old.selectExpr(*keys, *shown), new.selectExpr(*keys, *shown)
-        return cls(keys, old, new)
+        return cls.between(keys, old.selectExpr(*keys, *shown), new.selectExpr(*keys, *shown))
 
     def tally(self) -> DataFrame:
         """One row with the number of keys that were `inserted`, `changed` and `deleted`."""
-        sides = {"old": self.old, "new": self.new}
-        rows = union_all(sides[s].selectExpr(*self.keys, f"struct(*) AS {s}") for s in sides)
         return summarize(
-            summarize(rows, self.keys, "max(old) AS old", "max(new) AS new"),
+            self.pairs.where("old IS NOT NULL OR new IS NOT NULL"),
             [],
             "count_if(old IS NULL) AS inserted",
             "count_if(old != new) AS changed",
@@ -97,7 +100,7 @@ def update_ranking(spark: SparkSession, folder: str, clean: CleanTables) -> Upda
         new = [editions.write(batch, gold.rank_buyers(clean[CLIENTES].read(), totals))]
     query = parquet_query(gold.RANKING_COLUMNS, [editions.locations()[batch]])
     sides = (read_parquet(spark, ddl(gold.RANKING_COLUMNS), side) for side in (old, new))
-    return Update(query, Difference(["id_cliente"], *sides))
+    return Update(query, Difference.between(["id_cliente"], *sides))
 
 
 MARTS = {
@@ -137,7 +140,7 @@ def update_star(
         facts.apply(batch, changes)
     query = parquet_query(columns, list(additions.locations().values()))
     return {
-        dimension_name: Update(query, Difference([feed.label], labels, extended)),
+        dimension_name: Update(query, Difference.between([feed.label], labels, extended)),
         fact_name: Update(facts.query(), Difference.of(facts.changes_since(first))),
     }
 

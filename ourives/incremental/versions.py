@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import Feed
 from ourives.incremental.change_table import ChangeTable, projected
-from ourives.operators.joins import fits_broadcast
+from ourives.operators.joins import few_orphans, fits_broadcast
 from ourives.plans.clean import flag_known_customers, winning_versions
 from ourives.storage.scratch import materialize
 
@@ -31,17 +31,27 @@ class WinningVersions:
     def merge(self, batch: int, rows: DataFrame, customers: DataFrame | None = None) -> DataFrame:
         """Take in bronze rows. Return the id, `before` and `after` of each record that they win.
 
-        The rows are read once. Where large joins need several looks, their winners are stored.
+        Where large joins need several looks at the winners, these are stored.
         """
         challengers, stored = winning_versions(rows, self._feed), None
         if customers is not None:
-            customers = customers.select("id_cliente")
+            customers, unknown = customers.select("id_cliente"), None
             if not fits_broadcast(customers):
                 challengers = stored = materialize(challengers)
-            challengers = flag_known_customers(challengers, customers, spread_by=self._feed.key)
+                unknown = few_orphans(stored, customers, "id_cliente")
+            if unknown is None:
+                challengers = flag_known_customers(challengers, customers, spread_by=self._feed.key)
+            else:
+                challengers = _flag_all_but(challengers, unknown)
         return self._table.merge(batch, challengers, "greatest(before, incoming)", keys_from=stored)
 
 
+def _flag_all_but(versions: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add `known` to valid rows: whether their customer is not among the `unknown` ones."""
+    flagged = versions.join(unknown.selectExpr("*", "true AS orphan"), "id_cliente", "left")
+    return flagged.selectExpr(*versions.columns, "orphan IS NULL AS known")
+
+
 def clean_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """What changes of winning versions mean for the clean table.
 
