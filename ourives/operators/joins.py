@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ourives.operators.key_filter import KeyFilter
 from ourives.storage.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
@@ -17,6 +18,7 @@ _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 10_000
 # A hot key is cut into pieces of at most this share of an even shuffle partition.
 _PIECE_SHARE = 0.25
+_FILTER_BITS_PER_ORPHAN = 32
 
 
 def join_parent(
@@ -61,6 +63,33 @@ def join_parent(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def drop_orphans(
+    rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str, origin: DataFrame
+) -> DataFrame:
+    """The `rows` whose key is in `parent`, like a semi join that leaves nearly all rows in place.
+
+    Only distinct keys are shuffled to find those that `parent` lacks. If these are too many to
+    broadcast, a filter of them picks the suspect rows, and only the suspects are joined.
+
+    Args:
+        spread_by: As for `join_parent`.
+        origin: A table that has every key of `rows`, in the same type, and is cheaper to read.
+    """
+    parent = parent.select(key)
+    if fits_broadcast(origin) and fits_broadcast(parent):
+        return rows.join(F.broadcast(parent), key, "left_semi").select(*rows.columns)
+    orphans = _orphan_keys(origin, parent, key)
+    rows = rows.where(f"{key} IS NOT NULL")
+    if fits_broadcast(orphans):
+        return rows.join(F.broadcast(orphans), key, "left_anti").select(*rows.columns)
+
+    suspects = KeyFilter(orphans, _FILTER_BITS_PER_ORPHAN * orphans.count())
+    cleared = join_parent(
+        suspects.possible(rows), orphans, [key], "left_anti", spread_by=spread_by, keys_like=origin
+    )
+    return suspects.ruled_out(rows).unionByName(cleared)
+
+
 def few_orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame | None:
     """The non-null keys of `rows` that `parent` lacks, to broadcast in place of a large join.
 
@@ -70,9 +99,7 @@ def few_orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame | Non
     parent = parent.select(key)
     if fits_broadcast(rows) and fits_broadcast(parent):
         return None
-    named = rows.select(key).where(f"{key} IS NOT NULL").distinct()
-    # Without the hint, Spark may join before it has dropped the repeats of hot keys.
-    orphans = materialize(named.join(parent.hint("merge"), key, "left_anti"))
+    orphans = _orphan_keys(rows, parent, key)
     return F.broadcast(orphans) if fits_broadcast(orphans) else None
 
 
@@ -113,3 +140,9 @@ def sample_keys(rows: DataFrame, key_hash: str) -> tuple[int, dict[int, list[int
         if pieces > 1:
             hot[2 ** math.ceil(math.log2(pieces))].append(hashed)
     return round(total / _SAMPLE_FRACTION), hot
+
+
+def _orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    named = rows.select(key).where(f"{key} IS NOT NULL").distinct()
+    # Without the hint, Spark may join before it has dropped the repeats of hot keys.
+    return materialize(named.join(parent.hint("merge"), key, "left_anti"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ourives.feeds import CLIENTES, SUPORTE, VENDAS, Feed
 from ourives.operators.frames import summarize, trim_columns
-from ourives.operators.joins import broadcast_if_small, few_orphans, join_parent
+from ourives.operators.joins import broadcast_if_small, drop_orphans, join_parent
 from ourives.operators.versions import latest_per_key
 from ourives.sources.bronze import Bronze
 from ourives.storage.lake import Lake
@@ -60,6 +60,7 @@ class CleanData:
 
     def __init__(self, bronze: Bronze) -> None:
         self.bronze = bronze
+        self._winners: dict[Feed, DataFrame] = {}
 
     @staticmethod
     def from_folder(spark: SparkSession, data_dir: str) -> CleanData:
@@ -77,12 +78,18 @@ class CleanData:
     def suporte(self) -> DataFrame:
         return self.facts(SUPORTE)
 
+    def winners(self, feed: Feed) -> DataFrame:
+        """A feed's `winning_versions` in bronze. Its repeated ids are searched for only once."""
+        if feed not in self._winners:
+            self._winners[feed] = winning_versions(self.bronze[feed], feed)
+        return self._winners[feed]
+
     def candidates(self, feed: Feed) -> DataFrame:
         """A feed's clean rows, and perhaps facts of unknown customers too.
 
         For plans that go on to join the customers, which drops those at no extra cost.
         """
-        return tidy(winning_versions(self.bronze[feed], feed), feed)
+        return tidy(self.winners(feed), feed)
 
     def facts(self, feed: Feed) -> DataFrame:
         """The clean sales or tickets."""
@@ -94,15 +101,16 @@ class CleanData:
 
     def facts_of(self, feed: Feed, customers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The clean sales or tickets of `customers`, with the given `columns` of that table."""
-        unknown = None if columns else few_orphans(self._origin(feed), customers, "id_cliente")
-        if unknown is not None:
-            kept = self.candidates(feed).join(unknown, "id_cliente", "left_anti")
+        facts = self.candidates(feed)
+        if not columns:
+            origin = self._origin(feed)
+            kept = drop_orphans(facts, customers, "id_cliente", spread_by=feed.key, origin=origin)
             return kept.selectExpr(*feed.columns)
         joined = join_parent(
-            self.candidates(feed),
+            facts,
             customers.select("id_cliente", *columns),
             ["id_cliente"],
-            "inner" if columns else "left_semi",
+            "inner",
             spread_by=feed.key,
             keys_like=self.bronze[feed],
         )

@@ -127,8 +127,11 @@ def build(lake: Lake, bronze: Bronze) -> dict[str, DataFrame]:
     return dict(zip(TABLES, [customers, places, tipos, produtos, sales, tickets]))
 
 
-def store_clean_tables(lake: Lake, bronze: Bronze) -> None:
-    """Replace only the three typed clean tables, which is all that gold needs."""
+def store_clean_tables(lake: Lake, bronze: Bronze) -> CleanData:
+    """Replace only the three typed clean tables, which is all that gold needs.
+
+    Return the data that they were derived from, so that its work can be used again.
+    """
     data = CleanData(bronze)
     store = partial(lake.replace_table, "silver")
     concurrently(
@@ -139,6 +142,7 @@ def store_clean_tables(lake: Lake, bronze: Bronze) -> None:
             lambda: store(SUPORTE.clean_table, data.suporte),
         ],
     )
+    return data
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:

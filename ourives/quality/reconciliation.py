@@ -24,11 +24,13 @@ def revenue_by_stage(bronze: Bronze, tables: Mapping[str, DataFrame]) -> DataFra
     """Sales and revenue in bronze, after each cleaning step and in six datasets built from it.
 
     `tables` holds those six by name. Each is measured on its own, and all of them should agree.
+    It may also hold the winning versions as `latest`, which are otherwise picked from `bronze`.
     """
+    latest = tables["latest"] if "latest" in tables else winning_versions(bronze[VENDAS], VENDAS)
     sales = {
         "bronze": bronze[VENDAS],
         "valid": bronze.valid(VENDAS),
-        "latest": winning_versions(bronze[VENDAS], VENDAS),
+        "latest": latest,
         "silver_vendas": tables["silver_vendas"],
         "fat_vendas": tables["fat_vendas"].withColumn("valor_total", money_amount("valor_total")),
         "fact_vendas": tables["fact_vendas"],
@@ -58,7 +60,7 @@ def stored_datasets(lake: Lake) -> dict[str, DataFrame]:
 
 def build_datasets(lake: Lake, bronze: Bronze) -> dict[str, DataFrame]:
     """The datasets that carry revenue, built from clean tables that this stores in `lake`."""
-    silver.store_clean_tables(lake, bronze)
+    cleaned = silver.store_clean_tables(lake, bronze)
     data = StoredCleanData(lake, bronze)
     silver_products, gold_products, ranking = concurrently(
         lake.spark,
@@ -69,6 +71,7 @@ def build_datasets(lake: Lake, bronze: Bronze) -> dict[str, DataFrame]:
         ],
     )
     return {
+        "latest": cleaned.winners(VENDAS),
         "silver_vendas": data.vendas,
         "fat_vendas": silver.fat_vendas(data.vendas, silver_products, utc_now()),
         "fact_vendas": gold.fact_vendas(data.vendas, gold_products),
