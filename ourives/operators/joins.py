@@ -144,5 +144,7 @@ def sample_keys(rows: DataFrame, key_hash: str) -> tuple[int, dict[int, list[int
 
 def _orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     named = rows.select(key).where(f"{key} IS NOT NULL").distinct()
-    # Without the hint, Spark may join before it has dropped the repeats of hot keys.
-    return materialize(named.join(parent.hint("merge"), key, "left_anti"))
+    known = parent.selectExpr(key, "true AS _known").hint("merge")
+    # Spark moves an anti join with a small parent below the distinct, whatever the hint, and then
+    # shuffles and sorts every row by its key. An outer join stays where it is.
+    return materialize(named.join(known, key, "left").where("_known IS NULL").select(key))
