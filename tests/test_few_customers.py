@@ -9,6 +9,7 @@ from tests.few_customers import FACTS, run_on_few_customers
 from tests.support import assert_matches_sql, rows_of
 
 JOBS = [
+    jobs.medallion_full_run,
     jobs.silver_vendas,
 ]
 
