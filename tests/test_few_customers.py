@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, rows_of
 JOBS = [
     jobs.medallion_full_run,
     jobs.silver_integrity_audit,
+    jobs.silver_layer_build,
     jobs.silver_vendas,
 ]
 
