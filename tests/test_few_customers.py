@@ -12,6 +12,7 @@ JOBS = [
     jobs.medallion_full_run,
     jobs.silver_integrity_audit,
     jobs.silver_layer_build,
+    jobs.gold_layer_build,
     jobs.silver_vendas,
 ]
 
