@@ -13,6 +13,7 @@ JOBS = [
     jobs.silver_integrity_audit,
     jobs.silver_layer_build,
     jobs.gold_layer_build,
+    jobs.gold_fact_vendas,
     jobs.silver_vendas,
 ]
 
