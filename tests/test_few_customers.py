@@ -4,6 +4,7 @@ import pytest
 
 from ourives.operators.joins import few_orphans
 from ourives.plans import jobs
+from ourives.quality.jobs import sale_price_outliers
 from ourives.specification import duckdb_sql
 from tests.few_customers import FACTS, run_on_few_customers
 from tests.support import assert_matches_sql, rows_of
@@ -14,6 +15,7 @@ JOBS = [
     jobs.silver_layer_build,
     jobs.gold_layer_build,
     jobs.gold_fact_vendas,
+    sale_price_outliers,
     jobs.silver_vendas,
 ]
 
