@@ -17,6 +17,7 @@ JOBS = [
     jobs.gold_fact_vendas,
     sale_price_outliers,
     jobs.silver_vendas,
+    jobs.gold_dim_data,
 ]
 
 
