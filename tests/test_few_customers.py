@@ -18,6 +18,7 @@ JOBS = [
     sale_price_outliers,
     jobs.silver_vendas,
     jobs.gold_dim_data,
+    jobs.gold_cliente_360,
 ]
 
 
