@@ -35,3 +35,9 @@ def test_each_orphan_is_found_once_among_null_and_repeated_keys(spark):
     rows = session.range(FACTS).selectExpr("nullif(id % 10, 9) AS key")
     parent = session.range(12).selectExpr("nullif(id div 2, 3) AS key")
     assert rows_of(few_orphans(rows, parent, "key")) == [(3,), (6,), (7,), (8,)]
+
+
+def test_the_preview_of_the_customer_view_searches_distinct_ids_only(spark, tmp_path):
+    preview, moved = run_on_few_customers(jobs.cliente_360_sample, spark, tmp_path)
+    assert 0 < moved < FACTS / 20
+    assert len(set(rows_of(preview))) == 10
